@@ -97,4 +97,5 @@ def is_rule(value: str) -> str:
 
 def instant(wall: str, zone: str) -> str:
     """SQL for a wall value as an instant; a skipped or repeated time takes the earlier offset."""
-    return f"to_utc_timestamp(timestamp_seconds({wall}), {zone})"
+    as_utc = f"timestamp_seconds({wall})"
+    return f"IF({zone} = 'UTC', {as_utc}, to_utc_timestamp({as_utc}, {zone}))"

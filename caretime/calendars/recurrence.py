@@ -1,211 +1,40 @@
-"""Expanding events by their recurrence rules, for every rule part of RFC 5545.
+"""Expanding events into their occurrences, for every rule part of RFC 5545.
 
-A rule is unrolled into one row per *cycle*: the year, month, week or day that its frequency names
-(a day for the finer frequencies). Each row then lists the starts within its cycle. Only cycles near
-the horizon become rows, so the work follows the size of the result, and no array holds more than
-one cycle's starts.
+A rule is unrolled into one row per cycle, and each row into the starts within its cycle. Only
+cycles near the horizon become rows, so the work follows the size of the result, and no array holds
+more than one cycle's starts.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretime.calendars.grammar import ALL_YEARS_SECONDS, WEEKDAYS, instant, wall_seconds
+from caretime.calendars.grammar import instant
 from caretime.calendars.horizon import Horizon
 from caretime.calendars.parsing import typed_events
+from caretime.calendars.rules import CYCLE_STARTS, RULE_COLUMNS, cycle_of
 from caretime.functions.clock import SECONDS_PER_DAY
 
 # More than any wall clock is ahead of or behind UTC.
 _ZONE_SLACK = SECONDS_PER_DAY
 
-
-def _day(wall: str) -> str:
-    return f"date_from_unix_date(int(floor(({wall}) / 86400)))"
-
-
-def _weekday_number(name: str) -> str:
-    return f"find_in_set({name}, '{','.join(WEEKDAYS)}') - 1"
-
-
-def _numbers(part: str) -> str:
-    return f"sort_array(array_distinct(CAST(split(parts['{part}'], ',') AS array<int>)))"
-
-
-def _amount(part: str) -> str:
-    """COUNT and INTERVAL may have any number of digits; beyond all seconds they act alike."""
-    return f"""CASE WHEN parts['{part}'] IS NOT NULL
-               THEN bigint(least(double(parts['{part}']), {ALL_YEARS_SECONDS})) END"""
-
-
-def _allows(numbers: str, from_start: str, from_end: str | None = None) -> str:
-    """SQL for a BYxxx part: it is absent, or lists the place counted from either end."""
-    places = [f"array_contains({numbers}, {place})" for place in (from_start, from_end) if place]
-    return f"({numbers} IS NULL OR {' OR '.join(places)})"
-
-
-def _chosen(candidates: str, positions: str) -> str:
-    """SQL for the elements of an array that BYSETPOS selects."""
-    is_chosen = _allows(positions, "place + 1", "place - size(candidates)")
-    return f"""transform(array({candidates}), candidates ->
-                   filter(candidates, (candidate, place) -> {is_chosen}))[0]"""
-
-
-def _days_left_in_year(day: str) -> str:
-    return f"datediff(make_date(year({day}), 12, 31), {day})"
-
-
-def _cycle_of(wall: str) -> str:
-    day = _day(wall)
-    months = f"(year({day}) - year(origin)) * 12 + month({day}) - month(origin)"
-    return f"floor(IF(cycle_months > 0, {months}, datediff({day}, origin)) / stride)"
-
-
-_AS_WRITTEN = {
-    "freq": "parts['FREQ']",
-    "every": f"coalesce({_amount('INTERVAL')}, 1)",
-    "max_count": _amount("COUNT"),
-    "until_text": "parts['UNTIL']",
-    "week_start": _weekday_number("coalesce(parts['WKST'], 'MO')"),
-    "start_day": _day("wall_start"),
-    "names_days": """coalesce(parts['BYDAY'], parts['BYMONTHDAY'], parts['BYYEARDAY'],
-                              parts['BYWEEKNO']) IS NOT NULL""",
-    "cycle_months": "CASE parts['FREQ'] WHEN 'YEARLY' THEN 12 WHEN 'MONTHLY' THEN 1 ELSE 0 END",
-    "tick": """CASE parts['FREQ'] WHEN 'SECONDLY' THEN 1 WHEN 'MINUTELY' THEN 60
-                                  WHEN 'HOURLY' THEN 3600 ELSE 86400 END""",
-    "by_year_day": _numbers("BYYEARDAY"),
-    "by_week": _numbers("BYWEEKNO"),
-    "by_hour": _numbers("BYHOUR"),
-    "by_minute": _numbers("BYMINUTE"),
-    "by_second": _numbers("BYSECOND"),
-    "by_position": _numbers("BYSETPOS"),
-}
-
-
-def _clock_values(numbers: str, unit: int, per_turn: int) -> str:
-    """SQL for the hours, minutes or seconds into which a tick of a coarser unit expands."""
-    of_start = f"array(int(pmod(wall_start, {unit * per_turn}) DIV {unit}))"
-    return f"IF(tick > {unit}, coalesce({numbers}, {of_start}), array(0))"
-
-
-_TICK_OFFSETS = f"""
-    flatten(transform({_clock_values("by_hour", 3600, 24)}, h ->
-        flatten(transform({_clock_values("by_minute", 60, 60)}, m ->
-            transform({_clock_values("by_second", 1, 60)}, s -> h * 3600L + m * 60 + s)))))"""
-
-# What a rule leaves open is taken from the event's start.
-_COMPLETED = {
-    "by_month": f"IF(freq = 'YEARLY' AND NOT names_days AND parts['BYMONTH'] IS NULL, "
-    f"array(month(start_day)), {_numbers('BYMONTH')})",
-    "by_month_day": f"IF(cycle_months > 0 AND NOT names_days, "
-    f"array(day(start_day)), {_numbers('BYMONTHDAY')})",
-    "by_weekday": f"""
-        IF(freq = 'WEEKLY' AND NOT names_days,
-           array(struct(weekday(start_day) AS number, 0 AS nth)),
-           transform(split(parts['BYDAY'], ','), item -> struct(
-               {_weekday_number("right(item, 2)")} AS number,
-               IF(length(item) > 2, int(left(item, length(item) - 2)), 0) AS nth)))""",
-    "nth_of_year": "freq = 'YEARLY' AND parts['BYMONTH'] IS NULL",
-    "tick_offsets": _chosen(_TICK_OFFSETS, "IF(tick < 86400, by_position, NULL)"),
-    "cycle_positions": "IF(tick = 86400, by_position, NULL)",
-    "origin": """CASE freq
-        WHEN 'YEARLY' THEN trunc(start_day, 'year')
-        WHEN 'MONTHLY' THEN trunc(start_day, 'month')
-        WHEN 'WEEKLY' THEN date_sub(start_day, pmod(weekday(start_day) - week_start, 7))
-        ELSE start_day END""",
-    "stride": """CASE freq WHEN 'YEARLY' THEN 12 * every WHEN 'WEEKLY' THEN 7 * every
-                 ELSE IF(tick = 86400, every, 1) END""",
-    "until": f"{wall_seconds('until_text')} + IF(length(until_text) = 8, 86399, 0)",
-    "until_is_utc": "endswith(until_text, 'Z')",
-}
-
-_CYCLE_DAYS = """
-    IF(cycle_months > 0,
-       sequence(add_months(origin, int(cycle * stride)),
-                date_sub(add_months(origin, int(cycle * stride) + cycle_months), 1)),
-       sequence(date_add(origin, int(cycle * stride)),
-                date_add(origin, int(cycle * stride) + IF(freq = 'WEEKLY', 6, 0))))"""
-
-# A week belongs to the year that holds its fourth day.
-_MIDWEEK = "date_add(d, 3 - pmod(weekday(d) - week_start, 7))"
-_DAYS_LEFT_IN_MONTH = "datediff(last_day(d), d)"
-
-_DAY_CONDITIONS = (
-    _allows("by_month", "month(d)"),
-    f"""(by_weekday IS NULL OR exists(by_weekday, wanted -> wanted.number = weekday(d) AND (
-            wanted.nth = 0 OR cycle_months = 0
-            OR wanted.nth = (IF(nth_of_year, dayofyear(d), day(d)) + 6) DIV 7
-            OR wanted.nth = -1 - IF(nth_of_year, {_days_left_in_year("d")},
-                                                 {_DAYS_LEFT_IN_MONTH}) DIV 7)))""",
-    _allows("by_month_day", "day(d)", f"-1 - {_DAYS_LEFT_IN_MONTH}"),
-    _allows("by_year_day", "dayofyear(d)", f"-1 - {_days_left_in_year('d')}"),
-    _allows(
-        "by_week",
-        f"int((dayofyear({_MIDWEEK}) + 6) DIV 7)",
-        f"int(-1 - {_days_left_in_year(_MIDWEEK)} DIV 7)",
-    ),
-)
-
-# Hourly and finer rules step on through midnight, so each day has its own first tick.
-_FIRST_TICK = "pmod(wall_start - pmod(wall_start, tick) - unix_date(d) * 86400L, tick * every)"
-
-_SECONDS_OF_DAY = f"""
-    IF(tick = 86400, tick_offsets, flatten(transform(
-        filter(sequence({_FIRST_TICK}, greatest({_FIRST_TICK}, 86399), tick * every), t ->
-            t < 86400
-            AND {_allows("by_hour", "int(t DIV 3600)")}
-            AND (tick > 60 OR {_allows("by_minute", "int(t DIV 60 % 60)")})
-            AND (tick > 1 OR {_allows("by_second", "int(t % 60)")})),
-        t -> transform(tick_offsets, offset -> t + offset))))"""
-
-_CYCLE_CANDIDATES = f"""
-    flatten(transform(filter({_CYCLE_DAYS}, d -> {" AND ".join(_DAY_CONDITIONS)}),
-                      d -> transform({_SECONDS_OF_DAY}, s -> unix_date(d) * 86400L + s)))"""
-
-_CYCLE_STARTS = _chosen(_CYCLE_CANDIDATES, "cycle_positions")
-
 # COUNT becomes a last start. The event's own start is the first that it counts.
 _LAST_COUNTED = f"""
-    aggregate(sequence(0L, greatest({_cycle_of("wall_limit")}, 0L)),
+    aggregate(sequence(0L, greatest({cycle_of("wall_limit")}, 0L)),
         struct(max_count - 1 AS owed, wall_start AS wall),
-        (so_far, cycle) -> IF(so_far.owed <= 0, so_far, aggregate({_CYCLE_STARTS}, so_far,
+        (so_far, cycle) -> IF(so_far.owed <= 0, so_far, aggregate({CYCLE_STARTS}, so_far,
             (last, wall) -> IF(last.owed > 0 AND wall > wall_start,
-                               struct(last.owed - 1 AS owed, wall AS wall), last))),
-        last -> last.wall)"""
+                               struct(last.owed - 1 AS owed, wall AS wall), last)))).wall"""
 
-_REPETITIONS = f"""
-    transform(
-        filter({_CYCLE_STARTS}, wall -> wall > wall_start AND wall <= wall_limit AND (
-            until_is_utc IS NOT TRUE OR wall < until - {_ZONE_SLACK}
-            OR unix_seconds({instant("wall", "zone")}) <= until)),
-        wall -> struct({instant("wall", "zone")} AS start_at,
-                       {instant("wall + wall_length", "zone")} AS end_at))"""
+_IS_REPETITION = f"""
+    wall > wall_start AND wall <= wall_limit
+    AND (utc_limit IS NULL OR wall < utc_limit - {_ZONE_SLACK}
+         OR unix_seconds({instant("wall", "zone")}) <= utc_limit)"""
 
-
-def _with_sql(rows: DataFrame, *steps: dict[str, str]) -> DataFrame:
-    """Add columns given as SQL; each step may use the columns of the steps before it."""
-    for step in steps:
-        rows = rows.withColumns({name: F.expr(sql) for name, sql in step.items()})
-    return rows
-
-
-def _with_cycles(events: DataFrame, horizon: Horizon) -> DataFrame:
-    """One row per rule and cycle that can reach the horizon, and one with a null ``cycle``."""
-    earliest = f"{int(horizon.start.timestamp()) - _ZONE_SLACK} - greatest(wall_length, 0)"
-    latest = int(horizon.end.timestamp()) + _ZONE_SLACK
-    cycles = "IF(first_cycle <= last_cycle, sequence(first_cycle, last_cycle), array())"
-    return _with_sql(
-        events,
-        {"rule": "explode_outer(IF(recurrence_at IS NULL, rules, NULL))"},
-        {"parts": "str_to_map(upper(rule), ';', '=')"},
-        _AS_WRITTEN,
-        _COMPLETED,
-        {"wall_limit": f"least({latest}L, until + IF(until_is_utc, {_ZONE_SLACK}, 0))"},
-        {"wall_limit": f"IF(max_count IS NULL, wall_limit, {_LAST_COUNTED})"},
-        {
-            "first_cycle": f"greatest({_cycle_of(earliest)}, 0L)",
-            "last_cycle": f"CASE WHEN freq IS NOT NULL THEN {_cycle_of('wall_limit')} END",
-        },
-        {"cycle": f"explode(concat(array(NULL), {cycles}))"},
-    )
+_BLOCKS = f"""CASE
+    WHEN cycle IS NULL THEN listed
+    WHEN {_IS_REPETITION} THEN array(struct({instant("wall", "zone")} AS start_at,
+                                            {instant("wall + wall_length", "zone")} AS end_at))
+    END"""
 
 
 def expand_calendars(parsed: DataFrame, keys: list[str], horizon: Horizon) -> DataFrame:
@@ -215,19 +44,34 @@ def expand_calendars(parsed: DataFrame, keys: list[str], horizon: Horizon) -> Da
     an EXDATE skips it or an event with RECURRENCE-ID replaces it. Blocks keep their times on the
     event's wall clock across clock changes. A block that ends before it starts is dropped.
     """
-    events = _with_sql(
-        typed_events(parsed, keys),
+    earliest = f"{int(horizon.start.timestamp()) - _ZONE_SLACK} - greatest(wall_length, 0)"
+    latest = int(horizon.end.timestamp()) + _ZONE_SLACK
+    cycles = "IF(first_cycle <= last_cycle, sequence(first_cycle, last_cycle), array())"
+    steps = (
+        # An event that replaces another's occurrence happens once, whatever else it says.
         {
-            "listed": """concat(array(struct(start_at, end_at)),
-                                IF(recurrence_at IS NULL, added, array()))""",
+            "listed": "concat(array(struct(start_at, end_at)), IF(recurrence_at IS NULL, added, array()))",
             "removed": "IF(recurrence_at IS NULL, concat(skipped, moved), array())",
+            "rule": "explode_outer(IF(recurrence_at IS NULL, rules, NULL))",
         },
+        *RULE_COLUMNS,
+        {
+            "utc_limit": "IF(endswith(until_text, 'Z'), until, NULL)",
+            "wall_limit": f"least({latest}L, until + IF(endswith(until_text, 'Z'), {_ZONE_SLACK}, 0))",
+        },
+        {"wall_limit": f"IF(max_count IS NULL, wall_limit, {_LAST_COUNTED})"},
+        {"first_cycle": f"greatest({cycle_of(earliest)}, 0L)", "last_cycle": cycle_of("wall_limit")},
+        # The row without a cycle stands for the blocks that the event lists one by one.
+        {"cycle": f"explode(concat(array(NULL), {cycles}))"},
+        {"walls": f"IF(cycle IS NULL, NULL, {CYCLE_STARTS})"},
+        {"wall": "explode_outer(walls)"},
     )
-    blocks = f"""filter(IF(cycle IS NULL, listed, {_REPETITIONS}), block ->
-                     block.start_at <= block.end_at AND NOT array_contains(removed, block.start_at))"""
+    rows = typed_events(parsed, keys)
+    for step in steps:
+        rows = rows.withColumns({name: F.expr(sql) for name, sql in step.items()})
     return (
-        _with_cycles(events, horizon)
-        .selectExpr(*keys, f"inline({blocks})")
-        .where(horizon.admits())
+        rows.selectExpr(*keys, "removed", f"inline({_BLOCKS})")
+        .where(F.expr("start_at <= end_at AND NOT array_contains(removed, start_at)") & horizon.admits())
+        .drop("removed")
         .distinct()
     )

@@ -26,7 +26,7 @@ from caretime.layers.tables import (
 from caretime.plans.changes import forget_changes
 from caretime.session import run_together
 from caretime.sources import schemas
-from caretime.sources.raw import read_raw, require_columns
+from caretime.sources.raw import conform, read_raw
 from caretime.sources.warehouse import Warehouse
 
 # What each table is made from. The tables of one stage are built side by side.
@@ -127,10 +127,9 @@ def rebuild_downstream(
     latest = Build.latest(warehouse)
     if rows is None:
         rows = read_raw(warehouse.spark, latest.source_dir, source)
-    require_columns(rows, source)
     stale = [table for table in dependents_of(source) if table in latest.tables]
     with warehouse.transaction() as tables:
-        _build_tables(tables, latest, stale, lambda _: rows)
+        _build_tables(tables, latest, stale, partial(conform, rows))
     return stale
 
 

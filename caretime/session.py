@@ -2,8 +2,10 @@
 
 import os
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -20,6 +22,8 @@ _DEFAULTS = {
 _ESTIMATED_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 _MEASURED_BROADCAST_LIMIT = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 
+_short_lived: ContextVar[list[SharedPath] | None] = ContextVar("short_lived", default=None)
+
 
 def set_defaults(spark: SparkSession, settings: dict[str, str]) -> None:
     """Apply those of the settings that the session has no value of its own for."""
@@ -55,16 +59,33 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
     """Compute rows once into shared storage and read them back, by default in the same session.
 
-    This cuts lineage in a way that survives lost executors. The copy is removed when the
-    application ends.
+    This cuts lineage in a way that survives lost executors. The copy is removed at the end of the
+    enclosing ``short_lived_copies`` block, or else when the application ends.
     """
     spark = read_with or rows.sparkSession
     folder = scratch_folder(spark, "stage")
     rows.write.parquet(folder)
-    SharedPath(spark, folder).delete_on_exit()
+    copies = _short_lived.get()
+    if copies is None:
+        SharedPath(spark, folder).delete_on_exit()
+    else:
+        copies.append(SharedPath(spark, folder))
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def short_lived_copies() -> Iterator[None]:
+    """Remove what ``materialize`` wrote within the block, so that a stream does not pile it up."""
+    copies: list[SharedPath] = []
+    outer = _short_lived.set(copies)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for copy in copies:
+            copy.delete()
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for a wide stage: the session's shuffle partitions if set, else one per core."""
     chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
@@ -79,5 +100,7 @@ def spread(rows: DataFrame) -> DataFrame:
 def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Submit independent Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
         return [job.result() for job in running]

@@ -36,6 +36,9 @@ class SharedPath:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{final.toString()} was written by another application")
 
+    def delete(self) -> None:
+        self._files.delete(self._path, True)
+
     def delete_on_exit(self) -> None:
         self._files.deleteOnExit(self._path)
 

@@ -1,27 +1,44 @@
 """Readers that hold the raw tables to their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from caretime.sources.schemas import SCHEMAS
+from caretime.sources.warehouse import Warehouse
 
 
 class MissingColumnError(ValueError):
     """A source lacks a declared column, which Spark would otherwise fill with nulls."""
 
 
-def require_columns(rows: DataFrame, name: str) -> None:
-    """Fail unless ``rows`` has every column declared for the source ``name``."""
-    present = {column.lower() for column in rows.columns}
-    missing = [column for column in SCHEMAS[name].names if column not in present]
+def conform(rows: DataFrame, name: str) -> DataFrame:
+    """Give rows the declared columns and types of the source ``name``, or fail.
+
+    Further columns are left out, and a timestamp without a zone is taken to be UTC.
+    """
+    found = {field.name.lower(): field.dataType for field in rows.schema}
+    missing = [column for column in SCHEMAS[name].names if column not in found]
     if missing:
         raise MissingColumnError(f"{name} lacks the column(s) {', '.join(missing)}")
-
-
-def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read ``<source_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    location = f"{source_dir}/{name}.parquet"
-    require_columns(spark.read.parquet(location), name)
-    return spark.read.schema(SCHEMAS[name]).parquet(location)
+    zoneless = [column for column, kind in found.items() if kind == TimestampNTZType()]
+    if zoneless:
+        rows = rows.withColumns({c: F.expr(f"timestamp(string(`{c}`) || 'Z')") for c in zoneless})
+    return rows.to(SCHEMAS[name])
+
+
+def read_raw(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """Read a raw table or change feed with its declared schema.
+
+    ``source`` is a folder that holds ``<name>.parquet``, or ``catalog:<database>`` for tables in
+    Spark's catalog (which may be JDBC tables), or ``warehouse:<root>`` for a landed CSV dump.
+    """
+    kind, _, place = source.partition(":")
+    if kind == "catalog":
+        return conform(spark.table(f"{place}.{name}"), name)
+    if kind == "warehouse":
+        return conform(Warehouse(spark, place)[name], name)
+    return conform(spark.read.parquet(f"{source}/{name}.parquet"), name)
 
 
 def stream_raw(

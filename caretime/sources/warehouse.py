@@ -62,6 +62,13 @@ class Warehouse:
             later_keys += self._paths(write, "keys")
         return union_all(parts)
 
+    def create_views(self) -> None:
+        """Make every published table, as it is now, a temporary view for SQL queries."""
+        for key, table in self._latest_manifest()[1].items():
+            kind, _, name = key.partition("/")
+            if kind == "table" and table is not None:
+                self.read(name).createOrReplaceTempView(name)
+
     def folders(self, name: str) -> list[str]:
         """The folders that the table consists of now; its other folders are history."""
         writes = self._table(name)["writes"]

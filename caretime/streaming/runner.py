@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from caretime.session import materialize, set_defaults
+from caretime.session import materialize, set_defaults, short_lived_copies
 from caretime.sources.warehouse import Warehouse
 
 # No row may be lost for being late, so no watermark expires state. It lives on disk instead.
@@ -33,6 +33,7 @@ def start_stream(
     """
     progress = f"stream/{name}"
 
+    @short_lived_copies()
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         # Even a repeated batch has to be computed, or Spark would not save its state.
         batch = materialize(batch, read_with=warehouse.spark)

@@ -1,7 +1,17 @@
 """Building small inputs and comparing results."""
 
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from pathlib import Path
+from uuid import uuid4
+
+import pyarrow
+import pyarrow.parquet as parquet
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from caretime.sources.schemas import SCHEMAS
 
 
 def at(text):
@@ -18,27 +28,65 @@ def calendar(*components, line_end="\r\n"):
     return line_end.join(["BEGIN:VCALENDAR", "VERSION:2.0", *lines, "END:VCALENDAR", ""])
 
 
+def _arrow(name, rows):
+    records = [dict(zip(SCHEMAS[name].names, row, strict=True)) for row in rows]
+    return pyarrow.Table.from_pylist(records, to_arrow_schema(SCHEMAS[name]))
+
+
+def raw_frame(spark, name, rows):
+    """Tuples as a DataFrame of the source table ``name``."""
+    return spark.createDataFrame(_arrow(name, rows))
+
+
+def write_sources(folder, tables):
+    """Write every source table from its tuples; one that is not given is empty."""
+    for name in SCHEMAS:
+        parquet.write_table(_arrow(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def deliver(inbox, name, rows):
+    """Put one more file of the source ``name`` where a stream will find it."""
+    folder = Path(inbox, name)
+    folder.mkdir(parents=True, exist_ok=True)
+    parquet.write_table(_arrow(name, rows), folder / f"{uuid4().hex}.parquet")
+
+
+@contextmanager
+def settings(spark, values):
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def _plain(value):
     if isinstance(value, (list, dict)):
         return tuple(map(_plain, value.values() if isinstance(value, dict) else value))
-    return value
+    return value.astimezone(UTC) if isinstance(value, datetime) else value
 
 
-def rows_of(frame):
-    """A DataFrame's rows as tuples, with instants in UTC whatever the session's zone."""
-    columns = []
-    for column, (_, kind) in zip(frame.toArrow().columns, frame.dtypes):
-        values = column.to_pylist()
-        if kind == "timestamp":
-            values = [value and value.astimezone(UTC) for value in values]
-        columns.append(list(map(_plain, values)) if "<" in kind else values)
-    return list(zip(*columns))
+def rows_of(result):
+    """The rows of a DataFrame or Arrow table as tuples, with instants in UTC."""
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    return list(zip(*(map(_plain, column.to_pylist()) for column in table.columns)))
 
 
-def assert_same_rows(frame, expected):
-    """Compare as bags: order does not matter, repeats do."""
-    actual, wanted = Counter(rows_of(frame)), Counter(map(tuple, expected))
-    surplus, missing = actual - wanted, wanted - actual
+def assert_same_rows(actual, expected):
+    """Compare DataFrames or rows as bags: order does not matter, repeats do."""
+    actual, expected = (
+        Counter(rows_of(rows) if isinstance(rows, DataFrame) else map(tuple, rows))
+        for rows in (actual, expected)
+    )
+    surplus, missing = actual - expected, expected - actual
     if surplus or missing:
         raise AssertionError(
             f"{surplus.total()} surplus rows, such as {sorted(surplus, key=repr)[:3]}; "
