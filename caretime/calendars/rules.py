@@ -136,6 +136,7 @@ _DAY_CONDITIONS = (
     _allows("by_month_day", "day(d)", f"-1 - {_DAYS_LEFT_IN_MONTH}"),
     _allows(
         "by_nth_weekday",
+        "weekday(d)",
         f"7 * int(1 + {_DAYS_BEFORE} DIV 7) + weekday(d)",
         f"7 * int(-1 - {_DAYS_AFTER} DIV 7) + weekday(d)",
     ),

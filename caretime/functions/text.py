@@ -5,13 +5,12 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Latin, Greek and Cyrillic letters that are a plain letter plus accents.
-_ACCENTED = "".join(
-    letter
+# Latin, Greek and Cyrillic letters with an accent or a stroke, and their plain letters.
+_PLAIN_LETTERS = {"đ": "d", "ł": "l", "ø": "o"} | {
+    letter: parts[0]
     for letter in map(chr, range(0xC0, 0x500))
-    if letter.islower() and len(unicodedata.normalize("NFD", letter)) > 1
-)
-_PLAIN = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
+    if letter.islower() and len(parts := unicodedata.normalize("NFD", letter)) > 1
+}
 _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
 
 
@@ -25,7 +24,8 @@ def words(text: Column | str) -> Column:
 
     Scripts written without spaces give every pair of neighbouring characters instead.
     """
-    plain = F.translate(F.regexp_replace(F.lower(text), r"\p{M}", ""), _ACCENTED, _PLAIN)
+    unmarked = F.regexp_replace(F.lower(text), r"\p{M}", "")
+    plain = F.translate(unmarked, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
     spaced = F.regexp_extract_all(plain, F.lit(rf"([\p{{L}}&&[^{_UNSPACED}]]{{2,}})"))
     pairs = F.regexp_extract_all(plain, F.lit(rf"(?=([{_UNSPACED}]{{2}}))"))
     return F.array_union(spaced, pairs)

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from caretime.functions.clock import month_of
 from caretime.session import materialize
 
-# What is compared. Roots even out the spread of figures that are mostly small and sometimes large.
+# Each figure on a scale that evens out its spread, and the least standard deviation granted to it.
+# On the root scale, chance alone moves a count by one half (Anscombe, 1948). Net time counts
+# only from the plan's first whole month.
 _MEASURES = {
-    "agreement_days": "sqrt(agreement_days)",
-    "moved_hours": "cbrt(moved_hours)",
-    "net_hours_per_day": "net_hours_per_day",
-    "impossible_days": "sqrt(impossible_days)",
+    "agreement_days": ("sqrt(agreement_days + 3 / 8)", 0.5),
+    "moved_hours": ("cbrt(moved_hours + 1)", 0.5),
+    "net_hours_per_day": ("IF(month > plan_began, net_hours_per_day, NULL)", 0.5),
+    "impossible_days": ("sqrt(impossible_days + 3 / 8)", 0.5),
 }
-# A month with fewer scheduled parent-days and no agreement lies outside the household's plan.
-_MIN_SCHEDULED_DAYS = 7
+# A month with only a stray holiday lies outside the household's plan.
+_IS_PLANNED = "scheduled_days >= 7"
 # The spread of all households counts as much as this many months of a household's own.
 _PRIOR_MONTHS = 6
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
@@ -32,28 +34,21 @@ def score_household_months(report: DataFrame, before: date, threshold: float = 5
     """
     # The window holds one row per month.
     household = Window.partitionBy("household_id")
-    months = _household_months(report.where(F.col("report_date") < before))
-    months = months.withColumns(
-        {
-            f"{name}_off": F.expr(measure) - F.median(F.expr(measure)).over(household)
-            for name, measure in _MEASURES.items()
-        }
-    ).withColumns(
-        {f"{name}_mad": F.median(F.abs(f"{name}_off")).over(household) for name in _MEASURES}
-        | {"n_months": F.count("*").over(household)}
+    offsets = {
+        f"{name}_off": F.expr(scaled) - F.median(F.expr(scaled)).over(household)
+        for name, (scaled, _) in _MEASURES.items()
+    }
+    spreads = {f"{name}_mad": F.median(F.abs(f"{name}_off")).over(household) for name in _MEASURES}
+    months = materialize(
+        _household_months(report.where(F.col("report_date") < before))
+        .withColumn("plan_began", F.expr(f"min(IF({_IS_PLANNED}, month, NULL))").over(household))
+        .withColumns(offsets | {"n_months": F.count("*").over(household)})
+        .withColumns(spreads)
     )
-    months = materialize(months)
-    variances = months.selectExpr(*(f"avg(pow({name}_off, 2))" for name in _MEASURES)).first()
-
-    def distance(name: str, common: float | None) -> str:
-        own = f"pow({_MAD_TO_DEVIATION} * {name}_mad, 2)"
-        variance = f"(n_months * {own} + {_PRIOR_MONTHS * (common or 1)}) / (n_months + {_PRIOR_MONTHS})"
-        return f"""struct(round(abs({name}_off) / sqrt({variance}), 3) AS score,
-                          {name!r} AS main_measure, IF({name}_off < 0, 'low', 'high') AS direction)"""
-
-    largest = f"greatest({', '.join(map(distance, _MEASURES, variances))})"
+    variances = months.selectExpr(*(f"coalesce(avg(pow({name}, 2)), 0)" for name in offsets))
+    distances = map(_distance, _MEASURES, variances.first())
     return (
-        months.withColumn("largest", F.expr(largest))
+        months.withColumn("largest", F.expr(f"greatest({', '.join(distances)})"))
         .select("household_id", "month", *_MEASURES, "largest.*")
         .withColumn("is_unusual", F.col("score") > threshold)
     )
@@ -69,6 +64,14 @@ def _household_months(report: DataFrame) -> DataFrame:
             F.expr("count_if(net_time_hours NOT BETWEEN 0 AND 24) AS impossible_days"),
             F.expr("count_if(num_schedule_blocks > 0) AS scheduled_days"),
         )
-        .where(f"scheduled_days >= {_MIN_SCHEDULED_DAYS} OR agreement_days > 0")
+        .where(f"{_IS_PLANNED} OR agreement_days > 0")
         .withColumn("net_hours_per_day", F.expr("net_hours / day(last_day(month))"))
     )
+
+
+def _distance(name: str, common_variance: float) -> str:
+    own = f"n_months * pow({_MAD_TO_DEVIATION} * {name}_mad, 2)"
+    variance = f"({own} + {_PRIOR_MONTHS * common_variance}) / (n_months + {_PRIOR_MONTHS})"
+    deviation = f"greatest(sqrt({variance}), {_MEASURES[name][1]})"
+    return f"""struct(round(abs({name}_off) / {deviation}, 3) AS score, {name!r} AS main_measure,
+                      IF({name}_off < 0, 'low', 'high') AS direction)"""

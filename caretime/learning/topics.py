@@ -23,11 +23,11 @@ THEMES = {
     "illness": """sick* ill illness fever flu doctor* dentist* clinic* hospital* surgery therap*
         krank* arzt* sjuk* malad* enferm* chory chora lekarz* болез* врач* 病気 病院""",
     "work": """work* job* shift* overtime office business interview call training conference
-        arbeit* uberstund* buro jobb* travail* trabaj* praca sluzbow* służbow* работ* командир*
+        arbeit* uberstund* buro jobb* travail* trabaj* praca sluzbow* работ* командир*
         出張 仕事""",
     "care_services": "placement* respite supervis* foster* case trial review",
     "school": """school* teacher* class exam* homework schul* skola* foraldramot* ecole escuela
-        szkoł* школ* 学校""",
+        szkol* школ* 学校""",
     "family": """birthday* wedding* funeral* grand* cousin* sibling* family geburtstag* hochzeit*
         oma kalas fete mamie mariage cumplean* boda abuel* urodzin* babci* бабуш* свадьб* 家族""",
     "activities": """football soccer swim* match tournament lesson* rehearsal* choir concert*

@@ -68,9 +68,14 @@ def _by_halving(seekers: DataFrame, holders: DataFrame) -> DataFrame:
         return rows.select(*_CELL, "start_fork", "end_fork", "recorded_at", "rank", "id")
 
     both = union_all([seekers, holders]).withColumns(
-        {end: seconds_between(midnight("day"), f"{end}_at") for end in ("start", "end")}
+        {
+            "start": F.greatest(seconds_between(midnight("day"), "start_at"), F.lit(0)),
+            "end": seconds_between(midnight("day"), "end_at"),
+        }
+    )
+    limits = both.groupBy(_CELL).agg(
+        F.max("start").alias("start_limit"), F.max("end").alias("end_limit")
     )
-    limits = both.groupBy(_CELL).agg(*(F.max(end).alias(f"{end}_limit") for end in ("start", "end")))
     both = materialize(join_on(both, limits, _CELL))
     entries = union_all(
         [

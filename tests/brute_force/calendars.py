@@ -3,7 +3,7 @@
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from functools import cache
 from itertools import islice
 from zoneinfo import ZoneInfo, available_timezones
@@ -11,6 +11,7 @@ from zoneinfo import ZoneInfo, available_timezones
 from dateutil.rrule import rrulestr
 
 ZONES = available_timezones()
+WEEKDAYS = "MO,TU,WE,TH,FR,SA,SU"
 LINE = re.compile(r'([^;:]*)((?:;(?:"[^"]*"|[^";:])*)*):(.*)', re.S)
 DURATION = re.compile(r"([+-]?)P(?:(\d+)W|(?:(\d+)D)?(?:T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?)?)")
 
@@ -81,7 +82,7 @@ def moments(lines):
         named = {k.upper(): v.strip('"') for k, v in re.findall(r';([\w-]+)=("[^"]*"|[^;]*)', parameters)}
         tzid = named.get("TZID")
         for value in values.upper().split(","):
-            if not re.fullmatch(r"\d{8}(T\d{6}Z?)?", value) or tzid not in (None, *ZONES):
+            if not re.fullmatch(r"\d{8}(T\d{6}Z?)?", value) or (tzid or "UTC") not in ZONES:
                 raise Rejected("time")
             try:
                 wall = datetime.strptime((value + "T000000")[:15], "%Y%m%dT%H%M%S")
@@ -141,12 +142,28 @@ def read(text):
         return [], str(rejection)
 
 
+def week_numbers(day, first_weekday):
+    """A day's week from either end of its year. dateutil miscounts these around some New Years."""
+
+    def week_one(year):
+        fourth = date(year, 1, 4)
+        return fourth - timedelta(days=(fourth.weekday() - first_weekday) % 7)
+
+    year = max(year for year in range(day.year - 1, day.year + 2) if week_one(year) <= day)
+    return {str((day - week_one(year)).days // 7 + 1), str((day - week_one(year + 1)).days // 7)}
+
+
 def repetitions(rule, start, last):
     parts = dict(part.split("=") for part in rule.upper().split(";"))
-    until, count = parts.pop("UNTIL", None), parts.pop("COUNT", None)
+    until, count, weeks = (parts.pop(name, None) for name in ("UNTIL", "COUNT", "BYWEEKNO"))
+    if weeks:
+        parts.setdefault("BYDAY", WEEKDAYS)
     endless = rrulestr(";".join(map("=".join, parts.items())), dtstart=start.wall)
     bounded = endless.replace(until=last.replace(tzinfo=None) + timedelta(days=2))
     later = (wall for wall in bounded if wall > start.wall)
+    if weeks:
+        first_weekday, wanted = WEEKDAYS.split(",").index(parts.get("WKST", "MO")), weeks.split(",")
+        later = (wall for wall in later if week_numbers(wall.date(), first_weekday) & set(wanted))
     for wall in islice(later, max(int(count) - 1, 0) if count else None):
         compared = to_instant(wall, start.zone) if until and until.endswith("Z") else wall
         if until and compared.strftime("%Y%m%dT%H%M%SZ")[: len(until)] > until:

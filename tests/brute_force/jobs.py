@@ -525,3 +525,17 @@ class Jobs(Layers):
             deletes = sum(change.op == "delete" for change in set(delivered))
             late = sum(delay > 3_600_000_000 for delay in delays)
             yield start, len(delivered), len(delays), deletes, late, max(delays)
+
+    def withdrawal_examples(self, cutoff):
+        """Whether each agreement entered from ``cutoff`` on was withdrawn, and its notice."""
+        examples = {}
+        in_order = sorted(self.agreement_changes, key=lambda change: change.change_id)
+        for id_, changes in grouped(in_order, lambda change: change.id).items():
+            ops = [change.op for change in changes]
+            if "insert" in ops:
+                entry = parsed(changes[ops.index("insert")])
+                start, end = entry.start_time, entry.end_time
+                if start and end and start < end and entry.updated_at >= cutoff:
+                    withdrawn = "delete" in ops[ops.index("insert") :]
+                    examples[id_] = withdrawn, (start - entry.updated_at) / SECOND
+        return examples

@@ -33,9 +33,10 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sources(tmp_path_factory):
-    """Source folders: the smallest sample, small tables full of edge cases, and empty tables."""
+    """Source folders: two samples, small tables full of edge cases, and empty tables."""
     return {
         "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"),
+        "larger": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
         "awkward": write_sources(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1)),
         "empty": write_sources(tmp_path_factory.mktemp("empty"), {}),
     }
