@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from caretime.analytics import audits, care, history, sketches, statements, trading
-from caretime.layers import bronze, gold, silver
+from caretime.layers import bronze, silver
 from caretime.snapshot import DEFAULT_AS_OF, Snapshot
 from caretime.sources.schemas import AGREEMENT_CHANGES, RAW_AGREEMENTS, SCHEDULE_CHANGES
 from caretime.sources.warehouse import Warehouse
@@ -92,8 +92,7 @@ def time_reconciliation(
 ) -> DataFrame:
     """How much transferred time the report loses, and how much repeated rows inflate it."""
     data = Snapshot(spark, source_dir, as_of)
-    spine = gold.date_spine(data.schedule_time)
-    return audits.reconciliation(data.agreements, data.details, data.members, spine)
+    return audits.reconciliation(data.agreements, data.details, data.members, data.spine)
 
 
 def monthly_statement(

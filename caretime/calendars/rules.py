@@ -17,7 +17,7 @@ def _weekday_number(name: str) -> str:
 
 
 def _numbers(part: str) -> str:
-    return f"sort_array(array_distinct(CAST(split(parts.{part}, ',') AS array<int>)))"
+    return f"CAST(split(parts.{part}, ',') AS array<int>)"
 
 
 def _amount(part: str) -> str:
@@ -41,7 +41,8 @@ def _at_positions(candidates: str, positions: str) -> str:
 def _clock_values(numbers: str, unit: int, per_turn: int) -> str:
     """SQL for the hours, minutes or seconds into which a coarser tick expands."""
     of_start = f"array(int(pmod(wall_start, {unit * per_turn}) DIV {unit}))"
-    return f"IF(tick > {unit}, coalesce({numbers}, {of_start}), array(0))"
+    named = f"sort_array(array_distinct({numbers}))"
+    return f"IF(tick > {unit}, coalesce({named}, {of_start}), array(0))"
 
 
 _AS_WRITTEN = {
@@ -94,10 +95,10 @@ _COMPLETED = {
 
 _PER_CYCLE = {
     # The months or days of a cycle, counted from its first, that can hold a start at all.
-    "cycle_parts": """CASE freq
-        WHEN 'YEARLY' THEN coalesce(transform(by_month, month -> month - 1), sequence(0, 11))
+    "cycle_parts": f"""CASE freq
+        WHEN 'YEARLY' THEN filter(sequence(0, 11), later -> {_allows("by_month", "later + 1")})
         WHEN 'WEEKLY' THEN filter(sequence(0, 6), later ->
-            by_weekday IS NULL OR array_contains(by_weekday, (week_start + later) % 7))
+                                  {_allows("by_weekday", "(week_start + later) % 7")})
         ELSE array(0) END""",
     "tick_offsets": f"IF(tick = 86400, tick_offsets, {_at_positions('tick_offsets', 'by_position')})",
 }

@@ -4,6 +4,8 @@ Most of the report's rows are all zeros, so it is far larger than what it is mad
 are made last, after every shuffle, and jobs that only sum the report can do without them.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,60 +16,61 @@ from caretime.session import task_count
 
 CELL = ["report_date", "parent_id"]
 
-# A month is shared among as many tasks as gives each task at least this many pieces of a ten-year
-# report: enough to even out the load, few enough to keep the files of a month large.
-_PIECES_PER_TASK = 8
-_MONTHS_IN_TEN_YEARS = 120
+# Each month is shared among a sixteenth of the tasks: enough to even out busy and quiet months, and
+# few enough that a task writes only a few files.
+_TASK_SHARE_PER_MONTH = 1 / 16
 
 
 def date_spine(schedule_time: DataFrame) -> DataFrame:
-    """The report's dates: the days on which anyone has scheduled time."""
+    """The report's dates: the days on which any member has scheduled time."""
     return schedule_time.select("report_date").distinct()
 
 
-def daily_report(
-    schedule_time: DataFrame, additional_time: DataFrame, members: DataFrame
+def monthly_sheets(
+    schedule_time: DataFrame, additional_time: DataFrame, members: DataFrame, spine: DataFrame
 ) -> DataFrame:
-    """The whole report, one row per date and member, with each month in few tasks.
+    """The report packed into one row per member and month, with each month in few tasks.
 
-    One shuffle brings together a member's figures of one month, at most 31 of each kind, and that
-    month's report dates. The dates are then unrolled in place.
+    A single shuffle brings together the month's report dates and the member's figures for them,
+    at most 31 of each kind.
     """
-    months = date_spine(schedule_time).groupBy(month_of("report_date").alias("month"))
-    dates = months.agg(F.sort_array(F.collect_list("report_date")).alias("dates"))
-    sheets = dense_grid(members, dates).select(
-        "parent_id",
-        "month",
-        F.struct("parent_name", "household_id", "household_name", "dates").alias("sheet"),
+    month = month_of("report_date").alias("month")
+    dates = spine.groupBy(month).agg(F.sort_array(F.collect_list("report_date")).alias("dates"))
+    blank = dense_grid(members, dates).selectExpr(
+        "parent_id", "month", "struct(parent_name, household_id, household_name, dates) AS sheet"
     )
     figures = union_all([_scheduled(schedule_time), _transferred(additional_time)])
 
     tasks = task_count(members.sparkSession)
-    lanes = -(-tasks * _PIECES_PER_TASK // _MONTHS_IN_TEN_YEARS)
-    filled = (
-        union_all([sheets, figures.withColumn("month", month_of("report_date"))])
-        .withColumn("lane", F.pmod(F.xxhash64("parent_id"), F.lit(lanes)))
-        .repartition(tasks, "month", "lane")
-        .groupBy("month", "lane", "parent_id")
+    lanes = math.ceil(tasks * _TASK_SHARE_PER_MONTH)
+    lane = f"(year(month) * 12 + month(month)) * {lanes} + pmod(hash(parent_id), {lanes})"
+    return (
+        union_all([blank, figures.select("*", month)])
+        .withColumn("task", F.expr(f"pmod({lane}, {tasks})"))
+        .repartitionById(tasks, "task")
+        .groupBy("parent_id", "month", "task")
         .agg(
             F.first("sheet", ignorenulls=True).alias("sheet"),
             _by_date("scheduled"),
             _by_date("transferred"),
         )
-        .select("*", "sheet.*", F.explode("sheet.dates").alias("report_date"))
-    )
-    return _report_columns(
-        filled.withColumns(
-            {kind: F.try_element_at(kind, "report_date") for kind in ("scheduled", "transferred")}
-        )
+        .select("parent_id", "sheet.*", "scheduled", "transferred")
     )
 
 
+def daily_report(sheets: DataFrame) -> DataFrame:
+    """Unroll monthly sheets, in place, into one row per report date and member."""
+    days = sheets.withColumn("report_date", F.explode("dates"))
+    kinds = ("scheduled", "transferred")
+    return _report_columns(days.withColumns({k: F.try_element_at(k, "report_date") for k in kinds}))
+
+
 def active_report(
-    schedule_time: DataFrame, additional_time: DataFrame, members: DataFrame
+    schedule_time: DataFrame, additional_time: DataFrame, members: DataFrame, spine: DataFrame
 ) -> DataFrame:
     """The report's rows that have a schedule block or an agreement."""
-    reported = additional_time.join(date_spine(schedule_time), "report_date", "left_semi")
+    # The spine has at most one row per calendar day.
+    reported = additional_time.join(F.broadcast(spine), "report_date", "left_semi")
     figures = _scheduled(schedule_time).join(_transferred(reported), CELL, "full")
     return _report_columns(figures.join(members, "parent_id"))
 

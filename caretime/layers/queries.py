@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from caretime.functions.clock import micros_between
-from caretime.layers import bronze, gold, silver, tables
+from caretime.layers import bronze, silver, tables
 from caretime.layers.storing import load, store, store_schedule_dates
 from caretime.operators import grid, periods
 from caretime.snapshot import DEFAULT_AS_OF, Snapshot
@@ -137,7 +137,7 @@ def double_entry(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def date_spine(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The dates that the report covers."""
-    return gold.date_spine(Snapshot(spark, source_dir, as_of).schedule_time)
+    return Snapshot(spark, source_dir, as_of).spine
 
 
 def all_parents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -148,5 +148,5 @@ def all_parents(spark: SparkSession, source_dir: str) -> DataFrame:
 def dense_grid(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The report without its figures: every covered parent on every covered date."""
     data = Snapshot(spark, source_dir, as_of)
-    cells = grid.dense_grid(data.members, gold.date_spine(data.schedule_time))
+    cells = grid.dense_grid(data.members, data.spine)
     return cells.select("report_date", *data.members.columns)

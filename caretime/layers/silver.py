@@ -25,29 +25,34 @@ def schedule_dates(occurrences: DataFrame) -> DataFrame:
     return days.selectExpr("parent_id AS schedule_id", "event_date", "start_at", "end_at")
 
 
-def daily_schedule_time(dates: DataFrame, members: DataFrame) -> DataFrame:
-    """Scheduled time per member and day. Blocks that overlap each count in full."""
-    micros = micros_between(*clip_to_day("start_at", "end_at", "event_date"))
-    totals = (
-        dates.select(
-            F.col("event_date").alias("report_date"),
-            F.col("schedule_id").alias("parent_id"),
-            micros.alias("micros"),
-        )
-        .where("micros > 0")
+def scheduled_pieces(dates: DataFrame) -> DataFrame:
+    """The schedule dates on which their block has time, with that time in ``micros``."""
+    return dates.select(
+        F.col("event_date").alias("report_date"),
+        F.col("schedule_id").alias("parent_id"),
+        micros_between(*clip_to_day("start_at", "end_at", "event_date")).alias("micros"),
+    ).where("micros > 0")
+
+
+def scheduled_totals(dates: DataFrame) -> DataFrame:
+    """Scheduled time per calendar owner and day. Blocks that overlap each count in full."""
+    seconds = F.sum("micros") / MICROS_PER_SECOND
+    return (
+        scheduled_pieces(dates)
         .groupBy("report_date", "parent_id")
         .agg(
-            (F.sum("micros") / MICROS_PER_SECOND).alias("total_schedule_seconds"),
+            seconds.alias("total_schedule_seconds"),
+            rounded_hours(seconds).alias("total_schedule_hours"),
             F.count("*").alias("num_schedule_blocks"),
         )
     )
-    return totals.join(members, "parent_id").select(
-        "report_date",
-        *members.columns,
-        "total_schedule_seconds",
-        rounded_hours(F.col("total_schedule_seconds")).alias("total_schedule_hours"),
-        "num_schedule_blocks",
-    )
+
+
+def daily_schedule_time(dates: DataFrame, members: DataFrame) -> DataFrame:
+    """The scheduled totals of the members, with their names and households."""
+    figures = ("total_schedule_seconds", "total_schedule_hours", "num_schedule_blocks")
+    totals = scheduled_totals(dates).join(members, "parent_id")
+    return totals.select("report_date", *members.columns, *figures)
 
 
 def ledger_entries(agreements: DataFrame, zone: str = "UTC") -> DataFrame:

@@ -163,4 +163,6 @@ def _build_table(
         store(tables, table, silver.daily_additional_time(tables[AGREEMENTS], tables[DETAILS]))
     else:
         daily_time = tables[SCHEDULE_TIME], tables[ADDITIONAL_TIME]
-        store(tables, table, gold.daily_report(*daily_time, stored_members(tables)))
+        spine = gold.date_spine(tables[SCHEDULE_TIME])
+        sheets = gold.monthly_sheets(*daily_time, stored_members(tables), spine)
+        store(tables, table, gold.daily_report(sheets))

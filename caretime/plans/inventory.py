@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretime.layers.storing import load
@@ -27,19 +27,19 @@ def rebuild_summary(
     """Per table, its rows before and after a rebuild and how many distinct rows are new."""
 
     def compared(table: str) -> DataFrame:
-        earlier, later = before[table], load(warehouse, table)
         both = union_all(
-            [earlier.withColumn("_is_old", F.lit(True)), later.withColumn("_is_old", F.lit(False))]
+            rows.select(_fingerprint(rows).alias("row"), F.lit(is_old).alias("is_old"))
+            for rows, is_old in ((before[table], True), (load(warehouse, table), False))
         )
-        counts = both.groupBy(*later.columns).agg(
-            F.expr("count_if(_is_old) AS _before"), F.expr("count_if(NOT _is_old) AS _after")
+        counts = both.groupBy("row.forward", "row.backward").agg(
+            F.expr("count_if(is_old) AS n_before"), F.expr("count_if(NOT is_old) AS n_after")
         )
         return counts.selectExpr(
             f"{table!r} AS table_name",
             "'rebuilt' AS action",
-            "coalesce(sum(_before), 0) AS rows_before",
-            "coalesce(sum(_after), 0) AS rows_after",
-            "count_if(_before = 0) AS new_rows",
+            "coalesce(sum(n_before), 0) AS rows_before",
+            "coalesce(sum(n_after), 0) AS rows_after",
+            "count_if(n_before = 0) AS new_rows",
         )
 
     def counted(table: str) -> DataFrame:
@@ -52,3 +52,11 @@ def rebuild_summary(
         )
 
     return union_all(compared(table) if table in rebuilt else counted(table) for table in before)
+
+
+def _fingerprint(rows: DataFrame) -> Column:
+    """128 bits that stand for a whole row in the shuffle. Hashes skip nulls, hence the flags."""
+    parts = [part for name in rows.columns for part in (name, F.isnull(name))]
+    return F.struct(
+        F.xxhash64(*parts).alias("forward"), F.xxhash64(*reversed(parts)).alias("backward")
+    )

@@ -23,7 +23,8 @@ _RELEASE_RULES = [
     *not_null(REPORT, "parent_name", "household_name"),
     *REPORT_HOURS_IN_RANGE.values(),
 ]
-_HOUSEHOLD_DAY = ["household_id", "report_date"]
+# A household's held days of one month fit into one number, which keeps their table small.
+_DAY_BIT = "shiftleft(1, day(report_date) - 1)"
 
 
 def publish_checked(warehouse: Warehouse, report: DataFrame) -> None:
@@ -32,12 +33,14 @@ def publish_checked(warehouse: Warehouse, report: DataFrame) -> None:
     Quarantined rows name their ``failed_checks``; the list is empty for a row that is held back
     for another's sake. Both tables appear together, and until then the earlier ones stay.
     """
-    failed_checks = broken_rules(_RELEASE_RULES)
+    month = month_of("report_date").alias("month")
     failing = report.where(" OR ".join(rule.fails for rule in _RELEASE_RULES))
-    held = materialize(failing.select(_HOUSEHOLD_DAY).distinct())
-    published = report.join(held, _HOUSEHOLD_DAY, "left_anti").select(*report.columns)
-    quarantined = report.join(held, _HOUSEHOLD_DAY, "left_semi").select(
-        *report.columns, failed_checks.alias("failed_checks")
+    held = failing.groupBy("household_id", month).agg(F.expr(f"bit_or({_DAY_BIT}) AS held_days"))
+    marked = report.select("*", month).join(materialize(held), ["household_id", "month"], "left")
+    is_held = F.expr(f"coalesce(held_days, 0) & {_DAY_BIT} != 0")
+    published = marked.where(~is_held).select(*report.columns)
+    quarantined = marked.where(is_held).select(
+        *report.columns, broken_rules(_RELEASE_RULES).alias("failed_checks")
     )
     with warehouse.transaction() as tables:
         run_together(

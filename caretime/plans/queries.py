@@ -80,7 +80,7 @@ def publish_checked_report(
 ) -> DataFrame:
     """Publish the report's sound household days, hold back the rest, and count both by month."""
     warehouse = Warehouse(spark, target)
-    publish.publish_checked(warehouse, Snapshot(spark, source_dir, as_of).report)
+    publish.publish_checked(warehouse, Snapshot(spark, source_dir, as_of).staged_report)
     return publish.publication_summary(warehouse)
 
 

@@ -59,7 +59,8 @@ def silver_checks(
 def gold_checks(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Check every row of the finished report."""
     data = Snapshot(spark, source_dir, as_of)
-    checked = {tables.SCHEDULE_TIME: data.staged_schedule_time, tables.REPORT: data.report}
+    # Of the schedule time, these checks read only the dates.
+    checked = {tables.SCHEDULE_TIME: data.spine, tables.REPORT: data.staged_report}
     return _outcomes(suite.GOLD_CHECKS, _people(data) | checked)
 
 
@@ -69,7 +70,7 @@ def hours_checks(
     """Check in all three daily tables that the rounded hours agree with the seconds."""
     data = Snapshot(spark, source_dir, as_of)
     checked = {
-        tables.SCHEDULE_TIME: data.staged_schedule_time,
+        tables.SCHEDULE_TIME: data.schedule_time,
         tables.ADDITIONAL_TIME: data.additional_time,
         tables.REPORT: data.report,
     }

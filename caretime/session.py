@@ -19,6 +19,7 @@ _DEFAULTS = {
     # Unlike INT96, this encoding has column statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ESTIMATED_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 _MEASURED_BROADCAST_LIMIT = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 
@@ -40,6 +41,8 @@ def configure(spark: SparkSession) -> None:
     sizes to the sizes that adaptive execution has measured.
     """
     set_defaults(spark, _DEFAULTS)
+    if _is_local(spark):
+        set_defaults(spark, {_SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)})
     if spark.conf.get(_MEASURED_BROADCAST_LIMIT, None) is None:
         spark.conf.set(_MEASURED_BROADCAST_LIMIT, spark.conf.get(_ESTIMATED_BROADCAST_LIMIT))
         spark.conf.set(_ESTIMATED_BROADCAST_LIMIT, "-1")
@@ -47,10 +50,9 @@ def configure(spark: SparkSession) -> None:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder inside the shared folder that ``spark.checkpoint.dir`` points to."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         shared = os.path.join(tempfile.gettempdir(), "caretime")
     return f"{shared.rstrip('/')}/caretime-{label}-{uuid4().hex}"
@@ -87,9 +89,8 @@ def short_lived_copies() -> Iterator[None]:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Tasks for a wide stage: the session's shuffle partitions if set, else one per core."""
-    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(chosen or spark.sparkContext.defaultParallelism)
+    """Tasks for a wide stage: the session's shuffle partitions, and at least one per core."""
+    return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -104,3 +105,7 @@ def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
             pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
         ]
         return [job.result() for job in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

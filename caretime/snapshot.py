@@ -81,32 +81,39 @@ class Snapshot:
         dates = silver.schedule_dates(self.occurrences_within(self.horizon.narrowed_to(window)))
         return silver.daily_schedule_time(dates.where(window.holds_day("event_date")), self.members)
 
-    @cached_property
-    def schedule_dates(self) -> DataFrame:
-        return silver.schedule_dates(self.occurrences)
-
     @cached_property
     def schedule_time(self) -> DataFrame:
-        return silver.daily_schedule_time(self.schedule_dates, self.members)
+        return silver.daily_schedule_time(silver.schedule_dates(self.occurrences), self.members)
 
     @cached_property
     def additional_time(self) -> DataFrame:
         return silver.daily_additional_time(self.agreements, self.details)
 
     @cached_property
-    def staged_schedule_time(self) -> DataFrame:
-        """The report takes both dates and figures from the schedule time, so it is computed once."""
-        figures = ("total_schedule_seconds", "total_schedule_hours", "num_schedule_blocks")
-        return materialize(self.schedule_time.select(*gold.CELL, *figures))
+    def spine(self) -> DataFrame:
+        return gold.date_spine(silver.scheduled_pieces(self._member_dates))
 
     @cached_property
-    def spine(self) -> DataFrame:
-        return gold.date_spine(self.staged_schedule_time)
+    def sheets(self) -> DataFrame:
+        totals = silver.scheduled_totals(self._member_dates)
+        return gold.monthly_sheets(totals, self.additional_time, self.members, self.spine)
 
     @cached_property
     def report(self) -> DataFrame:
-        return gold.daily_report(self.staged_schedule_time, self.additional_time, self.members)
+        return gold.daily_report(self.sheets)
+
+    @cached_property
+    def staged_report(self) -> DataFrame:
+        """The report for jobs that read it more than once; only its packed form is stored."""
+        return gold.daily_report(materialize(self.sheets))
 
     @cached_property
     def active_report(self) -> DataFrame:
-        return gold.active_report(self.staged_schedule_time, self.additional_time, self.members)
+        totals = silver.scheduled_totals(self._member_dates)
+        return gold.active_report(totals, self.additional_time, self.members, self.spine)
+
+    @cached_property
+    def _member_dates(self) -> DataFrame:
+        """The report takes both its dates and its figures from these, so they are expanded once."""
+        occurrences = self.occurrences.join(self.members, "parent_id", "left_semi")
+        return silver.schedule_dates(materialize(occurrences))

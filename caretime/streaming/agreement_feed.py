@@ -4,19 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from caretime.functions.clock import MICROS_PER_SECOND, SECONDS_PER_HOUR, hour_of, micros_between
+from caretime.functions.clock import MICROS_PER_HOUR, hour_of, micros_between
 from caretime.layers.gold import CELL
 from caretime.layers.silver import ledger_entries
 from caretime.plans import current_agreements
 from caretime.plans.current_agreements import CURRENT_AGREEMENTS
 from caretime.sources.warehouse import Warehouse
-from caretime.streaming.runner import start_stream, totals_after
+from caretime.streaming.runner import first_deliveries, start_stream, totals_after
 
 DAILY_TRANSFERS = "daily_transfers"
 CHANGE_ACTIVITY = "hourly_change_activity"
 
-_LATE_AFTER_MICROS = SECONDS_PER_HOUR * MICROS_PER_SECOND
-
 
 def _daily_totals(weighted: DataFrame) -> DataFrame:
     """Sum agreements per parent and day; a ``weight`` of -1 takes an agreement back."""
@@ -72,14 +70,14 @@ def watch_activity(
     )
     # Every delivery counts as a bare hour, and the first of each change also with its figures.
     hourly = (
-        deliveries.dropDuplicates(["change_id"])
+        first_deliveries(deliveries, "change_id")
         .unionByName(deliveries.select("hour_start"), allowMissingColumns=True)
         .groupBy("hour_start")
         .agg(
             F.expr("count_if(change_id IS NULL) AS n_deliveries"),
             F.expr("count(change_id) AS n_changes"),
             F.expr("count_if(op = 'delete') AS n_deletes"),
-            F.expr(f"count_if(delay > {_LATE_AFTER_MICROS}) AS n_late"),
+            F.expr(f"count_if(delay > {MICROS_PER_HOUR}) AS n_late"),
             F.expr("max(delay) AS max_delay_micros"),
         )
     )

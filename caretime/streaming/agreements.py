@@ -4,25 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from caretime.functions.clock import MICROS_PER_HOUR, micros_between
 from caretime.layers import bronze
 from caretime.layers.gold import CELL
 from caretime.layers.silver import NO_REASON
 from caretime.layers.tables import with_audit
+from caretime.operators.joins import join_on, union_all
 from caretime.operators.periods import daily_overlap
 from caretime.quality.validation import accepted_agreements
-from caretime.session import run_together
+from caretime.session import materialize, run_together
 from caretime.sources.warehouse import Warehouse
-from caretime.streaming.runner import start_stream, totals_after
+from caretime.streaming.runner import first_deliveries, start_stream, totals_after
 
 INGESTED_AGREEMENTS = "bronze_streamed_agreements"
 UNREADABLE_AGREEMENTS = "quarantined_streamed_agreements"
+ARRIVALS = "agreement_and_reason_arrivals"
 AGREEMENT_REASONS = "agreement_reasons"
 GIVEN_TIME = "daily_given_time"
 OVER_GIVEN_ALERTS = "over_given_alerts"
 
+_ID = ["agreement_id"]
 
-def _first_deliveries(raw_agreements: DataFrame) -> DataFrame:
-    return bronze.agreements(raw_agreements.dropDuplicates(["id"]))
+
+def _new_agreements(raw_agreements: DataFrame) -> DataFrame:
+    return bronze.agreements(first_deliveries(raw_agreements, "id"))
 
 
 def ingest(
@@ -39,7 +44,7 @@ def ingest(
             lambda: tables.append(UNREADABLE_AGREEMENTS, rows.where(f"NOT ({is_readable})")),
         )
 
-    return start_stream("ingest", _first_deliveries(raw_agreements), warehouse, append, every)
+    return start_stream("ingest", _new_agreements(raw_agreements), warehouse, append, every)
 
 
 def pair_with_reasons(
@@ -50,32 +55,54 @@ def pair_with_reasons(
 ) -> StreamingQuery:
     """Pair agreements with the reasons entered from an hour before to a day after them.
 
-    An agreement is stored as unexplained until such a reason arrives, however late. Rows without a
-    creation time cannot be placed and take no part.
+    An agreement is stored as unexplained until such a reason arrives, however late. Both sides
+    wait in a table of arrivals rather than in a stream-to-stream join, which could not split an
+    agreement with a flood of reasons. Rows without a creation time stay in that table, unpaired.
     """
-    agreements = (
-        raw_agreements.where("created_at IS NOT NULL")
-        .selectExpr("id AS agreement_id", "created_at AS agreed_at")
-        .dropDuplicates()
-    )
-    reasons = (
-        raw_details.where("created_at IS NOT NULL AND reason IS NOT NULL")
-        .selectExpr("additional_agreements_id AS agreement_id", "reason", "created_at AS reason_at")
-        .dropDuplicates()
-    )
-    matches = agreements.join(reasons, "agreement_id").where(
-        "(unix_micros(reason_at) - unix_micros(agreed_at)) BETWEEN -3600000000 AND 86400000000"
+    reasons = raw_details.where("reason IS NOT NULL")
+    arrivals = union_all(
+        [
+            raw_agreements.selectExpr("id AS agreement_id", "created_at"),
+            reasons.selectExpr("additional_agreements_id AS agreement_id", "created_at", "reason"),
+        ]
     )
 
+    def pair(tables: Warehouse, batch: DataFrame, earlier: DataFrame) -> None:
+        news = materialize(_new_pairs(batch, earlier))
+        explained = news.where("explained").selectExpr("agreement_id", "false AS explained")
+        tables.upsert(AGREEMENT_REASONS, news, replacing=explained.distinct())
+
     def update(tables: Warehouse, batch: DataFrame) -> None:
-        explained = batch.where("reason IS NOT NULL")
-        explained_ids = explained.select("agreement_id").distinct()
-        pairs = explained.unionByName(batch.join(explained_ids, "agreement_id", "left_anti"))
-        pairs = pairs.withColumn("explained", F.col("reason").isNotNull()).fillna({"reason": NO_REASON})
-        tables.upsert(AGREEMENT_REASONS, pairs, explained_ids.withColumn("explained", F.lit(False)))
+        earlier = tables[ARRIVALS] if ARRIVALS in tables else batch.where("false")
+        run_together(
+            tables.spark,
+            lambda: tables.append(ARRIVALS, batch),
+            lambda: pair(tables, batch, earlier),
+        )
+
+    return start_stream("reasons", first_deliveries(arrivals), warehouse, update, every)
+
 
-    news = matches.unionByName(agreements, allowMissingColumns=True)
-    return start_stream("reasons", news, warehouse, update, every)
+def _new_pairs(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The pairs that a batch completes, and its agreements that are still unexplained."""
+    concerned = join_on(earlier, batch.select(_ID).distinct(), _ID, "left_semi")
+    dated = union_all([batch.withColumn("is_new", F.lit(True)), concerned]).dropna(subset="created_at")
+    agreed = dated.where("reason IS NULL").selectExpr(*_ID, "created_at AS agreed_at", "is_new")
+    given = dated.where("reason IS NOT NULL").selectExpr(
+        "agreement_id AS explains", "reason", "created_at AS reason_at", "is_new AS is_new_reason"
+    )
+    in_time = micros_between("agreed_at", "reason_at").between(-MICROS_PER_HOUR, 24 * MICROS_PER_HOUR)
+    return (
+        agreed.join(given, F.expr("agreement_id = explains") & in_time, "left")
+        .where("is_new OR is_new_reason")
+        .select(
+            "agreement_id",
+            "agreed_at",
+            F.coalesce("reason", F.lit(NO_REASON)).alias("reason"),
+            "reason_at",
+            F.col("reason").isNotNull().alias("explained"),
+        )
+    )
 
 
 def alert_on_over_giving(
@@ -113,4 +140,4 @@ def alert_on_over_giving(
             lambda: tables.upsert(OVER_GIVEN_ALERTS, alerts, given.select(CELL)),
         )
 
-    return start_stream("alerts", _first_deliveries(raw_agreements), warehouse, update, every)
+    return start_stream("alerts", _new_agreements(raw_agreements), warehouse, update, every)

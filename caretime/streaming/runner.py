@@ -1,7 +1,8 @@
 """Running a stream into warehouse tables, applying every batch exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +19,21 @@ _STATE_ON_DISK = {
 }
 
 
+def first_deliveries(stream: DataFrame, *key: str) -> DataFrame:
+    """Pass each row on once, however far apart its copies arrive; ``key`` alone tells copies.
+
+    Unlike its batch form, a stream's ``dropDuplicates`` shuffles every copy. Each task therefore
+    drops its own first, so that a flood of one row does not end up in a single task.
+    """
+
+    def distinct(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+        for batch in batches:
+            groups = pyarrow.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema).dropDuplicates(list(key) or stream.columns)
+
+
 def start_stream(
     name: str,
     rows: DataFrame,

@@ -67,7 +67,7 @@ def test_equal_totals_are_told_apart_by_shape_on_any_layout(spark):
     rows = rows_of(patterns.cluster_schedules(time, 2025))
     for members in grouped(rows, lambda row: row[2]).values():
         assert len({int(row[0][1:]) % 3 for row in members}) == 1
-    with settings(spark, {"spark.sql.shuffle.partitions": "7"}):
+    with settings(spark, {"spark.sql.shuffle.partitions": "13"}):
         assert_same_rows(patterns.cluster_schedules(time.repartition(5), 2025), rows)
 
 
