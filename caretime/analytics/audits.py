@@ -102,8 +102,9 @@ def reconciliation(
 
     ``agreed_seconds`` counts each agreement once, ``booked_seconds`` as often as the report does.
     """
-    fate = """CASE WHEN is_member IS NULL THEN 'no_parent' WHEN is_report_date IS NULL THEN 'no_date'
-                   ELSE 'reported' END"""
+    fate = """CASE WHEN is_member IS NULL THEN 'no_parent'
+                   WHEN is_report_date IS NULL THEN 'no_date' ELSE 'reported' END AS fate"""
+    sums = ("n_entries", "agreed_seconds", "booked_seconds")
     return (
         ledger_entries(booked_agreements(agreements, details))
         .join(members.selectExpr("parent_id", "true AS is_member"), "parent_id", "left")
@@ -114,6 +115,6 @@ def reconciliation(
             F.expr("sum(signed_seconds * bookings) AS booked_seconds"),
         )
         .join(spine.withColumn("is_report_date", F.lit(True)), "report_date", "left")
-        .groupBy(month_of("report_date").alias("month"), "transfer_type", F.expr(fate).alias("fate"))
-        .agg(*(F.sum(name).alias(name) for name in ("n_entries", "agreed_seconds", "booked_seconds")))
+        .groupBy(month_of("report_date").alias("month"), "transfer_type", F.expr(fate))
+        .agg(*(F.sum(name).alias(name) for name in sums))
     )

@@ -1,9 +1,11 @@
 """Who has the child when: timelines of parents and households, to the second."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caretime.functions.clock import SECONDS_PER_DAY, day_of, midnight, seconds_between
+from caretime.functions.clock import SECONDS_PER_DAY, as_utc, day_of, midnight, seconds_between
 from caretime.layers.silver import ledger_entries
 from caretime.operators.joins import union_all
 from caretime.operators.periods import daily_overlap, split_months, with_days
@@ -149,6 +151,44 @@ def handovers(occurrences: DataFrame, accepted: DataFrame, parents: DataFrame) -
     )
 
 
+def overnights(
+    occurrences: DataFrame, accepted: DataFrame, parents: DataFrame, zone: str
+) -> DataFrame:
+    """Per parent and year, the midnights of ``zone`` at which they really have the child.
+
+    A night counts toward the year of the morning on which it ends.
+    """
+    care = _with_household(_care_pieces(occurrences, accepted), parents)
+    night = midnight("morning", zone)
+    nights = (
+        with_days(care, "start_at", "end_at", "morning", zone)
+        .where((F.col("start_at") <= night) & (night < F.col("end_at")))
+        .groupBy("parent_id", F.year("morning").alias("report_year"), "household_id")
+        .agg(F.count("*").alias("nights"))
+    )
+    shared = with_group_totals(
+        materialize(nights), ["household_id", "report_year"], household_nights=F.sum("nights")
+    )
+    return shared.selectExpr(*nights.columns, "nights / household_nights AS household_share")
+
+
+def lapsing_schedules(occurrences: DataFrame, as_of: datetime, reach: timedelta) -> DataFrame:
+    """The parents with under half as much time in the ``reach`` after ``as_of`` as before it."""
+
+    def seconds_within(start: datetime, end: datetime) -> Column:
+        ends = F.greatest("start_at", F.lit(as_utc(start))), F.least("end_at", F.lit(as_utc(end)))
+        return F.sum(F.greatest(seconds_between(*ends), F.lit(0)))
+
+    return (
+        occurrences.groupBy("parent_id")
+        .agg(
+            seconds_within(as_of - reach, as_of).alias("recent_seconds"),
+            seconds_within(as_of, as_of + reach).alias("upcoming_seconds"),
+        )
+        .where("2 * upcoming_seconds < recent_seconds")
+    )
+
+
 def local_daily_time(occurrences: DataFrame, accepted: DataFrame, zone: str) -> DataFrame:
     """Scheduled and transferred seconds by the days of ``zone``, which need not last 24 hours."""
     scheduled = daily_overlap(occurrences, "start_at", "end_at", zone=zone)

@@ -67,7 +67,8 @@ def schedule_time_in_force(schedules: DataFrame, changes: DataFrame, horizon: Ho
         .drop("highest")
     )
     first_edits = edits.groupBy("parent_id").agg(F.min("first_day").alias("replaced_on"))
-    originals = join_on(schedules.select("parent_id", "calendar"), first_edits, ["parent_id"], "left")
+    originals = schedules.select("parent_id", "calendar")
+    originals = join_on(originals, first_edits, ["parent_id"], "left")
 
     occurrences = expand_calendars(
         parse_calendars(union_all([versions, originals])),

@@ -1,10 +1,11 @@
 """The analyses, each run straight from a folder of raw tables."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caretime.analytics import audits, care, history, sketches, statements, trading
+from caretime.calendars.horizon import Horizon
 from caretime.layers import bronze, silver
 from caretime.snapshot import DEFAULT_AS_OF, Snapshot
 from caretime.sources.schemas import AGREEMENT_CHANGES, RAW_AGREEMENTS, SCHEDULE_CHANGES
@@ -58,6 +59,26 @@ def handovers(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS
     return care.handovers(data.occurrences, data.accepted, data.parents)
 
 
+def yearly_overnights(
+    spark: SparkSession,
+    source_dir: str,
+    zone: str = "Europe/Berlin",
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """The nights per year that the child spends with each parent, as support formulas count."""
+    data = Snapshot(spark, source_dir, as_of)
+    return care.overnights(data.occurrences, data.accepted, data.parents, zone)
+
+
+def lapsing_schedules(
+    spark: SparkSession, source_dir: str, weeks: int = 26, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The parents whose calendar is running out, so that they can be asked to renew it."""
+    reach = timedelta(weeks=weeks)
+    blocks = Snapshot(spark, source_dir).occurrences_within(Horizon(as_of - reach, as_of + reach))
+    return care.lapsing_schedules(blocks, as_of, reach)
+
+
 def daily_time_local(
     spark: SparkSession,
     source_dir: str,

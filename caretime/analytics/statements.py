@@ -84,7 +84,8 @@ def rolling_share(
 def main_carers(report: DataFrame, members: DataFrame, spine: DataFrame) -> DataFrame:
     """Per member and year, the days they led alone or jointly, and whether they led the most."""
     year = F.year("report_date").alias("report_year")
-    contact = report.where("net_time_seconds > 0").select(*_MEMBER, "report_date", "net_time_seconds")
+    contact = report.where("net_time_seconds > 0")
+    contact = contact.select(*_MEMBER, "report_date", "net_time_seconds")
     days = _with_lead(materialize(contact), "report_date", "net_time_seconds")
     counts = (
         days.where("leads")

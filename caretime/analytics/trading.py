@@ -85,7 +85,9 @@ def settlement(accepted: DataFrame) -> DataFrame:
 def notice(accepted: DataFrame) -> DataFrame:
     """Per giver, how far ahead agreements are entered, with the exact median."""
     notices = accepted.select(
-        "from_parent_id", "agreement_id", seconds_between("created_at", "start_time").alias("notice")
+        "from_parent_id",
+        "agreement_id",
+        seconds_between("created_at", "start_time").alias("notice"),
     )
     is_known = F.expr("int(notice IS NOT NULL)")
     placed = with_running(
@@ -173,12 +175,14 @@ def networks(accepted: DataFrame, households: DataFrame) -> DataFrame:
         .join(known.toDF("b"), "b", "left_semi")
     )
     links = materialize(links)
-    neighbours = links.selectExpr("stack(2, a, b) AS household_id").groupBy("household_id").count()
+    ends = links.selectExpr("stack(2, a, b) AS household_id")
+    neighbours = ends.groupBy("household_id").agg(F.count("*").alias("n_neighbours"))
     labelled = known.join(
         connected_components(links).toDF("household_id", "root"), "household_id", "left"
     ).selectExpr("household_id", "coalesce(root, household_id) AS network_id")
     return (
         with_group_totals(labelled, ["network_id"], network_size=F.count("*"))
         .join(neighbours, "household_id", "left")
-        .selectExpr("household_id", "network_id", "network_size", "coalesce(count, 0) AS n_neighbours")
+        .select("household_id", "network_id", "network_size", "n_neighbours")
+        .fillna({"n_neighbours": 0})
     )

@@ -201,7 +201,7 @@ def departures_from_plan(parsed: DataFrame, keys: list[str]) -> DataFrame:
     """Each distinct ``skipped``, ``added`` or ``moved`` block with its planned and actual start."""
     departures = """concat(
         transform(skipped, planned -> struct('skipped' AS kind, planned, NULL AS actual)),
-        transform(added, extra -> struct('added' AS kind, NULL AS planned, extra.start_at AS actual)),
+        transform(added.start_at, actual -> struct('added' AS kind, NULL AS planned, actual)),
         IF(recurrence_at IS NULL, array(),
            array(struct('moved' AS kind, recurrence_at AS planned, start_at AS actual))))"""
     return (

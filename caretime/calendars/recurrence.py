@@ -27,8 +27,8 @@ _LAST_COUNTED = f"""
 
 _IS_REPETITION = f"""
     wall > wall_start AND wall <= wall_limit
-    AND (utc_limit IS NULL OR wall < utc_limit - {_ZONE_SLACK}
-         OR unix_seconds({instant("wall", "zone")}) <= utc_limit)"""
+    AND (until_is_utc IS NOT TRUE OR wall < until - {_ZONE_SLACK}
+         OR unix_seconds({instant("wall", "zone")}) <= until)"""
 
 _BLOCKS = f"""CASE
     WHEN cycle IS NULL THEN listed
@@ -38,7 +38,12 @@ _BLOCKS = f"""CASE
 
 
 def expand_calendars(parsed: DataFrame, keys: list[str], horizon: Horizon) -> DataFrame:
-    """The distinct blocks (``keys``, ``start_at``, ``end_at``) of parsed calendars, unclipped.
+    """The distinct blocks (``keys``, ``start_at``, ``end_at``) of parsed calendars, unclipped."""
+    return expand_events(typed_events(parsed, keys), keys, horizon)
+
+
+def expand_events(events: DataFrame, keys: list[str], horizon: Horizon) -> DataFrame:
+    """The distinct blocks of typed events that reach into the horizon.
 
     An event occurs at its start, at each RDATE and at each start that its rule gives, except where
     an EXDATE skips it or an event with RECURRENCE-ID replaces it. Blocks keep their times on the
@@ -46,32 +51,31 @@ def expand_calendars(parsed: DataFrame, keys: list[str], horizon: Horizon) -> Da
     """
     earliest = f"{int(horizon.start.timestamp()) - _ZONE_SLACK} - greatest(wall_length, 0)"
     latest = int(horizon.end.timestamp()) + _ZONE_SLACK
+    first_cycle = f"greatest({cycle_of(earliest)}, 0L)"
     cycles = "IF(first_cycle <= last_cycle, sequence(first_cycle, last_cycle), array())"
     steps = (
         # An event that replaces another's occurrence happens once, whatever else it says.
         {
-            "listed": "concat(array(struct(start_at, end_at)), IF(recurrence_at IS NULL, added, array()))",
+            "listed": """concat(array(struct(start_at, end_at)),
+                                IF(recurrence_at IS NULL, added, array()))""",
             "removed": "IF(recurrence_at IS NULL, concat(skipped, moved), array())",
             "rule": "explode_outer(IF(recurrence_at IS NULL, rules, NULL))",
         },
         *RULE_COLUMNS,
-        {
-            "utc_limit": "IF(endswith(until_text, 'Z'), until, NULL)",
-            "wall_limit": f"least({latest}L, until + IF(endswith(until_text, 'Z'), {_ZONE_SLACK}, 0))",
-        },
+        {"wall_limit": f"least({latest}L, until + IF(until_is_utc, {_ZONE_SLACK}, 0))"},
         {"wall_limit": f"IF(max_count IS NULL, wall_limit, {_LAST_COUNTED})"},
-        {"first_cycle": f"greatest({cycle_of(earliest)}, 0L)", "last_cycle": cycle_of("wall_limit")},
+        {"first_cycle": first_cycle, "last_cycle": cycle_of("wall_limit")},
         # The row without a cycle stands for the blocks that the event lists one by one.
         {"cycle": f"explode(concat(array(NULL), {cycles}))"},
         {"walls": f"IF(cycle IS NULL, NULL, {CYCLE_STARTS})"},
         {"wall": "explode_outer(walls)"},
     )
-    rows = typed_events(parsed, keys)
     for step in steps:
-        rows = rows.withColumns({name: F.expr(sql) for name, sql in step.items()})
+        events = events.withColumns({name: F.expr(sql) for name, sql in step.items()})
     return (
-        rows.selectExpr(*keys, "removed", f"inline({_BLOCKS})")
-        .where(F.expr("start_at <= end_at AND NOT array_contains(removed, start_at)") & horizon.admits())
+        events.selectExpr(*keys, "removed", f"inline({_BLOCKS})")
+        .where("start_at <= end_at AND NOT array_contains(removed, start_at)")
+        .where(horizon.admits())
         .drop("removed")
         .distinct()
     )

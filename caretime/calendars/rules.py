@@ -50,6 +50,7 @@ _AS_WRITTEN = {
     "every": f"coalesce({_amount('INTERVAL')}, 1L)",
     "max_count": _amount("COUNT"),
     "until_text": "parts.UNTIL",
+    "until_is_utc": "endswith(parts.UNTIL, 'Z')",
     "week_start": _weekday_number("coalesce(parts.WKST, 'MO')"),
     "by_month": _numbers("BYMONTH"),
     "by_week": _numbers("BYWEEKNO"),
@@ -60,7 +61,8 @@ _AS_WRITTEN = {
     "by_minute": _numbers("BYMINUTE"),
     "by_second": _numbers("BYSECOND"),
     "by_position": _numbers("BYSETPOS"),
-    "names_no_day": "coalesce(parts.BYDAY, parts.BYMONTHDAY, parts.BYYEARDAY, parts.BYWEEKNO) IS NULL",
+    "names_no_day": """coalesce(parts.BYDAY, parts.BYMONTHDAY, parts.BYYEARDAY, parts.BYWEEKNO)
+                       IS NULL""",
     "in_months": "parts.FREQ IN ('YEARLY', 'MONTHLY')",
     "tick": """CASE parts.FREQ WHEN 'SECONDLY' THEN 1 WHEN 'MINUTELY' THEN 60
                                WHEN 'HOURLY' THEN 3600 ELSE 86400 END""",
@@ -69,7 +71,8 @@ _AS_WRITTEN = {
 
 # What a rule leaves open is taken from the event's start.
 _COMPLETED = {
-    "by_month": "coalesce(by_month, IF(freq = 'YEARLY' AND names_no_day, array(month(start_day)), NULL))",
+    "by_month": """coalesce(by_month,
+                            IF(freq = 'YEARLY' AND names_no_day, array(month(start_day)), NULL))""",
     "by_month_day": "IF(in_months AND names_no_day, array(day(start_day)), by_month_day)",
     "by_weekday": f"""IF(freq = 'WEEKLY' AND names_no_day, array(weekday(start_day)),
                          transform(by_day, item -> {_weekday_number("right(item, 2)")}))""",
@@ -82,7 +85,7 @@ _COMPLETED = {
     "tick_offsets": f"""
         flatten(transform({_clock_values("by_hour", 3600, 24)}, h ->
             flatten(transform({_clock_values("by_minute", 60, 60)}, m ->
-                transform({_clock_values("by_second", 1, 60)}, s -> bigint(h * 3600 + m * 60 + s))))))""",
+                transform({_clock_values("by_second", 1, 60)}, s -> h * 3600L + m * 60 + s)))))""",
     "origin": """CASE freq
         WHEN 'YEARLY' THEN trunc(start_day, 'year')
         WHEN 'MONTHLY' THEN trunc(start_day, 'month')
@@ -100,7 +103,8 @@ _PER_CYCLE = {
         WHEN 'WEEKLY' THEN filter(sequence(0, 6), later ->
                                   {_allows("by_weekday", "(week_start + later) % 7")})
         ELSE array(0) END""",
-    "tick_offsets": f"IF(tick = 86400, tick_offsets, {_at_positions('tick_offsets', 'by_position')})",
+    "tick_offsets": f"""IF(tick = 86400, tick_offsets,
+                           {_at_positions("tick_offsets", "by_position")})""",
 }
 
 # Steps that turn a ``rule`` text and its event's ``wall_start`` into the columns used below.
@@ -111,7 +115,8 @@ def cycle_of(wall: str) -> str:
     """SQL for the number of the last cycle that begins at or before a wall value."""
     day = _day(wall)
     months = f"(year({day}) - year(origin)) * 12 + month({day}) - month(origin)"
-    return f"floor(CASE in_months WHEN true THEN {months} WHEN false THEN datediff({day}, origin) END / stride)"
+    return f"""floor(CASE WHEN in_months THEN {months}
+                          WHEN NOT in_months THEN datediff({day}, origin) END / stride)"""
 
 
 _CYCLE_DAYS = """

@@ -128,7 +128,8 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
         case "activity":
             start, inputs = agreement_feed.watch_activity, [feed(schemas.AGREEMENT_CHANGES)]
         case "occurrences":
-            start, horizon = schedule_feed.refresh_occurrences, build.Build.latest(warehouse).horizon
+            start = schedule_feed.refresh_occurrences
+            horizon = build.Build.latest(warehouse).horizon
             inputs = [load(warehouse, SCHEDULES), feed(schemas.SCHEDULE_CHANGES), horizon]
     start(warehouse, *inputs, every=args.every).awaitTermination()
 

@@ -8,6 +8,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caretime.calendars.parsing import typed_events
+from caretime.calendars.recurrence import expand_events
 from caretime.functions.clock import micros_between
 from caretime.layers import bronze, silver, tables
 from caretime.layers.storing import load, store, store_schedule_dates
@@ -66,6 +68,16 @@ def schedule_dates(
     return load(warehouse, tables.SCHEDULE_DATES, ordered)
 
 
+def schedule_dates_recurring(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The schedule dates of the standing plan: repeating events only, no single or moved ones."""
+    data = Snapshot(spark, source_dir, as_of)
+    events = typed_events(data.calendars, ["parent_id"])
+    series = events.where("rrule IS NOT NULL AND recurrence_at IS NULL")
+    return silver.schedule_dates(expand_events(series, ["parent_id"], data.horizon))
+
+
 def daily_schedule_time(
     spark: SparkSession,
     source_dir: str,

@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretime.functions.clock import MICROS_PER_SECOND, micros_between, rounded_hours
-from caretime.operators.ledger import double_entry
+from caretime.operators.ledger import RECEIVED, double_entry
 from caretime.operators.periods import clip_to_day, daily_overlap, with_days
 
 # How the report words a missing reason and separates several reasons.
 NO_REASON = "No reason provided"
 REASON_SEPARATOR = "; "
 
+# A transfer to oneself puts both its entries on one parent's day, where it must count only once.
+IS_SECOND_ENTRY = f"transfer_type = '{RECEIVED}' AND parent_id <=> counterpart_id"
+
 
 def household_members(parents: DataFrame, households: DataFrame) -> DataFrame:
     """The parents who belong to a known household, with both names; only they are reported."""
@@ -89,8 +92,6 @@ def daily_additional_time(agreements: DataFrame, details: DataFrame) -> DataFram
     Each task sums its own entries first, so a giver of millions of agreements reaches the shuffle
     as one row per task and day. Only distinct reasons are gathered, which the result has to hold.
     """
-    # A transfer to oneself puts both entries on the same row, and must count as one agreement.
-    is_second_entry = "transfer_type = 'received' AND parent_id <=> counterpart_id"
     reasons = F.sort_array(F.array_distinct(F.flatten(F.collect_set("reasons"))))
     seconds = F.sum(F.col("signed_seconds") * F.col("bookings"))
     return (
@@ -99,7 +100,7 @@ def daily_additional_time(agreements: DataFrame, details: DataFrame) -> DataFram
         .agg(
             seconds.alias("total_transfer_seconds"),
             rounded_hours(seconds).alias("total_transfer_hours"),
-            F.count_if(~F.expr(is_second_entry)).alias("num_agreements"),
+            F.count_if(~F.expr(IS_SECOND_ENTRY)).alias("num_agreements"),
             F.array_join(reasons, REASON_SEPARATOR).alias("transfer_reasons"),
         )
     )

@@ -8,7 +8,7 @@ from the time before that.
 from datetime import datetime
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretime.functions.clock import SECONDS_PER_DAY, as_utc, seconds_between
@@ -55,13 +55,17 @@ def _histories(entries: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """What is known of each giver at ``start``, and their ``actual_count`` until ``end``."""
     created = F.col("created_at")
     age = F.when(created < start, seconds_between(created, F.lit(start)) / SECONDS_PER_DAY)
+
+    def count_between(since: datetime, until: datetime) -> Column:
+        return F.count_if((created >= since) & (created < until))
+
     return (
         entries.withColumn("age", age)
         .groupBy("from_parent_id")
         .agg(
             F.max("age").alias("tenure"),
-            F.count_if((created >= _months_on(start, -3)) & (created < start)).alias("previous_count"),
-            F.count_if((created >= start) & (created < end)).alias("actual_count"),
+            count_between(_months_on(start, -3), start).alias("previous_count"),
+            count_between(start, end).alias("actual_count"),
             *(F.expr(f"sum(exp(-age / {days})) AS recent_{days}") for days in _MEMORY_DAYS),
         )
         .where("tenure IS NOT NULL")

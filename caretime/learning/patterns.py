@@ -65,7 +65,9 @@ def _weekday_counts(year: int) -> list[int]:
 
 def _profiles(schedule_time: DataFrame, year: int, divisors: list[int]) -> DataFrame:
     sums = (
-        F.expr(f"bigint(sum(IF(weekday(report_date) = {day}, total_schedule_seconds, 0))) AS {name}")
+        F.expr(f"sum(IF(weekday(report_date) = {day}, total_schedule_seconds, 0))")
+        .cast("long")
+        .alias(name)
         for day, name in enumerate(_WEEKDAY_SECONDS)
     )
     hours = (F.col(name) / divisor for name, divisor in zip(_WEEKDAY_SECONDS, divisors))
@@ -95,5 +97,6 @@ def _literal(numbers: list, depth: int) -> Column:
 
 
 def _nearest() -> Column:
-    distance = "aggregate(zip_with(profile, centre, (a, b) -> (a - b) * (a - b)), 0D, (s, x) -> s + x)"
+    squares = "zip_with(profile, centre, (a, b) -> (a - b) * (a - b))"
+    distance = f"aggregate({squares}, 0D, (sum, x) -> sum + x)"
     return F.expr(f"array_min(transform(centres, (centre, i) -> struct({distance}, i AS i))).i")

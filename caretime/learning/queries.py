@@ -23,14 +23,14 @@ def schedule_pattern_clusters(
 def withdrawal_risk(
     spark: SparkSession, source_dir: str, cutoff: datetime = datetime(2026, 3, 1, tzinfo=UTC)
 ) -> DataFrame:
-    """The chance that each agreement entered from ``cutoff`` on is withdrawn, and whether it was."""
+    """How likely each agreement from ``cutoff`` on is to be withdrawn, and whether it was."""
     return withdrawals.score_withdrawals(Snapshot(spark, source_dir).raw(AGREEMENT_CHANGES), cutoff)
 
 
 def transfer_forecast(
     spark: SparkSession, source_dir: str, cutoff: datetime = datetime(2025, 10, 1, tzinfo=UTC)
 ) -> DataFrame:
-    """How many transfers each parent will enter in the quarter from ``cutoff``, and how many did."""
+    """How many transfers each parent will enter in the quarter from ``cutoff``, and did."""
     return forecast.forecast_transfers(Snapshot(spark, source_dir).accepted, cutoff)
 
 

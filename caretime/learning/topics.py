@@ -109,6 +109,7 @@ def _misspellings(vocabulary: DataFrame, known: DataFrame) -> DataFrame:
     shortened = vocabulary.where(F.length("word").between(_MIN_MISSPELT_LENGTH, 40)).withColumn(
         "variant", F.explode(F.expr(variants))
     )
+    weight = F.lit(_WEIGHTS["misspelling"])
     meant = (
         shortened.join(known, "word")
         .groupBy("variant")
@@ -120,5 +121,5 @@ def _misspellings(vocabulary: DataFrame, known: DataFrame) -> DataFrame:
         .where("meant.n_uses > n_uses")
         .groupBy("word")
         .agg(F.max("meant").alias("meant"))
-        .selectExpr("word", "meant.theme", f"least(meant.weight, {_WEIGHTS['misspelling']}) AS weight")
+        .select("word", "meant.theme", F.least("meant.weight", weight).alias("weight"))
     )

@@ -1,6 +1,6 @@
 """The full refresh of the nine tables, and its restarted and partial forms."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -88,9 +88,7 @@ def dependents_of(name: str) -> list[str]:
     return found
 
 
-def build(
-    warehouse: Warehouse, source_dir: str, as_of: datetime, up_to: str = REPORT
-) -> list[str]:
+def build(warehouse: Warehouse, source_dir: str, as_of: datetime, up_to: str = REPORT) -> list[str]:
     """Replace ``up_to`` and every table it is made from, by default all nine; return their names.
 
     Calendars are expanded ten years both ways from ``as_of``.
@@ -111,7 +109,10 @@ def resume(warehouse: Warehouse) -> list[str]:
     """
     latest = Build.latest(warehouse)
     missing = [table for table in latest.tables if warehouse.note(f"built/{table}") != latest.id]
-    _build_tables(warehouse, latest, missing, partial(read_raw, warehouse.spark, latest.source_dir))
+    # Opening all sources first lets a missing column stop the build before anything is replaced.
+    needed = [name for table in missing if table in _BRONZE for name in _INPUTS[table]]
+    sources = {name: read_raw(warehouse.spark, latest.source_dir, name) for name in needed}
+    _build_tables(warehouse, latest, missing, sources)
     return missing
 
 
@@ -129,19 +130,16 @@ def rebuild_downstream(
         rows = read_raw(warehouse.spark, latest.source_dir, source)
     stale = [table for table in dependents_of(source) if table in latest.tables]
     with warehouse.transaction() as tables:
-        _build_tables(tables, latest, stale, partial(conform, rows))
+        _build_tables(tables, latest, stale, {source: conform(rows, source)})
     return stale
 
 
 def _build_tables(
-    warehouse: Warehouse,
-    latest: Build,
-    names: Collection[str],
-    read_source: Callable[[str], DataFrame],
+    warehouse: Warehouse, latest: Build, names: Collection[str], sources: Mapping[str, DataFrame]
 ) -> None:
     def finish(table: str) -> None:
         with warehouse.transaction() as tables:
-            _build_table(tables, table, read_source, latest.horizon)
+            _build_table(tables, table, sources, latest.horizon)
             tables.set_note(f"built/{table}", latest.id)
 
     for stage in _STAGES:
@@ -149,10 +147,11 @@ def _build_tables(
 
 
 def _build_table(
-    tables: Warehouse, table: str, read_source: Callable[[str], DataFrame], horizon: Horizon
+    tables: Warehouse, table: str, sources: Mapping[str, DataFrame], horizon: Horizon
 ) -> None:
     if table in _BRONZE:
-        store(tables, table, _BRONZE[table](read_source(*_INPUTS[table])))
+        [source] = _INPUTS[table]
+        store(tables, table, _BRONZE[table](sources[source]))
         forget_changes(tables, table)
     elif table == SCHEDULE_DATES:
         store_schedule_dates(tables, load(tables, SCHEDULES), horizon)

@@ -87,7 +87,9 @@ def _merge_calendars(tables: Warehouse, changes: DataFrame) -> DataFrame:
 
     old, new = (
         days.selectExpr(
-            *CELL, f"total_schedule_seconds AS {age}_seconds", f"num_schedule_blocks AS {age}_blocks"
+            *CELL,
+            f"total_schedule_seconds AS {age}_seconds",
+            f"num_schedule_blocks AS {age}_blocks",
         )
         for age, days in (("old", old_days), ("new", new_days))
     )

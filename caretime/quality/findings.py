@@ -88,6 +88,21 @@ def faulty_ranges(agreements: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
     return by_rule.agg(F.count("*").alias("n_rows"))
 
 
+def range_notations(agreements: DataFrame) -> DataFrame:
+    """Count the range texts by their ``opening`` and ``closing`` bracket, null if there is none."""
+    return (
+        agreements.where("during IS NOT NULL")
+        .groupBy(
+            F.expr("IF(left(during, 1) IN ('[', '('), left(during, 1), NULL) AS opening"),
+            F.expr("IF(right(during, 1) IN (']', ')'), right(during, 1), NULL) AS closing"),
+        )
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.expr("count_if(start_time IS NULL OR end_time IS NULL) AS n_unreadable"),
+        )
+    )
+
+
 def impossible_hours(report: DataFrame) -> DataFrame:
     """The report's scheduled and net hours that lie ``below`` or ``above`` what a day can hold."""
     low, high = HOURS_IN_A_DAY

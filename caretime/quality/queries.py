@@ -108,6 +108,11 @@ def check_expression(spark: SparkSession, source_dir: str) -> DataFrame:
     return findings.faulty_ranges(Snapshot(spark, source_dir).agreements, suite.RANGE_RULES)
 
 
+def check_interval_shape(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which bracket notations the source uses for ranges, and how many of each are unreadable."""
+    return findings.range_notations(Snapshot(spark, source_dir).agreements)
+
+
 def check_zero_sum(
     spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:

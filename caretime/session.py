@@ -6,12 +6,11 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from caretime.sources.files import SharedPath
+from caretime.sources.files import ScratchFolder
 
 _DEFAULTS = {
     # Split a hot join key even where that costs the next operator a shuffle.
@@ -23,7 +22,7 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ESTIMATED_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 _MEASURED_BROADCAST_LIMIT = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 
-_short_lived: ContextVar[list[SharedPath] | None] = ContextVar("short_lived", default=None)
+_short_lived: ContextVar[list[ScratchFolder] | None] = ContextVar("short_lived", default=None)
 
 
 def set_defaults(spark: SparkSession, settings: dict[str, str]) -> None:
@@ -48,14 +47,14 @@ def configure(spark: SparkSession) -> None:
         spark.conf.set(_ESTIMATED_BROADCAST_LIMIT, "-1")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Name a new folder inside the shared folder that ``spark.checkpoint.dir`` points to."""
+def scratch_folder(spark: SparkSession, label: str) -> ScratchFolder:
+    """A new folder inside the shared folder that ``spark.checkpoint.dir`` points to."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         shared = os.path.join(tempfile.gettempdir(), "caretime")
-    return f"{shared.rstrip('/')}/caretime-{label}-{uuid4().hex}"
+    return ScratchFolder(spark, shared, label)
 
 
 def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
@@ -66,26 +65,26 @@ def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataF
     """
     spark = read_with or rows.sparkSession
     folder = scratch_folder(spark, "stage")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder.location)
     copies = _short_lived.get()
     if copies is None:
-        SharedPath(spark, folder).delete_on_exit()
+        folder.remove_on_exit()
     else:
-        copies.append(SharedPath(spark, folder))
-    return spark.read.schema(rows.schema).parquet(folder)
+        copies.append(folder)
+    return spark.read.schema(rows.schema).parquet(folder.location)
 
 
 @contextmanager
 def short_lived_copies() -> Iterator[None]:
     """Remove what ``materialize`` wrote within the block, so that a stream does not pile it up."""
-    copies: list[SharedPath] = []
+    copies: list[ScratchFolder] = []
     outer = _short_lived.set(copies)
     try:
         yield
     finally:
         _short_lived.reset(outer)
         for copy in copies:
-            copy.delete()
+            copy.remove()
 
 
 def task_count(spark: SparkSession) -> int:

@@ -58,7 +58,8 @@ def land_dump(warehouse: Warehouse, dump_dir: str, line_end: str = "\n") -> int:
         return malformed.select(F.lit(name).alias("table_name"), "malformed_record")
 
     with warehouse.transaction() as tables:
-        malformed = run_together(tables.spark, *(partial(land, tables, name) for name in RAW_TABLES))
+        landings = (partial(land, tables, name) for name in RAW_TABLES)
+        malformed = run_together(tables.spark, *landings)
         tables.replace(MALFORMED_RECORDS, union_all(malformed))
     n_malformed = warehouse[MALFORMED_RECORDS].count()
     if n_malformed:
@@ -67,7 +68,7 @@ def land_dump(warehouse: Warehouse, dump_dir: str, line_end: str = "\n") -> int:
 
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Exact rows, nulls, distinct values and characters per column, to compare with the database."""
+    """Exact rows, nulls, distinct values and characters per column, to hold against the source."""
 
     def cells(table: str, rows: DataFrame) -> DataFrame:
         figures = ", ".join(

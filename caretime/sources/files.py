@@ -5,10 +5,11 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
-class SharedPath:
-    """A path on HDFS, an object store or a local disk, reached through Hadoop's client."""
+class SharedFolder:
+    """A folder on HDFS, an object store or a local disk, reached through Hadoop's client."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self.location = location
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._path = self._hadoop.Path(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -36,11 +37,18 @@ class SharedPath:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{final.toString()} was written by another application")
 
-    def delete(self) -> None:
+    def _child(self, name: str):
+        return self._hadoop.Path(self._path, name)
+
+
+class ScratchFolder(SharedFolder):
+    """A folder under a new, unique name: the only kind that this library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/caretime-{label}-{uuid4().hex}")
+
+    def remove(self) -> None:
         self._files.delete(self._path, True)
 
-    def delete_on_exit(self) -> None:
+    def remove_on_exit(self) -> None:
         self._files.deleteOnExit(self._path)
-
-    def _child(self, name: str):
-        return self._hadoop.Path(self._path, name)

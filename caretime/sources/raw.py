@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
 
 from caretime.sources.schemas import SCHEMAS
 from caretime.sources.warehouse import Warehouse
@@ -12,16 +11,20 @@ class MissingColumnError(ValueError):
     """A source lacks a declared column, which Spark would otherwise fill with nulls."""
 
 
+def _require_columns(rows: DataFrame, name: str) -> None:
+    found = {column.lower() for column in rows.columns}
+    missing = [column for column in SCHEMAS[name].names if column not in found]
+    if missing:
+        raise MissingColumnError(f"{name} lacks the column(s) {', '.join(missing)}")
+
+
 def conform(rows: DataFrame, name: str) -> DataFrame:
     """Give rows the declared columns and types of the source ``name``, or fail.
 
     Further columns are left out, and a timestamp without a zone is taken to be UTC.
     """
-    found = {field.name.lower(): field.dataType for field in rows.schema}
-    missing = [column for column in SCHEMAS[name].names if column not in found]
-    if missing:
-        raise MissingColumnError(f"{name} lacks the column(s) {', '.join(missing)}")
-    zoneless = [column for column, kind in found.items() if kind == TimestampNTZType()]
+    _require_columns(rows, name)
+    zoneless = [column for column, kind in rows.dtypes if kind == "timestamp_ntz"]
     if zoneless:
         rows = rows.withColumns({c: F.expr(f"timestamp(string(`{c}`) || 'Z')") for c in zoneless})
     return rows.to(SCHEMAS[name])
@@ -38,7 +41,9 @@ def read_raw(spark: SparkSession, source: str, name: str) -> DataFrame:
         return conform(spark.table(f"{place}.{name}"), name)
     if kind == "warehouse":
         return conform(Warehouse(spark, place)[name], name)
-    return conform(spark.read.parquet(f"{source}/{name}.parquet"), name)
+    location = f"{source}/{name}.parquet"
+    _require_columns(spark.read.parquet(location), name)
+    return spark.read.schema(SCHEMAS[name]).parquet(location)
 
 
 def stream_raw(

@@ -21,7 +21,7 @@ from pyspark.sql.types import DateType, StructType
 from caretime.functions.clock import month_of
 from caretime.operators.joins import join_on, union_all
 from caretime.session import configure, run_together, scratch_folder
-from caretime.sources.files import SharedPath
+from caretime.sources.files import SharedFolder
 
 _MONTH = "partition_month"
 _PUBLISHING = threading.Lock()
@@ -37,9 +37,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None, max_patches: int = 16):
         configure(spark)
         self.spark = spark
-        self.root = root or scratch_folder(spark, "warehouse")
+        self.root = root or scratch_folder(spark, "warehouse").location
         self._max_patches = max_patches
-        self._manifests = SharedPath(spark, f"{self.root}/_manifests")
+        self._manifests = SharedFolder(spark, f"{self.root}/_manifests")
         self._pending: dict[str, Any] | None = None
 
     def __contains__(self, name: str) -> bool:

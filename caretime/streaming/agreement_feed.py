@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caretime.functions.clock import MICROS_PER_HOUR, hour_of, micros_between
 from caretime.layers.gold import CELL
-from caretime.layers.silver import ledger_entries
+from caretime.layers.silver import IS_SECOND_ENTRY, ledger_entries
 from caretime.plans import current_agreements
 from caretime.plans.current_agreements import CURRENT_AGREEMENTS
 from caretime.sources.warehouse import Warehouse
@@ -16,6 +16,10 @@ DAILY_TRANSFERS = "daily_transfers"
 CHANGE_ACTIVITY = "hourly_change_activity"
 
 
+def _weighted(agreements: DataFrame, weight: int) -> DataFrame:
+    return agreements.withColumn("weight", F.lit(weight))
+
+
 def _daily_totals(weighted: DataFrame) -> DataFrame:
     """Sum agreements per parent and day; a ``weight`` of -1 takes an agreement back."""
     is_given = "transfer_type = 'given'"
@@ -27,7 +31,7 @@ def _daily_totals(weighted: DataFrame) -> DataFrame:
             F.expr(f"sum(IF({is_given}, weight * seconds, 0)) AS given_seconds"),
             F.expr(f"sum(IF({is_given}, 0, weight * seconds)) AS received_seconds"),
             F.expr("sum(weight * signed_seconds) AS net_seconds"),
-            F.expr(f"sum(IF({is_given} AND parent_id = counterpart_id, 0, weight)) AS num_agreements"),
+            F.expr(f"sum(IF({IS_SECOND_ENTRY}, 0, weight)) AS num_agreements"),
         )
     )
 
@@ -43,7 +47,7 @@ def track_daily_transfers(
     if DAILY_TRANSFERS not in warehouse:
         with warehouse.transaction() as tables:
             current_agreements.initialize(tables, agreements)
-            standing = tables[CURRENT_AGREEMENTS].withColumn("weight", F.lit(1))
+            standing = _weighted(tables[CURRENT_AGREEMENTS], 1)
             tables.replace(DAILY_TRANSFERS, _daily_totals(standing))
 
     def update(tables: Warehouse, batch: DataFrame) -> None:
@@ -51,7 +55,7 @@ def track_daily_transfers(
         effective = current_agreements.merge_batch(tables, batch)
         old = before.join(effective.selectExpr("id AS agreement_id"), "agreement_id", "left_semi")
         new = current_agreements.rows_set_by(effective)
-        weighted = old.withColumn("weight", F.lit(-1)).unionByName(new.withColumn("weight", F.lit(1)))
+        weighted = _weighted(old, -1).unionByName(_weighted(new, 1))
         totals = totals_after(tables, DAILY_TRANSFERS, _daily_totals(weighted), CELL)
         tables.upsert(DAILY_TRANSFERS, totals.where("num_agreements > 0"), totals.select(CELL))
 

@@ -86,12 +86,14 @@ def pair_with_reasons(
 def _new_pairs(batch: DataFrame, earlier: DataFrame) -> DataFrame:
     """The pairs that a batch completes, and its agreements that are still unexplained."""
     concerned = join_on(earlier, batch.select(_ID).distinct(), _ID, "left_semi")
-    dated = union_all([batch.withColumn("is_new", F.lit(True)), concerned]).dropna(subset="created_at")
+    arrived = union_all([batch.withColumn("is_new", F.lit(True)), concerned])
+    dated = arrived.where("created_at IS NOT NULL")
     agreed = dated.where("reason IS NULL").selectExpr(*_ID, "created_at AS agreed_at", "is_new")
     given = dated.where("reason IS NOT NULL").selectExpr(
         "agreement_id AS explains", "reason", "created_at AS reason_at", "is_new AS is_new_reason"
     )
-    in_time = micros_between("agreed_at", "reason_at").between(-MICROS_PER_HOUR, 24 * MICROS_PER_HOUR)
+    delay = micros_between("agreed_at", "reason_at")
+    in_time = delay.between(-MICROS_PER_HOUR, 24 * MICROS_PER_HOUR)
     return (
         agreed.join(given, F.expr("agreement_id = explains") & in_time, "left")
         .where("is_new OR is_new_reason")

@@ -27,8 +27,8 @@ PARENTS = [
     ("p10", "Max", "gone"),
 ]
 PARTIES = ["p1"] * 8 + ["p2"] * 4 + [parent[0] for parent in PARENTS] + ["stranger", None]
-REASONS = [None, "", " ", "NULL", "Sick", "sick ", "SICK\r\n\tagain", 'a; "b", \\', "Café", "Cafe\u0301"]
-REASONS += ["No reason provided", "出張", "🎂", "ﬁ", "Work trip", "Überstunden", "Swap"]
+REASONS = [None, "", " ", "NULL", "Sick", "sick ", "SICK\r\n\tagain", 'a; "b", \\', "Café"]
+REASONS += ["Cafe\u0301", "No reason provided", "出張", "🎂", "ﬁ", "Work trip", "Überstunden", "Swap"]
 ODD_RANGES = [
     None,
     "",
@@ -73,7 +73,8 @@ def awkward_tables(seed):
         return random.choice([-6, 0, 6, 6, 12, 18, 24, 48, 72, 240]) * HOUR
 
     def stamp():
-        hour = at(random.choice(["2025-07-14T20:00", "2025-09-30T20:00"])) + random.randrange(8) * HOUR
+        evening = at(random.choice(["2025-07-14T20:00", "2025-09-30T20:00"]))
+        hour = evening + random.randrange(8) * HOUR
         return random.choice([hour] * 8 + [hour + timedelta(microseconds=500_001), None])
 
     def during():
@@ -86,7 +87,8 @@ def awkward_tables(seed):
     def some_event():
         start = moment()
         form = random.choice([":%Y%m%dT%H%M%SZ"] * 3 + [";TZID=Europe/Berlin:%Y%m%dT%H%M%S"])
-        lines = [f"UID:u{random.randrange(3)}", f"DTSTART{start:{form}}", f"DTEND{start + length():{form}}"]
+        uid, end = f"u{random.randrange(3)}", start + length()
+        lines = [f"UID:{uid}", f"DTSTART{start:{form}}", f"DTEND{end:{form}}"]
         extras = [
             f"RRULE:{random.choice(RULES)}",
             f"EXDATE{start + 72 * HOUR:{form}}",

@@ -32,7 +32,8 @@ class Moment:
         return to_instant(self.wall, self.zone)
 
     def wall_in(self, zone):
-        return self.wall if zone is self.zone else self.instant.astimezone(zone).replace(tzinfo=None)
+        converted = self.instant.astimezone(zone).replace(tzinfo=None)
+        return self.wall if zone is self.zone else converted
 
 
 @dataclass
@@ -79,7 +80,8 @@ def event_properties(text):
 def moments(lines):
     found = []
     for parameters, values in lines:
-        named = {k.upper(): v.strip('"') for k, v in re.findall(r';([\w-]+)=("[^"]*"|[^;]*)', parameters)}
+        pairs = re.findall(r';([\w-]+)=("[^"]*"|[^;]*)', parameters)
+        named = {name.upper(): value.strip('"') for name, value in pairs}
         tzid = named.get("TZID")
         for value in values.upper().split(","):
             if not re.fullmatch(r"\d{8}(T\d{6}Z?)?", value) or (tzid or "UTC") not in ZONES:
@@ -119,7 +121,7 @@ def typed(properties):
         rules=[value for _, value in properties["RRULE"]],
         added=moments(properties["RDATE"]),
         skipped=[moment.instant for moment in moments(properties["EXDATE"])],
-        recurrence_at=next((moment.instant for moment in moments(properties["RECURRENCE-ID"])), None),
+        recurrence_at=next((m.instant for m in moments(properties["RECURRENCE-ID"])), None),
     )
 
 
@@ -172,9 +174,11 @@ def repetitions(rule, start, last):
 
 
 @cache
-def occurrences(text, first, last):
+def occurrences(text, first, last, series_only=False):
     events, found = read(text)[0], set()
     for event in events:
+        if series_only and (event.recurrence_at or not event.rules):
+            continue
         blocks = {(event.start.instant, event.end_at)}
         if event.recurrence_at is None:
             zone = event.start.zone

@@ -10,6 +10,7 @@ from zoneinfo import ZoneInfo
 
 from tests.brute_force import calendars
 from tests.brute_force.layers import (
+    AS_OF,
     DAY,
     HORIZON,
     MICRO,
@@ -59,7 +60,8 @@ def share(own, total):
     return own / total if total > 0 else None
 
 
-def after_changes(rows, changes, key, columns):
+def after_changes(rows, changes, columns):
+    key = columns[0]
     latest = {getattr(change, key): change for change in sorted(changes, key=lambda c: c.change_id)}
     row_type = namedtuple("Row", columns)
     changed = [row_type(*change[2:-1]) for change in latest.values() if change.op != "delete"]
@@ -147,7 +149,8 @@ class Jobs(Layers):
             for one, other in combinations(stays, 2):
                 if one[2] != other[2] and one[0] < other[1] and other[0] < one[1]:
                     start, end = max(one[0], other[0]), min(one[1], other[1])
-                    yield *sorted([one[2], other[2]]), start, end, household, (end - start) // SECOND
+                    parents = sorted([one[2], other[2]])
+                    yield *parents, start, end, household, (end - start) // SECOND
 
     @property
     def coverage_gaps(self):
@@ -173,11 +176,34 @@ class Jobs(Layers):
     @property
     def handovers(self):
         for household, periods in self.by_household(self.effective_care_periods):
-            alone = [(a, b, parents[0]) for a, b, parents in stretches(periods) if len(parents) == 1]
+            alone = [(a, b, carers[0]) for a, b, carers in stretches(periods) if len(carers) == 1]
             for (_, released, giver), (taken, _, taker) in pairwise(alone):
                 if giver != taker:
                     yield household, taken, released, giver, taker, (taken - released) // SECOND
 
+    @property
+    def yearly_overnights(self):
+        zone = ZoneInfo("Europe/Berlin")
+        for household, periods in self.by_household(self.effective_care_periods):
+            nights = Counter(
+                (parent, day.year)
+                for start, end, parent in periods
+                for day in days_from(start.date() - DAY, end.date() + DAY)
+                if start <= midnight(day, zone) < end
+            )
+            for (parent, year), count in nights.items():
+                total = sum(n for (_, other_year), n in nights.items() if other_year == year)
+                yield parent, year, household, count, count / total
+
+    @property
+    def lapsing_schedules(self):
+        for parent, blocks in self.blocks_of.items():
+            days = [piece for block in blocks for piece in seconds_by_day(*block)]
+            recent = sum(s for day, s in days if -182 <= (day - AS_OF.date()).days < 0)
+            upcoming = sum(s for day, s in days if 0 <= (day - AS_OF.date()).days < 182)
+            if upcoming < recent / 2:
+                yield parent, recent, upcoming
+
     @property
     def daily_time_local(self):
         zone, sums = ZoneInfo("Europe/Berlin"), defaultdict(lambda: [0, 0])
@@ -203,7 +229,7 @@ class Jobs(Layers):
     def overlapping_agreements(self):
         for giver, given in grouped(self.accepted, lambda a: a.giver).items():
             for a in given:
-                others = [b[3:5] for b in given if b.start < a.end and a.start < b.end and b is not a]
+                others = [b[3:5] for b in given if b.start < a.end and a.start < b.end and b != a]
                 if others:
                     yield a.id, giver, len(others), seconds_inside(a.start, a.end, others)
 
@@ -279,7 +305,8 @@ class Jobs(Layers):
 
     @property
     def export_parent_documents(self):
-        active = [r for r in self.daily_report if r.num_schedule_blocks or r.num_additional_agreements]
+        report = self.daily_report
+        active = [row for row in report if row.num_schedule_blocks or row.num_additional_agreements]
         for key, rows in grouped(active, lambda r: (r[1], month(r[0]), r[2], r[3])).items():
             days = sorted((r[0], r.net_time_seconds, r.additional_agreement_reasons) for r in rows)
             yield *key, len(days), tuple(days)
@@ -409,8 +436,8 @@ class Jobs(Layers):
         schedule_columns = self.columns["raw_schedules"]
         return Jobs(
             self.source_dir,
-            agreements=after_changes(self.agreements, self.agreement_changes, "id", agreement_columns),
-            schedules=after_changes(self.schedules, self.schedule_changes, "parent_id", schedule_columns),
+            agreements=after_changes(self.agreements, self.agreement_changes, agreement_columns),
+            schedules=after_changes(self.schedules, self.schedule_changes, schedule_columns),
         )
 
     @property
@@ -421,14 +448,15 @@ class Jobs(Layers):
     @property
     def merge_schedule_changes(self):
         old, new = (
-            {r[:2]: (r.total_schedule_seconds, r.num_schedule_blocks) for r in t.daily_schedule_time}
-            for t in (self, self.later)
+            {row[:2]: (row.total_schedule_seconds, row.num_schedule_blocks) for row in days}
+            for days in (self.daily_schedule_time, self.later.daily_schedule_time)
         )
         return differences(old, new)
 
     @property
     def incremental_daily_report(self):
-        old, new = ({r[:2]: [r.net_time_seconds] for r in t.daily_report} for t in (self, self.later))
+        reports = self.daily_report, self.later.daily_report
+        old, new = ({row[:2]: [row.net_time_seconds] for row in rows} for rows in reports)
         return differences(old, new)
 
     @property

@@ -142,7 +142,7 @@ def misrounded(rows, figure):
 
 
 def outcomes(**tables):
-    return [(table, name, n, n == 0) for table, found in tables.items() for name, n in found.items()]
+    return [(t, name, n, n == 0) for t, found in tables.items() for name, n in found.items()]
 
 
 def counted(rows):
@@ -217,6 +217,15 @@ class Layers:
             for day, _, _ in pieces(start, end)
         ]
 
+    @property
+    def schedule_dates_recurring(self):
+        return {
+            (row.parent_id, day, start, end)
+            for row in self.schedules
+            for start, end in calendars.occurrences(row.calendar, *HORIZON, series_only=True)
+            for day, _, _ in pieces(start, end)
+        }
+
     @cached_property
     def all_parents(self):
         names = {household.id: household.name for household in self.households}
@@ -266,7 +275,8 @@ class Layers:
         for cell, booked in days.items():
             seconds, ids, reasons = zip(*booked)
             joined = "; ".join(sorted(set(reasons)))
-            rows.append(TransferDay(*cell, sum(seconds), hours(sum(seconds)), len(set(ids)), joined))
+            total = sum(seconds)
+            rows.append(TransferDay(*cell, total, hours(total), len(set(ids)), joined))
         return rows
 
     @cached_property
@@ -308,7 +318,7 @@ class Layers:
 
     @property
     def source_checks(self):
-        return outcomes(**{t: nulls_and_repeats(rows, self.columns[t]) for t, rows in self.raw.items()})
+        return outcomes(**{t: nulls_and_repeats(self.raw[t], self.columns[t]) for t in self.raw})
 
     @property
     def bronze_checks(self):
@@ -321,7 +331,7 @@ class Layers:
         )
         rules.update(name for agreement in agreements for name in range_failures(agreement))
         return outcomes(
-            bronze_households=nulls_and_repeats(self.households, ["household_id", "household_name"]),
+            bronze_households=nulls_and_repeats(self.households, MEMBER.split()[3:]),
             bronze_parents=nulls_and_repeats(self.parents, MEMBER.split()[1:4])
             | dangling(self.parents, "household_id", self.households),
             bronze_schedules=nulls_and_repeats(self.schedules, ["parent_id", "calendar"])
@@ -375,7 +385,7 @@ class Layers:
 
     @property
     def over_given(self):
-        scheduled = Counter({row[:2]: row.total_schedule_seconds for row in self.daily_schedule_time})
+        scheduled = Counter({r[:2]: r.total_schedule_seconds for r in self.daily_schedule_time})
         return [
             (parent, day, -net, scheduled[day, parent], -net - scheduled[day, parent])
             for day, parent, net, *_ in self.daily_additional_time
@@ -441,6 +451,16 @@ class Layers:
             for name in range_failures(agreement)
         )
 
+    @property
+    def check_interval_shape(self):
+        def brackets(text):
+            opening = text[0] if text.startswith(("[", "(")) else None
+            return opening, text[-1] if text.endswith(("]", ")")) else None
+
+        written = [row for row in self.bronze_agreements if row.during is not None]
+        for pair, rows in grouped(written, lambda row: brackets(row.during)).items():
+            yield *pair, len(rows), sum(None in (row.start_time, row.end_time) for row in rows)
+
     @property
     def check_zero_sum(self):
         for layer, rows, column in (

@@ -21,7 +21,8 @@ def one(*lines):
 
 
 def parsed(spark, texts):
-    return parse_calendars(spark.createDataFrame(list(texts.items()), "name string, calendar string"))
+    rows = spark.createDataFrame(list(texts.items()), "name string, calendar string")
+    return parse_calendars(rows)
 
 
 REJECTS = {
@@ -62,7 +63,9 @@ REJECTS = {
 # Each calendar with the starts and lengths in hours of its blocks in 2025.
 BLOCKS = {
     "spring clock change": (
-        one("DTSTART;TZID=Europe/Berlin:20250329T023000", "DURATION:P1D", "RRULE:FREQ=DAILY;COUNT=2"),
+        one(
+            "DTSTART;TZID=Europe/Berlin:20250329T023000", "DURATION:P1D", "RRULE:FREQ=DAILY;COUNT=2"
+        ),
         {"2025-03-29T01:30": 24, "2025-03-30T01:30": 23},
     ),
     "repeated hour": (
@@ -122,7 +125,9 @@ BLOCKS = {
         calendar(
             event("UID:a", START, "DURATION:PT1H", "RRULE:FREQ=DAILY;COUNT=2"),
             event("UID:b", "DTSTART:20250107T100000Z", "DURATION:PT2H"),
-            event("UID:a", "RECURRENCE-ID:20250107T100000Z", "DTSTART:20250109", "RRULE:FREQ=DAILY"),
+            event(
+                "UID:a", "RECURRENCE-ID:20250107T100000Z", "DTSTART:20250109", "RRULE:FREQ=DAILY"
+            ),
         ),
         {"2025-01-06T10": 1, "2025-01-07T10": 2, "2025-01-09": 24},
     ),

@@ -46,7 +46,8 @@ def texts(spark, values):
 
 def test_range_bounds(spark):
     parsed = texts(spark, RANGES).select("text", *range_bounds(F.col("text")))
-    assert_same_rows(parsed, [(text, *(b and at(b) for b in ends)) for text, ends in RANGES.items()])
+    expected = [(text, *(end and at(end) for end in ends)) for text, ends in RANGES.items()]
+    assert_same_rows(parsed, expected)
 
 
 def test_strict_parsing_names_the_unreadable_range_but_lets_null_pass(spark):
@@ -72,7 +73,8 @@ def test_hours_round_the_exact_quotient_away_from_zero(spark):
 )
 def test_days_of_a_zone(spark, zone, instant, day, begins):
     local_day = day_of(F.lit(at(instant)), zone)
-    assert rows_of(spark.range(1).select(local_day, midnight(local_day, zone))) == [(day, at(begins))]
+    found = spark.range(1).select(local_day, midnight(local_day, zone))
+    assert rows_of(found) == [(day, at(begins))]
 
 
 def test_text_is_made_comparable(spark):

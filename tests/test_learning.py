@@ -63,7 +63,7 @@ def test_clusters_are_tighter_than_bands_of_total_time(spark, sources, brute_for
 
 def test_equal_totals_are_told_apart_by_shape_on_any_layout(spark):
     days = [(f"p{n}", date(2025, 3, 3 + n % 3 * 2), 40_000.0 + n) for n in range(90)]
-    time = spark.createDataFrame(days, "parent_id string, report_date date, total_schedule_seconds double")
+    time = spark.createDataFrame(days, ["parent_id", "report_date", "total_schedule_seconds"])
     rows = rows_of(patterns.cluster_schedules(time, 2025))
     for members in grouped(rows, lambda row: row[2]).values():
         assert len({int(row[0][1:]) % 3 for row in members}) == 1

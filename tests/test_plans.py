@@ -71,14 +71,14 @@ def test_readers_can_ask_for_the_newest_days_first(original, expected):
     assert rows_of(load(original, tables.REPORT, ordered=True)) == in_order
 
 
-def test_a_resumed_build_keeps_its_own_tables_and_horizon(spark, built, sources, monkeypatch, caplog):
+def test_resuming_keeps_the_builds_tables_and_horizon(spark, built, sources, monkeypatch, caplog):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(gold, "daily_report", stop)
         build.build(built, sources["awkward"], at("2016-01-01"))
     assert "calendar(s) for reason 'structure'" in caplog.text
     before = folders(built)
     assert build.resume(Warehouse(spark, built.root)) == [tables.REPORT]
-    assert [table for table, now in folders(built).items() if now != before[table]] == [tables.REPORT]
+    assert [name for name, now in folders(built).items() if now != before[name]] == [tables.REPORT]
     assert built[tables.REPORT].agg(F.max(F.year("report_date"))).first()[0] == 2025
     assert build.resume(built) == []
 

@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -36,7 +37,7 @@ def test_active_parents(spark, sources, brute_force, dataset):
 def test_length_quantiles(spark, sources, brute_force, dataset):
     months = grouped(brute_force(dataset).accepted, lambda agreement: month(agreement.start))
     rows = rows_of(queries.approx_length_quantiles(spark, sources[dataset]))
-    assert sorted(row[:2] for row in rows) == [(m, p) for m in sorted(months) for p in (10, 50, 90, 99)]
+    assert sorted(row[:2] for row in rows) == list(product(sorted(months), (10, 50, 90, 99)))
     for first, percent, count, length in rows:
         lengths = sorted(agreement.seconds for agreement in months[first])
         places = range(bisect_left(lengths, length) + 1, bisect_right(lengths, length) + 1)
@@ -48,7 +49,8 @@ def test_frequent_reasons(spark, sources, brute_force, dataset):
     exact = Counter(row.reason for row in brute_force(dataset).details if row.reason is not None)
     total = exact.total()
     rows = rows_of(queries.approx_frequent_reasons(spark, sources[dataset]))
-    assert {reason for reason, count in exact.items() if count >= total / 100} <= {r[0] for r in rows}
+    frequent = {reason for reason, count in exact.items() if count >= total / 100}
+    assert frequent <= {row[0] for row in rows}
     for reason, estimate, total_rows in rows:
         assert exact[reason] >= total / 200 >= abs(estimate - exact[reason])
         assert total_rows == total

@@ -51,7 +51,7 @@ def test_a_dump_lands_unchanged(spark, warehouse, tmp_path, brute_force, dataset
 
 def test_malformed_records_are_set_aside(warehouse, tmp_path):
     # Deliberately broken records, made up for the test.
-    broken = [("h2", "Bad time", "yesterday", None), ("h3", "Too short"), ("h4", "", None, None, "x")]
+    broken = [("h2", "Bad time", "soon", None), ("h3", "Too short"), ("h4", "", None, None, "x")]
     dump = write_dump(tmp_path, {RAW_HOUSEHOLDS: [("h1", "Fine", None, None), *broken]})
     assert land_dump(warehouse, dump) == 3
     assert rows_of(warehouse[RAW_HOUSEHOLDS]) == [("h1", "Fine", None, None)]
