@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caretime.functions.clock import SECONDS_PER_DAY, as_utc, day_of, midnight, seconds_between
 from caretime.layers.silver import ledger_entries
-from caretime.operators.joins import union_all
+from caretime.operators.joins import union_all, with_group_totals
 from caretime.operators.periods import daily_overlap, split_months, with_days
 from caretime.operators.timeline import merge_pieces, rejoin_months, sweep, with_previous
 from caretime.session import materialize

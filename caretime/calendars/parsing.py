@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caretime.calendars import grammar
 from caretime.calendars.grammar import duration_seconds, instant, wall_seconds
-from caretime.session import spread
+from caretime.session import materialize, spread
 
 _UNFOLDED = r"""
     '\n' || replace(regexp_replace(calendar, r'\r?\n[ \t]', ''), '\r\n', '\n') || '\n'"""
@@ -123,6 +123,12 @@ def parse_calendars(schedules: DataFrame) -> DataFrame:
     )
 
 
+def parse_once(schedules: DataFrame) -> DataFrame:
+    """Parsed calendars for jobs that read them twice. Only the rejected ones keep their text."""
+    rejected_text = F.expr("IF(reason IS NULL, NULL, calendar)")
+    return materialize(parse_calendars(schedules).withColumn("calendar", rejected_text))
+
+
 def rejected_calendars(parsed: DataFrame) -> DataFrame:
     """The unusable rows among parsed calendars, with their text and ``reason``."""
     return parsed.where("reason IS NOT NULL").drop("events")

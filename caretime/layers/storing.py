@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretime.calendars.horizon import Horizon
-from caretime.calendars.parsing import parse_calendars, rejected_calendars
+from caretime.calendars.parsing import parse_once, rejected_calendars
 from caretime.calendars.recurrence import expand_calendars
 from caretime.layers import silver
 from caretime.layers.tables import (
@@ -19,7 +19,7 @@ from caretime.layers.tables import (
     with_audit,
     without_audit,
 )
-from caretime.session import materialize, run_together
+from caretime.session import run_together
 from caretime.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -60,7 +60,7 @@ def report_rejects(rejected: DataFrame, table: str) -> None:
 
 def store_schedule_dates(warehouse: Warehouse, schedules: DataFrame, horizon: Horizon) -> None:
     """Expand the usable calendars into days and quarantine the others, from one parse."""
-    parsed = materialize(parse_calendars(schedules))
+    parsed = parse_once(schedules)
 
     def expand(tables: Warehouse) -> None:
         occurrences = expand_calendars(parsed, ["parent_id"], horizon)

@@ -13,7 +13,7 @@ CHECK_RESULTS = "check_results"
 
 def check_warehouse(warehouse: Warehouse) -> bool:
     """Store every check's name, severity and failure count; tell whether no error check failed."""
-    warehouse.replace(CHECK_RESULTS, evaluate(ALL_CHECKS, _checked(warehouse)).repartition(1))
+    warehouse.replace(CHECK_RESULTS, evaluate(ALL_CHECKS, _checked(warehouse)).hint("rebalance"))
     return not has_errors(warehouse[CHECK_RESULTS])
 
 

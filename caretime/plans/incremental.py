@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretime.calendars.parsing import parse_calendars, rejected_calendars
+from caretime.calendars.parsing import parse_once, rejected_calendars
 from caretime.calendars.recurrence import expand_calendars
 from caretime.layers import bronze, gold, silver
 from caretime.layers.gold import CELL
@@ -70,7 +70,7 @@ def _merge_calendars(tables: Warehouse, changes: DataFrame) -> DataFrame:
     effective = claim_changes(tables, SCHEDULES, changes, "parent_id")
     parents = effective.select("parent_id")
     calendars = bronze.schedules(effective.where(SETS_ROW))
-    parsed = materialize(parse_calendars(calendars))
+    parsed = parse_once(calendars)
     occurrences = expand_calendars(parsed, ["parent_id"], Build.latest(tables).horizon)
     dates = silver.schedule_dates(materialize(occurrences))
     new_days = silver.daily_schedule_time(dates, stored_members(tables))

@@ -11,7 +11,7 @@ from caretime.calendars.parsing import parse_calendars, rejected_calendars
 from caretime.calendars.recurrence import expand_calendars
 from caretime.functions.clock import as_utc, seconds_between
 from caretime.plans.changes import SETS_ROW, applied_changes, claim_changes
-from caretime.session import run_together
+from caretime.session import run_together, spread
 from caretime.sources.warehouse import Warehouse
 from caretime.streaming.runner import start_stream
 
@@ -38,7 +38,7 @@ def refresh_occurrences(
     def replace(tables: Warehouse, parsed: DataFrame) -> None:
         good = parsed.where(f"reason IS NULL OR NOT {SETS_ROW}").drop("calendar")
         effective = claim_changes(tables, OCCURRENCES, good, "parent_id")
-        occurrences = expand_calendars(effective.where(SETS_ROW), ["parent_id"], horizon)
+        occurrences = expand_calendars(spread(effective.where(SETS_ROW)), ["parent_id"], horizon)
         tables.upsert(OCCURRENCES, occurrences, effective.select("parent_id"))
 
     def update(tables: Warehouse, parsed: DataFrame) -> None:
