@@ -44,8 +44,9 @@ def configure(spark: SparkSession) -> None:
     set_defaults(spark, _DEFAULTS)
     if _is_local(spark):
         set_defaults(spark, {_SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)})
+    limit = spark.conf.get(_ESTIMATED_BROADCAST_LIMIT)
     if spark.conf.get(_MEASURED_BROADCAST_LIMIT, None) is None:
-        spark.conf.set(_MEASURED_BROADCAST_LIMIT, spark.conf.get(_ESTIMATED_BROADCAST_LIMIT))
+        spark.conf.set(_MEASURED_BROADCAST_LIMIT, limit)
         spark.conf.set(_ESTIMATED_BROADCAST_LIMIT, "-1")
 
 

@@ -14,6 +14,9 @@ class SharedFolder:
         self._path = self._hadoop.Path(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
     def last_name(self, pattern: str) -> str | None:
         """The alphabetically last name in this folder that matches a glob pattern."""
         matches = self._files.globStatus(self._child(pattern))
@@ -34,7 +37,7 @@ class SharedFolder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
+        if self.has(name) or not self._files.rename(draft, final):
             raise FileExistsError(f"{final.toString()} was written by another application")
 
     def _child(self, name: str):

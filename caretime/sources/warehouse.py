@@ -1,15 +1,15 @@
 """Stored tables whose changes appear whole or not at all.
 
-Spark writes every result to a new folder. A small JSON manifest, published only afterwards, says
-which folders make up each table. A stopped job therefore leaves the earlier tables readable, and
-nothing is ever overwritten or deleted.
+Spark writes every result to a new folder. A manifest, updated only afterwards, says which folders
+make up each table. A stopped job therefore leaves the earlier tables readable, and nothing is ever
+overwritten or deleted.
 """
 
 import copy
-import json
-import threading
+from collections import ChainMap
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
 from uuid import uuid4
@@ -22,16 +22,41 @@ from caretime.functions.clock import month_of
 from caretime.operators.joins import join_on, union_all
 from caretime.session import configure, run_together, scratch_folder
 from caretime.sources.files import SharedFolder
+from caretime.sources.manifest import Manifest
 
 _MONTH = "partition_month"
-_PUBLISHING = threading.Lock()
+_MAX_APPENDS = 1000
+
+
+@dataclass
+class _Write:
+    """Folders of rows, folders of the keys that they supersede, and months replaced since."""
+
+    rows: list[str]
+    keys: list[str] = field(default_factory=list)
+    replaced_months: list[str] = field(default_factory=list)
+
+
+@dataclass
+class _Table:
+    name: str
+    schema: dict
+    file_format: str = "parquet"
+    by_month_of: str | None = None
+    key_columns: list[str] = field(default_factory=list)
+    writes: list[_Write] = field(default_factory=list)
+
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema).toNullable()
 
 
 class Warehouse:
     """The tables under one root folder, written by one application at a time.
 
     An upsert writes only its own rows and keys, which readers lay over the earlier writes. Once a
-    table has more than ``max_patches`` of these, it is rewritten as one.
+    table has more than ``max_patches`` of these, it is rewritten as one. Without a ``root``, the
+    tables go to a new folder in the shared scratch space.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, max_patches: int = 16):
@@ -39,8 +64,8 @@ class Warehouse:
         self.spark = spark
         self.root = root or scratch_folder(spark, "warehouse").location
         self._max_patches = max_patches
-        self._manifests = SharedFolder(spark, f"{self.root}/_manifests")
-        self._pending: dict[str, Any] | None = None
+        self._manifest = Manifest(SharedFolder(spark, f"{self.root}/_manifests"))
+        self._pending: ChainMap[str, Any] | None = None
 
     def __contains__(self, name: str) -> bool:
         return self.note(f"table/{name}") is not None
@@ -50,29 +75,29 @@ class Warehouse:
 
     def read(self, name: str, month: date | None = None) -> DataFrame:
         """The table as it is now; ``month`` reads a single month of a table kept by month."""
-        table = self._table(name, by_month=True if month else None)
-        schema = StructType.fromJson(table["schema"])
-        key_reader = self.spark.read.schema(StructType([schema[key] for key in table["keys"]]))
+        table = self._monthly_table(name) if month else self._table(name)
+        key_schema = StructType([table.columns[key] for key in table.key_columns])
         parts, later_keys = [], []
-        for write in reversed(table["writes"]):
+        for write in reversed(table.writes):
             rows = self._scan(table, write, month)
             if later_keys:
-                rows = join_on(rows, key_reader.parquet(*later_keys), table["keys"], "left_anti")
+                superseded = self.spark.read.schema(key_schema).parquet(*self._paths(later_keys))
+                rows = join_on(rows, superseded, table.key_columns, "left_anti")
             parts.append(rows)
-            later_keys += self._paths(write, "keys")
+            later_keys += write.keys
         return union_all(parts)
 
     def create_views(self) -> None:
         """Make every published table, as it is now, a temporary view for SQL queries."""
-        for key, table in self._latest_manifest()[1].items():
+        for key, table in self._manifest.read().items():
             kind, _, name = key.partition("/")
             if kind == "table" and table is not None:
                 self.read(name).createOrReplaceTempView(name)
 
     def folders(self, name: str) -> list[str]:
         """The folders that the table consists of now; its other folders are history."""
-        writes = self._table(name)["writes"]
-        return [path for write in writes for path in self._paths(write, "rows", "keys")]
+        writes = self._table(name).writes
+        return [path for write in writes for path in self._paths(write.rows + write.keys)]
 
     def replace(
         self,
@@ -82,34 +107,32 @@ class Warehouse:
         file_format: str = "parquet",
     ) -> None:
         """Replace a table in full, optionally partitioned by the month of a date column."""
-        table = {
-            "schema": rows.schema.jsonValue(),
-            "format": file_format,
-            "by_month_of": by_month_of,
-            "keys": [],
-        }
-        self._record(name, table, [{"rows": [self._write(name, rows, by_month_of, file_format)]}])
+        table = _Table(name, rows.schema.jsonValue(), file_format, by_month_of)
+        table.writes.append(_Write([self._write(table, rows)]))
+        self._record(table)
 
     def replace_month(self, name: str, rows: DataFrame, month: date) -> None:
         """Replace one month with that month's part of ``rows``; other months are not touched."""
-        table = self._table(name, by_month=True)
-        month = month.replace(day=1)
-        rows = rows.where(month_of(table["by_month_of"]) == month)
-        earlier = [
-            {**write, "replaced_months": sorted({*write.get("replaced_months", []), str(month)})}
-            for write in table["writes"]
-        ]
-        self._record(name, table, [*earlier, {"rows": [self._write_into(name, table, rows)]}])
+        table, month = self._monthly_table(name), month.replace(day=1)
+        folder = self._write_more(table, rows.where(month_of(table.by_month_of) == month))
+        for write in table.writes:
+            write.replaced_months = sorted({*write.replaced_months, month.isoformat()})
+        table.writes.append(_Write([folder]))
+        self._record(table)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table that is not kept by month, creating it if need be."""
+        """Add rows to a table, creating it if need be."""
         if name not in self:
             self.replace(name, rows)
             return
-        table = self._table(name, by_month=False)
-        *earlier, last = table["writes"]
-        folders = [*last["rows"], self._write_into(name, table, rows)]
-        self._record(name, table, [*earlier, {**last, "rows": folders}])
+        table = self._table(name)
+        if table.by_month_of:
+            # Spark reads many plain folders in one scan, but only one partitioned folder.
+            table.writes.append(_Write([]))
+        table.writes[-1].rows.append(self._write_more(table, rows))
+        self._record(table)
+        if len(table.writes[-1].rows) > _MAX_APPENDS:
+            self.compact(name)
 
     def upsert(self, name: str, rows: DataFrame, replacing: DataFrame) -> None:
         """Delete the stored rows that match ``replacing`` in its columns, then insert ``rows``."""
@@ -117,22 +140,24 @@ class Warehouse:
             self.replace(name, rows)
             return
         table, keys = self._table(name), sorted(replacing.columns)
-        if table["keys"] not in ([], keys):
-            raise ValueError(f"{name} is updated by {table['keys']}, not by {keys}")
+        if table.key_columns not in ([], keys):
+            raise ValueError(f"{name} is updated by {table.key_columns}, not by {keys}")
         rows_folder, keys_folder = run_together(
             self.spark,
-            lambda: self._write_into(name, table, rows),
-            lambda: self._write(name, replacing),
+            lambda: self._write_more(table, rows),
+            lambda: self._write(_Table(name, replacing.schema.jsonValue()), replacing),
         )
-        writes = [*table["writes"], {"rows": [rows_folder], "keys": [keys_folder]}]
-        self._record(name, {**table, "keys": keys}, writes)
-        if sum("keys" in write for write in writes) > self._max_patches:
+        table.key_columns = keys
+        table.writes.append(_Write([rows_folder], [keys_folder]))
+        self._record(table)
+        if sum(bool(write.keys) for write in table.writes) > self._max_patches:
             self.compact(name)
 
     def compact(self, name: str) -> None:
         """Rewrite a table as one plain folder, which any tool can read."""
         table = self._table(name)
-        self.replace(name, self.read(name), table["by_month_of"], table["format"])
+        rows = self._clustered(table, self.read(name))
+        self.replace(name, rows, table.by_month_of, table.file_format)
 
     def forget(self, name: str) -> None:
         """Take a table, if there is one, out of the warehouse. Its files stay where they are."""
@@ -141,9 +166,8 @@ class Warehouse:
 
     def note(self, key: str, default: Any = None) -> Any:
         """A value kept in the manifest, such as a job's progress."""
-        if self._pending and key in self._pending:
-            return self._pending[key]
-        return self._latest_manifest()[1].get(key, default)
+        entries = self._pending if key in (self._pending or {}) else self._manifest.read()
+        return copy.deepcopy(entries.get(key, default))
 
     def set_note(self, key: str, value: Any) -> None:
         self._publish({key: value})
@@ -152,69 +176,59 @@ class Warehouse:
     def transaction(self) -> Iterator["Warehouse"]:
         """A view that reads its own changes and publishes them together if the block succeeds."""
         view = copy.copy(self)
-        view._pending = dict(self._pending or {})
+        view._pending = ChainMap({}, self._pending if self._pending is not None else {})
         yield view
-        self._publish(view._pending)
+        self._publish(view._pending.maps[0])
+
+    def _publish(self, changes: dict[str, Any]) -> None:
+        if self._pending is not None:
+            self._pending.update(changes)
+        elif changes:
+            self._manifest.update(changes)
 
-    def _table(self, name: str, by_month: bool | None = None) -> dict:
-        table = self.note(f"table/{name}")
-        if table is None:
+    def _table(self, name: str) -> _Table:
+        entry = self.note(f"table/{name}")
+        if entry is None:
             raise KeyError(f"{self.root} has no table {name}")
-        if by_month not in (None, bool(table["by_month_of"])):
-            raise ValueError(f"{name} is {'not ' if by_month else ''}kept by month")
+        return _Table(**entry | {"writes": [_Write(**write) for write in entry["writes"]]})
+
+    def _monthly_table(self, name: str) -> _Table:
+        table = self._table(name)
+        if not table.by_month_of:
+            raise ValueError(f"{name} is not kept by month")
         return table
 
-    def _record(self, name: str, table: dict, writes: list[dict]) -> None:
-        self.set_note(f"table/{name}", {**table, "writes": writes})
+    def _record(self, table: _Table) -> None:
+        self.set_note(f"table/{table.name}", asdict(table))
 
-    def _paths(self, write: dict, *parts: str) -> list[str]:
-        return [f"{self.root}/{folder}" for part in parts for folder in write.get(part, [])]
+    def _paths(self, folders: list[str]) -> list[str]:
+        return [f"{self.root}/{folder}" for folder in folders]
 
-    def _scan(self, table: dict, write: dict, month: date | None) -> DataFrame:
-        schema = StructType.fromJson(table["schema"])
-        if table["by_month_of"]:
-            schema.add(_MONTH, DateType())
-        rows = self.spark.read.load(self._paths(write, "rows"), table["format"], schema)
-        if month is not None:
+    def _scan(self, table: _Table, write: _Write, month: date | None) -> DataFrame:
+        schema = table.columns.add(_MONTH, DateType()) if table.by_month_of else table.columns
+        rows = self.spark.read.load(self._paths(write.rows), table.file_format, schema)
+        if month:
             rows = rows.where(F.col(_MONTH) == month.replace(day=1))
-        if "replaced_months" in write:
-            replaced = [date.fromisoformat(text) for text in write["replaced_months"]]
-            rows = rows.where(~F.col(_MONTH).isin(replaced))
+        if write.replaced_months:
+            rows = rows.where(~F.col(_MONTH).isin(*map(date.fromisoformat, write.replaced_months)))
         return rows.drop(_MONTH)
 
-    def _write_into(self, name: str, table: dict, rows: DataFrame) -> str:
-        schema = StructType.fromJson(table["schema"]).toNullable()
-        rows = rows.select(*schema.names).to(schema)
-        if table["by_month_of"]:
-            by_month = rows.withColumn(_MONTH, month_of(table["by_month_of"]))
-            rows = by_month.hint("rebalance", _MONTH)
-        return self._write(name, rows, table["by_month_of"], table["format"])
+    def _write_more(self, table: _Table, rows: DataFrame) -> str:
+        fitted = rows.select(*table.columns.names).to(table.columns)
+        return self._write(table, self._clustered(table, fitted))
 
-    def _write(
-        self,
-        name: str,
-        rows: DataFrame,
-        by_month_of: str | None = None,
-        file_format: str = "parquet",
-    ) -> str:
-        folder = f"{name}/{uuid4().hex}"
+    def _write(self, table: _Table, rows: DataFrame) -> str:
+        folder = f"{table.name}/{uuid4().hex}"
         writer = rows.write
-        if by_month_of:
-            writer = rows.withColumn(_MONTH, month_of(by_month_of)).write.partitionBy(_MONTH)
-        writer.save(f"{self.root}/{folder}", file_format)
+        if table.by_month_of:
+            writer = rows.withColumn(_MONTH, month_of(table.by_month_of)).write.partitionBy(_MONTH)
+        writer.save(f"{self.root}/{folder}", table.file_format)
         return folder
 
-    def _latest_manifest(self) -> tuple[int, dict]:
-        name = self._manifests.last_name("*.json")
-        if name is None:
-            return 0, {}
-        return int(name.removesuffix(".json")), json.loads(self._manifests.read_text(name))
-
-    def _publish(self, changes: dict[str, Any]) -> None:
-        if self._pending is not None:
-            self._pending.update(changes)
-        elif changes:
-            with _PUBLISHING:
-                version, manifest = self._latest_manifest()
-                text = json.dumps(manifest | changes)
-                self._manifests.create_text(f"{version + 1:012d}.json", text)
+    @staticmethod
+    def _clustered(table: _Table, rows: DataFrame) -> DataFrame:
+        """Keep every task from writing to every month; Spark still splits a large month."""
+        if not table.by_month_of:
+            return rows
+        by_month = rows.withColumn(_MONTH, month_of(table.by_month_of))
+        return by_month.hint("rebalance", _MONTH).drop(_MONTH)

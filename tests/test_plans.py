@@ -15,10 +15,11 @@ from caretime.layers.storing import load
 from caretime.plans import build, checking, current_agreements, incremental, publish
 from caretime.plans.backfill import backfill_month
 from caretime.snapshot import DEFAULT_AS_OF, Snapshot
+from caretime.sources.raw import MissingColumnError
 from caretime.sources.schemas import AGREEMENT_CHANGES, RAW_DETAILS, SCHEDULE_CHANGES
 from caretime.sources.warehouse import Warehouse
 from tests.brute_force.jobs import Jobs
-from tests.helpers import assert_same_rows, at, raw_frame, rows_of
+from tests.helpers import assert_same_rows, at, raw_frame, rows_of, write_sources
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +67,19 @@ def test_a_build_stores_all_tables_with_load_time_and_layer(original, expected):
     assert tables.LAYER not in original[tables.SCHEDULE_DATES].columns
 
 
+def test_a_missing_column_stops_a_build_before_anything_is_replaced(built, tmp_path):
+    before, source = folders(built), write_sources(tmp_path, {})
+    shutil.copy(tmp_path / "raw_parents.parquet", tmp_path / f"{RAW_DETAILS}.parquet")
+    with pytest.raises(MissingColumnError):
+        build.build(built, source, DEFAULT_AS_OF)
+    assert folders(built) == before
+
+
+def test_a_load_time_can_be_given(spark):
+    stamped = tables.with_audit(spark.range(1), "bronze", loaded_at=at("2025-05-05"))
+    assert rows_of(stamped) == [(0, at("2025-05-05"), "bronze")]
+
+
 def test_readers_can_ask_for_the_newest_days_first(original, expected):
     in_order = sorted(expected.daily_report, key=lambda row: (-row[0].toordinal(), row[3], row[1]))
     assert rows_of(load(original, tables.REPORT, ordered=True)) == in_order

@@ -38,6 +38,16 @@ def test_a_transaction_is_seen_whole_or_not_at_all(spark, warehouse):
     assert warehouse["t"].count() == 3 and warehouse.note("meanwhile") == 1
 
 
+def test_overlapping_inner_transactions_do_not_undo_each_other(warehouse):
+    with warehouse.transaction() as outer:
+        outer.set_note("step", 1)
+        with outer.transaction() as slow:
+            with outer.transaction() as quick:
+                quick.set_note("step", 2)
+            slow.set_note("other", 1)
+    assert (warehouse.note("step"), warehouse.note("other")) == (2, 1)
+
+
 def test_readers_keep_the_version_they_opened(spark, warehouse):
     warehouse.replace("t", spark.range(3))
     opened = warehouse["t"]
