@@ -75,7 +75,10 @@ def overlapping(accepted: DataFrame) -> DataFrame:
 
 
 def double_submissions(accepted: DataFrame) -> DataFrame:
-    """The agreements that repeat an earlier one's parents and period under a new id."""
+    """The agreements that repeat an earlier one's parents and period under a new id.
+
+    The original is the one created first; undated ones come last, and ties go to the least id.
+    """
     terms = ["from_parent_id", "to_parent_id", "start_time", "end_time"]
     seniority = "struct(created_at IS NULL AS is_undated, created_at, agreement_id)"
     repeated = (

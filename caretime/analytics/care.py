@@ -26,7 +26,10 @@ def _with_household(rows: DataFrame, parents: DataFrame) -> DataFrame:
 
 
 def stays(occurrences: DataFrame) -> DataFrame:
-    """Each parent's unbroken stays, and the time that a plain sum of their blocks counts twice."""
+    """Each parent's unbroken stays, and the time that a plain sum of their blocks counts twice.
+
+    Blocks that overlap or touch, directly or through others, form one stay.
+    """
     pieces = split_months(occurrences).withColumns(
         {"n_occurrences": F.col("is_first_piece").cast("long"), "block_seconds": _length()}
     )
@@ -42,7 +45,11 @@ def stays(occurrences: DataFrame) -> DataFrame:
 
 
 def daily_coverage(occurrences: DataFrame, parents: DataFrame) -> DataFrame:
-    """Per household and day, the time that its calendars give to someone, several or nobody."""
+    """Per household and day, the time that its calendars give to someone, several or nobody.
+
+    The days run from the household's first scheduled day to its last. Transfers are ignored, and a
+    parent's own overlapping blocks are not shared time.
+    """
     present = _with_household(merge_pieces(split_months(occurrences), _PARENT), parents)
     covered = sweep(present, _HOUSEHOLD, carers=F.lit(1)).where("carers > 0")
     days = (
@@ -127,14 +134,22 @@ def _care_pieces(occurrences: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 def care_periods(occurrences: DataFrame, accepted: DataFrame, parents: DataFrame) -> DataFrame:
-    """The periods in which each known parent really has the child, after transfers."""
+    """The periods in which each known parent really has the child, after transfers.
+
+    Being scheduled counts one, however many blocks say so. Each agreement received adds one and
+    each given takes one away. The parent has the child for as long as the count is positive.
+    """
     known = occurrences.join(parents, "parent_id", "left_semi")
     periods = rejoin_months(_care_pieces(known, accepted), _PARENT)
     return periods.withColumn("care_seconds", _length())
 
 
 def handovers(occurrences: DataFrame, accepted: DataFrame, parents: DataFrame) -> DataFrame:
-    """Every change of a household's sole carer, with the unclear time in between."""
+    """Every change of a household's sole carer, with the unclear time in between.
+
+    Time is unclear while nobody or several parents have the child. The same parent resuming after
+    such a break is no handover.
+    """
     care = _with_household(_care_pieces(occurrences, accepted), parents)
     alone = sweep(care, _HOUSEHOLD, owner="parent_id", carers=F.lit(1)).where("carers = 1")
     return (

@@ -35,7 +35,11 @@ def _with_household_sums(
 
 
 def monthly_statement(report: DataFrame, members: DataFrame, spine: DataFrame) -> DataFrame:
-    """Each member's time per month and their share of the household's."""
+    """Each member's time per month and their share of the household's.
+
+    Days below 0 or above 24 hours count as they are. The share is null unless the household's net
+    time that month is positive.
+    """
     month = month_of("report_date").alias("month")
     sums = report.groupBy(*_MEMBER, month).agg(
         F.expr("sum(schedule_time_seconds) AS schedule_seconds"),
@@ -82,7 +86,11 @@ def rolling_share(
 
 
 def main_carers(report: DataFrame, members: DataFrame, spine: DataFrame) -> DataFrame:
-    """Per member and year, the days they led alone or jointly, and whether they led the most."""
+    """Per member and year, the days they led alone or jointly, and whether they led the most.
+
+    A day is led by the household's parents with the greatest net time, if that is positive. The
+    main carer led more days alone than anyone else, so a tie leaves a household without one.
+    """
     year = F.year("report_date").alias("report_year")
     contact = report.where("net_time_seconds > 0")
     contact = contact.select(*_MEMBER, "report_date", "net_time_seconds")
@@ -114,7 +122,11 @@ def _with_lead(rows: DataFrame, period: str, score: str) -> DataFrame:
 
 
 def absences(report: DataFrame) -> DataFrame:
-    """Per parent with any contact, the runs of days without the child and the longest of them."""
+    """Per parent with any contact, the runs of days without the child and the longest of them.
+
+    A contact day has positive net time. Only runs between two contact days count, and of equally
+    long ones the earliest is named.
+    """
     # The window holds at most one row per calendar day.
     last_contact = F.lag("report_date").over(Window.partitionBy("parent_id").orderBy("report_date"))
     contact = report.where("net_time_seconds > 0").select(

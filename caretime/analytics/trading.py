@@ -83,7 +83,10 @@ def settlement(accepted: DataFrame) -> DataFrame:
 
 
 def notice(accepted: DataFrame) -> DataFrame:
-    """Per giver, how far ahead agreements are entered, with the exact median."""
+    """Per giver, how far ahead agreements are entered, with the exact median.
+
+    Notice is short if under a day, backdated if negative, and unknown without a creation time.
+    """
     notices = accepted.select(
         "from_parent_id",
         "agreement_id",
@@ -107,7 +110,11 @@ def notice(accepted: DataFrame) -> DataFrame:
 
 
 def top_reasons(accepted: DataFrame, details: DataFrame, top: int = 10) -> DataFrame:
-    """The ``top`` reasons of each month by the time they move, ignoring case and spacing."""
+    """The ``top`` reasons of each month by the time they move, ignoring case and spacing.
+
+    An agreement belongs wholly to the month in which it starts, and counts once under each of its
+    distinct reasons.
+    """
     reasons = details.select(
         F.col("additional_agreements_id").alias("agreement_id"), tidy("reason").alias("reason")
     )
@@ -162,7 +169,10 @@ def chains(accepted: DataFrame) -> DataFrame:
 
 
 def networks(accepted: DataFrame, households: DataFrame) -> DataFrame:
-    """Group the households that transfers link, over any number of steps."""
+    """Group the households that transfers link, over any number of steps.
+
+    A network is named after its least household id; a household without links is its own.
+    """
     known = households.select("household_id")
     links = (
         accepted.where("from_household_id != to_household_id")

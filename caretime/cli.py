@@ -101,7 +101,7 @@ def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _query(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Run a job straight from the sources and store its result under the job's name."""
+    """Run a job straight from the sources and store its result as the table result_<job>."""
     table = f"result_{args.job}"
     warehouse.replace(table, JOBS[args.job](warehouse.spark, args.source))
     _show(warehouse[table])
@@ -161,7 +161,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_land, "dump")
     command(_compact, "table")
     command(_sql, "statement")
-    command(_query, "source").add_argument("job", choices=sorted(JOBS))
+    query = command(_query, "source")
+    query.add_argument("job", choices=sorted(JOBS), metavar="job")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "jobs:\n" + "\n".join(f"  {name}: {job.__doc__}" for name, job in JOBS.items())
     stream = command(_stream, "inbox")
     stream.add_argument("stream", choices=_STREAMS)
     stream.add_argument("--every", help="such as '1 minute'; without it, stop when caught up")

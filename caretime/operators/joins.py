@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# About 30 MB of ids and dates.
+_MAX_BROADCAST_KEYS = 400_000
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that a part lacks is null in its rows."""
@@ -26,6 +29,20 @@ def join_on(
     return rows.join(other.withColumnsRenamed(hidden), same_keys, how).drop(*hidden.values())
 
 
+def broadcast_if_few(keys: DataFrame, n_keys: int) -> DataFrame:
+    """Have narrow rows broadcast if their counted number is small; otherwise they are shuffled."""
+    return F.broadcast(keys) if n_keys <= _MAX_BROADCAST_KEYS else keys
+
+
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that match ``keys``, which are stored and so cheap to count.
+
+    Left to adaptive execution, the table would be on its way into a shuffle before the keys were
+    known to be few.
+    """
+    return join_on(rows, broadcast_if_few(keys, keys.count()), keys.columns, "left_semi")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates over each row's group, without the one task per group of a window."""
     per_group = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))

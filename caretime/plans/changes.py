@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caretime.operators.joins import matching
 from caretime.session import materialize
 from caretime.sources.warehouse import Warehouse
 
@@ -30,9 +31,9 @@ def claim_changes(tables: Warehouse, table: str, changes: DataFrame, key: str) -
     record = applied_changes(table)
     newer = latest_changes(changes, key)
     if record in tables:
-        applied = tables[record].withColumnRenamed("change_id", "applied_id")
+        applied = matching(tables[record], changes.select(key).distinct())
         newer = (
-            newer.join(applied, key, "left")
+            newer.join(applied.withColumnRenamed("change_id", "applied_id"), key, "left")
             .where("applied_id IS NULL OR applied_id < change_id")
             .drop("applied_id")
         )

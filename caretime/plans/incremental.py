@@ -25,7 +25,7 @@ from caretime.layers.tables import (
     SCHEDULES,
 )
 from caretime.operators.grid import dense_grid
-from caretime.operators.joins import join_on, union_all
+from caretime.operators.joins import matching, union_all
 from caretime.plans.build import Build, stored_members
 from caretime.plans.changes import SETS_ROW, claim_changes
 from caretime.session import materialize, run_together
@@ -74,7 +74,7 @@ def _merge_calendars(tables: Warehouse, changes: DataFrame) -> DataFrame:
     occurrences = expand_calendars(parsed, ["parent_id"], Build.latest(tables).horizon)
     dates = silver.schedule_dates(materialize(occurrences))
     new_days = silver.daily_schedule_time(dates, stored_members(tables))
-    old_days = tables[SCHEDULE_TIME].join(parents, "parent_id", "left_semi")
+    old_days = matching(tables[SCHEDULE_TIME], parents)
 
     run_together(
         tables.spark,
@@ -104,7 +104,7 @@ def _merge_agreements(tables: Warehouse, changes: DataFrame) -> DataFrame:
     """Replace the changed agreements; recompute and return the days that they touch or touched."""
     effective = claim_changes(tables, AGREEMENTS, changes, "id")
     ids = effective.selectExpr("id AS agreement_id")
-    old_rows = load(tables, AGREEMENTS).join(ids, "agreement_id", "left_semi")
+    old_rows = matching(load(tables, AGREEMENTS), ids)
     new_rows = bronze.agreements(effective.where(SETS_ROW))
     entries = silver.ledger_entries(old_rows.unionByName(new_rows))
     cells = materialize(entries.select(CELL).distinct())
@@ -112,14 +112,13 @@ def _merge_agreements(tables: Warehouse, changes: DataFrame) -> DataFrame:
 
     # Reasons cannot be subtracted, so a touched day is summed again from all its agreements.
     agreements = tables[AGREEMENTS]
-    involved = join_on(silver.ledger_entries(agreements), cells, CELL, "left_semi")
+    involved = matching(silver.ledger_entries(agreements), cells)
     involved = materialize(involved.select("agreement_id").distinct())
-    details_key = "additional_agreements_id"
     totals = silver.daily_additional_time(
-        agreements.join(involved, "agreement_id", "left_semi"),
-        tables[DETAILS].join(involved.toDF(details_key), details_key, "left_semi"),
+        matching(agreements, involved),
+        matching(tables[DETAILS], involved.toDF("additional_agreements_id")),
     )
-    _upsert(tables, ADDITIONAL_TIME, join_on(totals, cells, CELL, "left_semi"), cells)
+    _upsert(tables, ADDITIONAL_TIME, matching(totals, cells), cells)
     return cells
 
 
@@ -138,9 +137,9 @@ def _restate_report(
     cells = materialize(cells.distinct())
 
     kept = cells.join(dates.where("now"), "report_date", "left_semi")
-    rows = gold.report_rows(kept, tables[SCHEDULE_TIME], tables[ADDITIONAL_TIME], members)
-    rows = materialize(rows)
-    old = tables[REPORT].join(cells, CELL, "left_semi")
+    daily_time = (matching(tables[table], cells) for table in (SCHEDULE_TIME, ADDITIONAL_TIME))
+    rows = materialize(gold.report_rows(kept, *daily_time, members))
+    old = matching(tables[REPORT], cells)
     _upsert(tables, REPORT, rows, cells)
 
     return (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from caretime.functions.clock import month_of
 from caretime.layers.tables import REPORT
+from caretime.operators.joins import broadcast_if_few
 from caretime.quality.checks import not_null
 from caretime.quality.findings import broken_rules
 from caretime.quality.suite import REPORT_HOURS_IN_RANGE
@@ -36,7 +37,10 @@ def publish_checked(warehouse: Warehouse, report: DataFrame) -> None:
     month = month_of("report_date").alias("month")
     failing = report.where(" OR ".join(rule.fails for rule in _RELEASE_RULES))
     held = failing.groupBy("household_id", month).agg(F.expr(f"bit_or({_DAY_BIT}) AS held_days"))
-    marked = report.select("*", month).join(materialize(held), ["household_id", "month"], "left")
+    held = materialize(held)
+    marked = report.select("*", month).join(
+        broadcast_if_few(held, held.count()), ["household_id", "month"], "left"
+    )
     is_held = F.expr(f"coalesce(held_days, 0) & {_DAY_BIT} != 0")
     published = marked.where(~is_held).select(*report.columns)
     quarantined = marked.where(is_held).select(

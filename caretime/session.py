@@ -15,8 +15,6 @@ from caretime.sources.files import ScratchFolder
 _DEFAULTS = {
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A task of the report holds few months. A file open for each spares it sorting its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "64",
     # Unlike INT96, this encoding has column statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from caretime.functions.clock import month_of
-from caretime.operators.joins import join_on, union_all
+from caretime.operators.joins import broadcast_if_few, join_on, union_all
 from caretime.session import configure, run_together, scratch_folder
 from caretime.sources.files import SharedFolder
 from caretime.sources.manifest import Manifest
@@ -34,6 +34,7 @@ class _Write:
 
     rows: list[str]
     keys: list[str] = field(default_factory=list)
+    n_keys: int = 0
     replaced_months: list[str] = field(default_factory=list)
 
 
@@ -77,14 +78,14 @@ class Warehouse:
         """The table as it is now; ``month`` reads a single month of a table kept by month."""
         table = self._monthly_table(name) if month else self._table(name)
         key_schema = StructType([table.columns[key] for key in table.key_columns])
-        parts, later_keys = [], []
+        parts, later_keys, n_keys = [], [], 0
         for write in reversed(table.writes):
             rows = self._scan(table, write, month)
-            if later_keys:
-                superseded = self.spark.read.schema(key_schema).parquet(*self._paths(later_keys))
-                rows = join_on(rows, superseded, table.key_columns, "left_anti")
+            if n_keys:
+                keys = self.spark.read.schema(key_schema).parquet(*self._paths(later_keys))
+                rows = join_on(rows, broadcast_if_few(keys, n_keys), keys.columns, "left_anti")
             parts.append(rows)
-            later_keys += write.keys
+            later_keys, n_keys = later_keys + write.keys, n_keys + write.n_keys
         return union_all(parts)
 
     def create_views(self) -> None:
@@ -142,13 +143,14 @@ class Warehouse:
         table, keys = self._table(name), sorted(replacing.columns)
         if table.key_columns not in ([], keys):
             raise ValueError(f"{name} is updated by {table.key_columns}, not by {keys}")
-        rows_folder, keys_folder = run_together(
+        rows_folder, keys_folder, n_keys = run_together(
             self.spark,
             lambda: self._write_more(table, rows),
             lambda: self._write(_Table(name, replacing.schema.jsonValue()), replacing),
+            replacing.count,
         )
         table.key_columns = keys
-        table.writes.append(_Write([rows_folder], [keys_folder]))
+        table.writes.append(_Write([rows_folder], [keys_folder], n_keys))
         self._record(table)
         if sum(bool(write.keys) for write in table.writes) > self._max_patches:
             self.compact(name)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from caretime.functions.clock import MICROS_PER_HOUR, hour_of, micros_between
 from caretime.layers.gold import CELL
 from caretime.layers.silver import IS_SECOND_ENTRY, ledger_entries
+from caretime.operators.joins import matching
 from caretime.plans import current_agreements
 from caretime.plans.current_agreements import CURRENT_AGREEMENTS
 from caretime.sources.warehouse import Warehouse
@@ -53,7 +54,7 @@ def track_daily_transfers(
     def update(tables: Warehouse, batch: DataFrame) -> None:
         before = tables[CURRENT_AGREEMENTS]
         effective = current_agreements.merge_batch(tables, batch)
-        old = before.join(effective.selectExpr("id AS agreement_id"), "agreement_id", "left_semi")
+        old = matching(before, effective.selectExpr("id AS agreement_id"))
         new = current_agreements.rows_set_by(effective)
         weighted = _weighted(old, -1).unionByName(_weighted(new, 1))
         totals = totals_after(tables, DAILY_TRANSFERS, _daily_totals(weighted), CELL)

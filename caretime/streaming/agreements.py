@@ -9,7 +9,7 @@ from caretime.layers import bronze
 from caretime.layers.gold import CELL
 from caretime.layers.silver import NO_REASON
 from caretime.layers.tables import with_audit
-from caretime.operators.joins import join_on, union_all
+from caretime.operators.joins import matching, union_all
 from caretime.operators.periods import daily_overlap
 from caretime.quality.validation import accepted_agreements
 from caretime.session import materialize, run_together
@@ -23,8 +23,6 @@ AGREEMENT_REASONS = "agreement_reasons"
 GIVEN_TIME = "daily_given_time"
 OVER_GIVEN_ALERTS = "over_given_alerts"
 
-_ID = ["agreement_id"]
-
 
 def _new_agreements(raw_agreements: DataFrame) -> DataFrame:
     return bronze.agreements(first_deliveries(raw_agreements, "id"))
@@ -85,10 +83,12 @@ def pair_with_reasons(
 
 def _new_pairs(batch: DataFrame, earlier: DataFrame) -> DataFrame:
     """The pairs that a batch completes, and its agreements that are still unexplained."""
-    concerned = join_on(earlier, batch.select(_ID).distinct(), _ID, "left_semi")
+    concerned = matching(earlier, batch.select("agreement_id").distinct())
     arrived = union_all([batch.withColumn("is_new", F.lit(True)), concerned])
     dated = arrived.where("created_at IS NOT NULL")
-    agreed = dated.where("reason IS NULL").selectExpr(*_ID, "created_at AS agreed_at", "is_new")
+    agreed = dated.where("reason IS NULL").selectExpr(
+        "agreement_id", "created_at AS agreed_at", "is_new"
+    )
     given = dated.where("reason IS NOT NULL").selectExpr(
         "agreement_id AS explains", "reason", "created_at AS reason_at", "is_new AS is_new_reason"
     )
@@ -126,7 +126,7 @@ def alert_on_over_giving(
         given = totals_after(tables, GIVEN_TIME, additions, CELL)
         scheduled = "bigint(coalesce(total_schedule_seconds, 0))"
         alerts = (
-            given.join(schedule_time.join(given, CELL, "left_semi"), CELL, "left")
+            given.join(matching(schedule_time, given.select(CELL)), CELL, "left")
             .selectExpr(
                 "parent_id",
                 "report_date",

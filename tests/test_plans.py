@@ -110,6 +110,8 @@ def test_changes_in_any_order_lead_to_the_tables_of_a_full_refresh(built, data,
     for part in ("change_id % 2 = 1", "change_id % 2 = 0"):
         incremental.update_report(built, *(feed.where(part) for feed in feeds))
     assert incremental.update_report(built, *feeds).isEmpty()
+    assert main(["compact", built.root, tables.REPORT]) == 0
+    assert len(built.folders(tables.REPORT)) == 1
     assert_holds(built, expected.later)
 
 
@@ -134,8 +136,8 @@ def test_merging_old_batches_again_revives_nothing(warehouse, data, expected):
 
 def test_a_backfill_writes_one_month_and_can_be_repeated(built, data, expected):
     built.replace(tables.REPORT, built[tables.REPORT].where("day(report_date) = 1"), "report_date")
-    for _ in range(2):
-        backfill_month(built, data, date(2025, 10, 17))
+    backfill_month(built, data, date(2025, 10, 17))
+    assert main(["backfill", built.root, data.source_dir, "2025-10"]) == 0
     written = Path(built.folders(tables.REPORT)[-1]).glob("*=*")
     assert [folder.name[-10:] for folder in written] == ["2025-10-01"]
     kept = [row for row in expected.daily_report if row[0].day == 1 or f"{row[0]:%y%m}" == "2510"]

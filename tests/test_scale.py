@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caretime.analytics import care, trading
-from caretime.operators.joins import with_group_totals
+from caretime.operators import joins
 from caretime.quality.validation import classify_agreements
 from caretime.snapshot import Snapshot
 from tests.helpers import settings
@@ -66,10 +66,22 @@ def test_top_reasons_are_cut_down_before_their_shuffle(data):
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
+@pytest.mark.parametrize("limit, is_broadcast", [(3, True), (2, False)])
+def test_only_few_keys_are_broadcast(warehouse, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_KEYS", limit)
+    table, keys = warehouse.spark.range(10), warehouse.spark.range(3)
+    warehouse.replace("t", table)
+    warehouse.upsert("t", keys.where("id = 0"), keys)
+    for frame, n_rows in ((joins.matching(table, keys), 3), (warehouse["t"], 8)):
+        assert ("Exchange hashpartitioning" not in plan_of(frame)) == is_broadcast
+        assert frame.count() == n_rows
+
+
 def test_a_hot_group_is_split_when_its_totals_are_joined_back(spark):
     rows = spark.range(0, 30_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "hash(id) AS x")
     with settings(spark, AS_IF_LARGE):
-        assert "skew=true" in final_plan_of(with_group_totals(rows, ["key"], total=F.sum("x")))
+        totals = joins.with_group_totals(rows, ["key"], total=F.sum("x"))
+        assert "skew=true" in final_plan_of(totals)
 
 
 def test_a_hot_giver_and_a_hot_receiver_are_split_when_parents_are_looked_up(spark):
