@@ -154,6 +154,15 @@ _OVERRIDES = f"""
                   planned -> struct(other.uid AS uid, {_instant_of("planned")} AS planned_at))))
     END"""
 
+# Only the few series that have overrides search the list, however long the calendar is.
+_EVENTS_WITH_MOVES = """
+    transform(IF(reason IS NULL, events, NULL), event -> struct(
+        event AS event,
+        IF(array_contains(overridden_uids, event.uid)
+           AND NOT array_contains(event.times.name, 'RECURRENCE-ID'),
+           filter(overrides, override -> override.uid = event.uid).planned_at,
+           array()) AS moved))"""
+
 _WALL_LENGTH = f"""
     coalesce({_on_event_clock("dtend")} - dtstart.wall,
              bigint(get(event.durations, 0)),
@@ -178,7 +187,7 @@ _EVENT_COLUMNS = {
                      {_instant_of("extra")} AS start_at,
                      {instant(_ADDED_END, "dtstart.zone")} AS end_at))""",
     "skipped": f"transform({_times('event', 'EXDATE')}, skip -> {_instant_of('skip')})",
-    "moved": "filter(overrides, override -> override.uid = event.uid).planned_at",
+    "moved": "moved",
 }
 
 
@@ -191,7 +200,8 @@ def typed_events(parsed: DataFrame, keys: list[str]) -> DataFrame:
     """
     return (
         parsed.withColumn("overrides", F.expr(_OVERRIDES))
-        .selectExpr(*keys, "overrides", "explode(IF(reason IS NULL, events, NULL)) AS event")
+        .withColumn("overridden_uids", F.array_distinct("overrides.uid"))
+        .selectExpr(*keys, f"inline({_EVENTS_WITH_MOVES})")
         .selectExpr(
             "*",
             f"get({_times('event', 'DTSTART')}, 0) AS dtstart",

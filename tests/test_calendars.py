@@ -190,6 +190,18 @@ def test_a_very_long_calendar_is_read_to_its_end(spark):
     assert_same_rows(found.select("start_at"), zip(starts))
 
 
+def test_thousands_of_occurrences_of_one_series_can_be_moved(spark):
+    planned = [at("2025-01-06T10") + timedelta(hours=n) for n in range(3_000)]
+    moves = [
+        event("UID:a", f"RECURRENCE-ID:{start:%Y%m%dT%H0000Z}", f"DTSTART:{start:%Y%m%dT%H3000Z}")
+        for start in planned[1:]
+    ]
+    text = calendar(event("UID:a", START, "RRULE:FREQ=HOURLY;COUNT=3000"), *moves)
+    found = expand_calendars(parsed(spark, {"moved": text}), ["name"], YEAR_2025)
+    actual = [planned[0], *(start + timedelta(minutes=30) for start in planned[1:])]
+    assert_same_rows(found.select("start_at"), zip(actual))
+
+
 def random_rule(random):
     def some(values):
         return ",".join(map(str, random.sample(list(values), random.randint(1, 3))))
