@@ -11,7 +11,7 @@ import pyarrow.parquet as parquet
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from caretime.sources.schemas import SCHEMAS
+from caretime.sources.schemas import RAW_TABLES, SCHEMAS
 
 
 def at(text):
@@ -45,6 +45,19 @@ def write_sources(folder, tables):
     return str(folder)
 
 
+def write_dump(folder, tables, line_end="\n"):
+    """Write the five raw tables from their tuples as the database's CSV dump."""
+
+    def field(value):
+        return '"' + value.replace('"', '""') + '"' if isinstance(value, str) else str(value or "")
+
+    for name in RAW_TABLES:
+        lines = [SCHEMAS[name].names, *(map(field, row) for row in tables.get(name, []))]
+        text = "".join(",".join(line) + line_end for line in lines)
+        (folder / f"{name}.csv").write_bytes(text.encode())
+    return str(folder)
+
+
 def deliver(inbox, name, rows):
     """Put one more file of the source ``name`` where a stream will find it."""
     folder = Path(inbox, name)

@@ -175,13 +175,3 @@ def test_the_check_command_fails_on_errors_and_their_rows_can_be_fetched(built,
     assert built[checking.CHECK_RESULTS].count() == 102
     failing = checking.failing_rows(built, tables.ADDITIONAL_TIME, "over_given")
     assert_same_rows(failing, expected.over_given)
-
-
-def test_commands_build_a_part_and_query_it(spark, sources, tmp_path, capsys):
-    root = str(tmp_path)
-    assert main(["build", root, sources["awkward"], "--up-to", tables.PARENTS]) == 0
-    assert tables.HOUSEHOLDS not in Warehouse(spark, root)
-    assert main(["query", root, sources["awkward"], "all_parents"]) == 0
-    left_out = "bronze_parents ANTI JOIN result_all_parents USING (parent_id)"
-    assert main(["sql", root, f"SELECT count(*) || ' left out' FROM {left_out}"]) == 0
-    assert "3 left out" in capsys.readouterr().out

@@ -4,19 +4,8 @@ import pytest
 
 from caretime.sources.csv_dump import MALFORMED_RECORDS, control_totals, land_dump
 from caretime.sources.raw import MissingColumnError, conform, read_raw
-from caretime.sources.schemas import RAW_HOUSEHOLDS, RAW_TABLES, SCHEMAS
-from tests.helpers import assert_same_rows, at, rows_of
-
-
-def write_dump(folder, tables, line_end="\n"):
-    def field(value):
-        return '"' + value.replace('"', '""') + '"' if isinstance(value, str) else str(value or "")
-
-    for name in RAW_TABLES:
-        lines = [SCHEMAS[name].names, *(map(field, row) for row in tables.get(name, []))]
-        text = "".join(",".join(line) + line_end for line in lines)
-        (folder / f"{name}.csv").write_bytes(text.encode())
-    return str(folder)
+from caretime.sources.schemas import RAW_HOUSEHOLDS, RAW_TABLES
+from tests.helpers import assert_same_rows, at, rows_of, write_dump
 
 
 def test_a_missing_column_fails_the_read(spark, tmp_path):
@@ -39,10 +28,12 @@ def test_tables_can_come_from_the_catalog(spark, sources):
     assert_same_rows(read_raw(spark, "catalog:global_temp", RAW_HOUSEHOLDS), households)
 
 
-@pytest.mark.parametrize("dataset", ["awkward", "empty"])
-def test_a_dump_lands_unchanged(spark, warehouse, tmp_path, brute_force, dataset):
+@pytest.mark.parametrize(
+    "dataset, line_end", [("awkward", "\n"), ("awkward", "\r\n"), ("empty", "\n")]
+)
+def test_a_dump_lands_unchanged(spark, warehouse, tmp_path, brute_force, dataset, line_end):
     original = brute_force(dataset)
-    assert land_dump(warehouse, write_dump(tmp_path, original.raw)) == 0
+    assert land_dump(warehouse, write_dump(tmp_path, original.raw, line_end), line_end) == 0
     landed = {name: read_raw(spark, f"warehouse:{warehouse.root}", name) for name in RAW_TABLES}
     for name, rows in landed.items():
         assert_same_rows(rows, original.raw[name])
