@@ -115,16 +115,20 @@ def top_reasons(accepted: DataFrame, details: DataFrame, top: int = 10) -> DataF
     An agreement belongs wholly to the month in which it starts, and counts once under each of its
     distinct reasons.
     """
+    key = ["agreement_id"]
     reasons = details.select(
         F.col("additional_agreements_id").alias("agreement_id"), tidy("reason").alias("reason")
+    ).where("reason != ''")
+    lengths = accepted.select(
+        *key, month_of(day_of("start_time")).alias("month"), _length().alias("seconds")
     )
+    # Not one left join, in which an agreement with a flood of reasons could not be split.
+    explained = join_on(lengths, reasons.distinct(), key)
+    unexplained = join_on(lengths, reasons.select(key).distinct(), key, "left_anti")
     totals = (
-        join_on(accepted, reasons.where("reason != ''").distinct(), ["agreement_id"], "left")
-        .groupBy(
-            month_of(day_of("start_time")).alias("month"),
-            F.coalesce("reason", F.lit(NO_REASON.lower())).alias("reason"),
-        )
-        .agg(F.count("*").alias("n_agreements"), F.sum(_length()).alias("total_seconds"))
+        explained.unionByName(unexplained.withColumn("reason", F.lit(NO_REASON.lower())))
+        .groupBy("month", "reason")
+        .agg(F.count("*").alias("n_agreements"), F.sum("seconds").alias("total_seconds"))
     )
     # Spark applies the limit within each task before it shuffles a month's reasons together.
     by_time = Window.partitionBy("month").orderBy(F.desc("total_seconds"), "reason")

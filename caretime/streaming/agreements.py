@@ -9,7 +9,7 @@ from caretime.layers import bronze
 from caretime.layers.gold import CELL
 from caretime.layers.silver import NO_REASON
 from caretime.layers.tables import with_audit
-from caretime.operators.joins import matching, union_all
+from caretime.operators.joins import join_on, matching, union_all
 from caretime.operators.periods import daily_overlap
 from caretime.quality.validation import accepted_agreements
 from caretime.session import materialize, run_together
@@ -66,9 +66,15 @@ def pair_with_reasons(
     )
 
     def pair(tables: Warehouse, batch: DataFrame, earlier: DataFrame) -> None:
-        news = materialize(_new_pairs(batch, earlier))
-        explained = news.where("explained").selectExpr("agreement_id", "false AS explained")
-        tables.upsert(AGREEMENT_REASONS, news, replacing=explained.distinct())
+        matches = materialize(_new_matches(batch, earlier))
+        explained = matches.select("agreement_id").distinct()
+        waiting = (
+            batch.where("reason IS NULL AND created_at IS NOT NULL")
+            .join(explained, "agreement_id", "left_anti")
+            .selectExpr("agreement_id", "created_at AS agreed_at", f"{NO_REASON!r} AS reason")
+        )
+        news = union_all([matches, waiting]).withColumn("explained", F.isnotnull("reason_at"))
+        tables.upsert(AGREEMENT_REASONS, news, explained.withColumn("explained", F.lit(False)))
 
     def update(tables: Warehouse, batch: DataFrame) -> None:
         earlier = tables[ARRIVALS] if ARRIVALS in tables else batch.where("false")
@@ -81,29 +87,22 @@ def pair_with_reasons(
     return start_stream("reasons", first_deliveries(arrivals), warehouse, update, every)
 
 
-def _new_pairs(batch: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The pairs that a batch completes, and its agreements that are still unexplained."""
+def _new_matches(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The pairs of an agreement and a timely reason that a batch completes."""
     concerned = matching(earlier, batch.select("agreement_id").distinct())
     arrived = union_all([batch.withColumn("is_new", F.lit(True)), concerned])
-    dated = arrived.where("created_at IS NOT NULL")
-    agreed = dated.where("reason IS NULL").selectExpr(
+    agreed = arrived.where("reason IS NULL").selectExpr(
         "agreement_id", "created_at AS agreed_at", "is_new"
     )
-    given = dated.where("reason IS NOT NULL").selectExpr(
-        "agreement_id AS explains", "reason", "created_at AS reason_at", "is_new AS is_new_reason"
+    given = arrived.where("reason IS NOT NULL").selectExpr(
+        "agreement_id", "reason", "created_at AS reason_at", "is_new AS is_new_reason"
     )
     delay = micros_between("agreed_at", "reason_at")
-    in_time = delay.between(-MICROS_PER_HOUR, 24 * MICROS_PER_HOUR)
     return (
-        agreed.join(given, F.expr("agreement_id = explains") & in_time, "left")
+        join_on(agreed, given, ["agreement_id"])
+        .where(delay.between(-MICROS_PER_HOUR, 24 * MICROS_PER_HOUR))
         .where("is_new OR is_new_reason")
-        .select(
-            "agreement_id",
-            "agreed_at",
-            F.coalesce("reason", F.lit(NO_REASON)).alias("reason"),
-            "reason_at",
-            F.col("reason").isNotNull().alias("explained"),
-        )
+        .select("agreement_id", "agreed_at", "reason", "reason_at")
     )
 
 
