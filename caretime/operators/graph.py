@@ -6,7 +6,7 @@ Every pass is written to shared storage, so a lost executor costs at most the pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretime.operators.joins import union_all
+from caretime.operators.joins import join_on
 from caretime.session import materialize
 
 
@@ -38,23 +38,30 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges (``a``, ``b``), each ``node`` and its ``root``, the component's least.
 
-    Roots have no row. In each pass every node joins its least neighbour if that is less than
-    itself, and the resulting trees shrink to their roots. Two passes at least halve the nodes.
+    Roots have no row. Large-star and small-star steps alternate until only stars are left (Kiveris
+    et al., "Connected Components in MapReduce and Beyond"). Neither step adds an edge, and both
+    are an aggregate and a join, so no task has to hold all the neighbours of a node.
     """
-    joined = []
-    remaining = _distinct_edges(edges)
+    links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     while True:
-        links = remaining.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("target"))
-        roots = follow_to_roots(links).select("node", "root")
-        joined.append(roots.withColumnRenamed("root", "target"))
-        for end in ("a", "b"):
-            renamed = remaining.join(roots.withColumnRenamed("node", end), end, "left")
-            remaining = renamed.withColumn(end, F.coalesce("root", end)).drop("root")
-        remaining = _distinct_edges(remaining)
-        if remaining.isEmpty():
-            return follow_to_roots(union_all(joined)).select("node", "root")
-
-
-def _distinct_edges(edges: DataFrame) -> DataFrame:
-    ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(ordered.distinct())
+        links = materialize(links.distinct())
+        if _are_stars(links):
+            return links
+        hoisted = _with_least_neighbour(links, of="root").selectExpr(
+            "node", "coalesce(least, root) AS root"
+        )
+        links = _with_least_neighbour(hoisted, of="node").selectExpr(
+            "if(root = least, node, root) AS node", "least AS root"
+        )
+
+
+def _with_least_neighbour(links: DataFrame, of: str) -> DataFrame:
+    least = links.groupBy(F.col("node").alias(of)).agg(F.min("root").alias("least"))
+    return join_on(links, least, [of], "left")
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node has one link only, and no link leads to it."""
+    ends = links.selectExpr("stack(2, node, true, root, false) AS (end, leaves)")
+    per_end = ends.groupBy("end").agg((F.bool_or("leaves") & (F.count("*") > 1)).alias("tangled"))
+    return per_end.where("tangled").count() == 0

@@ -2,10 +2,12 @@
 
 import os
 import tempfile
-from collections.abc import Callable, Iterator
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar, copy_context
+from contextvars import Context, ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -24,28 +26,45 @@ _MEASURED_BROADCAST_LIMIT = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 
 _short_lived: ContextVar[list[ScratchFolder] | None] = ContextVar("short_lived", default=None)
 
+_tuning_lock = threading.Lock()
+_open_blocks: Counter[SparkSession] = Counter()
+_own_values: dict[SparkSession, dict[str, str | None]] = {}
 
-def set_defaults(spark: SparkSession, settings: dict[str, str]) -> None:
-    """Apply those of the settings that the session has no value of its own for."""
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
 
+def configure(spark: SparkSession, more: Mapping[str, str] | None = None) -> dict[str, str | None]:
+    """Tune a session for this library and return the values replaced. No result depends on it.
 
-def configure(spark: SparkSession) -> None:
-    """Tune a session for this library. No result depends on these settings.
-
+    Settings for which the session has a value of its own are left alone, with one exception.
     Spark's size estimates ignore ``explode``, so it takes years of day rows to be as small as the
     calendar text they came from. The session's broadcast limit is therefore moved from estimated
     sizes to the sizes that adaptive execution has measured.
     """
-    set_defaults(spark, _DEFAULTS)
+    wanted = {**_DEFAULTS, **(more or {})}
+    wanted[_MEASURED_BROADCAST_LIMIT] = spark.conf.get(_ESTIMATED_BROADCAST_LIMIT)
     if _is_local(spark):
-        set_defaults(spark, {_SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)})
-    limit = spark.conf.get(_ESTIMATED_BROADCAST_LIMIT)
-    if spark.conf.get(_MEASURED_BROADCAST_LIMIT, None) is None:
-        spark.conf.set(_MEASURED_BROADCAST_LIMIT, limit)
-        spark.conf.set(_ESTIMATED_BROADCAST_LIMIT, "-1")
+        wanted[_SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    changes = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
+    if _MEASURED_BROADCAST_LIMIT in changes:
+        changes[_ESTIMATED_BROADCAST_LIMIT] = "-1"
+    replaced = {key: spark.conf.get(key, None) for key in changes}
+    _apply(spark, changes)
+    return replaced
+
+
+@contextmanager
+def tuned(spark: SparkSession, more: Mapping[str, str] | None = None) -> Iterator[None]:
+    """``configure`` for the length of a block. Of overlapping blocks, the last one undoes it."""
+    with _tuning_lock:
+        _own_values[spark] = configure(spark, more) | _own_values.get(spark, {})
+        _open_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _tuning_lock:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                _apply(spark, _own_values.pop(spark))
 
 
 def scratch_folder(spark: SparkSession, label: str) -> ScratchFolder:
@@ -66,7 +85,8 @@ def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataF
     """
     spark = read_with or rows.sparkSession
     folder = scratch_folder(spark, "stage")
-    rows.write.parquet(folder.location)
+    with tuned(rows.sparkSession):
+        rows.write.parquet(folder.location)
     copies = _short_lived.get()
     if copies is None:
         folder.remove_on_exit()
@@ -76,12 +96,16 @@ def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataF
 
 
 @contextmanager
-def short_lived_copies() -> Iterator[None]:
-    """Remove what ``materialize`` wrote within the block, so that a stream does not pile it up."""
+def short_lived_copies() -> Iterator[Context]:
+    """Remove what ``materialize`` wrote within the block, so that a long job does not pile it up.
+
+    Yields the context outside the block: a copy made through its ``run`` outlives the block.
+    """
     copies: list[ScratchFolder] = []
+    outside = copy_context()
     outer = _short_lived.set(copies)
     try:
-        yield
+        yield outside
     finally:
         _short_lived.reset(outer)
         for copy in copies:
@@ -107,5 +131,13 @@ def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
         return [job.result() for job in running]
 
 
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

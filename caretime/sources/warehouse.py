@@ -20,7 +20,7 @@ from pyspark.sql.types import DateType, StructType
 
 from caretime.functions.clock import month_of
 from caretime.operators.joins import broadcast_if_few, join_on, union_all
-from caretime.session import configure, run_together, scratch_folder
+from caretime.session import run_together, scratch_folder, tuned
 from caretime.sources.files import SharedFolder
 from caretime.sources.manifest import Manifest
 
@@ -61,7 +61,6 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, max_patches: int = 16):
-        configure(spark)
         self.spark = spark
         self.root = root or scratch_folder(spark, "warehouse").location
         self._max_patches = max_patches
@@ -224,7 +223,8 @@ class Warehouse:
         writer = rows.write
         if table.by_month_of:
             writer = rows.withColumn(_MONTH, month_of(table.by_month_of)).write.partitionBy(_MONTH)
-        writer.save(f"{self.root}/{folder}", table.file_format)
+        with tuned(rows.sparkSession):
+            writer.save(f"{self.root}/{folder}", table.file_format)
         return folder
 
     @staticmethod

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caretime.operators.joins import matching
-from caretime.session import materialize, set_defaults, short_lived_copies
+from caretime.session import materialize, short_lived_copies, tuned
 from caretime.sources.warehouse import Warehouse
 
 # No row may be lost for being late, so no watermark expires state. It lives on disk instead.
@@ -59,15 +59,16 @@ def start_stream(
                 apply_batch(tables, batch)
                 tables.set_note(progress, batch_id)
 
-    set_defaults(warehouse.spark, _STATE_ON_DISK)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-        .trigger(**trigger)
-        .foreachBatch(apply_once)
-        .start()
-    )
+    # A stream keeps the settings that it was started with.
+    with tuned(warehouse.spark, _STATE_ON_DISK):
+        return (
+            rows.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+            .trigger(**trigger)
+            .foreachBatch(apply_once)
+            .start()
+        )
 
 
 def totals_after(
