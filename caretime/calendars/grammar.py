@@ -6,8 +6,9 @@ and time counted in seconds since 1970, as if its zone were UTC.
 """
 
 COMPONENT_LINE = r"(?i)\n((?:BEGIN|END):[^\n]*)"
-EVENT_BODY = r"(?is)\nBEGIN:VEVENT(?=\n)(.*?)\nEND:VEVENT(?=\n)"
-INNER_COMPONENT = r"(?is)\nBEGIN:([^\n]*+).*?\nEND:\1(?![^\n])"
+# An event without another inside it, and a component without any other inside it.
+INNERMOST_EVENT = r"(?i)\nBEGIN:VEVENT((?:\n(?!(?:BEGIN|END):VEVENT\n)[^\n]*+)*+)\nEND:VEVENT(?=\n)"
+INNERMOST_COMPONENT = r"(?i)\nBEGIN:[^\n]*+(?:\n(?!BEGIN:|END:)[^\n]*+)*+\nEND:[^\n]*+"
 TIME_LINE = r"(?i)\n((?:DTSTART|DTEND|RDATE|EXDATE|RECURRENCE-ID)(?![^;:\n])[^\n]*)"
 
 _PARAMETER = r'(?:;(?:[^";:\n]++|"[^"\n]*+")*+)'

@@ -4,11 +4,12 @@ Everything here works within one calendar's row, so a broken calendar affects no
 shuffle groups a parent's calendars.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretime.calendars import grammar
 from caretime.calendars.grammar import duration_seconds, instant, wall_seconds
+from caretime.functions.clock import iana_zones
 from caretime.session import materialize, spread
 
 _UNFOLDED = r"""
@@ -18,27 +19,34 @@ _COMPONENT_LINES = f"""
     transform(regexp_extract_all(text, r'{grammar.COMPONENT_LINE}'), line -> upper(line))"""
 
 # ``expected`` stacks the END lines still owed and turns null at the first line out of place.
-# No component may contain one of its own kind.
 _IS_WELL_NESTED = """
     get(component_lines, 0) = 'BEGIN:VCALENDAR'
     AND array_position(component_lines, 'END:VCALENDAR') = size(component_lines)
     AND 0 = array_size(aggregate(component_lines, CAST(array() AS array<string>),
         (expected, line) -> CASE
             WHEN line = get(expected, 0) THEN slice(expected, 2, size(expected))
-            WHEN startswith(line, 'BEGIN:')
-                 AND NOT array_contains(expected, 'END:' || substr(line, 7))
-            THEN concat(array('END:' || substr(line, 7)), expected)
+            WHEN startswith(line, 'BEGIN:') THEN concat(array('END:' || substr(line, 7)), expected)
         END))"""
 
+# Nested components are peeled off from the inside. Usually the first pass finds every event.
 _EVENT_BODIES = f"""
-    transform(regexp_extract_all(text, r'{grammar.EVENT_BODY}'),
-              body -> regexp_replace(body, r'{grammar.INNER_COMPONENT}', ''))"""
+    aggregate(sequence(0, n_events), struct(text AS rest, array_repeat('', 0) AS found),
+        (so_far, pass) -> IF(size(so_far.found) = n_events, so_far, transform(
+            array(IF(pass = 0, text,
+                     regexp_replace(so_far.rest, r'{grammar.INNERMOST_EVENT}', ''))),
+            rest -> struct(rest AS rest, concat(so_far.found,
+                regexp_extract_all(rest, r'{grammar.INNERMOST_EVENT}')) AS found))[0])).found"""
+
+_OWN_LINES = rf"""
+    transform({_EVENT_BODIES}, body ->
+        aggregate(regexp_extract_all(body, r'(?i)\nBEGIN:', 0), body,
+                  (rest, opening) -> regexp_replace(rest, r'{grammar.INNERMOST_COMPONENT}', '')))"""
 
 _TIME_LINES = f"""
     transform(regexp_extract_all(body, r'{grammar.TIME_LINE}'), line -> struct(
         upper(regexp_extract(line, r'{grammar.LINE_NAME}')) AS name,
         {grammar.parameter("line", "TZID")} AS tzid,
-        upper({grammar.parameter("line", "VALUE")}) AS value_type,
+        upper(coalesce({grammar.parameter("line", "VALUE")}, 'DATE-TIME')) AS value_type,
         split(upper(regexp_extract(line, r'{grammar.LINE_VALUE}')), ',') AS items))"""
 
 # ``ends`` is one item of a time line, split at the slash that only an RDATE period may have.
@@ -46,8 +54,7 @@ _ITEM_FITS_LINE = """
     (size(line.items) = 1 OR line.name IN ('RDATE', 'EXDATE'))
     AND CASE WHEN line.value_type = 'PERIOD'
              THEN line.name = 'RDATE' AND size(ends) = 2 AND length(ends[0]) > 8
-             ELSE size(ends) = 1
-                  AND coalesce(line.value_type = IF(length(ends[0]) = 8, 'DATE', 'DATE-TIME'), true)
+             ELSE size(ends) = 1 AND line.value_type = IF(length(ends[0]) = 8, 'DATE', 'DATE-TIME')
         END"""
 
 # Every date and time that an event names, as one list. A malformed one has a null ``wall``.
@@ -66,7 +73,7 @@ _TIMES = f"""
             ) END AS period_seconds))))"""
 
 _EVENTS = f"""
-    CASE WHEN {_IS_WELL_NESTED} THEN transform({_EVENT_BODIES}, body -> struct(
+    CASE WHEN {_IS_WELL_NESTED} THEN transform({_OWN_LINES}, body -> struct(
         get({grammar.property_values("body", "UID")}, 0) AS uid,
         {grammar.property_values("body", "RRULE")} AS rules,
         transform({grammar.property_values("body", "DURATION")},
@@ -97,15 +104,6 @@ def _reject_reason(zones: str) -> str:
     END"""
 
 
-def _iana_zones(spark: SparkSession) -> str:
-    """The IANA zones that Spark can convert, comma-separated; any other would fail the job."""
-    java = spark._jvm.java
-    listed = java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds()).split(",")
-    # Java adds the SystemV names and knows three IANA zones only as aliases.
-    zones = {zone for zone in listed if not zone.startswith("SystemV/")} | {"EST", "HST", "MST"}
-    return ",".join(sorted(zones))
-
-
 def parse_calendars(schedules: DataFrame) -> DataFrame:
     """Add ``events`` and ``reason`` to rows that have a ``calendar`` text.
 
@@ -117,9 +115,10 @@ def parse_calendars(schedules: DataFrame) -> DataFrame:
         spread(schedules)
         .withColumn("text", F.expr(_UNFOLDED))
         .withColumn("component_lines", F.expr(_COMPONENT_LINES))
+        .withColumn("n_events", F.expr("size(filter(component_lines, l -> l = 'BEGIN:VEVENT'))"))
         # A generator keeps later filters from being pushed below it and repeating the parsing.
         .selectExpr(*schedules.columns, f"explode(array({_EVENTS})) AS events")
-        .withColumn("reason", F.expr(_reject_reason(_iana_zones(schedules.sparkSession))))
+        .withColumn("reason", F.expr(_reject_reason(",".join(iana_zones(schedules.sparkSession)))))
     )
 
 

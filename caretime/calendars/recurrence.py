@@ -1,8 +1,9 @@
 """Expanding events into their occurrences, for every rule part of RFC 5545.
 
-A rule is unrolled into one row per cycle, and each row into the starts within its cycle. Only
-cycles near the horizon become rows, so the work follows the size of the result, and no array holds
-more than one cycle's starts.
+A rule is cut into ranges of cycles, which are dealt over all tasks, so neither a long calendar nor
+a dense rule stays in one. There a range is unrolled into its cycles, and each cycle into its
+starts. Only cycles near the horizon become rows, so the work follows the size of the result, and no
+array holds more than one cycle's starts.
 """
 
 from pyspark.sql import DataFrame
@@ -13,17 +14,38 @@ from caretime.calendars.horizon import Horizon
 from caretime.calendars.parsing import typed_events
 from caretime.calendars.rules import CYCLE_STARTS, RULE_COLUMNS, cycle_of
 from caretime.functions.clock import SECONDS_PER_DAY
+from caretime.session import spread
 
 # More than any wall clock is ahead of or behind UTC.
 _ZONE_SLACK = SECONDS_PER_DAY
 
-# COUNT becomes a last start. The event's own start is the first that it counts.
-_LAST_COUNTED = f"""
-    aggregate(sequence(0L, greatest({cycle_of("wall_limit")}, 0L)),
-        struct(max_count - 1 AS owed, wall_start AS wall),
-        (so_far, cycle) -> IF(so_far.owed <= 0, so_far, aggregate({CYCLE_STARTS}, so_far,
-            (last, wall) -> IF(last.owed > 0 AND wall > wall_start,
-                               struct(last.owed - 1 AS owed, wall AS wall), last)))).wall"""
+# A range of cycles gives at most about this many starts, or else it is a single cycle.
+_STARTS_PER_RANGE = 4096
+
+_STARTS_PER_CYCLE = """size(cycle_parts) * IF(in_months, 31L, 1L) * size(tick_offsets)
+                       * greatest(86400 DIV (tick * every), 1)"""
+
+# COUNT becomes a last start. The event's own start is the first that it counts. Unless the rule has
+# a fixed step, its cycles are searched in stretches that double, so a small count costs little.
+_DOUBLINGS = "transform(sequence(0, int(log2(n_cycles))), n -> shiftleft(1L, n))"
+_LAST_COUNTED = f"""IF(NOT in_months AND NOT contains(upper(rule), 'BY'),
+    bigint(least(wall_limit, wall_start + double(max_count - 1) * every * tick
+                                          * IF(freq = 'WEEKLY', 7, 1))),
+    aggregate({_DOUBLINGS}, struct(max_count - 1 AS owed, wall_start AS wall),
+        (earlier, width) -> IF(earlier.owed <= 0, earlier,
+            aggregate(sequence(width - 1, least(2 * width - 2, n_cycles - 1)), earlier,
+                (so_far, cycle) -> IF(so_far.owed <= 0, so_far, aggregate({CYCLE_STARTS}, so_far,
+                    (last, wall) -> IF(last.owed > 0 AND wall > wall_start,
+                        struct(last.owed - 1 AS owed, wall AS wall), last)))))).wall)"""
+
+# The row without a range stands for the blocks that the event lists one by one.
+_RANGES = """concat(array(NULL), IF(first_cycle <= last_cycle,
+                                    sequence(first_cycle, last_cycle, per_range), array()))"""
+
+_REMOVED_IN_RANGE = f"""filter(removed, start -> IF(range_start IS NULL,
+    array_contains(listed.start_at, start),
+    {cycle_of(f"unix_seconds(start) + {_ZONE_SLACK}")} >= range_start
+    AND {cycle_of(f"unix_seconds(start) - {_ZONE_SLACK}")} <= range_end))"""
 
 _IS_REPETITION = f"""
     wall > wall_start AND wall <= wall_limit
@@ -49,11 +71,31 @@ def expand_events(events: DataFrame, keys: list[str], horizon: Horizon) -> DataF
     an EXDATE skips it or an event with RECURRENCE-ID replaces it. Blocks keep their times on the
     event's wall clock across clock changes. A block that ends before it starts is dropped.
     """
+    return unrolled_blocks(events, keys, horizon).distinct()
+
+
+def unrolled_blocks(events: DataFrame, keys: list[str], horizon: Horizon) -> DataFrame:
+    """The blocks of ``expand_events`` with their repeats, still in the tasks that made them."""
+    starts = _with_steps(
+        spread(_ranges(events, horizon).drop("parts")),
+        {"cycle": "explode_outer(sequence(range_start, range_end))"},
+        {"walls": f"IF(cycle IS NULL, NULL, {CYCLE_STARTS})"},
+        {"wall": "explode_outer(walls)"},
+    )
+    return (
+        starts.selectExpr(*keys, "removed", f"inline({_BLOCKS})")
+        .where("start_at <= end_at AND NOT array_contains(removed, start_at)")
+        .where(horizon.admits())
+        .drop("removed")
+    )
+
+
+def _ranges(events: DataFrame, horizon: Horizon) -> DataFrame:
+    """A row per rule and range of cycles near the horizon, with only that range's exclusions."""
     earliest = f"{int(horizon.start.timestamp()) - _ZONE_SLACK} - greatest(wall_length, 0)"
     latest = int(horizon.end.timestamp()) + _ZONE_SLACK
-    first_cycle = f"greatest({cycle_of(earliest)}, 0L)"
-    cycles = "IF(first_cycle <= last_cycle, sequence(first_cycle, last_cycle), array())"
-    steps = (
+    return _with_steps(
+        events,
         # An event that replaces another's occurrence happens once, whatever else it says.
         {
             "listed": """concat(array(struct(start_at, end_at)),
@@ -63,19 +105,20 @@ def expand_events(events: DataFrame, keys: list[str], horizon: Horizon) -> DataF
         },
         *RULE_COLUMNS,
         {"wall_limit": f"least({latest}L, until + IF(until_is_utc, {_ZONE_SLACK}, 0))"},
+        {"n_cycles": f"greatest({cycle_of('wall_limit')}, 0L) + 1"},
         {"wall_limit": f"IF(max_count IS NULL, wall_limit, {_LAST_COUNTED})"},
-        {"first_cycle": first_cycle, "last_cycle": cycle_of("wall_limit")},
-        # The row without a cycle stands for the blocks that the event lists one by one.
-        {"cycle": f"explode(concat(array(NULL), {cycles}))"},
-        {"walls": f"IF(cycle IS NULL, NULL, {CYCLE_STARTS})"},
-        {"wall": "explode_outer(walls)"},
+        {
+            "first_cycle": f"greatest({cycle_of(earliest)}, 0L)",
+            "last_cycle": cycle_of("wall_limit"),
+            "per_range": f"1 + {_STARTS_PER_RANGE} DIV greatest({_STARTS_PER_CYCLE}, 1)",
+        },
+        {"range_start": f"explode({_RANGES})"},
+        {"range_end": "least(range_start + per_range - 1, last_cycle)"},
+        {"listed": "IF(range_start IS NULL, listed, NULL)", "removed": _REMOVED_IN_RANGE},
     )
+
+
+def _with_steps(rows: DataFrame, *steps: dict[str, str]) -> DataFrame:
     for step in steps:
-        events = events.withColumns({name: F.expr(sql) for name, sql in step.items()})
-    return (
-        events.selectExpr(*keys, "removed", f"inline({_BLOCKS})")
-        .where("start_at <= end_at AND NOT array_contains(removed, start_at)")
-        .where(horizon.admits())
-        .drop("removed")
-        .distinct()
-    )
+        rows = rows.withColumns({name: F.expr(sql) for name, sql in step.items()})
+    return rows

@@ -3,6 +3,8 @@
 A *cycle* is the year, month, week or day that the rule's frequency names, or a day for the finer
 frequencies. Cycle 0 holds the event's start. A *tick* is the day, hour, minute or second that the
 rule steps through, and which BYHOUR, BYMINUTE and BYSECOND expand if they are finer than it.
+
+With BYWEEKNO, a year runs from its week 1 to its last week, even where these cross New Year.
 """
 
 from caretime.calendars.grammar import ALL_YEARS_SECONDS, WEEKDAYS, wall_seconds
@@ -16,6 +18,16 @@ def _weekday_number(name: str) -> str:
     return f"(find_in_set({name}, '{','.join(WEEKDAYS)}') - 1)"
 
 
+def _midweek(day: str) -> str:
+    """SQL for the fourth day of a day's week, which tells the year that the week belongs to."""
+    return f"date_add({day}, 3 - pmod(weekday({day}) - week_start, 7))"
+
+
+def _counted_as(day: str) -> str:
+    """SQL for the day that tells a day's cycle: itself, unless the rule counts in week years."""
+    return f"IF(in_week_years, {_midweek(day)}, {day})"
+
+
 def _numbers(part: str) -> str:
     return f"CAST(split(parts.{part}, ',') AS array<int>)"
 
@@ -63,6 +75,9 @@ _AS_WRITTEN = {
     "by_position": _numbers("BYSETPOS"),
     "names_no_day": """coalesce(parts.BYDAY, parts.BYMONTHDAY, parts.BYYEARDAY, parts.BYWEEKNO)
                        IS NULL""",
+    "names_only_weeks": """(parts.FREQ = 'WEEKLY' OR parts.BYWEEKNO IS NOT NULL)
+                           AND coalesce(parts.BYDAY, parts.BYMONTHDAY, parts.BYYEARDAY) IS NULL""",
+    "in_week_years": "parts.FREQ = 'YEARLY' AND parts.BYWEEKNO IS NOT NULL",
     "in_months": "parts.FREQ IN ('YEARLY', 'MONTHLY')",
     "tick": """CASE parts.FREQ WHEN 'SECONDLY' THEN 1 WHEN 'MINUTELY' THEN 60
                                WHEN 'HOURLY' THEN 3600 ELSE 86400 END""",
@@ -74,7 +89,7 @@ _COMPLETED = {
     "by_month": """coalesce(by_month,
                             IF(freq = 'YEARLY' AND names_no_day, array(month(start_day)), NULL))""",
     "by_month_day": "IF(in_months AND names_no_day, array(day(start_day)), by_month_day)",
-    "by_weekday": f"""IF(freq = 'WEEKLY' AND names_no_day, array(weekday(start_day)),
+    "by_weekday": f"""IF(names_only_weeks, array(weekday(start_day)),
                          transform(by_day, item -> {_weekday_number("right(item, 2)")}))""",
     # 7 * n + weekday for the nth such weekday, with n = 0 for all of them.
     "by_nth_weekday": f"""
@@ -86,8 +101,8 @@ _COMPLETED = {
         flatten(transform({_clock_values("by_hour", 3600, 24)}, h ->
             flatten(transform({_clock_values("by_minute", 60, 60)}, m ->
                 transform({_clock_values("by_second", 1, 60)}, s -> h * 3600L + m * 60 + s)))))""",
-    "origin": """CASE freq
-        WHEN 'YEARLY' THEN trunc(start_day, 'year')
+    "origin": f"""CASE freq
+        WHEN 'YEARLY' THEN trunc({_counted_as("start_day")}, 'year')
         WHEN 'MONTHLY' THEN trunc(start_day, 'month')
         WHEN 'WEEKLY' THEN date_sub(start_day, pmod(weekday(start_day) - week_start, 7))
         ELSE start_day END""",
@@ -99,7 +114,8 @@ _COMPLETED = {
 _PER_CYCLE = {
     # The months or days of a cycle, counted from its first, that can hold a start at all.
     "cycle_parts": f"""CASE freq
-        WHEN 'YEARLY' THEN filter(sequence(0, 11), later -> {_allows("by_month", "later + 1")})
+        WHEN 'YEARLY' THEN filter(IF(in_week_years, sequence(-1, 12), sequence(0, 11)), later ->
+                                  {_allows("by_month", "pmod(later, 12) + 1")})
         WHEN 'WEEKLY' THEN filter(sequence(0, 6), later ->
                                   {_allows("by_weekday", "(week_start + later) % 7")})
         ELSE array(0) END""",
@@ -113,8 +129,8 @@ RULE_COLUMNS = ({"parts": "str_to_map(upper(rule), ';', '=')"}, _AS_WRITTEN, _CO
 
 def cycle_of(wall: str) -> str:
     """SQL for the number of the last cycle that begins at or before a wall value."""
-    day = _day(wall)
-    months = f"(year({day}) - year(origin)) * 12 + month({day}) - month(origin)"
+    day, counted = _day(wall), _counted_as(_day(wall))
+    months = f"(year({counted}) - year(origin)) * 12 + month({counted}) - month(origin)"
     return f"""floor(CASE WHEN in_months THEN {months}
                           WHEN NOT in_months THEN datediff({day}, origin) END / stride)"""
 
@@ -134,8 +150,7 @@ def _days_left_in_year(day: str) -> str:
 _DAYS_LEFT_IN_MONTH = "datediff(last_day(d), d)"
 _DAYS_BEFORE = "(IF(nth_of_year, dayofyear(d), day(d)) - 1)"
 _DAYS_AFTER = f"IF(nth_of_year, {_days_left_in_year('d')}, {_DAYS_LEFT_IN_MONTH})"
-# A week belongs to the year that holds its fourth day.
-_MIDWEEK = "date_add(d, 3 - pmod(weekday(d) - week_start, 7))"
+_MIDWEEK = _midweek("d")
 
 _DAY_CONDITIONS = (
     _allows("by_weekday", "pmod(unix_date(d) + 3, 7)"),
@@ -153,6 +168,7 @@ _DAY_CONDITIONS = (
         f"int((dayofyear({_MIDWEEK}) + 6) DIV 7)",
         f"int(-1 - {_days_left_in_year(_MIDWEEK)} DIV 7)",
     ),
+    f"(NOT in_week_years OR year({_MIDWEEK}) = year(origin) + cycle * every)",
 )
 
 # Hourly and finer rules step on through midnight, so each day has its own first tick.

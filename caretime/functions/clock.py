@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3_600
@@ -16,9 +16,18 @@ def as_utc(moment: datetime) -> datetime:
     return moment.replace(tzinfo=UTC) if moment.tzinfo is None else moment.astimezone(UTC)
 
 
-def day_of(instant: Column | str, zone: str = "UTC") -> Column:
+def iana_zones(spark: SparkSession) -> list[str]:
+    """The IANA zones that Spark can convert; any other would fail the job."""
+    java = spark._jvm.java
+    listed = java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds()).split(",")
+    # Java adds the SystemV names and knows three IANA zones only as aliases.
+    zones = {zone for zone in listed if not zone.startswith("SystemV/")} | {"EST", "HST", "MST"}
+    return sorted(zones)
+
+
+def day_of(instant: Column | str, zone: Column | str = "UTC") -> Column:
     """The calendar day on which an instant falls in ``zone``."""
-    wall = instant if zone == "UTC" else F.from_utc_timestamp(instant, zone)
+    wall = instant if _is_utc(zone) else F.from_utc_timestamp(instant, zone)
     return F.date_from_unix_date(F.floor(F.unix_seconds(wall) / SECONDS_PER_DAY).cast("int"))
 
 
@@ -27,10 +36,10 @@ def month_of(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
-def midnight(day: Column | str, zone: str = "UTC") -> Column:
+def midnight(day: Column | str, zone: Column | str = "UTC") -> Column:
     """The instant at which a calendar day begins in ``zone``."""
     wall = F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)
-    return wall if zone == "UTC" else F.to_utc_timestamp(wall, zone)
+    return wall if _is_utc(zone) else F.to_utc_timestamp(wall, zone)
 
 
 def hour_of(instant: Column | str) -> Column:
@@ -61,3 +70,7 @@ def rounded_hours(seconds: Column) -> Column:
     would put 3618 seconds at 1.00 hours instead of 1.01.
     """
     return ((seconds + F.signum(seconds) * 18) / 36).cast("long") / 100
+
+
+def _is_utc(zone: Column | str) -> bool:
+    return isinstance(zone, str) and zone == "UTC"

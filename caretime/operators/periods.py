@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from caretime.functions.clock import day_of, midnight, month_of, seconds_between
 
 
-def with_days(periods: DataFrame, start: str, end: str, day: str, zone: str = "UTC") -> DataFrame:
+def with_days(
+    periods: DataFrame, start: str, end: str, day: str, zone: Column | str = "UTC"
+) -> DataFrame:
     """One row per period and day, from the start's day to the end's day, both included.
 
     A period that is reversed or lacks a bound has no days.

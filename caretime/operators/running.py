@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretime.operators.joins import join_on
-from caretime.session import materialize, task_count
+from caretime.session import materialize, tasks_for
 
 # The kind of aggregate (``sum``, ``min`` or ``max``) and what it is taken of.
 Aggregates = Mapping[str, tuple[str, Column]]
@@ -40,7 +40,7 @@ def with_running(
         return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
     # Stored, because both readers below must see the same sampled slice boundaries.
-    ranges = rows.repartitionByRange(task_count(rows.sparkSession), *keys, *order)
+    ranges = rows.repartitionByRange(tasks_for(rows), *keys, *order)
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
 
     slice_totals = sliced.groupBy(*keys, "_slice").agg(

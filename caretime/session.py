@@ -43,6 +43,8 @@ def configure(spark: SparkSession, more: Mapping[str, str] | None = None) -> dic
     wanted[_MEASURED_BROADCAST_LIMIT] = spark.conf.get(_ESTIMATED_BROADCAST_LIMIT)
     if _is_local(spark):
         wanted[_SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+        # On one machine, listing a table's months is quicker than starting a job for it.
+        wanted["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "1000"
     changes = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
     if _MEASURED_BROADCAST_LIMIT in changes:
         changes[_ESTIMATED_BROADCAST_LIMIT] = "-1"
@@ -117,9 +119,18 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """The ``task_count``, or more if it takes more tasks to scan the files behind these rows."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(scans.apply(n).computeStats().sizeInBytes())) for n in range(scans.size()))
+    known_bytes = sum(size for size in sizes if size < settings.defaultSizeInBytes())
+    return max(task_count(rows.sparkSession), -(-known_bytes // settings.filesMaxPartitionBytes()))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows evenly over all tasks, whatever their keys, before a step that multiplies them."""
-    return rows.repartition(task_count(rows.sparkSession))
+    return rows.repartition(tasks_for(rows))
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:

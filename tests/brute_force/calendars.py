@@ -86,6 +86,8 @@ def moments(lines):
         for value in values.upper().split(","):
             if not re.fullmatch(r"\d{8}(T\d{6}Z?)?", value) or (tzid or "UTC") not in ZONES:
                 raise Rejected("time")
+            if named.get("VALUE", "DATE-TIME").upper() != ("DATE-TIME", "DATE")[len(value) == 8]:
+                raise Rejected("time")
             try:
                 wall = datetime.strptime((value + "T000000")[:15], "%Y%m%dT%H%M%S")
             except ValueError:
@@ -145,27 +147,32 @@ def read(text):
 
 
 def week_numbers(day, first_weekday):
-    """A day's week from either end of its year. dateutil miscounts these around some New Years."""
+    """A day's week year, and its week from either end. dateutil counts in calendar years."""
 
     def week_one(year):
         fourth = date(year, 1, 4)
         return fourth - timedelta(days=(fourth.weekday() - first_weekday) % 7)
 
     year = max(year for year in range(day.year - 1, day.year + 2) if week_one(year) <= day)
-    return {str((day - week_one(year)).days // 7 + 1), str((day - week_one(year + 1)).days // 7)}
+    numbers = (day - week_one(year)).days // 7 + 1, (day - week_one(year + 1)).days // 7
+    return year, set(map(str, numbers))
 
 
 def repetitions(rule, start, last):
     parts = dict(part.split("=") for part in rule.upper().split(";"))
     until, count, weeks = (parts.pop(name, None) for name in ("UNTIL", "COUNT", "BYWEEKNO"))
     if weeks:
-        parts.setdefault("BYDAY", WEEKDAYS)
+        parts.setdefault("BYDAY", WEEKDAYS.split(",")[start.wall.weekday()])
+        every = int(parts.pop("INTERVAL", 1))
     endless = rrulestr(";".join(map("=".join, parts.items())), dtstart=start.wall)
     bounded = endless.replace(until=last.replace(tzinfo=None) + timedelta(days=2))
     later = (wall for wall in bounded if wall > start.wall)
     if weeks:
         first_weekday, wanted = WEEKDAYS.split(",").index(parts.get("WKST", "MO")), weeks.split(",")
-        later = (wall for wall in later if week_numbers(wall.date(), first_weekday) & set(wanted))
+        first_year, _ = week_numbers(start.wall.date(), first_weekday)
+        placed = ((wall, *week_numbers(wall.date(), first_weekday)) for wall in later)
+        in_turn = ((wall, found) for wall, year, found in placed if not (year - first_year) % every)
+        later = (wall for wall, found in in_turn if found & set(wanted))
     for wall in islice(later, max(int(count) - 1, 0) if count else None):
         compared = to_instant(wall, start.zone) if until and until.endswith("Z") else wall
         if until and compared.strftime("%Y%m%dT%H%M%SZ")[: len(until)] > until:

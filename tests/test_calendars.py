@@ -4,16 +4,20 @@ from datetime import timedelta
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from caretime.calendars.grammar import WEEKDAYS
 from caretime.calendars.horizon import Horizon
 from caretime.calendars.parsing import parse_calendars, typed_events
-from caretime.calendars.recurrence import expand_calendars
+from caretime.calendars.recurrence import expand_calendars, unrolled_blocks
 from tests.brute_force import calendars as slowly
 from tests.helpers import assert_same_rows, at, calendar, event, rows_of
 
 START = "DTSTART:20250106T100000Z"
 YEAR_2025 = Horizon(at("2025-01-01"), at("2026-01-01"))
+MANY_DAILY_EVENTS = [
+    event(f"DTSTART:20250101T{n // 60:02}{n % 60:02}00Z", "RRULE:FREQ=DAILY") for n in range(300)
+]
 
 
 def one(*lines):
@@ -33,7 +37,8 @@ REJECTS = {
     "two calendars": (one(START) * 2, "structure"),
     "crossed components": (calendar(event(START, "BEGIN:VALARM"), ["END:VALARM"]), "structure"),
     "event after the end": (one(START) + "\n".join(event(START)), "structure"),
-    "event in an event": (one(START, *event(START)), "structure"),
+    "calendar in a calendar": (calendar(calendar().split()), "structure"),
+    "date not declared as one": (one("DTSTART:20250109"), "time"),
     "no start": (one("UID:1", "X-DTSTART:20250106T100000Z"), "time"),
     "start only in the alarm": (one("BEGIN:VALARM", START, "END:VALARM"), "time"),
     "impossible date": (one("DTSTART:20250229T100000Z"), "time"),
@@ -126,7 +131,10 @@ BLOCKS = {
             event("UID:a", START, "DURATION:PT1H", "RRULE:FREQ=DAILY;COUNT=2"),
             event("UID:b", "DTSTART:20250107T100000Z", "DURATION:PT2H"),
             event(
-                "UID:a", "RECURRENCE-ID:20250107T100000Z", "DTSTART:20250109", "RRULE:FREQ=DAILY"
+                "UID:a",
+                "RECURRENCE-ID:20250107T100000Z",
+                "DTSTART;VALUE=DATE:20250109",
+                "RRULE:FREQ=DAILY",
             ),
         ),
         {"2025-01-06T10": 1, "2025-01-07T10": 2, "2025-01-09": 24},
@@ -140,6 +148,22 @@ BLOCKS = {
         ),
         {"2025-01-01": 0, "2024-12-01": 840},
     ),
+    "a component within its own kind": (
+        one("BEGIN:X-A", "BEGIN:X-A", "END:X-A", "DURATION:P9D", "END:X-A", START),
+        {"2025-01-06T10": 0},
+    ),
+    "an event within an event": (
+        one(*event("DTSTART:20250201T100000Z", "DURATION:PT1H"), START, "DURATION:PT2H"),
+        {"2025-01-06T10": 2, "2025-02-01T10": 1},
+    ),
+    "a numbered week takes the weekday of the start": (
+        one("DTSTART:20240515T100000Z", "RRULE:FREQ=YEARLY;BYWEEKNO=20"),
+        {"2025-05-14T10": 0},
+    ),
+    "week 1 of 2026 begins in 2025": (
+        one("DTSTART:20240101T100000Z", "RRULE:FREQ=YEARLY;INTERVAL=2;BYWEEKNO=1;BYDAY=MO,FR"),
+        {"2025-12-29T10": 0},
+    ),
     "negative length": (one(START, "DURATION:-PT1H", "RRULE:FREQ=DAILY"), {}),
 }
 
@@ -202,6 +226,30 @@ def test_thousands_of_occurrences_of_one_series_can_be_moved(spark):
     assert_same_rows(found.select("start_at"), zip(actual))
 
 
+def test_exceptions_reach_every_range_of_a_long_rule(spark):
+    planned = [at("2025-01-06T10") + timedelta(minutes=n) for n in range(20_000)]
+    skipped = ",".join(f"{start:%Y%m%dT%H%M%SZ}" for start in planned[::7])
+    start = "DTSTART;TZID=Pacific/Kiritimati:20250107T000000"
+    text = one(start, "RRULE:FREQ=MINUTELY;COUNT=20000", f"EXDATE:{skipped}")
+    found = expand_calendars(parsed(spark, {"dense": text}), ["name"], YEAR_2025)
+    assert_same_rows(found.select("start_at"), zip(set(planned) - set(planned[::7])))
+
+
+@pytest.mark.parametrize(
+    "events, n_starts",
+    [
+        (MANY_DAILY_EVENTS, 300 * 365),
+        ([event("DTSTART:20240101T000000Z", "RRULE:FREQ=MINUTELY;INTERVAL=5")], 288 * 365),
+    ],
+    ids=["many events", "one dense rule"],
+)
+def test_one_calendar_is_expanded_by_several_tasks(spark, events, n_starts):
+    typed = typed_events(parsed(spark, {"hot": calendar(*events)}), ["name"])
+    found = unrolled_blocks(typed, ["name"], YEAR_2025)
+    per_task = dict(rows_of(found.groupBy(F.spark_partition_id()).count()))
+    assert sum(per_task.values()) == n_starts and max(per_task.values()) < n_starts / 2
+
+
 def random_rule(random):
     def some(values):
         return ",".join(map(str, random.sample(list(values), random.randint(1, 3))))
