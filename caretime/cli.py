@@ -1,6 +1,7 @@
 """Build, check and maintain the care-time tables."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -10,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from caretime.jobs import JOBS
 from caretime.layers.storing import load
 from caretime.layers.tables import AGREEMENTS, PARENTS, REPORT, SCHEDULE_TIME, SCHEDULES
-from caretime.plans import build, checking, incremental, publish
+from caretime.plans import build, checking, erasure, incremental, publish
 from caretime.plans.backfill import backfill_month
 from caretime.plans.inventory import row_counts
 from caretime.quality.checks import verdicts
+from caretime.session import configure
 from caretime.snapshot import Snapshot
 from caretime.sources import schemas
 from caretime.sources.csv_dump import land_dump
@@ -23,12 +25,24 @@ from caretime.streaming import agreement_feed, agreements, schedule_feed
 
 _SHOWN_ROWS = 200
 _STREAMS = ("ingest", "reasons", "alerts", "transfers", "activity", "occurrences")
+_JOB_OPTIONS = {
+    **dict.fromkeys(["as_of", "start", "end", "cutoff"], datetime.fromisoformat),
+    **dict.fromkeys(["year", "weeks"], int),
+    "zone": str,
+}
 
 
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=60)
 
 
+def _keep(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
+    """Store a whole result, show its beginning and say where the rest is."""
+    warehouse.replace(table, rows)
+    _show(warehouse[table])
+    print(f"All rows are in table {table}:", *warehouse.folders(table))
+
+
 def _build(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Refresh the bronze, silver and gold tables in full."""
     _show(row_counts(warehouse, build.build(warehouse, args.source, args.as_of, args.up_to)))
@@ -51,6 +65,33 @@ def _update(warehouse: Warehouse, args: argparse.Namespace) -> None:
     _show(incremental.update_report(warehouse, *changes).groupBy("action").count())
 
 
+def _members(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Merge the change feeds of parents and households into the tables."""
+    feeds = (schemas.PARENT_CHANGES, schemas.HOUSEHOLD_CHANGES)
+    changes = (read_raw(warehouse.spark, args.source, feed) for feed in feeds)
+    restated = incremental.merge_member_changes(warehouse, *changes)
+    _show(incremental.overall_changes([restated]).groupBy("action").count())
+
+
+def _advance(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Move the tables' horizon on, by default to now."""
+    _show(incremental.advance_horizon(warehouse, args.as_of).groupBy("action").count())
+
+
+def _erase(warehouse: Warehouse, args: argparse.Namespace) -> int:
+    """Erase the parents who closed their accounts; exit with 1 while old folders remain."""
+    changes = read_raw(warehouse.spark, args.source, schemas.PARENT_CHANGES)
+    remaining = erasure.erase_parents(warehouse, erasure.departed_parents(changes))
+    if remaining:
+        print("Remove these folders of earlier runs to finish the erasure:", *remaining, sep="\n")
+    return 1 if remaining else 0
+
+
+def _catalog(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Keep the nine tables readable by name in a schema of Spark's catalog."""
+    warehouse.keep_in_catalog(args.schema, build.TABLES)
+
+
 def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Recompute one month of the report from the sources."""
     as_of = datetime.fromisoformat(build.Build.latest(warehouse).as_of)
@@ -63,12 +104,14 @@ def _check(warehouse: Warehouse, args: argparse.Namespace) -> int:
     results = warehouse[checking.CHECK_RESULTS]
     _show(results.orderBy("table_name", "check_name"))
     _show(verdicts(results).orderBy("table_name"))
+    if args.store_failures:
+        checking.store_failures(warehouse)
     return 0 if passed else 1
 
 
 def _failures(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Show the rows that fail one check."""
-    _show(checking.failing_rows(warehouse, args.table, args.check))
+    """Store and show the rows that fail one check."""
+    _keep(warehouse, args.into, checking.failing_rows(warehouse, args.table, args.check))
 
 
 def _publish(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -95,16 +138,21 @@ def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Run a SQL query on the stored tables."""
+    """Run a SQL query on the stored tables; store and show its result."""
     warehouse.create_views()
-    _show(warehouse.spark.sql(args.statement))
+    _keep(warehouse, args.into, warehouse.spark.sql(args.statement))
 
 
 def _query(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Run a job straight from the sources and store its result as the table result_<job>."""
-    table = f"result_{args.job}"
-    warehouse.replace(table, JOBS[args.job](warehouse.spark, args.source))
-    _show(warehouse[table])
+    """Run a job with the warehouse as its target, and store its result as result_<job>."""
+    job = JOBS[args.job]
+    taken = inspect.signature(job).parameters
+    given = {name: value for name in _JOB_OPTIONS if (value := getattr(args, name)) is not None}
+    if refused := given.keys() - taken.keys():
+        raise SystemExit(f"{args.job} takes no {' or '.join(sorted(refused))}")
+    defaults = {"target": warehouse.root, "as_of": datetime.now(UTC)}
+    options = {name: value for name, value in (defaults | given).items() if name in taken}
+    _keep(warehouse, f"result_{args.job}", job(warehouse.spark, args.source, **options))
 
 
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -151,18 +199,24 @@ def _parser() -> argparse.ArgumentParser:
     command(_resume)
     command(_rebuild).add_argument("changed", choices=schemas.RAW_TABLES)
     command(_update, "source")
+    command(_members, "source")
+    command(_advance).add_argument("--as-of", type=datetime.fromisoformat)
+    command(_erase, "source")
+    command(_catalog, "schema")
     command(_backfill, "source").add_argument(
         "month", type=lambda text: datetime.strptime(text, "%Y-%m").date(), help="yyyy-mm"
     )
-    command(_check)
-    command(_failures, "table", "check")
+    command(_check).add_argument("--store-failures", action="store_true")
+    command(_failures, "table", "check").add_argument("--into", default="result_failures")
     command(_publish)
     command(_export)
     command(_land, "dump")
     command(_compact, "table")
-    command(_sql, "statement")
+    command(_sql, "statement").add_argument("--into", default="result_sql")
     query = command(_query, "source")
     query.add_argument("job", choices=sorted(JOBS), metavar="job")
+    for name, kind in _JOB_OPTIONS.items():
+        query.add_argument(f"--{name.replace('_', '-')}", type=kind)
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "jobs:\n" + "\n".join(f"  {name}: {job.__doc__}" for name, job in JOBS.items())
     stream = command(_stream, "inbox")
@@ -176,4 +230,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = SparkSession.builder.appName("caretime").getOrCreate()
+    configure(spark)
     return args.run(Warehouse(spark, args.warehouse), args) or 0

@@ -6,19 +6,18 @@ are made last, after every shuffle, and jobs that only sum the report can do wit
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretime.functions.clock import month_of, rounded_hours
 from caretime.operators.grid import dense_grid
-from caretime.operators.joins import union_all
-from caretime.session import task_count
+from caretime.operators.joins import broadcast_if_few, union_all
+from caretime.session import run_together, task_count
+from caretime.sources.layout import MONTH
 
 CELL = ["report_date", "parent_id"]
 
-# Each month is shared among a sixteenth of the tasks: enough to even out busy and quiet months, and
-# few enough that a task writes only a few files.
-_TASK_SHARE_PER_MONTH = 1 / 16
+_REPORT_ROWS_PER_TASK = 4_000_000
 
 
 def date_spine(schedule_time: DataFrame) -> DataFrame:
@@ -26,51 +25,74 @@ def date_spine(schedule_time: DataFrame) -> DataFrame:
     return schedule_time.select("report_date").distinct()
 
 
-def monthly_sheets(
+def scheduled_members(schedule_time: DataFrame) -> DataFrame:
+    """The report's dates with their ``n_members`` scheduled, which an update can add to."""
+    return schedule_time.groupBy("report_date").agg(F.count("*").alias("n_members"))
+
+
+def sparse_report(
     schedule_time: DataFrame, additional_time: DataFrame, members: DataFrame, spine: DataFrame
 ) -> DataFrame:
-    """The report packed into one row per member and month, with each month in few tasks.
+    """The report without its rows of zeros, after one shuffle and in month order within tasks.
 
-    A single shuffle brings together the month's report dates and the member's figures for them,
-    at most 31 of each kind.
+    A row has the figures of its ``own_date``, and stands for the empty days that follow until
+    ``next_date``. Every member's month opens with a row that has no date of its own. The number of
+    tasks follows the size of the full report, for which the ``spine``, best stored, is counted.
     """
-    month = month_of("report_date").alias("month")
-    dates = spine.groupBy(month).agg(F.sort_array(F.collect_list("report_date")).alias("dates"))
-    blank = dense_grid(members, dates).selectExpr(
-        "parent_id", "month", "struct(parent_name, household_id, household_name, dates) AS sheet"
+    month = month_of("report_date").alias(MONTH)
+    n_members, (n_dates, n_months) = run_together(
+        spine.sparkSession, members.count, spine.agg(F.count("*"), F.count_distinct(month)).first
     )
-    figures = union_all([_scheduled(schedule_time), _transferred(additional_time)])
+    needed = math.ceil(n_members * n_dates / _REPORT_ROWS_PER_TASK)
+    tasks = max(needed, task_count(spine.sparkSession))
+    lanes = math.ceil(tasks / max(n_months, 1))
+    lane = f"(year({MONTH}) * 12L + month({MONTH})) * {lanes} + pmod(hash(parent_id), {lanes})"
 
-    tasks = task_count(members.sparkSession)
-    lanes = math.ceil(tasks * _TASK_SHARE_PER_MONTH)
-    lane = f"(year(month) * 12 + month(month)) * {lanes} + pmod(hash(parent_id), {lanes})"
+    openers = dense_grid(members, spine.select(month).distinct()).selectExpr(
+        "parent_id", MONTH, "struct(parent_name, household_id, household_name) AS member"
+    )
+    figures = union_all([_scheduled(schedule_time), _transferred(additional_time)])
+    is_transfer = F.isnotnull("transferred")
+    days = Window.partitionBy(MONTH, "task", "parent_id").orderBy("report_date", "is_transfer")
+    is_same_day = F.lag("report_date").over(days) == F.col("report_date")
+    same_day = F.when(is_same_day, F.lag("scheduled").over(days))
     return (
-        union_all([blank, figures.select("*", month)])
-        .withColumn("task", F.expr(f"pmod({lane}, {tasks})"))
+        union_all([openers, figures.select("*", month)])
+        .withColumns({"task": F.expr(f"int(pmod({lane}, {tasks}))"), "is_transfer": is_transfer})
         .repartitionById(tasks, "task")
-        .groupBy("parent_id", "month", "task")
-        .agg(
-            F.first("sheet", ignorenulls=True).alias("sheet"),
-            _by_date("scheduled"),
-            _by_date("transferred"),
+        .select(
+            MONTH,
+            "parent_id",
+            F.first("member").over(days.rowsBetween(Window.unboundedPreceding, 0)).alias("member"),
+            F.col("report_date").alias("own_date"),
+            F.lead("report_date").over(days).alias("next_date"),
+            F.coalesce("scheduled", same_day).alias("scheduled"),
+            "transferred",
         )
-        .select("parent_id", "sheet.*", "scheduled", "transferred")
+        .where("member IS NOT NULL")
     )
 
 
-def daily_report(sheets: DataFrame) -> DataFrame:
-    """Unroll monthly sheets, in place, into one row per report date and member."""
-    days = sheets.withColumn("report_date", F.explode("dates"))
-    kinds = ("scheduled", "transferred")
-    return _report_columns(days.withColumns({k: F.try_element_at(k, "report_date") for k in kinds}))
+def daily_report(sparse: DataFrame, spine: DataFrame) -> DataFrame:
+    """Fill in the sparse report, in place: a row per report date and member, with its ``MONTH``.
+
+    Unlike a generator, the join keeps the month order known to Spark, so writing needs no sort.
+    """
+    dates = spine.select("report_date", month_of("report_date").alias(MONTH))
+    days = sparse.join(broadcast_if_few(dates, spine.count()), MONTH).where(
+        """(own_date IS NULL OR own_date <= report_date)
+           AND (next_date IS NULL OR report_date < next_date)"""
+    )
+    is_own = F.col("own_date") == F.col("report_date")
+    own = {kind: F.when(is_own, F.col(kind)) for kind in ("scheduled", "transferred")}
+    return _report_columns(days.withColumns(own).select("*", "member.*"), MONTH)
 
 
 def active_report(
     schedule_time: DataFrame, additional_time: DataFrame, members: DataFrame, spine: DataFrame
 ) -> DataFrame:
     """The report's rows that have a schedule block or an agreement."""
-    # The spine has at most one row per calendar day.
-    reported = additional_time.join(F.broadcast(spine), "report_date", "left_semi")
+    reported = additional_time.join(spine, "report_date", "left_semi")
     figures = _scheduled(schedule_time).join(_transferred(reported), CELL, "full")
     return _report_columns(figures.join(members, "parent_id"))
 
@@ -100,12 +122,7 @@ def _transferred(additional_time: DataFrame) -> DataFrame:
     )
 
 
-def _by_date(kind: str) -> Column:
-    entry = F.when(F.col(kind).isNotNull(), F.struct("report_date", kind))
-    return F.map_from_entries(F.collect_list(entry)).alias(kind)
-
-
-def _report_columns(rows: DataFrame) -> DataFrame:
+def _report_columns(rows: DataFrame, *more: str) -> DataFrame:
     scheduled = F.expr("coalesce(scheduled.seconds, 0)")
     additional = F.expr("coalesce(transferred.seconds, 0)")
     net = scheduled + additional
@@ -123,4 +140,5 @@ def _report_columns(rows: DataFrame) -> DataFrame:
         F.col("transferred.reasons").alias("additional_agreement_reasons"),
         net.alias("net_time_seconds"),
         rounded_hours(net).alias("net_time_hours"),
+        *more,
     )

@@ -106,7 +106,8 @@ def daily_report(
     ordered: bool = False,
 ) -> DataFrame:
     """Every parent's scheduled, transferred and net time with the child on every report day."""
-    return _stored(Snapshot(spark, source_dir, as_of).report, tables.REPORT, target, ordered)
+    rows = Snapshot(spark, source_dir, as_of).report_by_month
+    return _stored(rows, tables.REPORT, target, ordered)
 
 
 def parsed_ranges(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Silver: calendars and agreements turned into time per parent and UTC day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretime.functions.clock import MICROS_PER_SECOND, micros_between, rounded_hours
+from caretime.operators.joins import union_all
 from caretime.operators.ledger import RECEIVED, double_entry
 from caretime.operators.periods import clip_to_day, daily_overlap, with_days
 
@@ -39,15 +40,26 @@ def scheduled_pieces(dates: DataFrame) -> DataFrame:
 
 def scheduled_totals(dates: DataFrame) -> DataFrame:
     """Scheduled time per calendar owner and day. Blocks that overlap each count in full."""
+    return _summed(scheduled_pieces(dates), F.count("*"))
+
+
+def adjusted_totals(totals: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """Scheduled totals after some schedule dates were added and others removed."""
+    micros = f"bigint(total_schedule_seconds * {MICROS_PER_SECOND}) AS micros"
+    parts = (
+        totals.selectExpr("report_date", "parent_id", micros, "num_schedule_blocks AS n"),
+        scheduled_pieces(added).withColumn("n", F.lit(1)),
+        scheduled_pieces(removed).withColumns({"micros": -F.col("micros"), "n": F.lit(-1)}),
+    )
+    return _summed(union_all(parts), F.sum("n")).where("num_schedule_blocks > 0")
+
+
+def _summed(pieces: DataFrame, n_blocks: Column) -> DataFrame:
     seconds = F.sum("micros") / MICROS_PER_SECOND
-    return (
-        scheduled_pieces(dates)
-        .groupBy("report_date", "parent_id")
-        .agg(
-            seconds.alias("total_schedule_seconds"),
-            rounded_hours(seconds).alias("total_schedule_hours"),
-            F.count("*").alias("num_schedule_blocks"),
-        )
+    return pieces.groupBy("report_date", "parent_id").agg(
+        seconds.alias("total_schedule_seconds"),
+        rounded_hours(seconds).alias("total_schedule_hours"),
+        n_blocks.alias("num_schedule_blocks"),
     )
 
 

@@ -39,8 +39,9 @@ def stamped(table: str, rows: DataFrame) -> DataFrame:
 
 
 def store(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
-    """Replace one of the layers' tables in full. The report is partitioned by month."""
-    warehouse.replace(table, stamped(table, rows), "report_date" if table == REPORT else None)
+    """Replace one of the layers' tables in full. The three daily ones are partitioned by month."""
+    is_daily = table in (SCHEDULE_TIME, ADDITIONAL_TIME, REPORT)
+    warehouse.replace(table, stamped(table, rows), "report_date" if is_daily else None)
 
 
 def load(warehouse: Warehouse, table: str, ordered: bool = False) -> DataFrame:

@@ -16,6 +16,7 @@ SCHEDULE_DATES = "silver_daily_schedule_dates"
 SCHEDULE_TIME = "silver_daily_schedule_time"
 ADDITIONAL_TIME = "silver_daily_additional_time"
 REPORT = "gold_daily_agreements_report"
+REPORT_DATES = "report_dates"
 REJECTED_CALENDARS = "quarantined_calendars"
 
 # The column names under which existing readers of these tables expect the load time and the layer.

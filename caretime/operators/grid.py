@@ -9,8 +9,9 @@ from caretime.session import spread
 def dense_grid(entities: DataFrame, spine: DataFrame) -> DataFrame:
     """Repeat each entity for each row of ``spine``, which has at most one row per calendar day.
 
-    The spine's size is thus set by the calendar (7,300 rows in twenty years), not by the data. It
-    reaches the tasks as one array, and each task unrolls it for its own entities.
+    The spine's size is thus set by the calendar, not by the number of entities: 7,300 rows for
+    twenty years, and 3.7 million if a mistyped block spans all four-digit years. It reaches the
+    tasks as one array, and each task unrolls it for its own entities.
     """
     periods = spine.agg(F.collect_list(F.struct("*"))).scalar()
     return spread(entities).select("*", F.inline(periods))

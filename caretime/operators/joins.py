@@ -29,9 +29,14 @@ def join_on(
     return rows.join(other.withColumnsRenamed(hidden), same_keys, how).drop(*hidden.values())
 
 
+def are_few(n_keys: int) -> bool:
+    """Whether so many narrow rows may be broadcast."""
+    return n_keys <= _MAX_BROADCAST_KEYS
+
+
 def broadcast_if_few(keys: DataFrame, n_keys: int) -> DataFrame:
     """Have narrow rows broadcast if their counted number is small; otherwise they are shuffled."""
-    return F.broadcast(keys) if n_keys <= _MAX_BROADCAST_KEYS else keys
+    return F.broadcast(keys) if are_few(n_keys) else keys
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:

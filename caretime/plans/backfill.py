@@ -7,6 +7,7 @@ from caretime.layers import gold, silver
 from caretime.layers.storing import stamped
 from caretime.layers.tables import REPORT
 from caretime.operators.grid import dense_grid
+from caretime.plans.build import BACKFILLED_MONTHS
 from caretime.session import materialize
 from caretime.snapshot import Snapshot
 from caretime.sources.warehouse import Warehouse
@@ -16,7 +17,8 @@ def backfill_month(warehouse: Warehouse, data: Snapshot, month: date) -> None:
     """Replace the report's month of ``month`` with what the sources say now.
 
     Only the blocks and agreements that reach into the month are expanded, and the files of other
-    months are neither read nor written.
+    months are neither read nor written. The layers below stay as they are, so updates that would
+    restate the report from them are refused until the next full build.
     """
     first = datetime(month.year, month.month, 1)
     window = Horizon(first, (first + timedelta(days=31)).replace(day=1))
@@ -28,4 +30,7 @@ def backfill_month(warehouse: Warehouse, data: Snapshot, month: date) -> None:
 
     cells = dense_grid(data.members.select("parent_id"), gold.date_spine(schedule_time))
     rows = gold.report_rows(cells, schedule_time, additional_time, data.members)
-    warehouse.replace_month(REPORT, stamped(REPORT, rows), first.date())
+    with warehouse.transaction() as tables:
+        tables.replace_month(REPORT, stamped(REPORT, rows), first.date())
+        months = {*tables.note(BACKFILLED_MONTHS, []), f"{first:%Y-%m}"}
+        tables.set_note(BACKFILLED_MONTHS, sorted(months))

@@ -19,6 +19,7 @@ from caretime.layers.tables import (
     HOUSEHOLDS,
     PARENTS,
     REPORT,
+    REPORT_DATES,
     SCHEDULE_DATES,
     SCHEDULE_TIME,
     SCHEDULES,
@@ -45,6 +46,8 @@ _STAGES = (
 _INPUTS = {table: inputs for stage in _STAGES for table, inputs in stage.items()}
 TABLES = tuple(_INPUTS)
 
+BACKFILLED_MONTHS = "backfilled_months"
+
 _BRONZE = {
     HOUSEHOLDS: bronze.households,
     PARENTS: bronze.parents,
@@ -75,6 +78,20 @@ class Build:
         return Horizon.around(datetime.fromisoformat(self.as_of))
 
 
+def is_built(warehouse: Warehouse, table: str) -> bool:
+    """Whether the latest build has finished this table, and with it all that it is made from."""
+    started = warehouse.note("build")
+    return started is not None and warehouse.note(f"built/{table}") == started["id"]
+
+
+def require_layers_in_step(warehouse: Warehouse) -> None:
+    """Refuse to restate the report from layers that a backfill has left behind."""
+    if months := warehouse.note(BACKFILLED_MONTHS):
+        raise ValueError(
+            f"This would undo the backfill of {', '.join(months)}; run a full build first"
+        )
+
+
 def stored_members(warehouse: Warehouse) -> DataFrame:
     return silver.household_members(warehouse[PARENTS], warehouse[HOUSEHOLDS])
 
@@ -125,6 +142,7 @@ def rebuild_downstream(
     """
     if source not in schemas.RAW_TABLES:
         raise ValueError(f"{source} is none of {', '.join(schemas.RAW_TABLES)}")
+    require_layers_in_step(warehouse)
     latest = Build.latest(warehouse)
     if rows is None:
         rows = read_raw(warehouse.spark, latest.source_dir, source)
@@ -134,6 +152,12 @@ def rebuild_downstream(
     return stale
 
 
+def derive_layers(tables: Warehouse) -> None:
+    """Make the latest build's silver and gold tables anew from the stored bronze ones."""
+    latest = Build.latest(tables)
+    _build_tables(tables, latest, set(latest.tables) - _BRONZE.keys(), {})
+
+
 def _build_tables(
     warehouse: Warehouse, latest: Build, names: Collection[str], sources: Mapping[str, DataFrame]
 ) -> None:
@@ -158,10 +182,12 @@ def _build_table(
     elif table == SCHEDULE_TIME:
         rows = silver.daily_schedule_time(tables[SCHEDULE_DATES], stored_members(tables))
         store(tables, table, rows)
+        tables.replace(REPORT_DATES, gold.scheduled_members(tables[table]))
     elif table == ADDITIONAL_TIME:
         store(tables, table, silver.daily_additional_time(tables[AGREEMENTS], tables[DETAILS]))
     else:
         daily_time = tables[SCHEDULE_TIME], tables[ADDITIONAL_TIME]
-        spine = gold.date_spine(tables[SCHEDULE_TIME])
-        sheets = gold.monthly_sheets(*daily_time, stored_members(tables), spine)
-        store(tables, table, gold.daily_report(sheets))
+        spine = tables[REPORT_DATES].select("report_date")
+        sparse = gold.sparse_report(*daily_time, stored_members(tables), spine)
+        store(tables, table, gold.daily_report(sparse, spine))
+        tables.set_note(BACKFILLED_MONTHS, [])

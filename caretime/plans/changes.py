@@ -1,9 +1,11 @@
 """Applying change feeds whose rows may arrive late, twice or out of order."""
 
-from pyspark.sql import DataFrame
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretime.operators.joins import matching
+from caretime.operators.joins import union_all
 from caretime.session import materialize
 from caretime.sources.warehouse import Warehouse
 
@@ -31,7 +33,7 @@ def claim_changes(tables: Warehouse, table: str, changes: DataFrame, key: str) -
     record = applied_changes(table)
     newer = latest_changes(changes, key)
     if record in tables:
-        applied = matching(tables[record], changes.select(key).distinct())
+        applied = tables.lookup(record, changes.select(key).distinct())
         newer = (
             newer.join(applied.withColumnRenamed("change_id", "applied_id"), key, "left")
             .where("applied_id IS NULL OR applied_id < change_id")
@@ -42,6 +44,17 @@ def claim_changes(tables: Warehouse, table: str, changes: DataFrame, key: str) -
     return newer
 
 
+def arrival_batches(batches: int, *feeds: DataFrame) -> list[Column]:
+    """Conditions that divide feeds, in order of arrival, into equal stretches of time."""
+    arrival = F.unix_micros("received_at")
+    arrivals = union_all(feed.select("received_at") for feed in feeds)
+    first, last = arrivals.agg(F.min(arrival), F.max(arrival)).fillna(0).first()
+    stretch = (last - first) // batches + 1
+    edges = [F.timestamp_micros(F.lit(edge)) for edge in range(first, last + stretch + 1, stretch)]
+    arrived = F.col("received_at")
+    return [(start <= arrived) & (arrived < end) for start, end in pairwise(edges)]
+
+
 def forget_changes(tables: Warehouse, table: str) -> None:
     """After ``table`` was loaded afresh, let every change apply to it again."""
     tables.forget(applied_changes(table))

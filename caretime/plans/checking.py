@@ -1,10 +1,15 @@
 """Running the declared checks on a built warehouse and its sources."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from caretime.operators.joins import union_all
 from caretime.plans.build import TABLES, Build
-from caretime.quality.checks import Tables, evaluate, has_errors
+from caretime.quality.checks import Check, Tables, all_failing_rows, evaluate, has_errors
 from caretime.quality.suite import ALL_CHECKS
+from caretime.session import run_together
 from caretime.snapshot import Snapshot
 from caretime.sources.warehouse import Warehouse
 
@@ -18,11 +23,57 @@ def check_warehouse(warehouse: Warehouse) -> bool:
 
 
 def failing_rows(warehouse: Warehouse, table: str, check_name: str) -> DataFrame:
-    """The rows behind one check's failure count."""
+    """The rows behind one check's failure count, as the tables are now."""
+    return _check(table, check_name).failing_rows(_checked(warehouse))
+
+
+def store_failures(warehouse: Warehouse) -> None:
+    """Keep every failing row of every check, whole, in place of those of the last run.
+
+    Each checked table has one audit table, whose rows carry their ``check_name``.
+    """
+    checked = _checked(warehouse)
+    with warehouse.transaction() as tables:
+
+        def store(table: str) -> None:
+            checks = [check for check in ALL_CHECKS if check.table == table]
+            tables.replace(audit_table(table), all_failing_rows(checks, checked))
+
+        run_together(warehouse.spark, *(partial(store, table) for table in checked))
+
+
+def audit_table(table: str) -> str:
+    """The name of the table that keeps the failures of ``table``."""
+    return f"failures_{table}"
+
+
+def stored_failures(warehouse: Warehouse, table: str, check_name: str) -> DataFrame:
+    """All rows that ``store_failures`` kept for one check, with that check's own columns."""
+    columns = failing_rows(warehouse, table, check_name).columns
+    return warehouse[audit_table(table)].where(F.col("check_name") == check_name).select(columns)
+
+
+def failures_by_record(warehouse: Warehouse) -> DataFrame:
+    """The stored failures counted by check and by the id and date of their record."""
+
+    def located(table: str, columns: list[str]) -> DataFrame:
+        day = next((name for name in ("event_date", "report_date") if name in columns), "NULL")
+        return warehouse[audit_table(table)].selectExpr(
+            f"{table!r} AS table_name",
+            "check_name",
+            f"{'parent_id' if day == 'report_date' else columns[0]} AS row_id",
+            f"date({day}) AS row_date",
+        )
+
+    records = union_all(located(table, rows.columns) for table, rows in _checked(warehouse).items())
+    return records.groupBy(records.columns).agg(F.count("*").alias("failures"))
+
+
+def _check(table: str, name: str) -> Check:
     for check in ALL_CHECKS:
-        if (check.table, check.name) == (table, check_name):
-            return check.failing_rows(_checked(warehouse))
-    raise KeyError(f"{table} has no check {check_name}")
+        if (check.table, check.name) == (table, name):
+            return check
+    raise KeyError(f"{table} has no check {name}")
 
 
 def _checked(warehouse: Warehouse) -> Tables:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretime.layers import bronze
-from caretime.plans.changes import SETS_ROW, claim_changes
+from caretime.plans.changes import SETS_ROW, arrival_batches, claim_changes
 from caretime.sources.warehouse import Warehouse
 
 CURRENT_AGREEMENTS = "current_agreements"
@@ -37,11 +37,5 @@ def catch_up(warehouse: Warehouse, changes: DataFrame, batches: int) -> None:
 
     A stopped run keeps its finished batches, and running them again changes nothing.
     """
-    arrival = F.unix_micros("received_at")
-    first, last = changes.agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
-        return
-    stretch = (last - first) // batches + 1
-    for start in range(first, last + 1, stretch):
-        ends = (F.timestamp_micros(F.lit(micros)) for micros in (start, start + stretch - 1))
-        merge_batch(warehouse, changes.where(F.col("received_at").between(*ends)))
+    for is_due in arrival_batches(batches, changes):
+        merge_batch(warehouse, changes.where(is_due))

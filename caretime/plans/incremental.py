@@ -1,16 +1,22 @@
-"""Bringing built tables up to date from the change feeds, recomputing only what changed.
+"""Bringing built tables up to date, recomputing only what changed.
 
-Each job publishes all its tables in one step and leaves them as a full refresh on the changed
-sources would. Changes that were applied before are ignored.
+Each job publishes all its tables in one step and leaves them as a full refresh would. Changes that
+were applied before are ignored. Of the daily tables, only the months concerned are read.
 """
 
+import dataclasses
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caretime.calendars.horizon import Horizon
 from caretime.calendars.parsing import parse_once, rejected_calendars
 from caretime.calendars.recurrence import expand_calendars
+from caretime.functions.clock import as_utc, day_of
 from caretime.layers import bronze, gold, silver
 from caretime.layers.gold import CELL
 from caretime.layers.storing import load, report_rejects, stamped
@@ -18,138 +24,234 @@ from caretime.layers.tables import (
     ADDITIONAL_TIME,
     AGREEMENTS,
     DETAILS,
+    HOUSEHOLDS,
+    PARENTS,
     REJECTED_CALENDARS,
     REPORT,
+    REPORT_DATES,
     SCHEDULE_DATES,
     SCHEDULE_TIME,
     SCHEDULES,
+    without_audit,
 )
 from caretime.operators.grid import dense_grid
-from caretime.operators.joins import matching, union_all
-from caretime.plans.build import Build, stored_members
+from caretime.operators.joins import broadcast_if_few, join_on, matching, union_all
+from caretime.plans.build import Build, require_layers_in_step, stored_members
 from caretime.plans.changes import SETS_ROW, claim_changes
 from caretime.session import materialize, run_together
 from caretime.sources.warehouse import Warehouse
 
+_BLOCK = ["parent_id", "start_at", "end_at"]
+
 
 def merge_schedule_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """Merge calendar edits and return the parents' days whose scheduled time changed."""
-    with warehouse.transaction() as tables:
-        changed_days = _merge_calendars(tables, changes)
-        if REPORT in tables:
-            _restate_report(tables, changed_days.select(CELL), warehouse[SCHEDULE_TIME])
-    return changed_days
+    with _updating(warehouse) as tables:
+        days = _merge_calendars(tables, changes)
+        if REPORT in Build.latest(tables).tables:
+            _restate_report(tables, days.select(CELL), warehouse)
+    seconds = {f"{age}_seconds": f"{age}.total_schedule_seconds" for age in ("old", "new")}
+    return _with_action(days, **seconds)
 
 
 def update_report(
     warehouse: Warehouse, agreement_changes: DataFrame, schedule_changes: DataFrame
 ) -> DataFrame:
     """Merge both feeds and return the report's rows that came, went or got another net time."""
-    with warehouse.transaction() as tables:
+    with _updating(warehouse) as tables:
         changed = run_together(
             warehouse.spark,
             lambda: _merge_calendars(tables, schedule_changes).select(CELL),
             lambda: _merge_agreements(tables, agreement_changes),
         )
-        return _restate_report(tables, union_all(changed), warehouse[SCHEDULE_TIME])
+        return _net_changes(_restate_report(tables, union_all(changed), warehouse))
+
+
+def advance_horizon(warehouse: Warehouse, as_of: datetime | None = None) -> DataFrame:
+    """Move the horizon to ``as_of``, by default now, and return what ``update_report`` would.
+
+    Calendars are expanded only between the old and the new place of each end of the horizon.
+    """
+    was = Build.latest(warehouse)
+    now = dataclasses.replace(was, as_of=as_utc(as_of or datetime.now(UTC)).isoformat())
+    ends = (was.horizon.start, now.horizon.start), (was.horizon.end, now.horizon.end)
+    strips = [Horizon(min(pair), max(pair) + timedelta(seconds=1)) for pair in ends]
+    with _updating(warehouse) as tables:
+        parsed = parse_once(load(tables, SCHEDULES))
+        near = union_all(expand_calendars(parsed, ["parent_id"], strip) for strip in strips)
+        sign = now.horizon.admits().cast("int") - was.horizon.admits().cast("int")
+        days = _apply_blocks(tables, near.distinct().withColumn("sign", sign))
+        tables.set_note("build", vars(now))
+        return _net_changes(_restate_report(tables, days.select(CELL), warehouse))
+
+
+def merge_member_changes(
+    warehouse: Warehouse, parent_changes: DataFrame, household_changes: DataFrame
+) -> DataFrame:
+    """Merge both feeds and return the restated report cells with their ``old`` and ``new`` rows.
+
+    A parent whose name, household or household's name changes is restated on all dates.
+    """
+    with _updating(warehouse) as tables:
+
+        def merge(table: str, changes: DataFrame, to_bronze: Callable, key: str) -> None:
+            effective = claim_changes(tables, table, changes, "id")
+            keys = effective.select("id").toDF(key)
+            _upsert(tables, table, to_bronze(effective.where(SETS_ROW)), keys)
+
+        run_together(
+            warehouse.spark,
+            partial(merge, PARENTS, parent_changes, bronze.parents, "parent_id"),
+            partial(merge, HOUSEHOLDS, household_changes, bronze.households, "household_id"),
+        )
+        members = stored_members(tables)
+        versions = stored_members(warehouse).union(members).groupBy(members.columns).count()
+        affected = materialize(versions.where("count = 1").select("parent_id").distinct())
+
+        dates = materialize(tables.lookup(SCHEDULE_DATES, affected.toDF("schedule_id")))
+        scheduled = materialize(silver.scheduled_pieces(dates).select(CELL).distinct())
+        old_days = tables.lookup(SCHEDULE_TIME, scheduled)
+        _replace_days(tables, old_days, silver.daily_schedule_time(dates, members))
+        cells = dense_grid(affected, warehouse[REPORT_DATES].select("report_date"))
+        return _restate_report(tables, cells, warehouse)
+
+
+def overall_changes(restatements: list[DataFrame]) -> DataFrame:
+    """The report rows that differ after several runs of ``merge_member_changes``, in that order."""
+    runs = union_all(rows.withColumn("run", F.lit(n)) for n, rows in enumerate(restatements))
+    ends = runs.groupBy(CELL).agg(
+        F.min_by("old", "run").alias("old"), F.max_by("new", "run").alias("new")
+    )
+    final = ("parent_name", "household_id", "household_name", "net_time_seconds")
+    columns = {"old_household_id": "old.household_id"} | {name: f"new.{name}" for name in final}
+    return _with_action(ends.where("NOT old <=> new"), **columns)
+
+
+@contextmanager
+def _updating(warehouse: Warehouse) -> Iterator[Warehouse]:
+    require_layers_in_step(warehouse)
+    with warehouse.transaction() as tables:
+        yield tables
 
 
 def _upsert(tables: Warehouse, table: str, rows: DataFrame, replacing: DataFrame) -> None:
     tables.upsert(table, stamped(table, rows), replacing)
 
 
-def _action(old: str, new: str) -> Column:
-    return F.expr(
-        f"""CASE WHEN {old} IS NULL THEN 'inserted' WHEN {new} IS NULL THEN 'deleted'
-                 ELSE 'updated' END AS action"""
-    )
+def _store_differences(tables: Warehouse, table: str, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Turn some rows of a daily table into others; return the cells with ``old`` and ``new``."""
+    figures = F.struct(*without_audit(old).drop(*CELL).columns)
+    old, new = old.select(*CELL, figures.alias("old")), new.select(*CELL, figures.alias("new"))
+    changed = materialize(old.join(new, CELL, "full").where("NOT old <=> new"))
+    rows = changed.where("new IS NOT NULL").select(*CELL, "new.*")
+    _upsert(tables, table, rows, changed.select(CELL))
+    return changed
+
+
+def _with_action(changed: DataFrame, **columns: str) -> DataFrame:
+    action = "IF(old IS NULL, 'inserted', IF(new IS NULL, 'deleted', 'updated'))"
+    named = (f"{value} AS {name}" for name, value in columns.items())
+    return changed.selectExpr(*CELL, f"{action} AS action", *named)
+
+
+def _net_changes(changed: DataFrame) -> DataFrame:
+    net = {f"{age}_net_seconds": f"{age}.net_time_seconds" for age in ("old", "new")}
+    return _with_action(changed, **net).where("NOT old_net_seconds <=> new_net_seconds")
 
 
 def _merge_calendars(tables: Warehouse, changes: DataFrame) -> DataFrame:
-    """Replace the changed parents' calendars and days; return the days that differ."""
+    """Replace the changed parents' calendars, and the blocks in which the two versions differ."""
     effective = claim_changes(tables, SCHEDULES, changes, "parent_id")
     parents = effective.select("parent_id")
     calendars = bronze.schedules(effective.where(SETS_ROW))
-    parsed = parse_once(calendars)
-    occurrences = expand_calendars(parsed, ["parent_id"], Build.latest(tables).horizon)
-    dates = silver.schedule_dates(materialize(occurrences))
-    new_days = silver.daily_schedule_time(dates, stored_members(tables))
-    old_days = matching(tables[SCHEDULE_TIME], parents)
-
-    run_together(
+    replaced = without_audit(tables.lookup(SCHEDULES, parents))
+    parsed = parse_once(
+        calendars.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
+    )
+    blocks = expand_calendars(parsed, ["parent_id", "sign"], Build.latest(tables).horizon)
+    rejected = rejected_calendars(parsed.where("sign > 0")).drop("sign")
+    days, *_ = run_together(
         tables.spark,
+        partial(_apply_blocks, tables, blocks.groupBy(_BLOCK).agg(F.sum("sign").alias("sign"))),
         partial(_upsert, tables, SCHEDULES, calendars, parents),
-        partial(_upsert, tables, SCHEDULE_DATES, dates, parents.toDF("schedule_id")),
-        partial(_upsert, tables, SCHEDULE_TIME, new_days, parents),
-        partial(tables.upsert, REJECTED_CALENDARS, rejected_calendars(parsed), parents),
-        partial(report_rejects, rejected_calendars(parsed), REJECTED_CALENDARS),
+        partial(tables.upsert, REJECTED_CALENDARS, rejected, parents),
+        partial(report_rejects, rejected, REJECTED_CALENDARS),
     )
+    return days
 
-    old, new = (
-        days.selectExpr(
-            *CELL,
-            f"total_schedule_seconds AS {age}_seconds",
-            f"num_schedule_blocks AS {age}_blocks",
-        )
-        for age, days in (("old", old_days), ("new", new_days))
-    )
-    return (
-        old.join(new, CELL, "full")
-        .where("NOT (old_seconds <=> new_seconds AND old_blocks <=> new_blocks)")
-        .select(*CELL, _action("old_seconds", "new_seconds"), "old_seconds", "new_seconds")
+
+def _apply_blocks(tables: Warehouse, blocks: DataFrame) -> DataFrame:
+    """Add the blocks whose ``sign`` is 1 and remove those with -1; return the days that differ."""
+    blocks = materialize(blocks.where("sign != 0"))
+    added, removed = (silver.schedule_dates(blocks.where(f"sign = {n}")) for n in (1, -1))
+    replacing = blocks.select(_BLOCK).withColumnRenamed("parent_id", "schedule_id")
+    cells, _ = run_together(
+        tables.spark,
+        lambda: materialize(silver.scheduled_pieces(added.union(removed)).select(CELL).distinct()),
+        partial(_upsert, tables, SCHEDULE_DATES, added, replacing),
     )
+    old_days = materialize(tables.lookup(SCHEDULE_TIME, cells))
+    totals = silver.adjusted_totals(old_days, added, removed)
+    return _replace_days(tables, old_days, totals.join(_members_in(tables, cells), "parent_id"))
+
+
+def _replace_days(tables: Warehouse, old_days: DataFrame, new_days: DataFrame) -> DataFrame:
+    """Store changed schedule time, and count the members that each date gains or loses by it."""
+    days = _store_differences(tables, SCHEDULE_TIME, old_days, new_days)
+    gains = days.selectExpr("report_date", "int(old IS NULL) - int(new IS NULL) AS n_members")
+    counts = tables[REPORT_DATES].union(gains).groupBy("report_date").sum("n_members")
+    tables.replace(REPORT_DATES, counts.toDF(*gains.columns).where("n_members > 0"))
+    return days
 
 
 def _merge_agreements(tables: Warehouse, changes: DataFrame) -> DataFrame:
     """Replace the changed agreements; recompute and return the days that they touch or touched."""
     effective = claim_changes(tables, AGREEMENTS, changes, "id")
     ids = effective.selectExpr("id AS agreement_id")
-    old_rows = matching(load(tables, AGREEMENTS), ids)
+    old_rows = without_audit(tables.lookup(AGREEMENTS, ids))
     new_rows = bronze.agreements(effective.where(SETS_ROW))
     entries = silver.ledger_entries(old_rows.unionByName(new_rows))
     cells = materialize(entries.select(CELL).distinct())
     _upsert(tables, AGREEMENTS, new_rows, ids)
 
     # Reasons cannot be subtracted, so a touched day is summed again from all its agreements.
-    agreements = tables[AGREEMENTS]
-    involved = matching(silver.ledger_entries(agreements), cells)
-    involved = materialize(involved.select("agreement_id").distinct())
+    involved = materialize(_agreements_near(tables[AGREEMENTS], cells))
     totals = silver.daily_additional_time(
-        matching(agreements, involved),
-        matching(tables[DETAILS], involved.toDF("additional_agreements_id")),
+        tables.lookup(AGREEMENTS, involved),
+        tables.lookup(DETAILS, involved.toDF("additional_agreements_id")),
     )
     _upsert(tables, ADDITIONAL_TIME, matching(totals, cells), cells)
     return cells
 
 
-def _restate_report(
-    tables: Warehouse, changed: DataFrame, earlier_schedule_time: DataFrame
-) -> DataFrame:
-    """Rewrite the changed cells, and every member's row of dates that enter or leave the report."""
-    members = stored_members(tables)
-    was, now = (
-        gold.date_spine(schedule_time).withColumn(flag, F.lit(True))
-        for flag, schedule_time in (("was", earlier_schedule_time), ("now", tables[SCHEDULE_TIME]))
+def _agreements_near(agreements: DataFrame, cells: DataFrame) -> DataFrame:
+    """The ids of the cells' parents' agreements that reach between their first and last cell."""
+    spans = cells.groupBy("parent_id").agg(
+        F.min("report_date").alias("first_date"), F.max("report_date").alias("last_date")
     )
-    dates = materialize(was.join(now, "report_date", "full"))
-    turnover = dates.where("was IS NULL OR now IS NULL").select("report_date")
-    cells = union_all([changed, dense_grid(members.select("parent_id"), turnover)])
-    cells = materialize(cells.distinct())
-
-    kept = cells.join(dates.where("now"), "report_date", "left_semi")
-    daily_time = (matching(tables[table], cells) for table in (SCHEDULE_TIME, ADDITIONAL_TIME))
-    rows = materialize(gold.report_rows(kept, *daily_time, members))
-    old = matching(tables[REPORT], cells)
-    _upsert(tables, REPORT, rows, cells)
-
-    return (
-        old.selectExpr(*CELL, "net_time_seconds AS old_net_seconds")
-        .join(rows.selectExpr(*CELL, "net_time_seconds AS new_net_seconds"), CELL, "full")
-        .where("NOT old_net_seconds <=> new_net_seconds")
-        .select(
-            *CELL,
-            _action("old_net_seconds", "new_net_seconds"),
-            "old_net_seconds",
-            "new_net_seconds",
-        )
+    parties = agreements.withColumn("parent_id", F.expr("stack(2, from_parent_id, to_parent_id)"))
+    near = join_on(parties, broadcast_if_few(spans, cells.count()), ["parent_id"]).where(
+        (day_of("start_time") <= F.col("last_date")) & (day_of("end_time") >= F.col("first_date"))
     )
+    return near.select("agreement_id").distinct()
+
+
+def _members_in(tables: Warehouse, cells: DataFrame) -> DataFrame:
+    parents = tables.lookup(PARENTS, cells.select("parent_id").distinct())
+    return silver.household_members(parents, tables[HOUSEHOLDS])
+
+
+def _restate_report(tables: Warehouse, changed: DataFrame, published: Warehouse) -> DataFrame:
+    """Rewrite the changed cells, and every member's row of dates that enter or leave the report."""
+    was, now = (state[REPORT_DATES].select("report_date") for state in (published, tables))
+    turnover = was.union(now).groupBy("report_date").count().where("count = 1").drop("count")
+    if not turnover.isEmpty():
+        everyone = stored_members(tables).select("parent_id")
+        changed = changed.unionByName(dense_grid(everyone, turnover))
+    cells = materialize(changed.distinct())
+
+    daily_tables = REPORT, SCHEDULE_TIME, ADDITIONAL_TIME
+    look_ups = (partial(tables.lookup, table, cells) for table in daily_tables)
+    old, *inputs = run_together(tables.spark, *look_ups, partial(_members_in, tables, cells))
+    rows = gold.report_rows(cells.join(now, "report_date", "left_semi"), *inputs)
+    return _store_differences(tables, REPORT, old, rows)

@@ -2,11 +2,11 @@
 
 from collections.abc import Collection, Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretime.layers.storing import load
-from caretime.layers.tables import layer_of
+from caretime.layers.tables import layer_of, without_audit
 from caretime.operators.joins import union_all
 from caretime.sources.warehouse import Warehouse
 
@@ -21,42 +21,61 @@ def row_counts(warehouse: Warehouse, tables: Iterable[str]) -> DataFrame:
     )
 
 
-def rebuild_summary(
-    before: Mapping[str, DataFrame], warehouse: Warehouse, rebuilt: Collection[str]
-) -> DataFrame:
-    """Per table, its rows before and after a rebuild and how many distinct rows are new."""
+def table_changes(before: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
+    """Per table, its rows before and now, and how many distinct rows are gone and how many new.
+
+    ``before`` holds the ``fingerprints`` that the tables had.
+    """
 
     def compared(table: str) -> DataFrame:
-        both = union_all(
-            rows.select(_fingerprint(rows).alias("row"), F.lit(is_old).alias("is_old"))
-            for rows, is_old in ((before[table], True), (load(warehouse, table), False))
-        )
-        counts = both.groupBy("row.forward", "row.backward").agg(
+        states = (before[table], True), (fingerprints(load(warehouse, table)), False)
+        both = union_all(rows.withColumn("is_old", F.lit(is_old)) for rows, is_old in states)
+        counts = both.groupBy("forward", "backward").agg(
             F.expr("count_if(is_old) AS n_before"), F.expr("count_if(NOT is_old) AS n_after")
         )
         return counts.selectExpr(
             f"{table!r} AS table_name",
-            "'rebuilt' AS action",
             "coalesce(sum(n_before), 0) AS rows_before",
             "coalesce(sum(n_after), 0) AS rows_after",
+            "count_if(n_after = 0) AS gone_rows",
             "count_if(n_before = 0) AS new_rows",
         )
 
-    def counted(table: str) -> DataFrame:
-        return warehouse[table].selectExpr(
-            f"{table!r} AS table_name",
-            "'kept' AS action",
-            "count(*) AS rows_before",
-            "count(*) AS rows_after",
-            "0L AS new_rows",
+    return union_all(map(compared, before))
+
+
+def rebuild_summary(
+    before: Mapping[str, DataFrame], warehouse: Warehouse, rebuilt: Collection[str]
+) -> DataFrame:
+    """Per table, its rows before and after a rebuild and how many distinct rows are new."""
+
+    def summed_up(table: str) -> DataFrame:
+        if table in rebuilt:
+            changes = table_changes({table: fingerprints(before[table])}, warehouse)
+            figures = "rows_before", "rows_after", "new_rows"
+            return changes.selectExpr("table_name", "'rebuilt' AS action", *figures)
+        figures = "count(*) AS rows_before", "count(*) AS rows_after", "0L AS new_rows"
+        return warehouse[table].selectExpr(f"{table!r} AS table_name", "'kept' AS action", *figures)
+
+    return union_all(map(summed_up, before))
+
+
+def catalog_profile(spark: SparkSession, schema: str, tables: Iterable[str]) -> DataFrame:
+    """What a reader finds under the tables' catalog names: each column's type, rows and nulls."""
+
+    def profile(table: str) -> DataFrame:
+        rows = without_audit(spark.table(f"{schema}.{table}"))
+        columns = (
+            f"""struct({table!r} AS table_name, {name!r} AS column_name, {kind!r} AS data_type,
+                       count(*) AS n_rows, count_if(`{name}` IS NULL) AS n_null)"""
+            for name, kind in rows.dtypes
         )
+        return rows.selectExpr(f"inline(array({', '.join(columns)}))")
 
-    return union_all(compared(table) if table in rebuilt else counted(table) for table in before)
+    return union_all(map(profile, tables))
 
 
-def _fingerprint(rows: DataFrame) -> Column:
-    """128 bits that stand for a whole row in the shuffle. Hashes skip nulls, hence the flags."""
+def fingerprints(rows: DataFrame) -> DataFrame:
+    """128 bits that stand for each whole row. Hashes skip nulls, hence the flags."""
     parts = [part for name in rows.columns for part in (name, F.isnull(name))]
-    return F.struct(
-        F.xxhash64(*parts).alias("forward"), F.xxhash64(*reversed(parts)).alias("backward")
-    )
+    return rows.select(F.xxhash64(*parts), F.xxhash64(*reversed(parts))).toDF("forward", "backward")

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from caretime.functions.clock import month_of
 from caretime.layers.tables import REPORT
 from caretime.operators.joins import broadcast_if_few
-from caretime.quality.checks import not_null
-from caretime.quality.findings import broken_rules
+from caretime.quality.checks import broken_rules, not_null
 from caretime.quality.suite import REPORT_HOURS_IN_RANGE
 from caretime.session import materialize, run_together
 from caretime.sources.warehouse import Warehouse

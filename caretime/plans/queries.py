@@ -3,27 +3,36 @@
 Tables are stored under ``target``, by default a new shared scratch folder.
 """
 
-from datetime import datetime
+from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caretime.layers.storing import load
 from caretime.layers.tables import REPORT, SCHEDULE_TIME
-from caretime.plans import checking, current_agreements, incremental, publish
-from caretime.plans.build import build
-from caretime.plans.inventory import row_counts
+from caretime.plans import checking, current_agreements, erasure, incremental, publish
+from caretime.plans.build import TABLES, build, is_built
+from caretime.plans.changes import arrival_batches
+from caretime.plans.inventory import fingerprints, row_counts, table_changes
 from caretime.quality.checks import verdicts
+from caretime.session import materialize, run_together
 from caretime.snapshot import DEFAULT_AS_OF, Snapshot
 from caretime.sources.raw import read_raw
-from caretime.sources.schemas import AGREEMENT_CHANGES, SCHEDULE_CHANGES
+from caretime.sources.schemas import (
+    AGREEMENT_CHANGES,
+    HOUSEHOLD_CHANGES,
+    PARENT_CHANGES,
+    SCHEDULE_CHANGES,
+)
 from caretime.sources.warehouse import Warehouse
 
 
 def _holding(
     table: str, spark: SparkSession, source_dir: str, target: str | None, as_of: datetime
 ) -> Warehouse:
-    """The warehouse at ``target``, first built as far as ``table`` if it lacks that."""
+    """The warehouse at ``target``, first built as far as ``table`` unless a build got there."""
     warehouse = Warehouse(spark, target)
-    if table not in warehouse:
+    if not is_built(warehouse, table):
         build(warehouse, source_dir, as_of, up_to=table)
     return warehouse
 
@@ -45,6 +54,15 @@ def run_checks(
     return verdicts(warehouse[checking.CHECK_RESULTS])
 
 
+def store_check_failures(
+    spark: SparkSession, source_dir: str, target: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Keep all failing rows of all checks in audit tables, and count them by record."""
+    warehouse = _holding(REPORT, spark, source_dir, target, as_of)
+    checking.store_failures(warehouse)
+    return checking.failures_by_record(warehouse)
+
+
 def merge_agreement_changes(
     spark: SparkSession, source_dir: str, target: str | None = None, batches: int = 3
 ) -> DataFrame:
@@ -75,6 +93,47 @@ def incremental_daily_report(
     )
 
 
+def merge_parent_changes(
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    batches: int = 3,
+) -> DataFrame:
+    """Merge the feeds of parents and households, batch by batch, and list the restated rows."""
+    warehouse = _holding(REPORT, spark, source_dir, target, as_of)
+    feeds = [read_raw(spark, source_dir, name) for name in (PARENT_CHANGES, HOUSEHOLD_CHANGES)]
+    restatements = [
+        incremental.merge_member_changes(warehouse, *(feed.where(is_due) for feed in feeds))
+        for is_due in arrival_batches(batches, *feeds)
+    ]
+    return incremental.overall_changes(restatements)
+
+
+def advance_horizon(
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    as_of: datetime = datetime(2026, 4, 1, 6, 30, tzinfo=UTC),
+) -> DataFrame:
+    """Move the stored tables' horizon on to ``as_of`` and list the restated net times."""
+    warehouse = _holding(REPORT, spark, source_dir, target, DEFAULT_AS_OF)
+    return incremental.advance_horizon(warehouse, as_of)
+
+
+def erase_departed_parents(
+    spark: SparkSession, source_dir: str, target: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Erase the parents who closed their accounts from all layers, and count what changed."""
+    warehouse = _holding(REPORT, spark, source_dir, target, as_of)
+    # The earlier rows will be gone, so only their fingerprints are kept for the comparison.
+    kept = (partial(materialize, fingerprints(load(warehouse, table))) for table in TABLES)
+    before = dict(zip(TABLES, run_together(spark, *kept)))
+    departed = erasure.departed_parents(read_raw(spark, source_dir, PARENT_CHANGES))
+    erasure.erase_parents(warehouse, departed)
+    return table_changes(before, warehouse)
+
+
 def publish_checked_report(
     spark: SparkSession, source_dir: str, target: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:

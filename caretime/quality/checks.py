@@ -4,7 +4,7 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretime.layers.tables import layer_of
@@ -158,6 +158,26 @@ def evaluate(checks: Sequence[Check], tables: Tables) -> DataFrame:
     return union_all(parts).select(F.inline("results"))
 
 
+def all_failing_rows(checks: Sequence[Check], tables: Tables) -> DataFrame:
+    """The failing rows of one table's checks with their ``check_name``; row rules share a scan."""
+    rules = [check for check in checks if isinstance(check, RowRule)]
+    parts = [
+        check.failing_rows(tables).withColumn("check_name", F.lit(check.name))
+        for check in checks
+        if check not in rules
+    ]
+    if rules:
+        failing = tables[rules[0].table].where(" OR ".join(rule.fails for rule in rules))
+        parts.insert(0, failing.withColumn("check_name", F.explode(broken_rules(rules))))
+    return union_all(parts)
+
+
+def broken_rules(rules: Sequence[RowRule]) -> Column:
+    """The names of those of the rules that a row fails, as an array."""
+    names = ", ".join(f"IF({rule.fails}, array({rule.name!r}), array())" for rule in rules)
+    return F.expr(f"concat({names})")
+
+
 def verdicts(results: DataFrame) -> DataFrame:
     """Sum up evaluated checks per table; ``status`` is ``error``, ``warn`` or ``pass``."""
     status = """CASE WHEN bool_or(failures > 0 AND severity = 'error') THEN 'error'

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretime.layers.tables import ADDITIONAL_TIME, REPORT, layer_of
 from caretime.operators.joins import union_all
-from caretime.quality.checks import RowRule, Tables, ZeroSum, refers_to
+from caretime.quality.checks import RowRule, Tables, ZeroSum, broken_rules, refers_to
 from caretime.quality.suite import HOURS_IN_A_DAY, LEDGER_BALANCES, REPORT_HOURS_IN_RANGE
 from caretime.sources.schemas import (
     RAW_AGREEMENTS,
@@ -32,12 +32,6 @@ _REPORT_BALANCES = ZeroSum(
 )
 
 
-def broken_rules(rules: Sequence[RowRule]) -> Column:
-    """The names of those of the rules that a row fails, as an array."""
-    names = ", ".join(f"IF({rule.fails}, array({rule.name!r}), array())" for rule in rules)
-    return F.expr(f"concat({names})")
-
-
 def missing_values(tables: Tables) -> DataFrame:
     """Count the nulls of each table by column and ``row_id``, the value of its first column."""
 

@@ -4,7 +4,9 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from caretime.functions.clock import day_of
 from caretime.layers import silver, tables
 from caretime.operators.joins import union_all
 from caretime.quality import findings, suite, validation
@@ -70,7 +72,7 @@ def hours_checks(
     """Check in all three daily tables that the rounded hours agree with the seconds."""
     data = Snapshot(spark, source_dir, as_of)
     checked = {
-        tables.SCHEDULE_TIME: data.schedule_time,
+        tables.SCHEDULE_TIME: silver.daily_schedule_time(data.member_dates, data.members),
         tables.ADDITIONAL_TIME: data.additional_time,
         tables.REPORT: data.report,
     }
@@ -80,7 +82,16 @@ def hours_checks(
 def over_given(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The days on which a parent gives away more time than their schedule holds."""
     data = Snapshot(spark, source_dir, as_of)
-    return suite.over_given(data.schedule_time, data.additional_time)
+    given = data.additional_time.select("report_date", "parent_id", "total_transfer_seconds")
+    given = given.where("total_transfer_seconds < 0")
+    spans = given.groupBy("parent_id").agg(
+        F.min("report_date").alias("first_date"), F.max("report_date").alias("last_date")
+    )
+    blocks = data.occurrences.join(spans, "parent_id").where(
+        (day_of("start_at") <= F.col("last_date")) & (day_of("end_at") >= F.col("first_date"))
+    )
+    schedule_time = silver.daily_schedule_time(silver.schedule_dates(blocks), data.members)
+    return suite.over_given(schedule_time, given)
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:

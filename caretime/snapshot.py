@@ -12,6 +12,7 @@ from caretime.layers import bronze, gold, silver
 from caretime.quality.validation import accepted_agreements
 from caretime.session import materialize
 from caretime.sources import schemas
+from caretime.sources.layout import MONTH
 from caretime.sources.raw import read_raw
 
 # A fixed default keeps the results of ad-hoc queries the same from one day to the next.
@@ -90,29 +91,34 @@ class Snapshot:
 
     @cached_property
     def spine(self) -> DataFrame:
-        return gold.date_spine(silver.scheduled_pieces(self._member_dates))
+        return materialize(gold.date_spine(silver.scheduled_pieces(self.member_dates)))
 
     @cached_property
-    def sheets(self) -> DataFrame:
-        totals = silver.scheduled_totals(self._member_dates)
-        return gold.monthly_sheets(totals, self.additional_time, self.members, self.spine)
+    def report_by_month(self) -> DataFrame:
+        """The report with the month that it is stored by."""
+        return gold.daily_report(self._sparse_report, self.spine)
 
     @cached_property
     def report(self) -> DataFrame:
-        return gold.daily_report(self.sheets)
+        return self.report_by_month.drop(MONTH)
 
     @cached_property
     def staged_report(self) -> DataFrame:
-        """The report for jobs that read it more than once; only its packed form is stored."""
-        return gold.daily_report(materialize(self.sheets))
+        """The report for jobs that read it more than once; only its sparse form is stored."""
+        return gold.daily_report(materialize(self._sparse_report), self.spine).drop(MONTH)
 
     @cached_property
     def active_report(self) -> DataFrame:
-        totals = silver.scheduled_totals(self._member_dates)
+        totals = silver.scheduled_totals(self.member_dates)
         return gold.active_report(totals, self.additional_time, self.members, self.spine)
 
     @cached_property
-    def _member_dates(self) -> DataFrame:
+    def member_dates(self) -> DataFrame:
         """The report takes both its dates and its figures from these, so they are expanded once."""
         occurrences = self.occurrences.join(self.members, "parent_id", "left_semi")
         return silver.schedule_dates(materialize(occurrences))
+
+    @cached_property
+    def _sparse_report(self) -> DataFrame:
+        totals = silver.scheduled_totals(self.member_dates)
+        return gold.sparse_report(totals, self.additional_time, self.members, self.spine)

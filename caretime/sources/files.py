@@ -14,6 +14,11 @@ class SharedFolder:
         self._path = self._hadoop.Path(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The location in a form that means the same to every application."""
+        return self._files.makeQualified(self._path).toString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
@@ -22,6 +27,10 @@ class SharedFolder:
         matches = self._files.globStatus(self._child(pattern))
         return matches[-1].getPath().getName() if matches else None
 
+    def names(self) -> list[str]:
+        """The names of all files and folders in this one."""
+        return [entry.getPath().getName() for entry in self._files.globStatus(self._child("*"))]
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:
@@ -48,7 +57,8 @@ class ScratchFolder(SharedFolder):
     """A folder under a new, unique name: the only kind that this library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/caretime-{label}-{uuid4().hex}")
+        self.name = f"caretime-{label}-{uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
 
     def remove(self) -> None:
         self._files.delete(self._path, True)

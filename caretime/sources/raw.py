@@ -2,10 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from caretime.sources.schemas import SCHEMAS
 from caretime.sources.warehouse import Warehouse
 
+# What the Parquet reader is told to fill in for a column that a file lacks, to tell it from nulls.
+_ABSENT = {
+    "long": "-9223372036854775807L",
+    "string": r"'\u0000absent\u0000'",
+    "timestamp": "TIMESTAMP '1901-01-01 01:01:01.010101Z'",
+}
+
 
 class MissingColumnError(ValueError):
     """A source lacks a declared column, which Spark would otherwise fill with nulls."""
@@ -49,6 +57,15 @@ def read_raw(spark: SparkSession, source: str, name: str) -> DataFrame:
 def stream_raw(
     spark: SparkSession, inbox: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """Follow a folder into which Parquet files of the source ``name`` are delivered."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    """Follow a folder into which Parquet files of the source ``name`` are delivered.
+
+    A file that lacks a column stops the stream before its rows count as seen. Withdraw the file,
+    deliver a corrected one, and start the stream once with ``spark.sql.files.ignoreMissingFiles``.
+    """
+    fields = [(field, _ABSENT[field.dataType.typeName()]) for field in SCHEMAS[name]]
+    marked = [StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": mark}) for f, mark in fields]
+    reader = spark.readStream.schema(StructType(marked))
+    rows = reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    lacking = F.concat_ws(", ", *(F.when(F.col(f.name) == F.expr(m), f.name) for f, m in fields))
+    complaint = F.concat("_metadata.file_path", F.lit(" lacks the column(s) "), lacking)
+    return rows.where(F.assert_true(lacking == "", complaint).isNull())

@@ -9,6 +9,9 @@ RAW_AGREEMENTS = "raw_additional_agreements"
 RAW_DETAILS = "raw_additional_agreements_details"
 AGREEMENT_CHANGES = "raw_agreement_changes"
 SCHEDULE_CHANGES = "raw_schedule_changes"
+HOUSEHOLD_CHANGES = "raw_household_changes"
+PARENT_CHANGES = "raw_parent_changes"
+HOUSEHOLD_ZONES = "raw_household_zones"
 
 RAW_TABLES = (RAW_HOUSEHOLDS, RAW_PARENTS, RAW_SCHEDULES, RAW_AGREEMENTS, RAW_DETAILS)
 
@@ -42,3 +45,12 @@ SCHEMAS = {
 }
 SCHEMAS[AGREEMENT_CHANGES] = _feed(SCHEMAS[RAW_AGREEMENTS])
 SCHEMAS[SCHEDULE_CHANGES] = _feed(SCHEMAS[RAW_SCHEDULES])
+SCHEMAS[HOUSEHOLD_CHANGES] = _feed(SCHEMAS[RAW_HOUSEHOLDS])
+SCHEMAS[PARENT_CHANGES] = _feed(SCHEMAS[RAW_PARENTS])
+SCHEMAS[HOUSEHOLD_ZONES] = (
+    StructType()
+    .add("setting_id", LongType())
+    .add("household_id", StringType())
+    .add("time_zone", StringType())
+    .add("created_at", TimestampType())
+)

@@ -2,17 +2,16 @@
 
 Spark writes every result to a new folder. A manifest, updated only afterwards, says which folders
 make up each table. A stopped job therefore leaves the earlier tables readable, and nothing is ever
-overwritten or deleted.
+overwritten.
 """
 
 import copy
+import dataclasses
 from collections import ChainMap
-from collections.abc import Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,51 +20,27 @@ from pyspark.sql.types import DateType, StructType
 from caretime.functions.clock import month_of
 from caretime.operators.joins import broadcast_if_few, join_on, union_all
 from caretime.session import run_together, scratch_folder, tuned
-from caretime.sources.files import SharedFolder
+from caretime.sources.files import ScratchFolder, SharedFolder
+from caretime.sources.layout import MONTH, Layout, Write
 from caretime.sources.manifest import Manifest
 
-_MONTH = "partition_month"
-_MAX_APPENDS = 1000
-
-
-@dataclass
-class _Write:
-    """Folders of rows, folders of the keys that they supersede, and months replaced since."""
-
-    rows: list[str]
-    keys: list[str] = field(default_factory=list)
-    n_keys: int = 0
-    replaced_months: list[str] = field(default_factory=list)
-
-
-@dataclass
-class _Table:
-    name: str
-    schema: dict
-    file_format: str = "parquet"
-    by_month_of: str | None = None
-    key_columns: list[str] = field(default_factory=list)
-    writes: list[_Write] = field(default_factory=list)
-
-    @property
-    def columns(self) -> StructType:
-        return StructType.fromJson(self.schema).toNullable()
-
 
 class Warehouse:
     """The tables under one root folder, written by one application at a time.
 
-    An upsert writes only its own rows and keys, which readers lay over the earlier writes. Once a
-    table has more than ``max_patches`` of these, it is rewritten as one. Without a ``root``, the
-    tables go to a new folder in the shared scratch space.
+    An update writes only its own rows and keys, which readers lay over the earlier writes. Every
+    ``merge_every`` patches of one tier are merged with each other, so their number stays
+    logarithmic. The base is rewritten only by ``compact``. Without a ``root``, the tables go to a
+    new folder in the shared scratch space.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, max_patches: int = 16):
+    def __init__(self, spark: SparkSession, root: str | None = None, merge_every: int = 6):
         self.spark = spark
         self.root = root or scratch_folder(spark, "warehouse").location
-        self._max_patches = max_patches
+        self._merge_every = merge_every
         self._manifest = Manifest(SharedFolder(spark, f"{self.root}/_manifests"))
         self._pending: ChainMap[str, Any] | None = None
+        self._own_folders: dict[str, ScratchFolder] = {}
 
     def __contains__(self, name: str) -> bool:
         return self.note(f"table/{name}") is not None
@@ -75,29 +50,39 @@ class Warehouse:
 
     def read(self, name: str, month: date | None = None) -> DataFrame:
         """The table as it is now; ``month`` reads a single month of a table kept by month."""
-        table = self._monthly_table(name) if month else self._table(name)
-        key_schema = StructType([table.columns[key] for key in table.key_columns])
-        parts, later_keys, n_keys = [], [], 0
-        for write in reversed(table.writes):
-            rows = self._scan(table, write, month)
-            if n_keys:
-                keys = self.spark.read.schema(key_schema).parquet(*self._paths(later_keys))
-                rows = join_on(rows, broadcast_if_few(keys, n_keys), keys.columns, "left_anti")
-            parts.append(rows)
-            later_keys, n_keys = later_keys + write.keys, n_keys + write.n_keys
-        return union_all(parts)
+        if month:
+            return self._read(self._monthly_table(name), [month.replace(day=1).isoformat()])
+        return self._read(self._table(name))
+
+    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows that match ``keys``, which should be stored. Only their months are read."""
+        table = self._table(name)
+        n_keys, months = _survey(table, keys)
+        rows = self._read(table, months if table.by_month_of else None)
+        return join_on(rows, broadcast_if_few(keys, n_keys), keys.columns, "left_semi")
+
+    def names(self) -> list[str]:
+        """The names of the published tables."""
+        return list(_tables_among(self._manifest.read()))
 
     def create_views(self) -> None:
         """Make every published table, as it is now, a temporary view for SQL queries."""
-        for key, table in self._manifest.read().items():
-            kind, _, name = key.partition("/")
-            if kind == "table" and table is not None:
-                self.read(name).createOrReplaceTempView(name)
+        for name in self.names():
+            self.read(name).createOrReplaceTempView(name)
+
+    def keep_in_catalog(self, schema: str, names: Iterable[str]) -> None:
+        """Give tables lasting views in a catalog schema, replaced whenever a table changes.
+
+        A view is plain SQL over Parquet folders, so its readers need nothing from this library.
+        """
+        home = SharedFolder(self.spark, f"{self.root}/_catalog").uri
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {home!r}")
+        self.set_note("catalog", {"schema": schema, "tables": list(names)})
+        self._refresh_catalog(self.names())
 
     def folders(self, name: str) -> list[str]:
         """The folders that the table consists of now; its other folders are history."""
-        writes = self._table(name).writes
-        return [path for write in writes for path in self._paths(write.rows + write.keys)]
+        return [f"{self.root}/{folder}" for folder in self._table(name).folders]
 
     def replace(
         self,
@@ -106,9 +91,12 @@ class Warehouse:
         by_month_of: str | None = None,
         file_format: str = "parquet",
     ) -> None:
-        """Replace a table in full, optionally partitioned by the month of a date column."""
-        table = _Table(name, rows.schema.jsonValue(), file_format, by_month_of)
-        table.writes.append(_Write([self._write(table, rows)]))
+        """Replace a table in full, optionally partitioned by the month of a non-null date column.
+
+        Rows that bring that month along as ``MONTH``, and come in its order, need no sorting.
+        """
+        table = Layout(name, rows.drop(MONTH).schema.jsonValue(), file_format, by_month_of)
+        table.writes.append(Write(self._write(table, rows)))
         self._record(table)
 
     def replace_month(self, name: str, rows: DataFrame, month: date) -> None:
@@ -117,8 +105,7 @@ class Warehouse:
         folder = self._write_more(table, rows.where(month_of(table.by_month_of) == month))
         for write in table.writes:
             write.replaced_months = sorted({*write.replaced_months, month.isoformat()})
-        table.writes.append(_Write([folder]))
-        self._record(table)
+        self._add_patch(table, Write(folder))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if need be."""
@@ -126,45 +113,47 @@ class Warehouse:
             self.replace(name, rows)
             return
         table = self._table(name)
-        if table.by_month_of:
-            # Spark reads many plain folders in one scan, but only one partitioned folder.
-            table.writes.append(_Write([]))
-        table.writes[-1].rows.append(self._write_more(table, rows))
-        self._record(table)
-        if len(table.writes[-1].rows) > _MAX_APPENDS:
-            self.compact(name)
+        self._add_patch(table, Write(self._write_more(table, rows)))
+
+    def upsert(
+        self, name: str, rows: DataFrame, replacing: DataFrame, by_month_of: str | None = None
+    ) -> None:
+        """Delete the stored rows that match ``replacing`` in its columns, then insert ``rows``.
 
-    def upsert(self, name: str, rows: DataFrame, replacing: DataFrame) -> None:
-        """Delete the stored rows that match ``replacing`` in its columns, then insert ``rows``."""
+        A new table is created as by ``replace``. The keys of one kept by month include its date.
+        """
         if name not in self:
-            self.replace(name, rows)
+            self.replace(name, rows, by_month_of)
             return
         table, keys = self._table(name), sorted(replacing.columns)
         if table.key_columns not in ([], keys):
             raise ValueError(f"{name} is updated by {table.key_columns}, not by {keys}")
-        rows_folder, keys_folder, n_keys = run_together(
-            self.spark,
-            lambda: self._write_more(table, rows),
-            lambda: self._write(_Table(name, replacing.schema.jsonValue()), replacing),
-            replacing.count,
-        )
         table.key_columns = keys
-        table.writes.append(_Write([rows_folder], [keys_folder], n_keys))
-        self._record(table)
-        if sum(bool(write.keys) for write in table.writes) > self._max_patches:
-            self.compact(name)
+        self._add_patch(table, self._write_patch(table, rows, replacing.select(keys)))
 
     def compact(self, name: str) -> None:
         """Rewrite a table as one plain folder, which any tool can read."""
         table = self._table(name)
-        rows = self._clustered(table, self.read(name))
-        self.replace(name, rows, table.by_month_of, table.file_format)
+        self.replace(name, self._read(table), table.by_month_of, table.file_format)
 
     def forget(self, name: str) -> None:
         """Take a table, if there is one, out of the warehouse. Its files stay where they are."""
         if name in self:
             self.set_note(f"table/{name}", None)
 
+    def discard_history(self, name: str) -> list[str]:
+        """Remove a table's superseded folders that this object wrote; return the others.
+
+        Folders of earlier runs are left for the warehouse's owner to remove.
+        """
+        if self._pending is not None:
+            raise RuntimeError("History cannot be discarded before a transaction is published.")
+        found = SharedFolder(self.spark, f"{self.root}/{name}").names()
+        history = {f"{name}/{child}" for child in found}.difference(self._table(name).folders)
+        for folder in history & self._own_folders.keys():
+            self._own_folders[folder].remove()
+        return sorted(f"{self.root}/{folder}" for folder in history - self._own_folders.keys())
+
     def note(self, key: str, default: Any = None) -> Any:
         """A value kept in the manifest, such as a job's progress."""
         entries = self._pending if key in (self._pending or {}) else self._manifest.read()
@@ -178,7 +167,8 @@ class Warehouse:
         """A view that reads its own changes and publishes them together if the block succeeds."""
         view = copy.copy(self)
         view._pending = ChainMap({}, self._pending if self._pending is not None else {})
-        yield view
+        with tuned(self.spark):
+            yield view
         self._publish(view._pending.maps[0])
 
     def _publish(self, changes: dict[str, Any]) -> None:
@@ -186,51 +176,103 @@ class Warehouse:
             self._pending.update(changes)
         elif changes:
             self._manifest.update(changes)
-
-    def _table(self, name: str) -> _Table:
+            self._refresh_catalog(_tables_among(changes))
+
+    def _refresh_catalog(self, changed: Iterable[str]) -> None:
+        catalog = self.note("catalog", {"tables": []})
+        for name in set(changed).intersection(catalog["tables"]):
+            table = self._table(name)
+            query = table.query(lambda folder, table=table: self._source_in_sql(table, folder))
+            self.spark.sql(f"CREATE OR REPLACE VIEW {catalog['schema']}.`{name}` AS {query}")
+
+    def _source_in_sql(self, table: Layout, folder: str) -> str:
+        files = SharedFolder(self.spark, f"{self.root}/{folder}")
+        if files.last_name("part*"):
+            return f"{table.file_format}.`{files.uri}`"
+        # A partitioned write without rows has no file to tell its columns.
+        fields = _stored_columns(table, folder)
+        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+        return f"(SELECT {', '.join(nulls)} WHERE false)"
+
+    def _table(self, name: str) -> Layout:
         entry = self.note(f"table/{name}")
         if entry is None:
             raise KeyError(f"{self.root} has no table {name}")
-        return _Table(**entry | {"writes": [_Write(**write) for write in entry["writes"]]})
+        return Layout(**entry | {"writes": [Write(**write) for write in entry["writes"]]})
 
-    def _monthly_table(self, name: str) -> _Table:
+    def _monthly_table(self, name: str) -> Layout:
         table = self._table(name)
         if not table.by_month_of:
             raise ValueError(f"{name} is not kept by month")
         return table
 
-    def _record(self, table: _Table) -> None:
-        self.set_note(f"table/{table.name}", asdict(table))
-
-    def _paths(self, folders: list[str]) -> list[str]:
-        return [f"{self.root}/{folder}" for folder in folders]
-
-    def _scan(self, table: _Table, write: _Write, month: date | None) -> DataFrame:
-        schema = table.columns.add(_MONTH, DateType()) if table.by_month_of else table.columns
-        rows = self.spark.read.load(self._paths(write.rows), table.file_format, schema)
-        if month:
-            rows = rows.where(F.col(_MONTH) == month.replace(day=1))
-        if write.replaced_months:
-            rows = rows.where(~F.col(_MONTH).isin(*map(date.fromisoformat, write.replaced_months)))
-        return rows.drop(_MONTH)
-
-    def _write_more(self, table: _Table, rows: DataFrame) -> str:
-        fitted = rows.select(*table.columns.names).to(table.columns)
-        return self._write(table, self._clustered(table, fitted))
-
-    def _write(self, table: _Table, rows: DataFrame) -> str:
-        folder = f"{table.name}/{uuid4().hex}"
-        writer = rows.write
-        if table.by_month_of:
-            writer = rows.withColumn(_MONTH, month_of(table.by_month_of)).write.partitionBy(_MONTH)
+    def _record(self, table: Layout) -> None:
+        self.set_note(f"table/{table.name}", dataclasses.asdict(table))
+
+    def _read(self, table: Layout, months: Collection[str] | None = None) -> DataFrame:
+        if len(table.writes) == 1 and months is None:
+            return self._scan(table, table.writes[0].rows).drop(MONTH)
+        scans = {f"f{n}": self._scan(table, folder) for n, folder in enumerate(table.folders)}
+        query = table.query(lambda folder: f"{{f{table.folders.index(folder)}}}", months)
+        return self.spark.sql(query, **scans)
+
+    def _scan(self, table: Layout, folder: str) -> DataFrame:
+        columns = _stored_columns(table, folder)
+        return self.spark.read.load(f"{self.root}/{folder}", table.file_format, columns)
+
+    def _add_patch(self, table: Layout, patch: Write) -> None:
+        table.writes.append(patch)
+        peers = [write for write in table.writes[1:] if write.tier == patch.tier]
+        if len(peers) < self._merge_every:
+            self._record(table)
+            return
+        rows = self._read(dataclasses.replace(table, writes=peers))
+        if keys := [self._scan(table, peer.keys) for peer in peers if peer.n_keys]:
+            merged = self._write_patch(table, rows, union_all(keys).distinct())
+        else:
+            merged = Write(self._write_more(table, rows))
+        del table.writes[-len(peers) :]
+        self._add_patch(table, dataclasses.replace(merged, tier=patch.tier + 1))
+
+    def _write_patch(self, table: Layout, rows: DataFrame, keys: DataFrame) -> Write:
+        of_keys = Layout(table.name, keys.schema.jsonValue(), table.file_format)
+        rows_folder, keys_folder, (n_keys, months) = run_together(
+            self.spark,
+            lambda: self._write_more(table, rows),
+            lambda: self._write(of_keys, keys),
+            lambda: _survey(table, keys),
+        )
+        return Write(rows_folder, keys_folder, n_keys, months)
+
+    def _write_more(self, table: Layout, rows: DataFrame) -> str:
+        return self._write(table, rows.select(*table.columns.names).to(table.columns))
+
+    def _write(self, table: Layout, rows: DataFrame) -> str:
+        if table.by_month_of and MONTH not in rows.columns:
+            # Keeps every task from writing to every month; Spark still splits a large month.
+            rows = rows.withColumn(MONTH, month_of(table.by_month_of)).hint("rebalance", MONTH)
+        target = ScratchFolder(self.spark, f"{self.root}/{table.name}", "write")
+        folder = f"{table.name}/{target.name}"
+        self._own_folders[folder] = target
+        partitions = [MONTH] if table.by_month_of else None
         with tuned(rows.sparkSession):
-            writer.save(f"{self.root}/{folder}", table.file_format)
+            rows.write.save(target.location, table.file_format, partitionBy=partitions)
         return folder
 
-    @staticmethod
-    def _clustered(table: _Table, rows: DataFrame) -> DataFrame:
-        """Keep every task from writing to every month; Spark still splits a large month."""
-        if not table.by_month_of:
-            return rows
-        by_month = rows.withColumn(_MONTH, month_of(table.by_month_of))
-        return by_month.hint("rebalance", _MONTH).drop(_MONTH)
+
+def _tables_among(entries: dict[str, Any]) -> Iterator[str]:
+    for key, entry in entries.items():
+        if key.startswith("table/") and entry is not None:
+            yield key.removeprefix("table/")
+
+
+def _stored_columns(table: Layout, folder: str) -> StructType:
+    if any(folder == write.keys for write in table.writes):
+        return StructType([table.columns[key] for key in table.key_columns])
+    return table.columns.add(MONTH, DateType()) if table.by_month_of else table.columns
+
+
+def _survey(table: Layout, keys: DataFrame) -> tuple[int, list[str]]:
+    """How many keys there are, and in which months of a table kept by month."""
+    month = month_of(table.by_month_of) if table.by_month_of else F.lit(None)
+    return tuple(keys.agg(F.count("*"), F.collect_set(month.cast("string"))).first())

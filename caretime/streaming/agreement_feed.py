@@ -49,7 +49,7 @@ def track_daily_transfers(
         with warehouse.transaction() as tables:
             current_agreements.initialize(tables, agreements)
             standing = _weighted(tables[CURRENT_AGREEMENTS], 1)
-            tables.replace(DAILY_TRANSFERS, _daily_totals(standing))
+            tables.replace(DAILY_TRANSFERS, _daily_totals(standing), by_month_of="report_date")
 
     def update(tables: Warehouse, batch: DataFrame) -> None:
         before = tables[CURRENT_AGREEMENTS]

@@ -124,8 +124,10 @@ def alert_on_over_giving(
         additions = per_day.agg(F.sum("seconds").alias("given_seconds"))
         given = totals_after(tables, GIVEN_TIME, additions, CELL)
         scheduled = "bigint(coalesce(total_schedule_seconds, 0))"
+        first, last = given.agg(F.min("report_date"), F.max("report_date")).first()
+        days = F.col("report_date").between(first, last)
         alerts = (
-            given.join(matching(schedule_time, given.select(CELL)), CELL, "left")
+            given.join(matching(schedule_time.where(days), given.select(CELL)), CELL, "left")
             .selectExpr(
                 "parent_id",
                 "report_date",
@@ -137,8 +139,8 @@ def alert_on_over_giving(
         )
         run_together(
             tables.spark,
-            lambda: tables.upsert(GIVEN_TIME, given, given.select(CELL)),
-            lambda: tables.upsert(OVER_GIVEN_ALERTS, alerts, given.select(CELL)),
+            lambda: tables.upsert(GIVEN_TIME, given, given.select(CELL), "report_date"),
+            lambda: tables.upsert(OVER_GIVEN_ALERTS, alerts, given.select(CELL), "report_date"),
         )
 
     return start_stream("alerts", _new_agreements(raw_agreements), warehouse, update, every)

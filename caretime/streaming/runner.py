@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from caretime.operators.joins import matching
 from caretime.session import materialize, short_lived_copies, tuned
 from caretime.sources.warehouse import Warehouse
 
@@ -79,6 +78,6 @@ def totals_after(
     if table not in tables:
         return additions
     amounts = [column for column in additions.columns if column not in keys]
-    stored = matching(tables[table], additions.select(*keys))
+    stored = tables.lookup(table, additions.select(*keys))
     summed = stored.unionByName(additions).groupBy(*keys)
     return materialize(summed.agg(*(F.sum(name).alias(name) for name in amounts)))

@@ -54,6 +54,8 @@ UNUSABLE = [
     calendar(event("DTSTART;TZID=Home/Kitchen:20251001T100000")),
     calendar(event("DTSTART:20251001T100000Z", "RRULE:FREQ=FORTNIGHTLY")),
 ]
+ZONES = [("h1", "Asia/Tokyo"), ("h1", " europe/berlin"), ("h1", "Home/Kitchen"), ("h2", None)]
+ZONES += [("h3", "America/St_Johns"), ("nowhere", "UTC")]
 RULES = [
     "FREQ=DAILY;INTERVAL=3;COUNT=5",
     "FREQ=WEEKLY;BYDAY=SA,SU;UNTIL=20251130T060000Z",
@@ -130,6 +132,7 @@ def awkward_tables(seed):
     ids = [row[0] for row in agreements] + ["unknown"]
     details = [(random.choice(ids), random.choice(REASONS), stamp(), stamp()) for _ in range(300)]
     few_terms = [terms() for _ in range(4)] + [(None, None, None)]
+    homes, names = ["h1", "h2", "h3", "h4", "gone"], ["Kim", "kim ", "", None]
 
     return {
         schemas.RAW_HOUSEHOLDS: [(*row, STAMP, stamp()) for row in HOUSEHOLDS],
@@ -143,4 +146,9 @@ def awkward_tables(seed):
             lambda: random.choice([terms(), random.choice(few_terms)]),
         ),
         schemas.SCHEDULE_CHANGES: feed(24, owners[3:], lambda: [some_calendar()]),
+        schemas.HOUSEHOLD_CHANGES: feed(9, homes[1:], lambda: [random.choice(names)]),
+        schemas.PARENT_CHANGES: feed(
+            24, owners[1:], lambda: [random.choice(names), random.choice([*homes, None])]
+        ),
+        schemas.HOUSEHOLD_ZONES: [(n, *setting, STAMP) for n, setting in enumerate(ZONES)],
     }

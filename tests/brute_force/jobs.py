@@ -183,26 +183,23 @@ class Jobs(Layers):
 
     @property
     def yearly_overnights(self):
-        zone = ZoneInfo("Europe/Berlin")
-        for household, periods in self.by_household(self.effective_care_periods):
-            nights = Counter(
-                (parent, day.year)
-                for start, end, parent in periods
-                for day in days_from(start.date() - DAY, end.date() + DAY)
-                if start <= midnight(day, zone) < end
-            )
-            for (parent, year), count in nights.items():
-                total = sum(n for (_, other_year), n in nights.items() if other_year == year)
-                yield parent, year, household, count, count / total
-
-    @property
-    def lapsing_schedules(self):
-        for parent, blocks in self.blocks_of.items():
-            days = [piece for block in blocks for piece in seconds_by_day(*block)]
-            recent = sum(s for day, s in days if -182 <= (day - AS_OF.date()).days < 0)
-            upcoming = sum(s for day, s in days if 0 <= (day - AS_OF.date()).days < 182)
-            if upcoming < recent / 2:
-                yield parent, recent, upcoming
+        names, zones = {name.lower(): name for name in calendars.ZONES}, defaultdict(lambda: UTC)
+        for _, household, text, _ in sorted(self.zone_settings):
+            if name := names.get((text or "").strip().lower()):
+                zones[household] = ZoneInfo(name)
+        nights = defaultdict(lambda: defaultdict(set))
+        for parent, start, end, _ in self.effective_care_periods:
+            for evening in days_from(start.date() - 2 * DAY, end.date() + DAY):
+                if start <= midnight(evening + DAY, zones[self.home[parent]]) < end:
+                    nights[self.home[parent]][evening].add(parent)
+        for parent, household in self.home.items():
+            years = {AS_OF.year, *(evening.year for evening in nights[household])}
+            for year in years if household is not None else []:
+                carers = [who for day, who in nights[household].items() if day.year == year]
+                sole = carers.count({parent})
+                contested = sum(parent in who for who in carers) - sole
+                figures = sole, contested, len(carers), share(sole, len(carers))
+                yield parent, year, household, *figures
 
     @property
     def daily_time_local(self):
@@ -455,10 +452,60 @@ class Jobs(Layers):
 
     @property
     def incremental_daily_report(self):
-        reports = self.daily_report, self.later.daily_report
+        return self.net_differences(self.later)
+
+    def net_differences(self, other):
+        reports = self.daily_report, other.daily_report
         old, new = ({row[:2]: [row.net_time_seconds] for row in rows} for rows in reports)
         return differences(old, new)
 
+    def as_of(self, instant):
+        return Jobs(self.source_dir, (instant - 3650 * DAY, instant + 3650 * DAY))
+
+    @property
+    def advance_horizon(self):
+        return self.net_differences(self.as_of(datetime(2026, 4, 1, 6, 30, tzinfo=UTC)))
+
+    @cached_property
+    def with_later_members(self):
+        columns = self.columns["raw_parents"], self.columns["raw_households"]
+        return Jobs(
+            self.source_dir,
+            parents=after_changes(self.parents, self.parent_changes, columns[0]),
+            households=after_changes(self.households, self.household_changes, columns[1]),
+        )
+
+    @property
+    def merge_parent_changes(self):
+        reports = self.daily_report, self.with_later_members.daily_report
+        states = ({row[:2]: [row] for row in rows} for rows in reports)
+        for *cell, action, old, new in differences(*states):
+            final = (*new[2:5], new.net_time_seconds) if new else [None] * 4
+            yield *cell, action, old and old.household_id, *final
+
+    @cached_property
+    def after_erasure(self):
+        last_op = {c.id: c.op for c in sorted(self.parent_changes, key=lambda c: c[0])}
+        erased = {parent for parent, op in last_op.items() if op == "delete"}
+        theirs = {row.id for row in self.agreements if erased & set(row[1:3])}
+
+        def anonymous(row):
+            giver, receiver = (None if parent in erased else parent for parent in row[1:3])
+            return row._replace(from_parent_id=giver, to_parent_id=receiver)
+
+        return Jobs(
+            self.source_dir,
+            parents=[row for row in self.parents if row[0] not in erased],
+            schedules=[row for row in self.schedules if row[0] not in erased],
+            agreements=list(map(anonymous, self.agreements)),
+            details=[row for row in self.details if row[0] not in theirs],
+        )
+
+    @property
+    def erase_departed_parents(self):
+        for (table, old), new in zip(self.stored.items(), self.after_erasure.stored.values()):
+            yield table, len(old), len(new), len(set(old) - set(new)), len(set(new) - set(old))
+
     @property
     def resume_build(self):
         return [

@@ -20,7 +20,13 @@ RAW = {
     "raw_additional_agreements": "agreements",
     "raw_additional_agreements_details": "details",
 }
-FEEDS = {"raw_agreement_changes": "agreement_changes", "raw_schedule_changes": "schedule_changes"}
+FEEDS = {
+    "raw_agreement_changes": "agreement_changes",
+    "raw_schedule_changes": "schedule_changes",
+    "raw_household_changes": "household_changes",
+    "raw_parent_changes": "parent_changes",
+    "raw_household_zones": "zone_settings",
+}
 
 MEMBER = "report_date parent_id parent_name household_id household_name"
 Agreement = namedtuple(
@@ -150,8 +156,8 @@ def counted(rows):
 
 
 class Layers:
-    def __init__(self, source_dir, **replaced):
-        self.source_dir, self.columns = source_dir, {}
+    def __init__(self, source_dir, horizon=HORIZON, **replaced):
+        self.source_dir, self.horizon, self.columns = source_dir, horizon, {}
         for table, short in (RAW | FEEDS).items():
             stored = parquet.read_table(f"{source_dir}/{table}.parquet")
             self.columns[table] = stored.column_names
@@ -199,7 +205,7 @@ class Layers:
 
     @cached_property
     def calendar_occurrences(self):
-        return self.occurrences(HORIZON)
+        return self.occurrences(self.horizon)
 
     @property
     def occurrences_between(self):

@@ -81,6 +81,10 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _plain(value):
     if isinstance(value, (list, dict)):
         return tuple(map(_plain, value.values() if isinstance(value, dict) else value))

@@ -1,5 +1,7 @@
 """The commands as an operator would run them."""
 
+import pytest
+
 from caretime.cli import main
 from caretime.layers import tables
 from caretime.plans.publish import publication_summary
@@ -52,3 +54,27 @@ def test_commands_build_a_part_and_query_it(spark, sources, tmp_path, capsys):
     left_out = "bronze_parents ANTI JOIN result_all_parents USING (parent_id)"
     assert main(["sql", root, f"SELECT count(*) || ' left out' FROM {left_out}"]) == 0
     assert "3 left out" in capsys.readouterr().out
+
+
+def test_a_statements_whole_result_is_kept(warehouse):
+    assert main(["sql", warehouse.root, "SELECT repeat(id, 100) AS text FROM range(300)"]) == 0
+    assert_same_rows(warehouse["result_sql"], [(str(n) * 100,) for n in range(300)])
+
+
+def test_a_job_works_on_the_warehouse_with_the_options_given(warehouse, brute_force):
+    expected = brute_force("awkward")
+
+    def query(job, *options):
+        assert main(["query", warehouse.root, expected.source_dir, job, *options]) == 0
+        return warehouse[f"result_{job}"]
+
+    query("daily_report", "--as-of", "2026-01-01")
+    assert tables.REPORT in warehouse and tables.PARENTS not in warehouse
+    assert_same_rows(query("run_checks", "--as-of", "2026-01-01"), expected.run_checks)
+    assert tables.PARENTS in warehouse
+
+    blocks = query("occurrences_between", "--start", "2025-06-01", "--end", "2025-07-01")
+    within = expected.occurrences((at("2025-06-01"), at("2025-07-01")))
+    assert_same_rows(blocks.drop("seconds_in_window"), within)
+    with pytest.raises(SystemExit, match="takes no zone"):
+        query("all_parents", "--zone", "UTC")

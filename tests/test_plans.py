@@ -9,16 +9,25 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from caretime.analytics.statements import month_totals
 from caretime.cli import main
 from caretime.layers import gold, tables
 from caretime.layers.storing import load
-from caretime.plans import build, checking, current_agreements, incremental, publish
+from caretime.plans import build, checking, current_agreements, erasure, incremental, publish
 from caretime.plans.backfill import backfill_month
+from caretime.plans.inventory import catalog_profile, rebuild_summary
 from caretime.snapshot import DEFAULT_AS_OF, Snapshot
 from caretime.sources.raw import MissingColumnError
-from caretime.sources.schemas import AGREEMENT_CHANGES, RAW_DETAILS, SCHEDULE_CHANGES
+from caretime.sources.schemas import (
+    AGREEMENT_CHANGES,
+    HOUSEHOLD_CHANGES,
+    PARENT_CHANGES,
+    RAW_DETAILS,
+    SCHEDULE_CHANGES,
+)
 from caretime.sources.warehouse import Warehouse
 from tests.brute_force.jobs import Jobs
+from tests.brute_force.layers import grouped
 from tests.helpers import assert_same_rows, at, raw_frame, rows_of, write_sources
 
 
@@ -80,9 +89,37 @@ def test_a_load_time_can_be_given(spark):
     assert rows_of(stamped) == [(0, at("2025-05-05"), "bronze")]
 
 
-def test_readers_can_ask_for_the_newest_days_first(original, expected):
-    in_order = sorted(expected.daily_report, key=lambda row: (-row[0].toordinal(), row[3], row[1]))
-    assert rows_of(load(original, tables.REPORT, ordered=True)) == in_order
+@pytest.mark.parametrize(
+    "table, key",
+    [
+        (tables.SCHEDULE_DATES, lambda row: row[:2]),
+        (tables.SCHEDULE_TIME, lambda row: (-row[0].toordinal(), row[3], row[1])),
+        (tables.ADDITIONAL_TIME, lambda row: (-row[0].toordinal(), row[1] or "")),
+        (tables.REPORT, lambda row: (-row[0].toordinal(), row[3], row[1])),
+    ],
+)
+def test_readers_can_ask_for_a_table_in_order(original, expected, table, key):
+    rows = rows_of(load(original, table, ordered=True))
+    assert list(map(key, rows)) == sorted(map(key, expected.stored[table]))
+    assert_same_rows(rows, expected.stored[table])
+
+
+def test_month_totals_add_up_the_report(original, expected):
+    months = grouped(expected.daily_report, lambda row: row[0].replace(day=1))
+    figures = {month: [(1, r[10], abs(r[8]), r[12]) for r in months[month]] for month in months}
+    totals = [(month, *map(sum, zip(*rows))) for month, rows in figures.items()]
+    assert_same_rows(month_totals(original[tables.REPORT]), totals)
+
+
+def test_a_rebuild_summary_counts_repeats_and_tells_nulls_apart(spark, warehouse):
+    old, new = (
+        spark.createDataFrame(rows, "a string, b string")
+        for rows in ([("x", None), ("y", "y")], [(None, "x"), (None, "x"), ("y", "y")])
+    )
+    warehouse.replace("changed", new)
+    warehouse.replace("same", old)
+    summary = rebuild_summary({"changed": old, "same": old}, warehouse, ["changed"])
+    assert_same_rows(summary, [("changed", "rebuilt", 2, 3, 1), ("same", "kept", 2, 2, 0)])
 
 
 def test_resuming_keeps_the_builds_tables_and_horizon(spark, built, sources, monkeypatch, caplog):
@@ -115,6 +152,43 @@ def test_changes_in_any_order_lead_to_the_tables_of_a_full_refresh(built, data,
     assert_holds(built, expected.later)
 
 
+def test_one_change_reads_only_its_month_of_the_daily_tables(spark, built):
+    for table in (tables.SCHEDULE_TIME, tables.ADDITIONAL_TIME, tables.REPORT):
+        for file in Path(*built.folders(table)).glob("*/*.parquet"):
+            if not file.parent.name.endswith("2025-10-01"):
+                file.write_text("Deliberately corrupted for the test.")
+    when, period = at("2026-01-05"), "[2025-10-09 10:00:00,2025-10-09 11:00:00)"
+    inserted = (1, "insert", "new", "p1", "p2", period, when, when, when)
+    change = raw_frame(spark, AGREEMENT_CHANGES, [inserted])
+    restated = incremental.update_report(built, change, raw_frame(spark, SCHEDULE_CHANGES, []))
+    moved = restated.selectExpr("parent_id", "new_net_seconds - old_net_seconds")
+    assert_same_rows(moved, [("p1", -3600), ("p2", 3600)])
+
+
+def test_advancing_in_steps_leads_to_the_tables_of_a_full_refresh(built, expected):
+    incremental.advance_horizon(built, at("2031-05-05"))
+    assert main(["advance", built.root, "--as-of", "2035-10-12T06:00"]) == 0
+    assert incremental.advance_horizon(built, at("2035-10-12T06:00")).isEmpty()
+    assert_holds(built, expected.as_of(at("2035-10-12T06:00")))
+
+
+def test_member_changes_in_any_order_lead_to_the_tables_of_a_full_refresh(built, data, expected):
+    feeds = data.raw(PARENT_CHANGES), data.raw(HOUSEHOLD_CHANGES)
+    incremental.merge_member_changes(built, *(feed.where("change_id % 2 = 1") for feed in feeds))
+    assert main(["members", built.root, data.source_dir]) == 0
+    assert incremental.merge_member_changes(built, *feeds).isEmpty()
+    assert_holds(built, expected.with_later_members)
+
+
+def test_an_erasure_names_the_earlier_folders_and_leaves_none_of_its_own(built, data, expected):
+    earlier = {str(folder) for folder in Path(built.root).glob("[bsgq]*/*")}
+    departed = erasure.departed_parents(data.raw(PARENT_CHANGES))
+    for _ in range(2):
+        assert set(erasure.erase_parents(built, departed)) == earlier
+    assert len(list(Path(built.root).glob("[bsgq]*/*"))) == 2 * len(earlier)
+    assert_holds(built, expected.after_erasure)
+
+
 def test_a_stopped_update_changes_nothing_and_can_be_run_again(built, data, expected, monkeypatch):
     before = folders(built)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -142,6 +216,8 @@ def test_a_backfill_writes_one_month_and_can_be_repeated(built, data, expected):
     assert [folder.name[-10:] for folder in written] == ["2025-10-01"]
     kept = [row for row in expected.daily_report if row[0].day == 1 or f"{row[0]:%y%m}" == "2510"]
     assert_same_rows(load(built, tables.REPORT), kept)
+    with pytest.raises(ValueError, match="undo the backfill of 2025-10"):
+        main(["update", built.root, data.source_dir])
 
 
 def test_every_row_is_published_or_quarantined_and_a_stop_keeps_both_tables(built, expected):
@@ -175,3 +251,39 @@ def test_the_check_command_fails_on_errors_and_their_rows_can_be_fetched(built,
     assert built[checking.CHECK_RESULTS].count() == 102
     failing = checking.failing_rows(built, tables.ADDITIONAL_TIME, "over_given")
     assert_same_rows(failing, expected.over_given)
+
+
+def test_stored_failures_are_whole_and_replace_those_of_the_last_run(built, expected):
+    checking.store_failures(built)
+    records = rows_of(checking.failures_by_record(built))
+    per_check = grouped(records, lambda record: record[:2])
+    outcomes = expected.source_checks + expected.bronze_checks + expected.silver_checks
+    outcomes += expected.gold_checks
+    outcomes += [(tables.ADDITIONAL_TIME, "over_given", len(expected.over_given))]
+    assert_same_rows(
+        [(*check, sum(record[4] for record in own)) for check, own in per_check.items()],
+        [outcome[:3] for outcome in outcomes if outcome[2]],
+    )
+    over_given = [record[2:4] for record in per_check[tables.ADDITIONAL_TIME, "over_given"]]
+    assert_same_rows(over_given, [row[:2] for row in expected.over_given])
+    assert (tables.PARENTS, "not_null_parent_name", "p5", None, 1) in records
+
+    homeless = (tables.PARENTS, "relationships_household_id")
+    stored = tables.without_audit(checking.stored_failures(built, *homeless))
+    assert_same_rows(stored, [row for row in expected.parents if row.household_id == "gone"])
+    built.replace(tables.PARENTS, built[tables.PARENTS].where("household_id != 'gone'"))
+    checking.store_failures(built)
+    assert checking.stored_failures(built, *homeless).isEmpty()
+
+
+def test_all_tables_can_be_read_by_name_in_another_session(spark, built, expected):
+    assert main(["catalog", built.root, "care"]) == 0
+    profile = catalog_profile(spark.newSession(), "care", build.TABLES)
+    assert_same_rows(
+        profile.select("table_name", "n_rows", "n_null"),
+        [
+            (table, len(column), column.count(None))
+            for table, rows in expected.stored.items()
+            for column in zip(*rows)
+        ],
+    )

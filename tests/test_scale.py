@@ -1,15 +1,21 @@
 """Properties of the physical plans that decide whether the jobs hold up on large, skewed data."""
 
+import math
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from caretime.analytics import care, trading
+from caretime.layers import gold
+from caretime.layers.queries import bronze_parents
+from caretime.layers.storing import store
+from caretime.layers.tables import REPORT
 from caretime.operators import joins
 from caretime.quality.validation import classify_agreements
+from caretime.session import spread
 from caretime.snapshot import Snapshot
-from tests.helpers import settings
+from tests.helpers import plan_of, settings
 
 # Nothing is small enough to broadcast, and a few kilobytes count as a skewed partition.
 AS_IF_LARGE = {
@@ -21,10 +27,6 @@ AS_IF_LARGE = {
 }
 
 
-def plan_of(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 def final_plan_of(frame):
     frame.collect()
     return plan_of(frame).split("== Initial Plan ==")[0]
@@ -37,18 +39,66 @@ def data(spark, sources):
 
 def test_the_way_to_the_report_has_no_python_no_cross_join_and_no_guessed_broadcast(data):
     for frame in (data.schedule_time, data.report):
-        assert not re.search("Python|Pandas|Cartesian|NestedLoop|Broadcast", plan_of(frame))
+        assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan_of(frame))
+    assert "Broadcast" not in plan_of(data.schedule_time)
+
+
+def test_the_report_broadcasts_its_dates_only_if_they_are_few(spark, sources, data, monkeypatch):
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_KEYS", 10)
+    shuffled = Snapshot(spark, sources["sample"]).report
+    assert "Broadcast" not in plan_of(shuffled)
+    assert shuffled.count() == data.members.count() * data.spine.count()
 
 
 def test_the_reports_rows_are_made_after_the_last_shuffle(data):
     plan = plan_of(data.report)
-    assert plan.index("Generate") < plan.index("Exchange")
+    assert plan.index("BroadcastHashJoin") < plan.index("Exchange")
+
+
+def test_the_reports_rows_are_written_without_being_sorted(spark, data, warehouse):
+    store(warehouse, REPORT, data.report_by_month)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = executions.last().physicalPlanDescription()
+    assert plan.index("WriteFiles") < plan.index("BroadcastHashJoin") < plan.index("Sort")
+
+
+def test_the_reports_tasks_follow_its_size(spark, sources, monkeypatch):
+    monkeypatch.setattr(gold, "_REPORT_ROWS_PER_TASK", 2000)
+    report = Snapshot(spark, sources["sample"]).report
+    assert report.rdd.getNumPartitions() == math.ceil(report.count() / 2000)
 
 
-def test_expansion_reads_two_columns_and_shuffles_twice(data):
+def test_separate_stays_of_one_day_are_never_paired(spark):
+    def stays(ids, seconds):
+        ends = "timestamp_seconds(2 * id)", f"timestamp_seconds(2 * id + {seconds})"
+        return ids.selectExpr(f"{seconds} + id % 2", *ends).toDF("parent_id", "start_at", "end_at")
+
+    blocks = stays(spark.range(40_000), 1).union(stays(spark.range(1), 10))
+    parents = spark.range(20).selectExpr("id AS parent_id", "'h' AS household_id")
+    conflicts = care.conflicts(blocks, parents)
+    pairing = next(line for line in plan_of(conflicts).splitlines() if "Join" in line)
+    assert "number#" in pairing and pairing.endswith("Inner")
+    assert conflicts.count() == 5
+
+
+def test_a_job_leaves_the_sessions_settings_as_they_were(spark, sources):
+    session = spark.newSession()
+    before = session.conf.getAll
+    bronze_parents(session, sources["sample"]).count()
+    assert session.conf.getAll == before
+
+
+def test_expansion_reads_two_columns_and_deals_out_calendars_and_then_their_rules(data):
     plan = plan_of(data.occurrences)
     assert "ReadSchema: struct<parent_id:string,calendar:string>" in plan
-    assert plan.count("Exchange") == 2
+    assert (plan.count("Exchange"), plan.count("Exchange RoundRobin")) == (3, 2)
+
+
+def test_spreading_a_large_scan_does_not_narrow_it(spark, data):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        scan = data.schedules.select("calendar")
+        assert spread(scan).rdd.getNumPartitions() >= scan.rdd.getNumPartitions() > 16
 
 
 def test_no_timeline_window_holds_a_keys_whole_history(data):

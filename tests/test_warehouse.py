@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 
 from caretime.session import materialize, run_together, short_lived_copies
 from caretime.sources.warehouse import Warehouse
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, plan_of
 
 JULY, AUGUST = date(2025, 7, 9), date(2025, 8, 1)
 
@@ -55,9 +55,9 @@ def test_readers_keep_the_version_they_opened(spark, warehouse):
     assert (opened.count(), warehouse["t"].count()) == (3, 2)
 
 
-@pytest.mark.parametrize("max_patches, n_folders", [(16, 8), (2, 1)])
-def test_upserts_replace_delete_and_restore_rows(spark, tmp_path, max_patches, n_folders):
-    warehouse = Warehouse(spark, str(tmp_path), max_patches)
+@pytest.mark.parametrize("merge_every, n_folders", [(16, 8), (3, 5), (2, 3)])
+def test_upserts_replace_delete_and_restore_rows(spark, tmp_path, merge_every, n_folders):
+    warehouse = Warehouse(spark, str(tmp_path), merge_every)
 
     def upsert(keys, *rows):
         replacing = spark.createDataFrame(list(zip(keys)), "key string")
@@ -83,6 +83,45 @@ def test_replacing_a_month_also_replaces_its_upserts(spark, warehouse):
     assert_same_rows(warehouse["t"], [(AUGUST, 2)])
 
 
+def test_forty_upserts_never_rewrite_the_base(spark, warehouse):
+    warehouse.replace("t", spark.range(1000).selectExpr("id", "0L AS version"))
+    [base] = warehouse.folders("t")
+    for n in range(1, 41):
+        rows = spark.range(n, n + 2, numPartitions=1).selectExpr("id", f"{n}L AS version")
+        warehouse.upsert("t", rows, rows.select("id"))
+    assert warehouse.folders("t")[0] == base and len(warehouse.folders("t")) == 11
+    assert_same_rows(warehouse["t"], [(n, min(n, 40) if n <= 41 else 0) for n in range(1000)])
+
+
+def test_untouched_months_are_read_without_a_join(spark, warehouse):
+    warehouse.replace("t", days(spark, (JULY, 1), (AUGUST, 1)), by_month_of="day")
+    warehouse.upsert("t", days(spark, (JULY, 2)), days(spark, (JULY, 2)).select("day"))
+    assert "Join" in plan_of(warehouse.read("t", month=JULY))
+    assert "Join" not in plan_of(warehouse.read("t", month=AUGUST))
+    assert_same_rows(warehouse["t"], [(JULY, 2), (AUGUST, 1)])
+
+
+def test_catalog_names_follow_every_change_in_another_session(spark, warehouse):
+    reader = spark.newSession()
+    warehouse.replace("t", days(spark), by_month_of="day")
+    warehouse.keep_in_catalog("followed", ["t"])
+    assert reader.table("followed.t").dtypes == [("day", "date"), ("value", "int")]
+    warehouse.replace("t", days(spark, (JULY, 1), (AUGUST, 1)), by_month_of="day")
+    assert reader.sql("SELECT * FROM followed.t").count() == 2
+    Warehouse(spark, warehouse.root).upsert("t", days(spark), days(spark, (JULY, 0)).select("day"))
+    assert_same_rows(reader.sql("SELECT * FROM followed.t"), [(AUGUST, 1)])
+
+
+def test_only_the_runs_own_history_is_discarded(spark, warehouse):
+    Warehouse(spark, warehouse.root).replace("t", spark.range(1))
+    earlier = warehouse.folders("t")
+    for size in (2, 3):
+        warehouse.replace("t", spark.range(size))
+    assert warehouse.discard_history("t") == earlier
+    left = {str(folder) for folder in Path(warehouse.root, "t").iterdir()}
+    assert left == {*earlier, *warehouse.folders("t")}
+
+
 def test_misuse_is_refused(spark, warehouse):
     rows = pairs(spark, ("a", 1))
     with pytest.raises(KeyError):
