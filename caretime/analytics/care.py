@@ -5,10 +5,20 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caretime.functions.clock import SECONDS_PER_DAY, as_utc, day_of, midnight, seconds_between
+from caretime.calendars.horizon import Horizon
+from caretime.calendars.recurrence import expand_events
+from caretime.functions.clock import (
+    SECONDS_PER_DAY,
+    as_utc,
+    day_of,
+    iana_zones,
+    midnight,
+    seconds_between,
+)
 from caretime.layers.silver import ledger_entries
-from caretime.operators.joins import union_all, with_group_totals
+from caretime.operators.joins import join_on, union_all
 from caretime.operators.periods import daily_overlap, split_months, with_days
+from caretime.operators.running import with_running
 from caretime.operators.timeline import merge_pieces, rejoin_months, sweep, with_previous
 from caretime.session import materialize
 
@@ -76,18 +86,25 @@ def daily_coverage(occurrences: DataFrame, parents: DataFrame) -> DataFrame:
 def conflicts(occurrences: DataFrame, parents: DataFrame) -> DataFrame:
     """The periods that stays of two parents of one household share.
 
-    Of two overlapping stays, one begins within the other. A stay's start is therefore matched only
-    against the household's stays that cover that day, and each conflict is found once.
+    Of two overlapping stays, one begins within the other. With a household's stays numbered in
+    order of their starts, those that begin within a stay have consecutive numbers. So only pairs
+    that do overlap are ever formed, and each of them once.
     """
-    own = stays(occurrences).select("parent_id", "start_at", "end_at")
-    own = materialize(_with_household(own, parents))
-    stay = "struct(start_at, parent_id, end_at)"
-    running = with_days(own, "start_at", "end_at", "day")
-    beginning = own.withColumn("day", day_of("start_at"))
+    own = _with_household(stays(occurrences), parents)
+    own = materialize(own.selectExpr("household_id", "struct(start_at, parent_id, end_at) AS stay"))
+    edges = own.selectExpr("*", "stack(2, stay.start_at, 1, stay.end_at, 0) AS (at, is_start)")
+    begun = {"n_begun": ("sum", F.col("is_start"))}
+    numbered = with_running(edges, _HOUSEHOLD, ["at", "is_start", "stay"], before=begun)
+    numbered = materialize(
+        numbered.groupBy("household_id", "stay").agg(
+            F.min("n_begun").alias("number"), (F.max("n_begun") - 1).alias("last_within")
+        )
+    )
+    overlapped = numbered.where("number < last_within").selectExpr(
+        "household_id", "stay AS earlier", "explode(sequence(number + 1, last_within)) AS number"
+    )
     return (
-        running.selectExpr("household_id", "day", f"{stay} AS earlier")
-        .join(beginning.selectExpr("household_id", "day", f"{stay} AS later"), [*_HOUSEHOLD, "day"])
-        .where("earlier < later AND later.start_at < earlier.end_at")
+        overlapped.join(numbered.withColumnRenamed("stay", "later"), [*_HOUSEHOLD, "number"])
         .selectExpr(
             "least(earlier.parent_id, later.parent_id) AS parent_a",
             "greatest(earlier.parent_id, later.parent_id) AS parent_b",
@@ -166,41 +183,81 @@ def handovers(occurrences: DataFrame, accepted: DataFrame, parents: DataFrame) -
     )
 
 
+def household_zones(settings: DataFrame) -> DataFrame:
+    """Each household's ``zone``: the last that it set and that exists, whatever its case."""
+    known = iana_zones(settings.sparkSession)
+    spellings = F.str_to_map(F.lit(",".join(f"{zone.lower()}:{zone}" for zone in known)))
+    zone = F.try_element_at(spellings, F.lower(F.trim("time_zone")))
+    valid = settings.withColumn("zone", zone).where("zone IS NOT NULL")
+    return valid.groupBy("household_id").agg(F.max_by("zone", "setting_id").alias("zone"))
+
+
 def overnights(
-    occurrences: DataFrame, accepted: DataFrame, parents: DataFrame, zone: str
+    occurrences: DataFrame, accepted: DataFrame, parents: DataFrame, zones: DataFrame, year: int
 ) -> DataFrame:
-    """Per parent and year, the midnights of ``zone`` at which they really have the child.
+    """Per parent and year, the nights on which they really have the child.
 
-    A night counts toward the year of the morning on which it ends.
+    A night is decided at midnight in the household's zone, by default UTC, and belongs to the year
+    of its evening. It is one of a parent's ``sole_nights``, or ``contested_nights`` if others have
+    the child too; ``household_nights`` counts it once either way. Every parent has a row for each
+    year in which their household has a night, and for ``year`` in any case.
     """
     care = _with_household(_care_pieces(occurrences, accepted), parents)
-    night = midnight("morning", zone)
-    nights = (
-        with_days(care, "start_at", "end_at", "morning", zone)
+    care = join_on(care, zones, _HOUSEHOLD, "left").fillna({"zone": "UTC"})
+    night = midnight("morning", F.col("zone"))
+    claims = materialize(
+        with_days(care, "start_at", "end_at", "morning", F.col("zone"))
         .where((F.col("start_at") <= night) & (night < F.col("end_at")))
-        .groupBy("parent_id", F.year("morning").alias("report_year"), "household_id")
-        .agg(F.count("*").alias("nights"))
+        .selectExpr("household_id", "year(morning - 1) AS report_year", "morning", "parent_id")
     )
-    shared = with_group_totals(
-        materialize(nights), ["household_id", "report_year"], household_nights=F.sum("nights")
+    annual = ["household_id", "report_year"]
+    nights = claims.groupBy(*annual, "morning").agg(F.count("*").alias("n_claims"))
+    own = (
+        join_on(claims, nights, [*annual, "morning"])
+        .groupBy("parent_id", "report_year")
+        .agg(F.expr("count_if(n_claims = 1) AS sole"), F.expr("count_if(n_claims > 1) AS shared"))
+    )
+    members = parents.where("household_id IS NOT NULL").select("parent_id", "household_id")
+    years = union_all([nights, members.select("household_id", F.lit(year).alias("report_year"))])
+    years = years.groupBy(annual).agg(F.count("morning").alias("household_nights"))
+    return (
+        join_on(members, years, _HOUSEHOLD)
+        .join(own, ["parent_id", "report_year"], "left")
+        .selectExpr(
+            "parent_id",
+            "report_year",
+            "household_id",
+            "zeroifnull(sole) AS sole_nights",
+            "zeroifnull(shared) AS contested_nights",
+            "household_nights",
+            "try_divide(zeroifnull(sole), household_nights) AS sole_share",
+        )
     )
-    return shared.selectExpr(*nights.columns, "nights / household_nights AS household_share")
-
 
-def lapsing_schedules(occurrences: DataFrame, as_of: datetime, reach: timedelta) -> DataFrame:
-    """The parents with under half as much time in the ``reach`` after ``as_of`` as before it."""
 
-    def seconds_within(start: datetime, end: datetime) -> Column:
-        ends = F.greatest("start_at", F.lit(as_utc(start))), F.least("end_at", F.lit(as_utc(end)))
-        return F.sum(F.greatest(seconds_between(*ends), F.lit(0)))
+def lapsing_schedules(events: DataFrame, as_of: datetime, reach: timedelta) -> DataFrame:
+    """The parents whose regular plan ends within ``reach`` of ``as_of``, before or after it.
 
+    The regular plan is the kind of events, ``repeating``, ``yearly`` or ``single``, that gives the
+    parent most time within that reach. So a yearly holiday or a stray visit does not hide the end
+    of a weekly plan. ``days_left`` is negative once ``plan_ends_at`` has passed.
+    """
+    as_of = as_utc(as_of)
+    kind = """CASE WHEN rrule IS NULL OR recurrence_at IS NOT NULL THEN 'single'
+                   WHEN contains(upper(rrule), 'FREQ=YEARLY') THEN 'yearly' ELSE 'repeating' END"""
+    ahead = Horizon(as_of - reach, Horizon.around(as_of + reach).end)
+    blocks = expand_events(events.withColumn("plan", F.expr(kind)), ["parent_id", "plan"], ahead)
+    within = F.greatest("start_at", F.lit(as_of - reach)), F.least("end_at", F.lit(as_of + reach))
+    plans = blocks.groupBy("parent_id", "plan").agg(
+        F.sum(F.greatest(seconds_between(*within), F.lit(0))).alias("seconds"),
+        F.max("end_at").alias("plan_ends_at"),
+    )
     return (
-        occurrences.groupBy("parent_id")
-        .agg(
-            seconds_within(as_of - reach, as_of).alias("recent_seconds"),
-            seconds_within(as_of, as_of + reach).alias("upcoming_seconds"),
-        )
-        .where("2 * upcoming_seconds < recent_seconds")
+        plans.groupBy("parent_id")
+        .agg(F.max(F.struct("seconds", "plan_ends_at", "plan")).alias("regular"))
+        .select("parent_id", "regular.plan", "regular.plan_ends_at")
+        .where(F.col("plan_ends_at") <= as_of + reach)
+        .withColumn("days_left", F.datediff(day_of("plan_ends_at"), F.lit(as_of.date())))
     )
 
 

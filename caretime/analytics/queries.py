@@ -3,12 +3,18 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caretime.analytics import audits, care, history, sketches, statements, trading
-from caretime.calendars.horizon import Horizon
+from caretime.calendars.parsing import typed_events
 from caretime.layers import bronze, silver
 from caretime.snapshot import DEFAULT_AS_OF, Snapshot
-from caretime.sources.schemas import AGREEMENT_CHANGES, RAW_AGREEMENTS, SCHEDULE_CHANGES
+from caretime.sources.schemas import (
+    AGREEMENT_CHANGES,
+    HOUSEHOLD_ZONES,
+    RAW_AGREEMENTS,
+    SCHEDULE_CHANGES,
+)
 from caretime.sources.warehouse import Warehouse
 
 AGREEMENT_HISTORY = "agreement_history"
@@ -60,23 +66,23 @@ def handovers(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS
 
 
 def yearly_overnights(
-    spark: SparkSession,
-    source_dir: str,
-    zone: str = "Europe/Berlin",
-    as_of: datetime = DEFAULT_AS_OF,
+    spark: SparkSession, source_dir: str, zone: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """The nights per year that the child spends with each parent, as support formulas count."""
+    """Each parent's sole and contested nights per year, in their household's zone or ``zone``."""
     data = Snapshot(spark, source_dir, as_of)
-    return care.overnights(data.occurrences, data.accepted, data.parents, zone)
+    if zone:
+        zones = data.parents.select("household_id", F.lit(zone).alias("zone")).distinct()
+    else:
+        zones = care.household_zones(data.raw(HOUSEHOLD_ZONES))
+    return care.overnights(data.occurrences, data.accepted, data.parents, zones, as_of.year)
 
 
 def lapsing_schedules(
     spark: SparkSession, source_dir: str, weeks: int = 26, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """The parents whose calendar is running out, so that they can be asked to renew it."""
-    reach = timedelta(weeks=weeks)
-    blocks = Snapshot(spark, source_dir).occurrences_within(Horizon(as_of - reach, as_of + reach))
-    return care.lapsing_schedules(blocks, as_of, reach)
+    """The parents whose regular plan is running out, so that they can be asked to renew it."""
+    events = typed_events(Snapshot(spark, source_dir).calendars, ["parent_id"])
+    return care.lapsing_schedules(events, as_of, timedelta(weeks=weeks))
 
 
 def daily_time_local(

@@ -1,93 +1,58 @@
 """Finding, for each period, the most recently recorded earlier period that contains it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretime.functions.clock import day_of, midnight, seconds_between
-from caretime.operators.joins import join_on, union_all
+from caretime.functions.clock import day_of
+from caretime.operators.joins import union_all, with_group_totals
 from caretime.operators.periods import with_days
 from caretime.operators.running import with_running
-from caretime.session import materialize
 
 _CELL = ["key", "day"]
 # The least value belongs to the latest holder, and among equally late ones to the least id.
 _RANK = "struct(-unix_micros(recorded_at) AS age, id AS holder_id)"
 
 
-def latest_containing(seekers: DataFrame, holders: DataFrame, crowd: int = 2048) -> DataFrame:
+def latest_containing(seekers: DataFrame, holders: DataFrame) -> DataFrame:
     """``id`` and ``holder_id`` for each seeker that lies within an earlier holder of its key.
 
-    Both sides have ``id``, ``key``, ``start_at`` and ``end_at`` in whole seconds, and a non-null
-    ``recorded_at``. The holder recorded last wins, then the least id.
+    Both sides have ``id``, ``key``, ``start_at``, ``end_at`` and a non-null ``recorded_at``. The
+    holder recorded last wins, then the least id.
 
-    A seeker meets only the holders that cover the day it starts on. They are compared directly
-    where that key and day has at most ``crowd`` rows on one side, and by an exact method that forms
-    no pairs where it has more. The result does not depend on ``crowd``.
+    A seeker meets only the holders that cover the day it starts on, and no pairs are formed. The
+    n rows of a key and day are numbered by start and by end, and each becomes at most log2(n)
+    squared rows in which both inequalities are equal keys. What is left is a running minimum in
+    the order of recording.
     """
     seekers = seekers.withColumn("day", day_of("start_at"))
     holders = with_days(holders, "start_at", "end_at", "day").withColumn("rank", F.expr(_RANK))
-    many_seekers, many_holders = (
-        side.groupBy(_CELL).count().where(F.col("count") > crowd).select(_CELL)
-        for side in (seekers, holders)
+    both = union_all([seekers, holders]).withColumns(
+        {"is_seeker": F.isnull("rank"), "end_from_last": -F.unix_micros("end_at")}
     )
-    crowded = materialize(many_seekers.join(many_holders, _CELL))
-    if crowded.isEmpty():
-        return _best(_by_comparing(seekers, holders))
-    calm = _by_comparing(join_on(seekers, crowded, _CELL, "left_anti"), holders)
-    rest = _by_halving(*(join_on(side, crowded, _CELL, "left_semi") for side in (seekers, holders)))
-    return _best(calm.unionByName(rest))
-
-
-def _best(found: DataFrame) -> DataFrame:
-    return found.groupBy("id").agg(F.min("rank")["holder_id"].alias("holder_id"))
+    both = with_group_totals(both, _CELL, n_rows=F.count("*"), n_holders=F.count("rank"))
+    both = both.where("0 < n_holders AND n_holders < n_rows")
 
+    # A holder contains a seeker if it comes before it in both of these orders.
+    for place, bound in (("by_start", "start_at"), ("by_end", "end_from_last")):
+        both = with_running(both, _CELL, [bound, "is_seeker", "id"], {place: ("sum", F.lit(1))})
+    for place in ("by_start", "by_end"):
+        both = both.withColumn(place, F.explode(_forks(place)))
 
-def _by_comparing(seekers: DataFrame, holders: DataFrame) -> DataFrame:
-    offers = holders.selectExpr(*_CELL, "rank", "struct(start_at, end_at, recorded_at) AS holder")
-    return (
-        seekers.join(offers, _CELL)
-        .where("holder.start_at <= start_at AND end_at <= holder.end_at")
-        .where("holder.recorded_at < recorded_at")
-        .select("id", "rank")
-    )
+    # A seeker's null rank sorts it ahead of the holders recorded at the same instant.
+    keys, order = [*_CELL, "by_start", "by_end"], ["recorded_at", "rank", "id"]
+    offers = with_running(both.select(*keys, *order), keys, order, {"best": ("min", F.col("rank"))})
+    found = offers.where("rank IS NULL AND best IS NOT NULL")
+    return found.groupBy("id").agg(F.min("best")["holder_id"].alias("holder_id"))
 
 
-def _by_halving(seekers: DataFrame, holders: DataFrame) -> DataFrame:
-    """Turn both inequalities into equal keys, which leaves a running minimum in recording order.
+def _forks(place: str) -> Column:
+    """Keys that a holder at place x and a seeker at place y share only if x < y.
 
-    If x < y, exactly one bit is 0 in x and 1 in y with all higher bits equal. So x lists its zero
-    bits and y its one bits, each with the bits above it, and they share an entry only if x < y.
+    Then exactly one bit is 0 in x and 1 in y with all higher bits equal. So x lists its zero bits
+    and y its one bits, each with the bits above it.
     """
-
-    def forks(rows: DataFrame, start: tuple[str, int], end: tuple[str, int]) -> DataFrame:
-        for name, (number, bit) in (("start", start), ("end", end)):
-            places = f"sequence(0, length(bin({name}_limit + 1)) - 1)"
-            entries = f"""transform(filter({places}, place -> getbit({number}, place) = {bit}),
-                                    place -> shiftright({number}, place + 1) * 64 + place)"""
-            rows = rows.withColumn(f"{name}_fork", F.explode(F.expr(entries)))
-        return rows.select(*_CELL, "start_fork", "end_fork", "recorded_at", "rank", "id")
-
-    both = union_all([seekers, holders]).withColumns(
-        {
-            "start": F.greatest(seconds_between(midnight("day"), "start_at"), F.lit(0)),
-            "end": seconds_between(midnight("day"), "end_at"),
-        }
-    )
-    limits = both.groupBy(_CELL).agg(
-        F.max("start").alias("start_limit"), F.max("end").alias("end_limit")
-    )
-    both = materialize(join_on(both, limits, _CELL))
-    entries = union_all(
-        [
-            forks(both.where("rank IS NULL"), start=("start + 1", 1), end=("end", 0)),
-            forks(both.where("rank IS NOT NULL"), start=("start", 0), end=("end + 1", 1)),
-        ]
-    )
-    # A seeker's null rank sorts it ahead of the holders recorded at the same instant.
-    ranked = with_running(
-        entries,
-        keys=[*_CELL, "start_fork", "end_fork"],
-        order=["recorded_at", "rank", "id"],
-        before={"best": ("min", F.col("rank"))},
+    bits = "sequence(0, length(bin(n_rows - 1)) - 1)"
+    return F.expr(
+        f"""transform(filter({bits}, bit -> getbit({place}, bit) = int(is_seeker)),
+                      bit -> shiftright({place}, bit + 1) * 64 + bit)"""
     )
-    return ranked.where("rank IS NULL AND best IS NOT NULL").selectExpr("id", "best AS rank")

@@ -87,8 +87,8 @@ def test_components_of_a_shuffled_path_and_of_a_star_around_its_greatest_node(sp
     )
 
 
-@pytest.mark.parametrize("crowd", [0, 20, 2048])
-def test_containment_is_exact_whichever_way_a_day_is_searched(spark, crowd):
+@pytest.mark.parametrize("n_seekers, n_holders", [(200, 200), (3000, 40), (5, 3000)])
+def test_containment_is_exact_however_lopsided_a_hot_day_is(spark, n_seekers, n_holders):
     random = Random(4)
 
     def period(number):
@@ -103,11 +103,11 @@ def test_containment_is_exact_whichever_way_a_day_is_searched(spark, crowd):
         fits = [h for h in fits if h[2] <= seeker[2] and seeker[3] <= h[3]]
         return max(fits, key=lambda holder: holder[4], default=[None])[0]
 
-    seekers, holders = [period(n) for n in range(200)], [period(n) for n in range(200)]
+    seekers, holders = list(map(period, range(n_seekers))), list(map(period, range(n_holders)))
     sides = (
         spark.createDataFrame(rows, f"id string, {PERIODS}, recorded_at timestamp")
         for rows in (seekers, holders)
     )
     assert_same_rows(
-        latest_containing(*sides, crowd), [(s[0], holder_of(s)) for s in seekers if holder_of(s)]
+        latest_containing(*sides), [(s[0], holder_of(s)) for s in seekers if holder_of(s)]
     )
