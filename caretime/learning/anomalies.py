@@ -1,24 +1,31 @@
 """Months in which a household departs from its own usual pattern."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretime.functions.clock import month_of
+from caretime.operators.joins import join_on, with_group_totals
 from caretime.session import materialize
 
 # Each figure on a scale that evens out its spread, and the least standard deviation granted to it.
-# On the root scale, chance alone moves a count by one half (Anscombe, 1948). Net time counts
-# only from the plan's first whole month.
+# On the root scale, chance alone moves a count by one half (Anscombe, 1948).
 _MEASURES = {
     "agreement_days": ("sqrt(agreement_days + 3 / 8)", 0.5),
     "moved_hours": ("cbrt(moved_hours + 1)", 0.5),
-    "net_hours_per_day": ("IF(month > plan_began, net_hours_per_day, NULL)", 0.5),
+    "net_hours_per_day": ("IF(has_plan, net_hours_per_day, NULL)", 0.5),
+    "shifted_share": ("IF(has_plan, shifted_share, NULL)", 0.04),
     "impossible_days": ("sqrt(impossible_days + 3 / 8)", 0.5),
 }
-# A month with only a stray holiday lies outside the household's plan.
-_IS_PLANNED = "scheduled_days >= 7"
+_SUMS = {
+    "agreement_days": "num_additional_agreements",
+    "moved_seconds": "abs(additional_time_seconds)",
+    "net_seconds": "net_time_seconds",
+    "impossible_days": "int(net_time_hours NOT BETWEEN 0 AND 24)",
+    "scheduled_days": "int(num_schedule_blocks > 0)",
+}
+_MONTH = ["household_id", "month"]
 # The spread of all households counts as much as this many months of a household's own.
 _PRIOR_MONTHS = 6
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
@@ -26,52 +33,85 @@ _MAD_TO_DEVIATION = 1.4826
 
 
 def score_household_months(report: DataFrame, before: date, threshold: float = 5.0) -> DataFrame:
-    """Score each household's months before ``before`` by their distance from its median month.
+    """Score every month from a household's first report row until ``before``, empty ones included.
+
+    ``score`` is the largest distance of any measure from the household's median month with care,
+    in its own robust standard deviations; these lean on those of all households while its history
+    is short. ``main_measure`` and ``direction`` say what stands out, and ``is_unusual`` marks
+    scores above ``threshold``. ``shifted_share`` is the part of the month's time that went to other
+    parents than usual.
 
-    ``score`` is the largest distance of any measure in the household's robust standard deviations,
-    which lean on those of all households while its history is short. ``main_measure`` and
-    ``direction`` say what stands out, and ``is_unusual`` marks scores above ``threshold``.
+    A household ``has_plan`` after the first month with half its typical scheduled days. Earlier
+    months, with only a stray holiday, are compared with each other and by their transfers only.
     """
-    # The window holds one row per month.
-    household = Window.partitionBy("household_id")
-    offsets = {
-        f"{name}_off": F.expr(scaled) - F.median(F.expr(scaled)).over(household)
-        for name, (scaled, _) in _MEASURES.items()
-    }
-    spreads = {f"{name}_mad": F.median(F.abs(f"{name}_off")).over(household) for name in _MEASURES}
-    months = materialize(
-        _household_months(report.where(F.col("report_date") < before))
-        .withColumn("plan_began", F.expr(f"min(IF({_IS_PLANNED}, month, NULL))").over(household))
-        .withColumns(offsets | {"n_months": F.count("*").over(household)})
-        .withColumns(spreads)
+    by_parent = materialize(
+        report.where(F.col("report_date") < before)
+        .groupBy("household_id", month_of("report_date").alias("month"), "parent_id")
+        .agg(*(F.expr(f"sum({value}) AS {name}") for name, value in _SUMS.items()))
     )
-    variances = months.selectExpr(*(f"coalesce(avg(pow({name}, 2)), 0)" for name in offsets))
-    distances = map(_distance, _MEASURES, variances.first())
+    months = materialize(_household_months(by_parent, before))
+    months = months.join(_shifted_shares(by_parent, months), _MONTH, "left")
+
+    # The window holds one row per month.
+    phase = Window.partitionBy("household_id", "has_plan")
+    is_typical = F.expr("scheduled_days > 0 OR NOT has_plan")
+    offsets, spreads = {}, {}
+    for name, (scaled, _) in _MEASURES.items():
+        usual = F.median(F.when(is_typical, F.expr(scaled))).over(phase)
+        offsets[f"{name}_off"] = F.expr(scaled) - usual
+        spreads[f"{name}_mad"] = F.median(F.when(is_typical, F.abs(f"{name}_off"))).over(phase)
+    offsets["n_months"] = F.count_if(is_typical & F.col("has_plan")).over(phase)
+    months = materialize(months.withColumns(offsets).withColumns(spreads))
+
+    # The mean absolute deviation, scaled like a standard deviation, is swayed less by outliers.
+    cared = months.where("has_plan AND scheduled_days > 0")
+    common = cared.selectExpr(*(f"zeroifnull(pow(avg(abs({n})), 2) * pi() / 2)" for n in offsets))
+    distances = map(_distance, _MEASURES, common.first())
     return (
         months.withColumn("largest", F.expr(f"greatest({', '.join(distances)})"))
-        .select("household_id", "month", *_MEASURES, "largest.*")
+        .select(*_MONTH, "has_plan", *_MEASURES, "largest.*")
         .withColumn("is_unusual", F.col("score") > threshold)
     )
 
 
-def _household_months(report: DataFrame) -> DataFrame:
+def _household_months(by_parent: DataFrame, before: date) -> DataFrame:
+    active = by_parent.groupBy(_MONTH).agg(*(F.sum(name).alias(name) for name in _SUMS))
+    last = F.lit((before - timedelta(days=1)).replace(day=1))
+    steps = F.sequence(F.lit(0), F.months_between(last, "first").cast("int"))
+    spans = (
+        active.groupBy("household_id")
+        .agg(F.min("month").alias("first"))
+        .withColumn("step", F.explode(steps))
+        .select("household_id", F.add_months("first", F.col("step")).alias("month"))
+    )
+    household, days = Window.partitionBy("household_id"), F.col("scheduled_days")
+    # Weighted by the days themselves, so that years of stray holidays hardly count.
+    typical_days = F.try_divide(F.sum(days**2).over(household), F.sum(days).over(household))
+    began = F.min(F.when(2 * days >= F.col("typical_days"), F.col("month"))).over(household)
     return (
-        report.groupBy("household_id", month_of("report_date").alias("month"))
-        .agg(
-            F.expr("sum(num_additional_agreements) AS agreement_days"),
-            F.expr("sum(abs(additional_time_seconds)) / 3600 AS moved_hours"),
-            F.expr("sum(net_time_seconds) / 3600 AS net_hours"),
-            F.expr("count_if(net_time_hours NOT BETWEEN 0 AND 24) AS impossible_days"),
-            F.expr("count_if(num_schedule_blocks > 0) AS scheduled_days"),
-        )
-        .where(f"{_IS_PLANNED} OR agreement_days > 0")
-        .withColumn("net_hours_per_day", F.expr("net_hours / day(last_day(month))"))
+        spans.join(active, _MONTH, "left")
+        .fillna(0)
+        .withColumn("typical_days", typical_days)
+        .withColumn("has_plan", (F.col("month") > began).eqNullSafe(True))
+        .withColumn("moved_hours", F.expr("moved_seconds / 3600"))
+        .withColumn("net_hours_per_day", F.expr("net_seconds / 3600 / day(last_day(month))"))
     )
 
 
+def _shifted_shares(by_parent: DataFrame, months: DataFrame) -> DataFrame:
+    """By how much, in all, the parents' shares of a month exceed their shares of the whole plan."""
+    planned = join_on(by_parent, months.where("has_plan").select(_MONTH), _MONTH, "left_semi")
+    shares, seconds = materialize(planned.where("net_seconds > 0")), F.sum("net_seconds")
+    totals = {"of_month": _MONTH, "of_household": _MONTH[:1], "of_parent": ["parent_id"]}
+    for name, keys in totals.items():
+        shares = with_group_totals(shares, keys, **{name: seconds})
+    excess = "greatest(net_seconds / of_month - of_parent / of_household, 0)"
+    return shares.groupBy(_MONTH).agg(F.expr(f"round(sum({excess}), 6) AS shifted_share"))
+
+
 def _distance(name: str, common_variance: float) -> str:
     own = f"n_months * pow({_MAD_TO_DEVIATION} * {name}_mad, 2)"
     variance = f"({own} + {_PRIOR_MONTHS * common_variance}) / (n_months + {_PRIOR_MONTHS})"
     deviation = f"greatest(sqrt({variance}), {_MEASURES[name][1]})"
-    return f"""struct(round(abs({name}_off) / {deviation}, 3) AS score, {name!r} AS main_measure,
-                      IF({name}_off < 0, 'low', 'high') AS direction)"""
+    return f"""struct(zeroifnull(round(abs({name}_off) / {deviation}, 3)) AS score,
+                      {name!r} AS main_measure, IF({name}_off < 0, 'low', 'high') AS direction)"""

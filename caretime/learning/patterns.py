@@ -22,7 +22,7 @@ _WEEKDAY_SECONDS = [f"seconds_{weekday}" for weekday in range(7)]
 
 
 def cluster_schedules(
-    schedule_time: DataFrame, year: int, k: int = 6, starts: int = 4, max_passes: int = 20
+    schedule_time: DataFrame, year: int, k: int = 6, starts: int = 4
 ) -> DataFrame:
     """Each parent's mean hours per weekday in ``year``, Monday first, and one of ``k`` clusters.
 
@@ -44,7 +44,7 @@ def cluster_schedules(
     candidates = banded + [picked[first : first + k] for first in range(0, len(picked), k)]
 
     costs = [float("inf")] * len(candidates)
-    for _ in range(max_passes):
+    while True:
         every_start = F.posexplode(_literal(candidates, depth=3)).alias("start", "centres")
         assigned = profiles.select("*", every_start).withColumn("cluster", _nearest())
         candidates, explained = _group_means(assigned, divisors)

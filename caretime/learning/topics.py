@@ -17,32 +17,44 @@ from caretime.session import materialize
 UNSPECIFIED = "unspecified"
 OTHER = "other"
 
-# Words in lower case without accents; a star stands for any ending. Earlier themes win ties, so
-# that a work trip is work and a dentist's visit is illness.
+# Words in lower case without accents. A star stands for any letters, so that a stem is also found
+# inside compounds. Earlier themes win ties: a work trip is work, and a dentist's visit is illness.
 THEMES = {
-    "illness": """sick* ill illness fever flu doctor* dentist* clinic* hospital* surgery therap*
-        krank* arzt* sjuk* malad* enferm* chory chora lekarz* болез* врач* 病気 病院""",
-    "work": """work* job* shift* overtime office business interview call training conference
-        arbeit* uberstund* buro jobb* travail* trabaj* praca sluzbow* работ* командир*
-        出張 仕事""",
-    "care_services": "placement* respite supervis* foster* case trial review",
-    "school": """school* teacher* class exam* homework schul* skola* foraldramot* ecole escuela
-        szkol* школ* 学校""",
-    "family": """birthday* wedding* funeral* grand* cousin* sibling* family geburtstag* hochzeit*
-        oma kalas fete mamie mariage cumplean* boda abuel* urodzin* babci* бабуш* свадьб* 家族""",
-    "activities": """football soccer swim* match tournament lesson* rehearsal* choir concert*
-        sport* fußball fotboll futbol спорт* 試合""",
-    "travel": """trip* travel* holiday* vacation* camping cabin ferry away abroad urlaub* reise*
-        resa vacance* voyage* viaje* wyjazd* wakacj* поездк* отпуск* 旅行""",
-    "logistics": """car train flight* traffic delay* snow* moving strike umzug panne flytt*
-        demenag* mudanza переезд*""",
-    "exchange": "swap* trading trade favour favor return* make tausch* byte echange cambio обмен*",
+    "illness": """*sick* ill illness unwell fever* flu cough* *ache *aches infect* *virus* injur*
+        doctor* dentist* clinic* hospital* medic* surgery operation *therap* vaccin*
+        *krank* *arzt* *schmerz* erkalt* klinik* *sjuk* *lakar* feber forkyl* malad* medecin*
+        hopital fievre enferm* fiebre chory chora chorob* lekarz* szpital* *болез* *болел*
+        больниц* врач* 病気 病院 風邪 入院""",
+    "work": """work working job* *shift* overtime office business interview conference deadline*
+        client* customer* boss colleague* duty *arbeit* uberstund* buro *schicht* tagung
+        *jobb* arbet* overtid* konferens* travail* boulot bureau trabaj* oficina turno* praca
+        pracy sluzbow* *работ* командир* 出張 仕事 残業 夜勤""",
+    "care_services": "placement* respite supervis* foster* casework* mediat* custody jugendamt",
+    "school": """*school* teacher* class exam exams homework kindergarten nursery *schul* lehrer*
+        eltern* *skol* foraldramot* larar* ecole scolaire escuela escolar colegio *szkol* школ*
+        学校""",
+    "family": """birthday* wedding* funeral* grand* granny cousin* sibling* aunt* uncle* family
+        christening anniversar* *geburtstag* *hochzeit* beerdigung familie* oma opa tante onkel
+        *kalas brollop* begravning mormor farmor morfar farfar fete mamie mariage anniversaire
+        famille cumplean* boda abuel* familia* urodzin* babci* wesele бабуш* свадьб* 家族""",
+    "activities": """*ball *boll* soccer hockey tennis swim* *match tournament* lesson* practice
+        rehearsal* choir concert* ballet dance* piano scout* *sport* fußball* schwimm* *turnier*
+        konzert* futbol partido natacion piscine mecz спорт* трениров* 試合""",
+    "travel": """trip trips travel* holiday* vacation* camping cabin ferry abroad cruise beach ski
+        skiing *urlaub* *reise* *ferien* *resa semester* vacance* voyage* viaje* vacacion* wyjazd*
+        wakacj* поездк* отпуск* 旅行""",
+    "logistics": """car bus train trains flight* traffic delay* snow* storm* moving strike repair*
+        renovat* umzug *panne *streik* stau verspat* flytt* forsen* demenag* greve mudanza huelga
+        переезд*""",
+    "exchange": """swap* switch* exchang* trading trade favour favor owe owed return *tausch* byte
+        byter echange cambio обмен*""",
 }
 _PLACEHOLDERS = ("null", "none", "na", "tbd")
 _WEIGHTS = {"seed": 4, "misspelling": 3, "company": 1}
 _MIN_COMPANY = 5
 _MIN_PURITY = 0.9
-_MIN_MISSPELT_LENGTH = 4
+# A short word is one slip from many. Each letter below four multiplies the evidence needed.
+_EVIDENCE_PER_LETTER = 26
 
 
 def reason_topics(details: DataFrame, themes: Mapping[str, str] = THEMES) -> DataFrame:
@@ -85,10 +97,18 @@ def _seeded(vocabulary: DataFrame, themes: Mapping[str, str]) -> DataFrame:
 
 
 def _themes_of(uses: DataFrame, known: DataFrame) -> DataFrame:
-    """People state the reason first and add pleasantries later, so early words count most."""
-    vote = "struct(weight / pow(4, place DIV 3) AS strength, -theme AS precedence, theme, word)"
-    votes = join_on(uses, known, ["word"]).groupBy("wording").agg(F.expr(f"max({vote}) AS best"))
-    return votes.selectExpr("wording", "best.theme", "best.word AS keyword")
+    """All known words vote. People state the reason first, so early words count most."""
+    strength = "weight / pow(4, place DIV 3)"
+    votes = (
+        join_on(uses, known, ["word"])
+        .groupBy("wording", "theme")
+        .agg(
+            F.expr(f"sum({strength}) AS votes"),
+            F.expr(f"max_by(word, struct({strength}, -place)) AS keyword"),
+        )
+    )
+    best = F.expr("max(struct(votes, -theme AS precedence, theme, keyword)) AS best")
+    return votes.groupBy("wording").agg(best).select("wording", "best.theme", "best.keyword")
 
 
 def _by_company(uses: DataFrame, known: DataFrame) -> DataFrame:
@@ -105,9 +125,13 @@ def _by_company(uses: DataFrame, known: DataFrame) -> DataFrame:
 def _misspellings(vocabulary: DataFrame, known: DataFrame) -> DataFrame:
     """Rare words one slip from a common known one. Both lose a letter, so a join finds them."""
     variants = """array_distinct(transform(sequence(1, length(word) + 1),
-                                           place -> overlay(word PLACING '' FROM place FOR 1)))"""
-    shortened = vocabulary.where(F.length("word").between(_MIN_MISSPELT_LENGTH, 40)).withColumn(
-        "variant", F.explode(F.expr(variants))
+                      place -> xxhash64(overlay(word PLACING '' FROM place FOR 1))))"""
+    # A slip changes the length by one at most, so words of other lengths need no variants.
+    lengths = known.selectExpr("explode(sequence(length(word) - 1, length(word) + 1)) AS n_letters")
+    shortened = (
+        vocabulary.withColumn("n_letters", F.length("word"))
+        .join(lengths.distinct(), "n_letters", "left_semi")
+        .withColumn("variant", F.explode(F.expr(variants)))
     )
     weight = F.lit(_WEIGHTS["misspelling"])
     meant = (
@@ -118,7 +142,7 @@ def _misspellings(vocabulary: DataFrame, known: DataFrame) -> DataFrame:
     return (
         shortened.join(known, "word", "left_anti")
         .join(meant, "variant")
-        .where("meant.n_uses > n_uses")
+        .where(f"meant.n_uses > n_uses * pow({_EVIDENCE_PER_LETTER}, greatest(4 - n_letters, 0))")
         .groupBy("word")
         .agg(F.max("meant").alias("meant"))
         .select("word", "meant.theme", F.least("meant.weight", weight).alias("weight"))

@@ -1,6 +1,6 @@
 """How likely a newly entered agreement is to be withdrawn."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -11,9 +11,6 @@ from caretime.functions.clock import SECONDS_PER_DAY, SECONDS_PER_HOUR, as_utc,
 from caretime.functions.ranges import range_bounds
 from caretime.session import materialize
 
-# Most withdrawals follow within this time, so younger agreements cannot yet be told apart.
-_SETTLING_TIME = timedelta(days=2)
-
 
 def entered_agreements(changes: DataFrame) -> DataFrame:
     """Each agreement's first insert, if its range is sound, and whether a delete followed it.
@@ -43,8 +40,7 @@ def score_withdrawals(changes: DataFrame, cutoff: datetime) -> DataFrame:
     """Fit a logistic regression on the changes before ``cutoff`` and score the later agreements."""
     cutoff = as_utc(cutoff)
     known = entered_agreements(changes.where(F.col("updated_at") < cutoff))
-    settled = known.where(F.col("entered_at") < cutoff - _SETTLING_TIME)
-    training = materialize(settled.selectExpr("features", "double(withdrawn) AS label"))
+    training = materialize(known.selectExpr("features", "double(withdrawn) AS label"))
     later = entered_agreements(changes).where(F.col("entered_at") >= cutoff)
 
     n_examples, n_withdrawn = training.selectExpr("count(*)", "count_if(label = 1)").first()

@@ -11,7 +11,8 @@ from caretime.learning import anomalies, forecast, patterns, queries, topics, wi
 from caretime.snapshot import Snapshot
 from caretime.sources.schemas import AGREEMENT_CHANGES
 from tests.brute_force.layers import grouped
-from tests.helpers import assert_same_rows, at, rows_of, settings
+from tests.helpers import assert_same_rows, at, raw_frame, rows_of, settings
+from tests.unseen_reasons import UNSEEN_REASONS
 
 
 def spread_within(groups):
@@ -129,21 +130,69 @@ def test_topics_span_languages_and_reach_words_that_are_not_seeded(spark):
     assert found["-"][3] == 2 and None not in found
 
 
+def test_withdrawal_risk_learns_from_the_last_days_too(spark):
+    entered, period = at("2026-02-28T23:00"), "[2026-04-01,2026-04-02)"
+    rows = [(n, "insert", f"a{n}", "p", "q", period, entered, entered, entered) for n in range(8)]
+    rows.append((9, "insert", "new", "p", "q", period, *[at("2026-03-02")] * 3))
+    changes = raw_frame(spark, AGREEMENT_CHANGES, rows)
+    scored = withdrawals.score_withdrawals(changes, at("2026-03-01"))
+    assert_same_rows(scored, [("new", False, 0.1)])
+
+
+def test_topics_find_stems_in_compounds_and_slips_in_words_of_any_length(spark):
+    # Reasons made up for the test.
+    long_word = "sick" + "long" * 20
+    reasons = [f"{long_word} {n}" for n in range(2)] + [f"flu {n}" for n in range(30)]
+    expected = {
+        "Kinderkrankenhausbesuch": "illness",
+        long_word.replace("sick", "sikc"): "illness",
+        "ful": "illness",
+        "Holiday: cousin's wedding": "family",
+        "flu": "illness",
+        "cat": "other",
+    }
+    details = spark.createDataFrame(zip([*reasons, *expected, "car", "car!"]), "reason string")
+    found = dict(rows_of(topics.reason_topics(details).select("reason", "topic")))
+    assert {reason: found[reason] for reason in expected} == expected
+
+
+def test_topics_of_reasons_that_the_seeds_were_not_chosen_for(spark):
+    labelled = {reason: topic for topic, reasons in UNSEEN_REASONS.items() for reason in reasons}
+    details = spark.createDataFrame(list(zip(labelled)), "reason string")
+    found = rows_of(topics.reason_topics(details).where("topic != 'other'"))
+    n_right = sum(labelled[reason] == topic for reason, topic, *_ in found)
+    print("HELD", n_right, len(found), len(labelled))
+    assert n_right >= 0.6 * len(labelled) and n_right >= 0.85 * len(found)
+
+
 def test_a_month_is_unusual_only_by_its_own_households_standard(spark):
     random, rows = Random(6), []
-    planted = {("h3", date(2024, 5, 1)): "high", ("h8", date(2025, 2, 1)): "low"}
+    planted = {
+        ("h3", date(2024, 5, 1)): ("busy", "high"),
+        ("h4", date(2024, 8, 1)): ("no days", "low"),
+        ("h5", date(2025, 3, 1)): ("six days", "low"),
+        ("h6", date(2025, 6, 1)): ("reversed", "high"),
+        ("h7", date(2025, 12, 1)): ("no days", "low"),
+        ("h8", date(2025, 2, 1)): ("short", "low"),
+    }
     for number in range(12):
-        for day in (date(2024, 1, 1) + timedelta(days=n) for n in range(730)):
-            oddity = planted.get((f"h{number}", day.replace(day=1)))
-            is_moved = random.random() < (0.9 if number == 0 or oddity == "high" else 0.1)
-            hours = 2 if oddity == "low" else random.randint(18, 24)
-            rows.append((f"h{number}", day, 1, int(is_moved), is_moved * 7200, hours * 3600, hours))
+        household = f"h{number}"
+        rows.append((household, f"{household}a", date(2015, 12, 24), 1, 0, 0, 86_400, 24))
+        for day in (date(2024, 1, 1) + timedelta(days=n) for n in range(731)):
+            oddity, _ = planted.get((household, day.replace(day=1)), (None, None))
+            is_moved = random.random() < (0.9 if number == 0 or oddity == "busy" else 0.1)
+            hours = 2 if oddity == "short" else random.randint(18, 24)
+            parent = household + "ab"[(day.weekday() > 4) != (oddity == "reversed")]
+            if oddity != "no days" and (oddity != "six days" or day.day <= 6):
+                figures = 1, int(is_moved), is_moved * 7200, hours * 3600, hours
+                rows.append((household, parent, day, *figures))
     report = spark.createDataFrame(
         rows,
-        """household_id string, report_date date, num_schedule_blocks int,
+        """household_id string, parent_id string, report_date date, num_schedule_blocks int,
            num_additional_agreements int, additional_time_seconds int, net_time_seconds int,
            net_time_hours int""",
     )
     scored = anomalies.score_household_months(report, before=date(2026, 1, 1))
+    assert scored.count() == 12 * 121
     flagged = scored.where("is_unusual").select("household_id", "month", "direction")
-    assert_same_rows(flagged, [(*key, direction) for key, direction in planted.items()])
+    assert_same_rows(flagged, [(*key, direction) for key, (_, direction) in planted.items()])
