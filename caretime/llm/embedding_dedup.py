@@ -25,7 +25,7 @@ from caretime.llm.vectors import usable_vectors
 from caretime.operators.graph import connected_components
 from caretime.operators.joins import join_on, union_all, with_group_totals
 from caretime.operators.running import with_running
-from caretime.session import materialize, task_count
+from caretime.session import materialize, tasks_for
 
 _WINDOWS_PER_BLOCK = 3
 _ROWS_AT_ONCE = 256
@@ -102,7 +102,7 @@ def _window_links(
         nodes.join(places, "node")
         .select("node", "vector", F.inline("places"))
         .withColumn("block", F.explode(blocks))
-        .repartition(task_count(nodes.sparkSession), "pass", "block")
+        .repartition(tasks_for(nodes), "pass", "block")
         .sortWithinPartitions("pass", "block", "rank")
     )
     return map_batches(dealt, _verify_windows, "a long, b long", min_cosine, window).distinct()

@@ -7,9 +7,10 @@ are few and none of them changes the meaning.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from difflib import SequenceMatcher
 from functools import lru_cache
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,11 +27,10 @@ from caretime.llm.license_notices import NOTICES
 CUES = ("copyright", "distribut", "licen", "permission", "released", "reserved")
 
 # Words that turn a notice into another license, or into its opposite. So does any version number.
-_DECISIVE = {
-    *("affero", "agpl", "apache", "boost", "bsd", "eclipse", "gpl", "isc", "lesser", "lgpl", "mit"),
-    *("mozilla", "nc", "nd", "never", "no", "noderivatives", "noderivs", "noncommercial", "not"),
-    *("sa", "sharealike", "unlicense"),
-}
+_DECISIVE = set(
+    """affero agpl all apache boost bsd eclipse gpl isc lesser lgpl mit mozilla nc nd never no
+    noderivatives noderivs noncommercial not sa sharealike unlicense""".split()
+)
 _VERSION = re.compile(r"v?\d(\.\d+)*|cc0")
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
 _FINDINGS = (
@@ -38,11 +38,11 @@ _FINDINGS = (
     "missing: array<string>, added: array<string>>>"
 )
 _MIN_SAVING = 0.3
-_WINNERS = 12
+_WINNERS = 16
 
 
 class Finding(NamedTuple):
-    """A notice at characters ``start`` to ``stop``, and how its words differ from the template's."""
+    """A notice at characters ``start`` to ``stop``, and how it differs from its template."""
 
     license: str
     start: int
@@ -57,7 +57,7 @@ def with_license_findings(
     docs: DataFrame,
     notices: Sequence[tuple[str, str]] = NOTICES,
     cues: Sequence[str] = CUES,
-    min_similarity: float = 0.8,
+    min_similarity: float = 0.75,
 ) -> DataFrame:
     """Add ``findings``, every ``Finding`` in the whole text in order; none for a null text.
 
@@ -84,18 +84,22 @@ class _Template:
     def __init__(self, license_id: str, wording: str):
         self.license = license_id
         self.words = [_normal(word) for word in _WORD.findall(wording)]
-        text = _spaced(self.words)
-        raw = zstandard.ZstdCompressionDict(text, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        self.text = f" {' '.join(self.words)} ".encode()
+        raw = zstandard.ZstdCompressionDict(self.text, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.compressor = _compressor(dict_data=raw)
-        # What the template saves in a block that holds it, among words of no use.
-        surrounded = _spaced([*map(str, range(100, 140)), *self.words, *map(str, range(200, 240))])
-        alone = len(_compressor().compress(surrounded))
-        self.full_saving = max(alone - len(self.compressor.compress(surrounded)), 1)
+
+    def __len__(self) -> int:
+        return len(self.words)
+
+    def block_around(self, word: int) -> slice:
+        """The candidate block: the words that a notice with this word in it could reach."""
+        reach = len(self) + _slack(len(self))
+        return slice(max(word - reach, 0), word + reach)
 
 
 class _Scanner:
     def __init__(self, notices: tuple[tuple[str, str], ...], cues: str, min_similarity: float):
-        self._templates = [_Template(*notice) for notice in notices]
+        self._templates = sorted((_Template(*notice) for notice in notices), key=len)
         self._cues = re.compile(cues)
         self._min_similarity = min_similarity
         self._plain = _compressor()
@@ -103,46 +107,43 @@ class _Scanner:
         self._reach = 2 * max((len(wording) for _, wording in notices), default=0)
 
     def scan(self, text: str) -> list[Finding]:
-        """Each cue that is not yet part of a finding is the middle of a candidate block."""
-        findings, settled = [], 0
+        findings: list[Finding] = []
         for cue in self._cues.finditer(text):
-            begin = max(cue.start() - self._reach, settled)
+            settled = findings[-1].stop if findings else 0
             if cue.start() >= settled:
-                found = self._confirmed(list(_WORD.finditer(text, begin, cue.end() + self._reach)))
-                # A notice that begins after the cue may be cut off here, and has its own cue.
-                findings += [finding for finding in found if finding.start <= cue.start()]
-                settled = findings[-1].stop if findings else 0
+                ends = max(cue.start() - self._reach, settled), cue.end() + self._reach
+                findings += self._confirmed(list(_WORD.finditer(text, *ends)), cue.start())
         return findings
 
-    def _confirmed(self, block: list[re.Match]) -> Iterator[Finding]:
-        """The block's best notice, and those in the words before and after it."""
-        words = [_normal(word[0]) for word in block]
-        if not self._cues.search(" ".join(words)):
-            return
-        text = _spaced(words)
-        alone = len(self._plain.compress(text))
-        saved = {t: alone - len(t.compressor.compress(text)) for t in self._templates}
-        ranked = sorted(saved, key=lambda t: -saved[t] / t.full_saving)[:_WINNERS]
-        aligned = [
-            (alignment, template)
-            for template in ranked
-            if saved[template] >= _MIN_SAVING * template.full_saving
-            and (alignment := _align(template.words, words))
+    def _confirmed(self, found: list[re.Match], cue: int) -> list[Finding]:
+        """The notice, if any, that the cue is part of and that differs least from its template."""
+        words = [_normal(word[0]) for word in found]
+        middle = sum(word.end() <= cue for word in found)
+        confirmed = [
+            (alignment, template.license, saving)
+            for saving, template in self._winners(words, middle)
+            if (alignment := _align(template.words, words, template.block_around(middle)))
+            and alignment.first <= middle < alignment.last
             and alignment.similarity >= self._min_similarity
         ]
-        if aligned:
-            best, template = max(aligned, key=lambda pair: pair[0].merit)
-            yield from self._confirmed(block[: best.first])
-            yield Finding(
-                template.license,
-                block[best.first].start(),
-                block[best.last - 1].end(),
-                saved[template] / template.full_saving,
-                best.similarity,
-                best.missing,
-                best.added,
-            )
-            yield from self._confirmed(block[best.last :])
+        if not confirmed:
+            return []
+        best, license_id, saving = max(confirmed, key=lambda winner: winner[0].merit)
+        span = found[best.first].start(), found[best.last - 1].end()
+        return [Finding(license_id, *span, saving, best.similarity, best.missing, best.added)]
+
+    def _winners(self, words: list[str], middle: int) -> list[tuple[float, _Template]]:
+        """The templates whose saved bytes most exceed their others, with the share saved."""
+        savings = []
+        for _, templates in groupby(self._templates, key=len):
+            templates = list(templates)
+            block = _spaced(words[templates[0].block_around(middle)])
+            alone = len(self._plain.compress(block))
+            for template in templates:
+                saved = alone - len(template.compressor.compress(block))
+                savings.append((saved / len(template.text), template))
+        ranked = sorted(savings, key=lambda pair: (1 - 2 * pair[0]) * len(pair[1].text))[:_WINNERS]
+        return [(saving, template) for saving, template in ranked if saving >= _MIN_SAVING]
 
 
 class _Alignment(NamedTuple):
@@ -161,12 +162,12 @@ class _Alignment(NamedTuple):
         return self.n_shared - len(self.missing) - len(self.added)
 
 
-def _align(template: list[str], words: list[str]) -> _Alignment | None:
-    """Where the template stands among the words, unless a decisive word differs."""
-    longest = SequenceMatcher(None, words, template, autojunk=False).find_longest_match()
-    slack = len(template) // 4 + 3
-    begin = max(longest.a - longest.b - slack, 0)
-    near = words[begin : longest.a - longest.b + len(template) + slack]
+def _align(template: list[str], words: list[str], within: slice) -> _Alignment | None:
+    """Where the template stands in a part of the words, unless a decisive word differs."""
+    longest = SequenceMatcher(None, words[within], template, autojunk=False).find_longest_match()
+    expected, slack = within.start + longest.a - longest.b, _slack(len(template))
+    begin = max(expected - slack, 0)
+    near = words[begin : expected + len(template) + slack]
     blocks = SequenceMatcher(None, near, template, autojunk=False).get_matching_blocks()
     in_text = {begin + block.a + step for block in blocks for step in range(block.size)}
     in_template = {block.b + step for block in blocks for step in range(block.size)}
@@ -175,24 +176,33 @@ def _align(template: list[str], words: list[str]) -> _Alignment | None:
     first, last = min(in_text), max(in_text) + 1
     missing = [word for place, word in enumerate(template) if place not in in_template]
     added = [words[place] for place in range(first, last) if place not in in_text]
-    is_denied = first > 0 and words[first - 1] in ("never", "not")
+    is_denied = {"never", "not"}.intersection(words[max(first - min(in_template) - 2, 0) : first])
     lacks_version = any(map(_VERSION.fullmatch, missing))
     if is_denied or lacks_version or _DECISIVE.intersection(missing + added):
         return None
     return _Alignment(first, last, len(in_text), missing, added)
 
 
+def _slack(n_words: int) -> int:
+    """How many added words to allow for."""
+    return n_words // 4 + 3
+
+
 def _normal(word: str) -> str:
     return word.lower().replace("licenc", "licens")
 
 
 def _spaced(words: list[str]) -> bytes:
-    """The blanks at the end let a match reach the last word, which zstandard would store plainly."""
-    return f" {' '.join(words)}{' ' * 12}".encode()
+    """Ends in blanks, because zstandard looks for no match in the last bytes of a block."""
+    return f" {' '.join(words)}{' ' * 32}".encode()
 
 
 def _compressor(**options) -> zstandard.ZstdCompressor:
-    return zstandard.ZstdCompressor(level=5, write_content_size=False, **options)
+    """This mode stores unmatched bytes plainly, so letter frequencies add no noise to a saving."""
+    matches_only = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=4, hash_log=12, window_log=16
+    )
+    return zstandard.ZstdCompressor(compression_params=matches_only, **options)
 
 
 @lru_cache(maxsize=1)

@@ -98,7 +98,7 @@ def nearest_neighbours(spark: SparkSession, source: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
-    """How much of each document lies in passages of 400 bytes that occur twice, and what is left."""
+    """How much of each document lies in repeated passages of 400 bytes, and what is left."""
     marked = with_repeated_spans(read_table(spark, source, "documents"), min_bytes=400)
     return marked.select(
         "doc_id",

@@ -56,7 +56,7 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Write a new folder of Parquet files per shard. In name order, they hold its slots in order."""
+    """Write a new folder of Parquet files per shard, whose names follow the order of slots."""
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)
 

@@ -24,6 +24,8 @@ from caretime.session import materialize, short_lived_copies, tuned
 _WORD = re.compile(r"\w+")
 _STEM_LENGTHS = (4, 6)
 _MAX_SWEEPS = 200
+# A feature that tells nothing has a G statistic above this one time in a thousand.
+_MIN_EVIDENCE = 10.83
 
 
 @dataclass(frozen=True)
@@ -102,7 +104,7 @@ def train_chain(
     links, earlier = [], np.empty((len(ids), 0))
     for position, category in enumerate(categories):
         target, held_out = targets[:, position], np.zeros(len(ids))
-        # Leaving out a fold that no row is in gives the final model, which the last one needs only.
+        # Leaving out a fold that no row is in gives the final model. Nothing follows the last one.
         is_last = position == len(categories) - 1
         for left_out in [n_folds] if is_last else range(n_folds + 1):
             names = [c.feature for c in choices if (c.position, c.left_out) == (position, left_out)]
@@ -172,7 +174,7 @@ def _with_features(batches: Batches) -> Iterator[tuple]:
 def _telling_features(
     present: DataFrame, folds: np.ndarray, targets: np.ndarray, n_folds: int, limit: int
 ) -> DataFrame:
-    """The best features by chi-squared, for each category ``position`` and fold ``left_out``."""
+    """The best features by the G-test, for each category ``position`` and fold ``left_out``."""
     totals = [
         (position, left_out, *(int(np.sum((target == n) & (folds != left_out))) for n in (1, 0)))
         for position, target in enumerate(targets.T)
@@ -194,16 +196,25 @@ def _telling_features(
             F.sum((1 - label) * F.col("count")).cast("double").alias("no"),
         )
     )
-    imbalance = F.expr("yes * all_no - no * all_yes")
-    evidence = F.try_divide(imbalance**2, F.expr("(yes + no) * (all_yes + all_no - yes - no)"))
+    evidence = 2 * (
+        _likelihood("yes", "no")
+        + _likelihood("all_yes - yes", "all_no - no")
+        - _likelihood("all_yes", "all_no")
+    )
     best_first = Window.partitionBy("position", "left_out").orderBy(evidence.desc(), "feature")
     return (
-        counted.where((evidence > 0) & F.expr("yes + no > 1"))
+        counted.where(evidence > _MIN_EVIDENCE)
         .select("position", "left_out", "feature", F.row_number().over(best_first).alias("rank"))
         .where(F.col("rank") <= limit)
     )
 
 
+def _likelihood(yes: str, no: str) -> Column:
+    """The log-likelihood of two counts under their own proportions."""
+    counts = F.expr(yes), F.expr(no)
+    return sum(F.when(n > 0, n * F.log(n / sum(counts))).otherwise(0) for n in counts)
+
+
 def _fit(
     dense: np.ndarray, sparse: list, target: np.ndarray, learns: np.ndarray, penalty: float
 ) -> tuple[float, list[float], list[float], np.ndarray]:
