@@ -58,7 +58,7 @@ def repeats(texts, window):
 
 def usable(vectors):
     arrays = {key: np.array(values, float) for key, values in vectors.items() if values}
-    return {key: values for key, values in arrays.items() if np.isfinite(values).all() and values.any()}
+    return {key: row for key, row in arrays.items() if np.isfinite(row).all() and row.any()}
 
 
 def cosine_classes(vectors, threshold=0.9):
