@@ -45,7 +45,9 @@ class Graph:
                         graph._insert(layer[:, :-1], wave, found, beam)
                 done += len(wave)
         for layer in layers:
-            layer[:, -1] = np.roll(np.arange(len(layer)), -1)
+            following = np.roll(np.arange(len(layer)), -1)
+            layer[layer == following[:, None]] = _NONE
+            layer[:, -1] = following
         return graph
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:

@@ -84,6 +84,7 @@ def test_one_large_graph_finds_nine_in_ten(shape):
     if shape == "lengths":
         rows *= random.lognormal(0, 1, (len(rows), 1))
     found = Graph.build(rows[200:].astype("f4"), 32, 64).search(rows[:200].astype("f4"), 128)
+    assert all(len(set(nodes)) == 128 for nodes in found)
     nearest = np.argsort(-rows[:200] @ rows[200:].T)[:, :20]
     assert np.mean([np.isin(true, some) for true, some in zip(nearest, found)]) >= 0.9
 
