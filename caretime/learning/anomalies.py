@@ -10,12 +10,13 @@ from caretime.operators.joins import join_on, with_group_totals
 from caretime.session import materialize
 
 # Each figure on a scale that evens out its spread, and the least standard deviation granted to it.
-# On the root scale, chance alone moves a count by one half (Anscombe, 1948).
+# On the root scale, chance alone moves a count by one half (Anscombe, 1948). Time counts only from
+# the plan's first whole month.
 _MEASURES = {
     "agreement_days": ("sqrt(agreement_days + 3 / 8)", 0.5),
     "moved_hours": ("cbrt(moved_hours + 1)", 0.5),
-    "net_hours_per_day": ("IF(has_plan, net_hours_per_day, NULL)", 0.5),
-    "shifted_share": ("IF(has_plan, shifted_share, NULL)", 0.04),
+    "net_hours_per_day": ("IF(month > plan_began, net_hours_per_day, NULL)", 0.5),
+    "shifted_share": ("IF(month > plan_began, shifted_share, NULL)", 0.04),
     "impossible_days": ("sqrt(impossible_days + 3 / 8)", 0.5),
 }
 _SUMS = {
@@ -41,7 +42,7 @@ def score_household_months(report: DataFrame, before: date, threshold: float = 5
     scores above ``threshold``. ``shifted_share`` is the part of the month's time that went to other
     parents than usual.
 
-    A household ``has_plan`` after the first month with half its typical scheduled days. Earlier
+    A household ``has_plan`` from the first month with half its typical scheduled days. Earlier
     months, with only a stray holiday, are compared with each other and by their transfers only.
     """
     by_parent = materialize(
@@ -60,7 +61,7 @@ def score_household_months(report: DataFrame, before: date, threshold: float = 5
         usual = F.median(F.when(is_typical, F.expr(scaled))).over(phase)
         offsets[f"{name}_off"] = F.expr(scaled) - usual
         spreads[f"{name}_mad"] = F.median(F.when(is_typical, F.abs(f"{name}_off"))).over(phase)
-    offsets["n_months"] = F.count_if(is_typical & F.col("has_plan")).over(phase)
+    spreads["n_months"] = F.count_if(is_typical & F.col("has_plan")).over(phase)
     months = materialize(months.withColumns(offsets).withColumns(spreads))
 
     # The mean absolute deviation, scaled like a standard deviation, is swayed less by outliers.
@@ -92,7 +93,8 @@ def _household_months(by_parent: DataFrame, before: date) -> DataFrame:
         spans.join(active, _MONTH, "left")
         .fillna(0)
         .withColumn("typical_days", typical_days)
-        .withColumn("has_plan", (F.col("month") > began).eqNullSafe(True))
+        .withColumn("plan_began", began)
+        .withColumn("has_plan", F.expr("coalesce(month >= plan_began, false)"))
         .withColumn("moved_hours", F.expr("moved_seconds / 3600"))
         .withColumn("net_hours_per_day", F.expr("net_seconds / 3600 / day(last_day(month))"))
     )

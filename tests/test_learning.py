@@ -161,7 +161,6 @@ def test_topics_of_reasons_that_the_seeds_were_not_chosen_for(spark):
     details = spark.createDataFrame(list(zip(labelled)), "reason string")
     found = rows_of(topics.reason_topics(details).where("topic != 'other'"))
     n_right = sum(labelled[reason] == topic for reason, topic, *_ in found)
-    print("HELD", n_right, len(found), len(labelled))
     assert n_right >= 0.6 * len(labelled) and n_right >= 0.85 * len(found)
 
 
