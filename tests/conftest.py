@@ -31,15 +31,21 @@ def spark(tmp_path_factory):
     return session
 
 
+class Sources(dict):
+    """The samples are looked up on first use, so tests on made-up tables can run without them."""
+
+    def __missing__(self, name):
+        scale = {"sample": "sf0.001", "larger": "sf0.01", "largest": "sf0.1"}[name]
+        return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sources(tmp_path_factory):
-    """Source folders: two samples, small tables full of edge cases, and empty tables."""
-    return {
-        "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"),
-        "larger": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
-        "awkward": write_sources(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1)),
-        "empty": write_sources(tmp_path_factory.mktemp("empty"), {}),
-    }
+    """Source folders: three samples, small tables full of edge cases, and empty tables."""
+    return Sources(
+        awkward=write_sources(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1)),
+        empty=write_sources(tmp_path_factory.mktemp("empty"), {}),
+    )
 
 
 @pytest.fixture(scope="session")
@@ -53,18 +59,24 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture(scope="module")
-def job_rows(request, spark, sources):
-    """The rows of a ``job`` on a ``dataset``. A module's cases run ahead, several at a time."""
+def job_results(request, spark, sources):
+    """Columns and rows of a ``job`` on a ``dataset``. A module's cases run ahead, side by side."""
     cases = [
         (item.callspec.params["job"], item.callspec.params["dataset"])
         for item in request.session.items
-        if item.module is request.module and "job_rows" in item.fixturenames
+        if item.module is request.module and "job_results" in item.fixturenames
     ]
 
     def run(job, dataset):
-        return rows_of(job(spark, sources[dataset]))
+        result = job(spark, sources[dataset])
+        return ", ".join(map(" ".join, result.dtypes)), rows_of(result)
 
     with ThreadPoolExecutor(4) as pool:
         running = {case: pool.submit(run, *case) for case in dict.fromkeys(cases)}
         yield lambda job, dataset: running[job, dataset].result()
         pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def job_rows(job_results):
+    return lambda job, dataset: job_results(job, dataset)[1]

@@ -182,10 +182,11 @@ def test_member_changes_in_any_order_lead_to_the_tables_of_a_full_refresh(built,
 
 def test_an_erasure_names_the_earlier_folders_and_leaves_none_of_its_own(built, data, expected):
     earlier = {str(folder) for folder in Path(built.root).glob("[bsgq]*/*")}
+    earlier -= set(built.folders(tables.HOUSEHOLDS))
     departed = erasure.departed_parents(data.raw(PARENT_CHANGES))
     for _ in range(2):
         assert set(erasure.erase_parents(built, departed)) == earlier
-    assert len(list(Path(built.root).glob("[bsgq]*/*"))) == 2 * len(earlier)
+    assert len(list(Path(built.root).glob("[bsgq]*/*"))) == 2 * len(earlier) + 1
     assert_holds(built, expected.after_erasure)
 
 
