@@ -1,6 +1,5 @@
 """The classifier chain. The insults and threats are nonsense words made up for these tests."""
 
-from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -76,7 +75,7 @@ def test_without_labels_nothing_is_toxic(spark):
 
 
 def test_held_out_documents_of_the_sample(spark, sources):
-    folder = str(Path(sources["sample"]).with_name("sf0.1"))
+    folder = sources["largest"]
     docs, labelled = (queries.read_table(spark, folder, name) for name in ("documents", "labels"))
     docs = docs.withColumn("held_out", F.pmod(F.hash(F.substring("text", 1, 40)), F.lit(4)) == 0)
     chain = train_chain(docs.where("NOT held_out"), labelled, ["quality", "toxic"])
