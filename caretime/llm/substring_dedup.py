@@ -1,13 +1,14 @@
 """Removing every passage that occurs twice in a corpus, found with suffix arrays.
 
 One suffix array over the corpus would have to move every suffix. Instead, each window of
-``min_bytes`` gets an anchor, the least hash among its shorter substrings, so that equal windows have
-equal anchors. Consecutive windows with one anchor form a stretch. A stretch whose anchor occurs
-nowhere else holds no repeat. The others are dealt out by anchor, copies once with their count, and
-each task builds suffix arrays of what it receives. Adjacent suffixes with a common prefix of
-``min_bytes`` are the repeats.
-
-An anchor inside a popular passage has too many different stretches for one array. These are cut
+``min_bytes`` gets an anchor, the least hash among its shorter substrings, so that equal windows
+have equal anchors. Consecutive windows with one anchor form a stretch. A stretch whose anchor
+occurs nowhere else holds no repeat. The others are dealt out by anchor, copies once with their
+count, and each task builds suffix arrays of what it receives. Adjacent suffixes with a common
+prefix of ``min_bytes`` are the repeats.
+
+An anchor inside a popular passage has too many different stretches for one array, and gets several.
+Each settles the repeats within it and passes on every distinct window once. These are searched
 again with longer anchors, at last with the whole window, so every array is bounded and no repeat
 is lost. Texts and stretches are identified by 128-bit digests.
 """
@@ -24,7 +25,7 @@ from caretime.llm.batches import Batches, map_batches, runs, small_batches, whol
 from caretime.llm.frames import stored, text_bytes, unused_name
 from caretime.llm.suffix_array import common_prefixes, sort_suffixes
 from caretime.operators.joins import join_on, with_group_totals
-from caretime.session import materialize, task_count
+from caretime.session import materialize, tasks_for
 
 _ODD_MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 _WINDOWS_AT_ONCE = 32_768
@@ -87,7 +88,7 @@ def _text_key() -> Column:
 
 @stored
 def _repeated_spans(docs: DataFrame, window: int, array_bytes: int) -> DataFrame:
-    texts = docs.select(_text_key().alias("key"), text_bytes(), F.lit(1).alias("copies"))
+    texts = docs.select(_text_key().alias("key"), text_bytes())
     covered = _covered(texts, window, window - window // 3, array_bytes)
     in_order = Window.partitionBy("key").orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -105,48 +106,58 @@ def _repeated_spans(docs: DataFrame, window: int, array_bytes: int) -> DataFrame
 def _covered(texts: DataFrame, window: int, choices: int, array_bytes: int) -> DataFrame:
     """The byte ranges (``key``, ``start``, ``stop``) that repeated windows cover in the texts.
 
-    Each text stands for several ``copies``. A window has ``choices`` substrings to anchor at.
+    A window has ``choices`` substrings to anchor at.
     """
     occurrences = _shared_stretches(texts, window, choices)
-    stretches = _distinct_stretches(occurrences, texts)
-    crowded = (F.col("anchor_bytes") > array_bytes) & F.lit(choices > 1)
-    dealt = stretches.where(~crowded).repartition(task_count(texts.sparkSession), "anchor")
-    schema = "key binary, start int, stop int"
-    found = map_batches(dealt.sortWithinPartitions("anchor"), _search, schema, window, array_bytes)
-    if not stretches.where(crowded).isEmpty():
-        finer = stretches.where(crowded).select("key", "text", "copies")
-        found = found.union(_covered(finer, window, max(choices // 16, 1), array_bytes))
-    return (
-        occurrences.join(found.toDF("digest", "begins", "ends"), "digest")
-        .selectExpr("key", "start + begins AS start", "start + ends AS stop")
-        .distinct()
-    )
+    stretches = _distinct_stretches(occurrences, texts, array_bytes if choices > 1 else None)
+    dealt = stretches.repartition(tasks_for(texts), "array").sortWithinPartitions("array")
+    schema = "key binary, start int, stop int, unsettled binary"
+    searched = materialize(map_batches(dealt, _search, schema, window, array_bytes))
+
+    found = searched.where("unsettled IS NULL").drop("unsettled")
+    pieces = searched.where("unsettled IS NOT NULL")
+    if not pieces.isEmpty():
+        pieces = pieces.withColumn("part", F.expr("concat(key, binary(':' || start))"))
+        finer = pieces.selectExpr("part AS key", "unsettled AS text")
+        in_pieces = _covered(finer, window, max(choices // 16, 1), array_bytes)
+        found = found.union(_in_wholes(in_pieces, pieces))
+    return _in_wholes(found, occurrences.withColumnRenamed("digest", "part")).distinct()
+
+
+def _in_wholes(ranges: DataFrame, parts: DataFrame) -> DataFrame:
+    """Move ranges in parts to each text (``key``) that holds the ``part`` at some ``start``."""
+    placed = parts.join(ranges.toDF("part", "begins", "ends"), "part")
+    return placed.selectExpr("key", "start + begins AS start", "start + ends AS stop")
 
 
 @stored
 def _shared_stretches(texts: DataFrame, window: int, choices: int) -> DataFrame:
-    schema = "key binary, start int, length int, digest binary, anchor long, copies long, n long"
+    schema = "key binary, start int, length int, digest binary, anchor long, recurs boolean"
     stretches = materialize(map_batches(texts, _cut, schema, window, choices))
-    shared = stretches.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").drop("n")
-    return join_on(stretches.drop("n"), shared, ["anchor"], "left_semi")
+    is_shared = F.expr("count(*) > 1 OR any(recurs) AS is_shared")
+    shared = stretches.groupBy("anchor").agg(is_shared).where("is_shared")
+    return join_on(stretches.drop("recurs"), shared, ["anchor"], "left_semi")
 
 
-@stored
-def _distinct_stretches(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each stretch once with its bytes, which are fetched from one of the texts that hold it."""
+def _distinct_stretches(occurrences: DataFrame, texts: DataFrame, limit: int | None) -> DataFrame:
+    """Each stretch once, with its bytes from one of the texts that hold it, and its ``array``.
+
+    An anchor with more bytes than the ``limit`` ``is_divided`` among several arrays.
+    """
     distinct = occurrences.groupBy("digest", "anchor", "length").agg(
-        F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("first")
+        F.count("*").alias("copies"), F.min(F.struct("key", "start")).alias("first")
     )
-    distinct = with_group_totals(distinct, ["anchor"], anchor_bytes=F.sum("length"))
-    request = F.struct("first.start", "length", "digest", "copies", "anchor", "anchor_bytes")
+    n_arrays = F.coalesce(F.ceil(F.sum("length") / F.lit(limit)), F.lit(1))
+    distinct = with_group_totals(distinct, ["anchor"], n_arrays=n_arrays)
+    array = F.xxhash64("anchor", F.pmod(F.xxhash64("digest"), "n_arrays"))
+    request = F.struct("first.start", "length", "digest", "copies", array, F.col("n_arrays") > 1)
     requests = distinct.groupBy("first.key").agg(F.collect_list(request).alias("requests"))
-    holders = texts.select("key", "text").join(requests, "key")
-    schema = "text binary, key binary, copies long, anchor long, anchor_bytes long"
-    return map_batches(holders, _fetch, schema).distinct()
+    schema = "text binary, digest binary, copies long, array long, is_divided boolean"
+    return map_batches(texts.join(requests, "key"), _fetch, schema).distinct()
 
 
 def _cut(batches: Batches, window: int, choices: int) -> Iterator[tuple]:
-    """A row per stretch; ``n`` is above 1 if its anchor is already known to occur twice."""
+    """A row per stretch; it ``recurs`` if its anchor occurs twice within it."""
     for batch in small_batches(batches, "text"):
         texts = batch["text"].to_pylist()
         joined, ends = b"".join(texts), np.cumsum(list(map(len, texts)))
@@ -169,15 +180,13 @@ def _cut(batches: Batches, window: int, choices: int) -> Iterator[tuple]:
         rows, starts = rows[within_text], edges[:-1][within_text]
         stops = edges[1:][within_text] + window - 1
         bounds = zip(starts.tolist(), stops.tolist())
-        copies = batch["copies"].to_numpy()[rows]
         yield (
             batch["key"].take(rows),
             starts - begins[rows],
             stops - starts,
             [xxhash.xxh3_128_digest(joined[start:stop]) for start, stop in bounds],
             anchors[starts].view(np.int64),
-            copies,
-            copies + recurring,
+            recurring,
         )
 
 
@@ -221,31 +230,39 @@ def _fetch(batches: Batches) -> Iterator[tuple]:
 
 
 def _search(batches: Batches, window: int, array_bytes: int) -> Iterator[tuple]:
-    for batch, anchors in whole_groups(batches, "anchor"):
-        texts, copies = batch["text"].to_pylist(), batch["copies"].to_numpy()
-        offsets = np.cumsum([0, *map(len, texts)])
-        for first, last in runs(offsets[anchors[:, 0]] // array_bytes):
-            rows = slice(anchors[first, 0], anchors[last - 1, 1])
-            holders, starts, stops = _repeats_among(texts[rows], copies[rows], window)
-            yield batch["key"].take(rows.start + holders), starts, stops
+    """Ranges of repeated windows and, with their bytes, those that other arrays must meet."""
+    for batch, arrays in whole_groups(batches, "array"):
+        offsets = np.cumsum([0, *map(len, batch["text"].to_pylist())])
+        for first, last in runs(offsets[arrays[:, 0]] // array_bytes):
+            some = batch[arrays[first, 0] : arrays[last - 1, 1]]
+            yield from _search_array(some, window)
 
 
-def _repeats_among(texts: list[bytes], copies: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """The index of the text, the start and the stop of each run of repeated windows."""
+def _search_array(stretches: pa.RecordBatch, window: int) -> Iterator[tuple]:
+    texts = stretches["text"].to_pylist()
     joined = np.frombuffer(b"".join(texts), np.uint8)
     offsets = np.cumsum([0, *map(len, texts)])
     holders = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    # A suffix whose window would run on into the next text stands for no occurrence.
-    weights = copies[holders] * (np.arange(len(joined)) + window <= offsets[holders + 1])
+    # A suffix whose window would run on into the next stretch stands for no occurrence.
+    is_window = np.arange(len(joined)) + window <= offsets[holders + 1]
+    weights = stretches["copies"].to_numpy()[holders] * is_window
 
     order = sort_suffixes(joined, window)
-    firsts = np.flatnonzero(common_prefixes(joined, order, window) < window)
-    occurs_twice = np.add.reduceat(weights[order], firsts) > 1
-    repeated = np.empty(len(joined), bool)
-    repeated[order] = np.repeat(occurs_twice, np.diff(firsts, append=len(order)))
-    repeated &= weights > 0
-
-    ranges = runs(repeated, holders)
-    starts, stops = ranges[repeated[ranges[:, 0]]].T
-    begins = offsets[holders[starts]]
-    return holders[starts], starts - begins, stops - begins + window - 1
+    groups = np.flatnonzero(common_prefixes(joined, order, window) < window)
+    occurs_twice = np.add.reduceat(weights[order], groups) > 1
+    is_repeated, is_first = np.zeros((2, len(joined) + 1), bool)
+    is_repeated[order] = np.repeat(occurs_twice, np.diff(groups, append=len(order)))
+    is_first[np.minimum.reduceat(np.where(is_window[order], order, len(joined)), groups)] = True
+
+    def ranges(chosen: np.ndarray, with_bytes: bool) -> tuple:
+        edges = runs(chosen, holders)
+        starts, stops = (edges[chosen[edges[:, 0]]] + [0, window - 1]).T
+        rows = holders[starts]
+        content = [joined[a:b].tobytes() if with_bytes else None for a, b in zip(starts, stops)]
+        digests = stretches["digest"].take(rows)
+        return digests, starts - offsets[rows], stops - offsets[rows], content
+
+    is_divided = stretches["is_divided"].to_numpy(zero_copy_only=False)
+    yield ranges(is_repeated[:-1] & is_window, with_bytes=False)
+    if is_divided.any():
+        yield ranges(is_first[:-1] & is_divided[holders], with_bytes=True)
