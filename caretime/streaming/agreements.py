@@ -84,7 +84,10 @@ def pair_with_reasons(
             lambda: pair(tables, batch, earlier),
         )
 
-    return start_stream("reasons", first_deliveries(arrivals), warehouse, update, every)
+    # The stream's state holds a digest of each reason, not its text.
+    arrivals = arrivals.withColumn("digest", F.unhex(F.sha2("reason", 256)))
+    fresh = first_deliveries(arrivals, "agreement_id", "created_at", "digest").drop("digest")
+    return start_stream("reasons", fresh, warehouse, update, every)
 
 
 def _new_matches(batch: DataFrame, earlier: DataFrame) -> DataFrame:
