@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 
 from caretime.session import materialize, short_lived_copies, tuned
 
-# Every step ends in a stored table, so its shuffle files are of no further use.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+FRUGAL = {
+    # Every step ends in a stored table, so its shuffle files are of no further use.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, all outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def stored(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -19,9 +23,10 @@ def stored(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """
 
     @wraps(compute)
-    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
-        with tuned(rows.sparkSession, _FREE_SHUFFLES), short_lived_copies() as outside:
-            return outside.run(materialize, compute(rows, *args, **kwargs))
+    def run(*args, **kwargs) -> DataFrame:
+        rows = next(given for given in (*args, *kwargs.values()) if isinstance(given, DataFrame))
+        with tuned(rows.sparkSession, FRUGAL), short_lived_copies() as outside:
+            return outside.run(materialize, compute(*args, **kwargs))
 
     return run
 

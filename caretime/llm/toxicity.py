@@ -10,6 +10,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import product, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from caretime.llm.batches import Batches, map_batches, share_package, small_batches
-from caretime.llm.frames import document_id, text_bytes, unused_name
+from caretime.llm.frames import FRUGAL, document_id, text_bytes, unused_name
 from caretime.session import materialize, short_lived_copies, tuned
 
 _WORD = re.compile(r"\w+")
@@ -82,7 +83,7 @@ def train_chain(
     counts all features and picks the ``max_features`` most telling for each model. Only these are
     collected, and an L1 ``penalty`` drops those that add nothing.
     """
-    with tuned(docs.sparkSession), short_lived_copies():
+    with tuned(docs.sparkSession, FRUGAL), short_lived_copies():
         examples = materialize(_examples(docs, labels, categories, max_examples, n_folds))
         schema = "example long, fold int, labels array<int>, features array<string>"
         present = map_batches(examples, _with_features, schema)
@@ -175,26 +176,21 @@ def _telling_features(
     present: DataFrame, folds: np.ndarray, targets: np.ndarray, n_folds: int, limit: int
 ) -> DataFrame:
     """The best features by the G-test, for each category ``position`` and fold ``left_out``."""
-    totals = [
-        (position, left_out, *(int(np.sum((target == n) & (folds != left_out))) for n in (1, 0)))
-        for position, target in enumerate(targets.T)
-        for left_out in range(n_folds + 1)
-    ]
-    names = ("position", "left_out", "all_yes", "all_no")
-    models = F.array(*(F.struct(*map(F.lit, row)) for row in totals))
-    label = F.col("labels")[F.col("position")]
+
+    def counts(position: int, left_out: int) -> Column:
+        fields = {"position": F.lit(position), "left_out": F.lit(left_out)}
+        for label, name in enumerate(["no", "yes"]):
+            is_counted = (F.col("labels")[position] == label) & (F.col("fold") != left_out)
+            in_all = np.sum((targets[:, position] == label) & (folds != left_out))
+            fields |= {name: F.count_if(is_counted), f"all_{name}": F.lit(int(in_all))}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    models = starmap(counts, product(range(targets.shape[1]), range(n_folds + 1)))
     counted = (
-        present.groupBy("feature", "fold", "labels")
-        .count()
-        .withColumn("n_examples", F.sum("count").over(Window.partitionBy("feature")))
+        present.groupBy("feature")
+        .agg(F.count("*").alias("n_examples"), F.array(*models).alias("models"))
         .where("n_examples > 1")
-        .select("*", F.inline(models).alias(*names))
-        .where("fold != left_out")
-        .groupBy("feature", *names)
-        .agg(
-            F.sum(label * F.col("count")).cast("double").alias("yes"),
-            F.sum((1 - label) * F.col("count")).cast("double").alias("no"),
-        )
+        .select("feature", F.inline("models"))
     )
     evidence = 2 * (
         _likelihood("yes", "no")
