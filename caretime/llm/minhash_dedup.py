@@ -11,7 +11,7 @@ No bucket or family is capped; see ``tiles`` for how large ones are divided.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import combinations
@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 
 from caretime.llm.batches import Batches, map_batches, matrix, small_batches, whole_groups
 from caretime.llm.frames import document_id, stored, text_bytes
-from caretime.llm.tiles import TILE, by_tile, components_within_groups, flood
-from caretime.operators.graph import connected_components
+from caretime.llm.tiles import TILE, Linked, by_tile, components_within_groups, flood
 from caretime.operators.joins import join_on
 from caretime.session import materialize, spread
 
@@ -116,7 +115,7 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> Dat
 
     ``component_id`` is the least id that links lead to, and that document is the one ``kept``. A
     text that is null or has no words links with nothing, nor does a row without an id; both are
-    kept. Rows that repeat an id each get a row, and count as one document with all their links.
+    kept. Rows that repeat an id each get the row of their own text.
     """
     texts = docs.select(document_id(), text_bytes())
     schema = "doc_id long, n_shingles long, digest binary, signature array<long>"
@@ -125,20 +124,18 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> Dat
     distinct = linkable.groupBy("digest", "n_shingles", "signature")
     nodes = materialize(distinct.agg(F.min("doc_id").alias("node")))
 
-    near_copies = _confirmed(signature_families(nodes, minhash), nodes, texts, minhash)
-    copies = linkable.join(nodes.select("digest", "node"), "digest").select("doc_id", "node")
-    roots = connected_components(near_copies.union(copies).toDF("a", "b"))
-    return signed.join(roots.toDF("doc_id", "root"), "doc_id", "left").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("root", "doc_id").alias("component_id"),
-        F.isnull("root").alias("kept"),
+    roots = _confirmed(signature_families(nodes, minhash), nodes, texts, minhash)
+    classes = nodes.join(roots, "node", "left").selectExpr("digest", "coalesce(root, node) AS root")
+    component = "IF(doc_id IS NULL, NULL, coalesce(root, doc_id))"
+    return signed.join(classes, "digest", "left").selectExpr(
+        "doc_id", "n_shingles", f"{component} AS component_id", f"doc_id <=> {component} AS kept"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The documents that are ``kept``, with all their columns; a repeated row stays once."""
-    dropped = near_duplicate_classes(docs, minhash).where("NOT kept").select("doc_id")
+    """The documents whose id is ``kept``, with all their columns; a repeated row stays once."""
+    per_id = near_duplicate_classes(docs, minhash).groupBy("doc_id")
+    dropped = per_id.agg(F.bool_or("kept").alias("kept")).where("NOT kept").select("doc_id")
     kept = docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
     return kept.dropDuplicates(["doc_id", "text"])
 
@@ -165,11 +162,10 @@ def signature_families(nodes: DataFrame, minhash: MinHash) -> DataFrame:
     members = join_on(buckets, chosen, ["group"], "left_semi")
 
     def link(tiles: DataFrame) -> DataFrame:
-        rows = by_tile(tiles.select(*TILE, "node").join(signatures, "node"))
+        rows = by_tile(tiles.select(*TILE, "node", "root").join(signatures, "node"))
         return map_batches(rows, _link_tiles, "a long, b long", partial(_by_signature, minhash))
 
-    members = materialize(members.withColumn("load", F.lit(1 / minhash.block_rows)))
-    return components_within_groups(members, link)
+    return components_within_groups(members.withColumn("load", F.lit(1 / minhash.block_rows)), link)
 
 
 def _confirmed(
@@ -177,14 +173,14 @@ def _confirmed(
 ) -> DataFrame:
     members = families.union(families.select("root", "root").distinct()).toDF("node", "group")
     load = F.greatest(F.col("n_shingles") / minhash.block_shingles, F.lit(1 / minhash.block_rows))
-    members = members.join(nodes.select("node", F.least(load, F.lit(1)).alias("load")), "node")
+    loads = nodes.select("node", F.least(load, F.lit(1)).alias("load"))
+    members = materialize(members.join(loads, "node"))
+    fetched = materialize(texts.toDF("node", "text").join(members, "node", "left_semi").distinct())
 
     def link(tiles: DataFrame) -> DataFrame:
-        rows = by_tile(tiles.select(*TILE, "node").join(fetched, "node"))
+        rows = by_tile(tiles.select(*TILE, "node", "root").join(fetched, "node"))
         return map_batches(rows, _link_tiles, "a long, b long", partial(_by_shingles, minhash))
 
-    members = materialize(members)
-    fetched = materialize(texts.toDF("node", "text").join(members, "node", "left_semi").distinct())
     return components_within_groups(members, link)
 
 
@@ -195,21 +191,19 @@ def _sign(batches: Batches, minhash: MinHash) -> Iterator[tuple]:
         yield batch["doc_id"], list(map(len, sets)), digests, list(map(minhash.signature, sets))
 
 
-def _link_tiles(batches: Batches, rule) -> Iterator[tuple]:
+def _link_tiles(batches: Batches, rule: Callable[[pa.RecordBatch], Linked]) -> Iterator[tuple]:
     for batch, tiles in whole_groups(batches, *TILE):
-        roots = np.arange(batch.num_rows)
-        for start, stop in tiles:
-            roots[start:stop] = start + flood(stop - start, rule(batch.slice(start, stop - start)))
-        nodes = batch["node"].to_numpy()
-        linked = nodes != nodes[roots]
-        yield nodes[linked], nodes[roots[linked]]
+        firsts = [start + flood(stop - start, rule(batch[start:stop])) for start, stop in tiles]
+        own = batch["root"].to_numpy()
+        reached = own[np.concatenate(firsts)]
+        yield own[own != reached], reached[own != reached]
 
 
-def _by_signature(minhash: MinHash, tile: pa.RecordBatch):
+def _by_signature(minhash: MinHash, tile: pa.RecordBatch) -> Linked:
     return partial(_close, minhash, matrix(tile["signature"], np.int64).view(np.uint8))
 
 
-def _by_shingles(minhash: MinHash, tile: pa.RecordBatch):
+def _by_shingles(minhash: MinHash, tile: pa.RecordBatch) -> Linked:
     sets = [minhash.shingles(text) for text in tile["text"].to_pylist()]
     sizes = np.array(list(map(len, sets)))
     places = np.stack(list(map(minhash.signature, sets))).view(np.uint8)

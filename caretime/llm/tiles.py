@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from caretime.llm.frames import stored
 from caretime.operators.graph import connected_components
 from caretime.operators.joins import join_on, with_group_totals
-from caretime.session import materialize, task_count
+from caretime.session import materialize, tasks_for
 
 TILE = ("group", "low_block", "high_block")
 
+Linked = Callable[[int, np.ndarray], np.ndarray]
+
 
 def pair_tiles(members: DataFrame) -> DataFrame:
     """Repeat members into tiles of two blocks, and add each one's own ``block``.
@@ -47,11 +49,11 @@ def pair_tiles(members: DataFrame) -> DataFrame:
 
 def by_tile(tiles: DataFrame) -> DataFrame:
     """Bring each tile's rows together, spreading the tiles over all tasks."""
-    dealt = tiles.repartition(task_count(tiles.sparkSession), *TILE)
+    dealt = tiles.repartition(tasks_for(tiles), *TILE)
     return dealt.sortWithinPartitions(*TILE, "node")
 
 
-def flood(size: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+def flood(size: int, linked: Linked) -> np.ndarray:
     """For each of ``size`` items, the first item of its connected component.
 
     ``linked(item, others)`` tells which of the others the item is linked with. It is never asked
@@ -75,24 +77,36 @@ def components_within_groups(
 ) -> DataFrame:
     """Each ``node`` and its ``root`` under all links between members of a group; roots have no row.
 
-    ``link`` turns tiles into edges (``a``, ``b``) that span each tile's components. A group that
-    fills several blocks is first dealt into them in two different ways, which connects its near
-    copies at linear cost. Members left outside its largest component then meet all the others.
+    ``link`` turns tiles into edges (``a``, ``b``) between the ``root`` values of their rows, enough
+    to span each tile's components. First every node meets only its largest group. If that fills
+    several blocks, it is dealt into them in two ways, which connects its near copies at linear
+    cost. In the groups that are still divided, those outside the largest component then meet all.
     """
-    n_blocks = F.col("n_blocks")
-    members = materialize(with_group_totals(members, ["group"], n_blocks=F.ceil(F.sum("load"))))
-    deals = members.withColumn("low_block", F.expr("explode(sequence(1, least(n_blocks, 2)))"))
-    deals = deals.withColumn("high_block", F.pmod(F.xxhash64(*TILE[:2], "node"), n_blocks))
+    members = materialize(with_group_totals(members, ["group"], size=F.sum("load")))
+    largest_group = F.max(F.struct("size", "group")).alias("largest")
+    firsts = members.groupBy("node").agg(largest_group).select("node", "largest.*")
+    deals = firsts.withColumn("low_block", F.expr("explode(sequence(0, int(size > 1)))"))
+    block = F.pmod(F.xxhash64("low_block", "node"), F.ceil("size"))
+    deals = deals.withColumns({"high_block": block, "root": F.col("node")})
     roots = connected_components(link(deals))
 
-    crowded = members.where(n_blocks > 1)
-    if crowded.isEmpty():
-        return roots
-    crowded = crowded.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    sizes = crowded.groupBy("group", "root").count()
-    largest = sizes.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
-    marked = join_on(crowded, largest, ["group"]).withColumn("settled", F.expr("root = largest"))
-    rest = materialize(pair_tiles(materialize(marked)))
+    per_node = firsts.join(roots, "node", "left").selectExpr(
+        "node", "group AS first_group", "coalesce(root, node) AS root"
+    )
+    rest = materialize(_divided_groups(members.join(per_node, "node")))
     if rest.isEmpty():
         return roots
-    return connected_components(link(rest).union(roots))
+    return connected_components(link(pair_tiles(rest)).union(roots))
+
+
+def _divided_groups(members: DataFrame) -> DataFrame:
+    """The members of groups that have several roots and have not met whole in one tile."""
+    has_met = F.expr("every(size <= 1 AND group = first_group) AS has_met")
+    parts = members.groupBy("group", "root").agg(F.count("*").alias("n_nodes"), has_met)
+    groups = parts.groupBy("group").agg(
+        F.expr("max(struct(n_nodes, root)).root AS main_root"),
+        F.expr("count(*) > 1 AND NOT every(has_met) AS is_divided"),
+    )
+    divided = join_on(members, groups.where("is_divided"), ["group"])
+    settled = "size > 1 AND root = main_root AS settled"
+    return divided.selectExpr("group", "node", "load", "root", settled)
