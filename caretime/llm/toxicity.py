@@ -24,7 +24,7 @@ from caretime.session import materialize, short_lived_copies, tuned
 
 _WORD = re.compile(r"\w+")
 _STEM_LENGTHS = (4, 6)
-_MAX_SWEEPS = 200
+_MIN_GAIN = 0.002
 # A feature that tells nothing has a G statistic above this one time in a thousand.
 _MIN_EVIDENCE = 10.83
 
@@ -216,34 +216,43 @@ def _fit(
 ) -> tuple[float, list[float], list[float], np.ndarray]:
     """L1 logistic regression by coordinate descent: the bias, both weights, and all rows' scores.
 
-    A sparse column is given as the rows in which it is 1. Only the rows that ``learns`` count.
+    A sparse column is given as the rows in which it is 1. Only the rows that ``learns`` count. The
+    descent ends when a sweep hardly lowers the penalized loss any more.
     """
-    everywhere = np.arange(len(target))
-    means = dense[learns].sum(axis=0) / max(learns.sum(), 1)
-    columns = [(everywhere, 1.0, 0.0)]
-    columns += [(everywhere, values, penalty) for values in (dense - means).T]
-    columns += [(rows, 1.0, penalty * (1 + _noise(target[rows[learns[rows]]]))) for rows in sparse]
-    target = np.nan_to_num(target)
-
-    weights = np.zeros(len(columns))
-    weights[0] = np.log((target[learns].sum() + 0.01) / ((1 - target[learns]).sum() + 1))
+    taught = np.flatnonzero(learns)
+    means = dense[taught].sum(axis=0) / max(len(taught), 1)
+    columns = [(taught, 1.0), *((taught, values) for values in (dense[taught] - means).T)]
+    columns += [(rows[learns[rows]], 1.0) for rows in sparse]
+    noise = [_noise(target[rows]) for rows, _ in columns[1 + len(means) :]]
+    costs = penalty * np.array([0, *[1] * len(means), *np.add(1, noise)])
+
+    weights, loss = np.zeros(len(columns)), np.inf
+    weights[0] = np.log((target[taught].sum() + 0.01) / ((1 - target[taught]).sum() + 1))
     scores = np.full(len(target), weights[0])
-    for _ in range(_MAX_SWEEPS):
-        before = weights.copy()
-        for column, (rows, values, cost) in enumerate(columns):
-            predicted = _sigmoid(scores[rows])
-            counted = learns[rows] * values
-            slope = counted @ (predicted - target[rows])
-            bend = (counted * values) @ (predicted * (1 - predicted)) + 1e-3
-            free = weights[column] - slope / bend
-            shrunk = np.sign(free) * max(abs(free) - cost / bend, 0)
-            step = min(max(shrunk - weights[column], -1), 1)
-            weights[column] += step
-            scores[rows] += step * values
-        if np.abs(weights - before).max() < 0.01:
+    errors = _sigmoid(scores) - target
+    while True:
+        for column, ((rows, values), cost) in enumerate(zip(columns, costs)):
+            slope = (errors[rows] * values).sum()
+            if weights[column] or abs(slope) > cost:
+                missed = np.abs(errors[rows])
+                bend = (missed * (1 - missed) * values**2).sum() + 1e-3
+                free = weights[column] - slope / bend
+                shrunk = np.sign(free) * max(abs(free) - cost / bend, 0)
+                step = min(max(shrunk - weights[column], -1), 1)
+                weights[column] += step
+                scores[rows] += step * values
+                errors[rows] = _sigmoid(scores[rows]) - target[rows]
+        log_loss = (np.logaddexp(0, scores) - target * scores)[taught].sum()
+        before, loss = loss, log_loss + costs @ np.abs(weights)
+        if before - loss <= _MIN_GAIN * (loss + 1):
             break
-    for_dense, for_sparse = np.split(weights[1:], [dense.shape[1]])
-    return float(weights[0] - means @ for_dense), for_dense.tolist(), for_sparse.tolist(), scores
+
+    for_dense, for_sparse = np.split(weights[1:], [len(means)])
+    bias = float(weights[0] - means @ for_dense)
+    scores = bias + dense @ for_dense
+    for rows, weight in zip(sparse, for_sparse):
+        scores[rows] += weight
+    return bias, for_dense.tolist(), for_sparse.tolist(), scores
 
 
 def _noise(labels: np.ndarray) -> float:
