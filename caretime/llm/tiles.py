@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from caretime.llm.frames import stored
 from caretime.operators.graph import connected_components
-from caretime.operators.joins import join_on, with_group_totals
+from caretime.operators.joins import join_on, union_all, with_group_totals
 from caretime.session import materialize, tasks_for
 
 TILE = ("group", "low_block", "high_block")
@@ -96,7 +96,9 @@ def components_within_groups(
     rest = materialize(_divided_groups(members.join(per_node, "node")))
     if rest.isEmpty():
         return roots
-    return connected_components(link(pair_tiles(rest)).union(roots))
+    whole = rest.where("size <= 1").withColumns({"low_block": F.lit(0), "high_block": F.lit(0)})
+    tiles = union_all([whole, pair_tiles(rest.where("size > 1"))])
+    return connected_components(link(tiles).union(roots))
 
 
 def _divided_groups(members: DataFrame) -> DataFrame:
@@ -108,5 +110,5 @@ def _divided_groups(members: DataFrame) -> DataFrame:
         F.expr("count(*) > 1 AND NOT every(has_met) AS is_divided"),
     )
     divided = join_on(members, groups.where("is_divided"), ["group"])
-    settled = "size > 1 AND root = main_root AS settled"
-    return divided.selectExpr("group", "node", "load", "root", settled)
+    settled = F.expr("root = main_root AS settled")
+    return divided.select("group", "size", "node", "load", "root", settled)
