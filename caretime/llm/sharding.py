@@ -39,7 +39,7 @@ def assign_shards(
     splitters, ranged = rows.select("key").limit(0), rows.withColumn("range", F.lit(0))
     for attempt in itertools.count():
         measured = ranged.groupBy("range").agg(F.count("*"), F.sum("size"))
-        placed, overfull = _survey(sorted(measured.collect()), n_shards, range_size)
+        placed, overfull = _place_ranges(sorted(measured.collect()), n_shards, range_size)
         if not overfull:
             break
         to_divide = spark.createDataFrame(overfull, "range int, part_size double")
@@ -61,7 +61,7 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
     ordered.write.partitionBy("shard").parquet(folder)
 
 
-def _survey(ranges: list, n_shards: int, range_size: int) -> tuple[list, list]:
+def _place_ranges(ranges: list, n_shards: int, range_size: int) -> tuple[list, list]:
     """Each range's shard and first slot, and the size of the parts to divide overfull ones into."""
     total = sum(size for _, _, size in ranges)
     placed, overfull, slots, before = [], [], Counter(), 0

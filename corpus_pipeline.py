@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before kept, and the folder of the source
-tables. All but the last return the columns of ``documents``.
+tables. All but the last return the columns that they were given, whatever these are called, and
+no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,29 +22,44 @@ _PASSAGE_BYTES = 200
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a chain trained on the folder's labels judges toxic."""
+    """Drop the documents that a chain trained on the folder's labels judges toxic.
+
+    Each row is judged by its whole text alone. A null text has no words, and so stays.
+    """
     return drop_toxic(docs, toxicity_chain(spark, sf_dir), ["toxic"])
 
 
 def filter_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group whose links share 80% of their five-word shingles."""
+    """Keep the least id of each group whose links share 80% of their five-word shingles.
+
+    A repeated row stays once. Rows without words or without an id are in no group, and stay.
+    """
     return drop_near_duplicates(docs, MinHash(shingle_words=5, min_percent=80))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every repeated passage out of the texts and count ``n_chars`` anew; all rows stay."""
+    """Cut every repeated passage out of the texts and count ``n_chars`` anew; all rows stay.
+
+    A null text stays null, and a text that is repeated whole becomes empty.
+    """
     shortened = remove_repeats(docs, _PASSAGE_BYTES)
     return shortened.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document none, one or two rows, so that the sources reach their weights."""
+    """Give each document none, one or two rows, so that the sources reach their weights.
+
+    Null is a source of its own, a null text has no words, and rows with one id are drawn together.
+    """
     whole_rows = docs.select("doc_id", "source", "text", F.struct("*").alias("row"))
     return repeat_copies(standard_mix(whole_rows, word_count())).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, as pieces with their places in sequences of 1,024."""
+    """The token ids of every row, as pieces with their places in sequences of 1,024.
+
+    Each copy of a document is packed by itself. A null text is just the end id.
+    """
     return pack_documents(docs, Vocabulary(spark, TOKENIZER), capacity=1024)
 
 

@@ -33,7 +33,7 @@ def unrolled(placements):
 
 
 @given(HISTOGRAMS, strategies.sampled_from([0, 0.1, 1]))
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=300, deadline=None, derandomize=True)
 def test_a_plan_places_every_id_once_within_the_padding_allowed(histogram, max_padding):
     chunks, sequences = unrolled(plan_packs(histogram, 16, max_padding))
     expected = {(length, n): length for length, count in histogram.items() for n in range(count)}

@@ -17,7 +17,7 @@ FEW_LETTERS = strategies.lists(strategies.sampled_from(b"\x00ab\xff"), min_size=
 
 
 @given(FEW_LETTERS | strategies.binary(min_size=1), strategies.sampled_from([1, 3, 1000]))
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=300, deadline=None, derandomize=True)
 def test_suffixes_are_sorted_and_their_common_prefixes_counted(text, depth):
     order = sort_suffixes(np.frombuffer(text, np.uint8), depth)
     assert sorted(order) == list(range(len(text)))

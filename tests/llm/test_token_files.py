@@ -27,7 +27,7 @@ def vocabulary(spark):
 
 
 @given(strategies.lists(TEXTS | strategies.text(), max_size=8))
-@settings(max_examples=400, deadline=None, database=None)
+@settings(max_examples=400, deadline=None, derandomize=True)
 def test_remembered_words_give_the_tokenizers_own_ids(vocabulary, texts):
     encoded = vocabulary.encode([text.encode() for text in texts])
     assert [ids.tolist() for ids in encoded] == list(map(token_ids, texts))
@@ -40,7 +40,7 @@ def test_another_kind_of_tokenizer_and_a_wide_end_id(spark):
 
 
 @given(strategies.lists(strategies.integers(0, 9) | strategies.integers(0, 2**64 - 1)).map(sorted))
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 def test_elias_fano_round_trip(values):
     decoded = elias_fano.EliasFano(elias_fano.encode(values))
     assert decoded.to_array().tolist() == list(decoded) == values

@@ -80,8 +80,10 @@ def test_held_out_documents_of_the_sample(spark, sources):
     docs = docs.withColumn("held_out", F.pmod(F.hash(F.substring("text", 1, 40)), F.lit(4)) == 0)
     chain = train_chain(docs.where("NOT held_out"), labelled, ["quality", "toxic"])
     scored = with_probabilities(docs.where("held_out").join(labelled, "doc_id"), chain)
-    judged, toxic = np.array(rows_of(scored.selectExpr("probabilities.toxic > 0.5", "toxic = 1"))).T
-    assert judged[toxic].mean() > 0.85 and judged[~toxic].mean() < 0.01
+    outcomes = scored.selectExpr("probabilities.toxic > 0.5", "toxic = 1", "quality = 1")
+    judged, toxic, intact = np.array(rows_of(outcomes)).T
+    # Junk keeps its toxic label even where mangling has removed every offending word.
+    assert judged[toxic & intact].mean() > 0.85 and judged[~toxic].mean() < 0.01
 
 
 def test_every_document_of_the_sample_gets_a_score(spark, sources):
