@@ -57,7 +57,7 @@ class Warehouse:
     def lookup(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows that match ``keys``, which should be stored. Only their months are read."""
         table = self._table(name)
-        n_keys, months = _survey(table, keys)
+        n_keys, months = _count_keys(table, keys)
         rows = self._read(table, months if table.by_month_of else None)
         return join_on(rows, broadcast_if_few(keys, n_keys), keys.columns, "left_semi")
 
@@ -240,7 +240,7 @@ class Warehouse:
             self.spark,
             lambda: self._write_more(table, rows),
             lambda: self._write(of_keys, keys),
-            lambda: _survey(table, keys),
+            lambda: _count_keys(table, keys),
         )
         return Write(rows_folder, keys_folder, n_keys, months)
 
@@ -272,7 +272,7 @@ def _stored_columns(table: Layout, folder: str) -> StructType:
     return table.columns.add(MONTH, DateType()) if table.by_month_of else table.columns
 
 
-def _survey(table: Layout, keys: DataFrame) -> tuple[int, list[str]]:
+def _count_keys(table: Layout, keys: DataFrame) -> tuple[int, list[str]]:
     """How many keys there are, and in which months of a table kept by month."""
     month = month_of(table.by_month_of) if table.by_month_of else F.lit(None)
     return tuple(keys.agg(F.count("*"), F.collect_set(month.cast("string"))).first())

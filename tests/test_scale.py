@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from caretime.analytics import care, trading
 from caretime.layers import gold
 from caretime.layers.queries import bronze_parents
-from caretime.layers.storing import store
-from caretime.layers.tables import REPORT
 from caretime.operators import joins
 from caretime.quality.validation import classify_agreements
 from caretime.session import spread
 from caretime.snapshot import Snapshot
+from caretime.sources.layout import MONTH
 from tests.helpers import plan_of, settings
 
 # Nothing is small enough to broadcast, and a few kilobytes count as a skewed partition.
@@ -55,11 +54,11 @@ def test_the_reports_rows_are_made_after_the_last_shuffle(data):
     assert plan.index("BroadcastHashJoin") < plan.index("Exchange")
 
 
-def test_the_reports_rows_are_written_without_being_sorted(spark, data, warehouse):
-    store(warehouse, REPORT, data.report_by_month)
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
-    plan = executions.last().physicalPlanDescription()
+def test_the_reports_rows_are_written_by_month_without_being_sorted(spark, data, tmp_path):
+    empty = data.report_by_month.limit(0)
+    empty.write.saveAsTable("by_month", partitionBy=MONTH, path=str(tmp_path))
+    write = "EXPLAIN INSERT INTO by_month SELECT * FROM {rows}"
+    [plan] = spark.sql(write, rows=data.report_by_month).first()
     assert plan.index("WriteFiles") < plan.index("BroadcastHashJoin") < plan.index("Sort")
 
 
