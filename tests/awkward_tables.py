@@ -121,7 +121,8 @@ def awkward_tables(seed):
         event("UID:u", "DTSTART:20250601T180000Z", "DURATION:P2D", "RRULE:FREQ=WEEKLY;COUNT=12"),
         event("UID:u", "RECURRENCE-ID:20250713T180000Z", "DTSTART;VALUE=DATE:20250731"),
     )
-    long_stay = calendar(event("DTSTART;VALUE=DATE:20250801", "DURATION:P122D"))
+    beyond_horizon = event("DTSTART:20360329T060000Z", "DURATION:P2D")
+    long_stay = calendar(event("DTSTART;VALUE=DATE:20250801", "DURATION:P122D"), beyond_horizon)
     owners = [parent[0] for parent in PARENTS] + ["p1", "p1", "stranger"]
     schedules = [(owner, some_calendar()) for owner in owners] + [("p2", moved), ("p5", long_stay)]
     schedules += [(random.choice(owners), text) for text in UNUSABLE]
