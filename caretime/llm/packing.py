@@ -20,7 +20,6 @@ from caretime.llm.frames import document_id, stored, text_bytes
 from caretime.llm.tokenizing import Vocabulary
 from caretime.operators.joins import broadcast_if_few
 from caretime.operators.running import with_running
-from caretime.session import materialize
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long"
 
@@ -55,9 +54,7 @@ def pack_documents(
     unsigned 32-bit integers. Every row is packed, whatever its id and however often it is repeated.
     A null or empty text is just the end id. See ``plan_packs`` for ``max_padding``.
     """
-    texts = docs.select(document_id(), text_bytes())
-    chunks = map_batches(texts, _chunks, f"{_PIECE}, ids binary", vocabulary, capacity)
-    chunks = materialize(chunks.withColumn("chunk", F.monotonically_increasing_id()))
+    chunks = _numbered_chunks(docs.select(document_id(), text_bytes()), vocabulary, capacity)
     placed = chunks.drop("length").join(_places(chunks.drop("ids"), capacity, max_padding), "chunk")
     schema = f"{_PIECE}, sequence_id long, offset long, token_ids binary"
     return map_batches(placed, _pieces, schema, vocabulary.dtype)
@@ -122,6 +119,12 @@ def plan_packs(histogram: Mapping[int, int], capacity: int, max_padding: float)
     return placements
 
 
+@stored
+def _numbered_chunks(texts: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
+    chunks = map_batches(texts, _chunks, f"{_PIECE}, ids binary", vocabulary, capacity)
+    return chunks.withColumn("chunk", F.monotonically_increasing_id())
+
+
 @stored
 def _places(chunks: DataFrame, capacity: int, max_padding: float) -> DataFrame:
     placements = plan_packs(dict(chunks.groupBy("length").count().collect()), capacity, max_padding)

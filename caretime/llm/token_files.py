@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from caretime.llm import elias_fano
 from caretime.llm.batches import Batches, map_batches, runs, small_batches
-from caretime.llm.frames import document_id, text_bytes
+from caretime.llm.frames import FRUGAL, document_id, text_bytes
 from caretime.llm.tokenizing import Vocabulary
 from caretime.operators.running import with_running
-from caretime.session import materialize
+from caretime.session import materialize, tuned
 
 _MAGIC = b"CTTOKEN1"
 _LAYOUT = struct.Struct("<8sIIIIIIQqq8x")
@@ -86,7 +86,8 @@ def write_token_files(
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     files = map_batches(ordered, _encode_files, "content binary", vocabulary, file_tokens)
     writer = files.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
-    writer.text(f"{folder}/data", compression="none")
+    with tuned(docs.sparkSession, FRUGAL):
+        writer.text(f"{folder}/data", compression="none")
 
     heads = _files(docs.sparkSession, folder).withColumn(
         "content", F.substring("content", 1, _LAYOUT.size)

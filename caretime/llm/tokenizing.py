@@ -3,17 +3,22 @@
 import json
 import os
 import re
-from functools import lru_cache
-from itertools import chain, pairwise
+from functools import lru_cache, partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-_SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
-_REMEMBERED_WORDS = 600_000
+# The last two UTF-8 bytes of every white space character, as a number.
+_WHITE_SPACE_ENDINGS = [
+    int.from_bytes(chr(code).encode()[-2:]) for code in range(0x3001) if chr(code).isspace()
+]
+_REMEMBERED_BYTES = 32 << 20
 _WORDS_AT_ONCE = 100
 
 
@@ -48,8 +53,9 @@ class _Encoder:
         self._tokenizer.no_padding()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, np.uint32) for encoding in encodings]
+        """One at a time, because the library holds far more than the ids of each token."""
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return [np.array(encode([text])[0].ids, np.uint32) for text in texts]
 
 
 class _WordEncoder(_Encoder):
@@ -60,10 +66,10 @@ class _WordEncoder(_Encoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._known: dict[str, bytes] = {}
         self._token_bytes = np.zeros(max(self._tokenizer.get_vocab().values()) + 1, np.int64)
         for token, token_id in self._tokenizer.get_vocab().items():
             self._token_bytes[token_id] = len(token)
+        self._known = self._encode_words(pa.array([], pa.large_string()))
 
     @staticmethod
     def suits(settings: dict) -> bool:
@@ -82,33 +88,47 @@ class _WordEncoder(_Encoder):
         )
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [_SPACE_AFTER_WORD.split(text) for text in texts]
-        new = list(set(chain.from_iterable(words[1:-1] for words in split)).difference(self._known))
-        self._known.update(zip(new, self._encode_words(new)))
-
-        # The first word has no space before it, and the last may end in white space.
-        firsts = super().encode([words[0] for words in split])
-        lasts = super().encode([f" {words[-1]}" if len(words) > 1 else "" for words in split])
-        middles = (b"".join(map(self._known.__getitem__, words[1:-1])) for words in split)
-        encoded = [
-            np.concatenate([first, np.frombuffer(middle, np.uint32), last])
-            for first, middle, last in zip(firsts, middles, lasts)
+        encoded = [text.encode() for text in texts]
+        joined, text_edges = b"".join(encoded), np.cumsum([0, *map(len, encoded)])
+        edges = _word_edges(np.frombuffer(joined, np.uint8), text_edges)
+        buffers = pa.py_buffer(edges), pa.py_buffer(joined)
+        words = pa.LargeStringArray.from_buffers(len(edges) - 1, *buffers).dictionary_encode()
+        ids = self._ids_of(words.dictionary).take(words.indices)
+        cuts = ids.offsets.to_numpy()[np.searchsorted(edges, text_edges)]
+        return np.split(ids.values.to_numpy(), cuts)[1:-1]
+
+    def _ids_of(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of distinct words. Frequent words come early, so the first are remembered."""
+        known = self._known.filter(pc.is_in(self._known["word"], words))
+        new = self._encode_words(words.filter(pc.invert(pc.is_in(words, known["word"]))))
+        if self._known.nbytes < _REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, new])
+        both = pa.concat_tables([known, new])
+        return both["ids"].combine_chunks().take(pc.index_in(words, both["word"]))
+
+    def _encode_words(self, words: pa.Array) -> pa.Table:
+        """Words are sent as lines wherever that keeps them apart, and told by their bytes."""
+        listed = words.to_pylist()
+        starts = [
+            n
+            for n, word in enumerate(listed)
+            if n % _WORDS_AT_ONCE == 0 or word[0] != " " or listed[n - 1][-1].isspace()
         ]
-        # Frequent words come early, so the latest are the ones to forget.
-        while len(self._known) > _REMEMBERED_WORDS:
-            self._known.popitem()
-        return encoded
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        if not words:
-            return []
-        starts = range(0, len(words), _WORDS_AT_ONCE)
-        lines = [" " + " ".join(words[start : start + _WORDS_AT_ONCE]) for start in starts]
-        ids = np.concatenate(super().encode(lines))
-        word_ends = np.cumsum([0, *(len(word.encode()) + 1 for word in words)])
-        cuts = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, "right") * ids.itemsize
-        packed = ids.tobytes()
-        return [packed[start:stop] for start, stop in pairwise(cuts.tolist())]
+        lines = ["".join(listed[start:stop]) for start, stop in pairwise([*starts, len(listed)])]
+        ids = np.concatenate([np.empty(0, np.uint32), *super().encode(lines)])
+        word_edges = np.append(0, np.cumsum(pc.binary_length(words).to_numpy()))
+        cuts = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_edges, "right")
+        return pa.table({"word": words, "ids": pa.LargeListArray.from_arrays(cuts, ids)})
+
+
+def _word_edges(text: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
+    """Where texts begin and end, and where a space follows something other than white space."""
+    spaces = np.flatnonzero(text[2:] == ord(" ")) + 2
+    last, last_two = text[spaces - 1], text[spaces - 2].astype(int) << 8 | text[spaces - 1]
+    is_edge = np.zeros(len(text) + 1, bool)
+    is_edge[spaces] = ~np.isin(np.where(last < 128, last, last_two), _WHITE_SPACE_ENDINGS)
+    is_edge[text_edges] = True
+    return np.flatnonzero(is_edge)
 
 
 @lru_cache(maxsize=1)
