@@ -240,12 +240,13 @@ def lapsing_schedules(events: DataFrame, as_of: datetime, reach: timedelta) -> D
 
     The regular plan is the kind of events, ``repeating``, ``yearly`` or ``single``, that gives the
     parent most time within that reach. So a yearly holiday or a stray visit does not hide the end
-    of a weekly plan. ``days_left`` is negative once ``plan_ends_at`` has passed.
+    of a weekly plan. ``days_left`` is negative once ``plan_ends_at`` has passed. As in the
+    report, blocks beyond the horizon do not count.
     """
     as_of = as_utc(as_of)
     kind = """CASE WHEN rrule IS NULL OR recurrence_at IS NOT NULL THEN 'single'
                    WHEN contains(upper(rrule), 'FREQ=YEARLY') THEN 'yearly' ELSE 'repeating' END"""
-    ahead = Horizon(as_of - reach, Horizon.around(as_of + reach).end)
+    ahead = Horizon(as_of - reach, max(Horizon.around(as_of).end, as_of + 2 * reach))
     blocks = expand_events(events.withColumn("plan", F.expr(kind)), ["parent_id", "plan"], ahead)
     within = F.greatest("start_at", F.lit(as_of - reach)), F.least("end_at", F.lit(as_of + reach))
     plans = blocks.groupBy("parent_id", "plan").agg(
