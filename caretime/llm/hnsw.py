@@ -70,7 +70,7 @@ class Graph:
         return int(np.clip(_VISITED_BYTES // len(self.vectors), 1, 256))
 
     def _scores(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        scores = (self.vectors[nodes] @ queries[:, :, None])[:, :, 0]
+        scores = (self.vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]
         return np.where(nodes == _NONE, -np.inf, scores)
 
     def _walk(
@@ -80,17 +80,20 @@ class Graph:
         best = np.full((len(queries), beam), _NONE, np.int32)
         best[:, : entries.shape[1]] = entries
         scores, pending = self._scores(queries, best), best != _NONE
+        # The extra column is where the -1 of an unused slot points.
         visited = np.zeros((len(queries), len(layer) + 1), bool)
         visited[:, _NONE] = visited[np.arange(len(queries))[:, None], best] = True
 
         while len(active := np.flatnonzero(pending.any(axis=1))):
-            rows, sought = active[:, None], queries[active]
+            row_starts, sought = active[:, None] * visited.shape[1], queries[active]
             nodes, values = [best[active]], [scores[active]]
             turns = np.argsort(~pending[active], axis=1, kind="stable")[:, :_EXPANDED_AT_ONCE]
             for turn in turns.T:
-                reached = layer[best[active, turn]]
-                reached[visited[rows, reached] | ~pending[active, turn, None]] = _NONE
-                visited[rows, reached], pending[active, turn] = True, False
+                reached = layer.take(best[active, turn], axis=0)
+                is_new = pending[active, turn, None] & ~visited.take(row_starts + reached)
+                reached = np.where(is_new, reached, _NONE)
+                visited.put(row_starts + reached, True)
+                pending[active, turn] = False
                 nodes.append(reached)
                 values.append(self._scores(sought, reached))
             unexpanded = np.hstack([pending[active], np.hstack(nodes[1:]) != _NONE])
@@ -123,7 +126,7 @@ class Graph:
     def _diverse(self, nodes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         """Candidates by nearness, but last those that are nearer to a chosen one than the node."""
         scores, candidates = _best_first(self._scores(self.vectors[nodes], candidates), candidates)
-        vectors = self.vectors[candidates]
+        vectors = self.vectors.take(candidates, axis=0)
         shadows = np.triu(vectors @ vectors.transpose(0, 2, 1) > scores[:, None, :], 1)
         passed_over = candidates == _NONE
         for place in range(candidates.shape[1]):
@@ -132,5 +135,6 @@ class Graph:
 
 
 def _best_first(scores: np.ndarray, *others: np.ndarray, limit: int | None = None) -> list:
-    order = np.argsort(-scores, axis=1)[:, :limit]
-    return [np.take_along_axis(values, order, 1) for values in (scores, *others)]
+    row_starts = np.arange(len(scores))[:, None] * scores.shape[1]
+    order = row_starts + np.argsort(-scores, axis=1)[:, :limit]
+    return [values.take(order) for values in (scores, *others)]
