@@ -14,12 +14,13 @@ from itertools import product, starmap
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from caretime.llm.batches import Batches, map_batches, share_package, small_batches
 from caretime.llm.frames import FRUGAL, document_id, text_bytes, unused_name
+from caretime.llm.minhash_dedup import near_duplicate_classes
 from caretime.session import materialize, short_lived_copies, tuned
 
 _WORD = re.compile(r"\w+")
@@ -71,20 +72,21 @@ def train_chain(
     labels: DataFrame,
     categories: Sequence[str],
     max_examples: int = 20_000,
-    max_features: int = 1000,
     n_folds: int = 3,
     penalty: float = 0.5,
 ) -> Chain:
     """Fit a chain to ``labels``, which has a ``doc_id`` and a 0 or 1 column for each category.
 
     It learns from the whole texts of at most ``max_examples`` labelled documents, picked by a hash
-    of the id; equal texts count once, and where their labels differ, 1 wins. A null label leaves
-    the row out of that category only, and without any labels a category is improbable. Spark
-    counts all features and picks the ``max_features`` most telling for each model. Only these are
-    collected, and an L1 ``penalty`` drops those that add nothing.
+    of the id; equal texts count once, and where their labels differ, 1 wins. A group of near copies
+    counts once for each way in which it is labelled. A null label leaves the row out of that
+    category only, and without any labels a category is improbable. Spark counts all features, each
+    model is given every one that passes the G-test, and an L1 ``penalty`` drops those that add
+    nothing.
     """
     with tuned(docs.sparkSession, FRUGAL), short_lived_copies():
-        examples = materialize(_examples(docs, labels, categories, max_examples, n_folds))
+        distinct = materialize(_examples(docs, labels, categories, max_examples))
+        examples = _without_near_copies(distinct, n_folds)
         schema = "example long, fold int, labels array<int>, features array<string>"
         present = map_batches(examples, _with_features, schema)
         present = present.withColumn("feature", F.explode("features")).drop("features")
@@ -92,10 +94,10 @@ def train_chain(
         folds = np.array([row.fold for row in described], int)
         targets = np.array([row.labels for row in described], float).reshape(-1, len(categories))
 
-        chosen = materialize(_telling_features(present, folds, targets, n_folds, max_features))
+        chosen = materialize(_telling_features(present, folds, targets, n_folds))
         holders = present.join(F.broadcast(chosen), "feature", "left_semi").groupBy("feature")
         holders = holders.agg(F.sort_array(F.collect_list("example"))).toArrow()
-        choices = chosen.orderBy("rank").collect()
+        choices = chosen.orderBy(F.desc("evidence"), "feature").collect()
 
     ids = np.array([row.example for row in described], np.int64)
     rows_with = {
@@ -146,7 +148,7 @@ def _probabilities(docs: DataFrame, chain: Chain) -> Column:
 
 
 def _examples(
-    docs: DataFrame, labels: DataFrame, categories: Sequence[str], limit: int, n_folds: int
+    docs: DataFrame, labels: DataFrame, categories: Sequence[str], limit: int
 ) -> DataFrame:
     def merged(columns: Sequence[Column]) -> Column:
         return F.array(*map(F.max, columns)).alias("labels")
@@ -162,10 +164,24 @@ def _examples(
         .groupBy("text")
         .agg(merged([F.col("labels")[position] for position in range(len(categories))]))
         .withColumn("example", F.xxhash64("text"))
-        .withColumn("fold", F.pmod("example", F.lit(n_folds)).cast("int"))
     )
 
 
+def _without_near_copies(examples: DataFrame, n_folds: int) -> DataFrame:
+    """One example per group of near copies and set of labels, with its group's ``fold``.
+
+    Copies that are labelled differently all stay, since the few words that part them are the cause.
+    """
+    classes = near_duplicate_classes(examples.selectExpr("example AS doc_id", "text"))
+    firsts = (
+        examples.join(classes.withColumnRenamed("doc_id", "example"), "example")
+        .groupBy("component_id", "labels")
+        .agg(F.min("example").alias("example"))
+        .select("example", F.pmod("component_id", F.lit(n_folds)).cast("int").alias("fold"))
+    )
+    return examples.join(F.broadcast(materialize(firsts)), "example")
+
+
 def _with_features(batches: Batches) -> Iterator[tuple]:
     for batch in small_batches(batches, "text"):
         features = [list(features_of(text)) for text in batch["text"].to_pylist()]
@@ -173,9 +189,9 @@ def _with_features(batches: Batches) -> Iterator[tuple]:
 
 
 def _telling_features(
-    present: DataFrame, folds: np.ndarray, targets: np.ndarray, n_folds: int, limit: int
+    present: DataFrame, folds: np.ndarray, targets: np.ndarray, n_folds: int
 ) -> DataFrame:
-    """The best features by the G-test, for each category ``position`` and fold ``left_out``."""
+    """All features that pass the G-test, for each category ``position`` and fold ``left_out``."""
 
     def counts(position: int, left_out: int) -> Column:
         fields = {"position": F.lit(position), "left_out": F.lit(left_out)}
@@ -197,12 +213,8 @@ def _telling_features(
         + _likelihood("all_yes - yes", "all_no - no")
         - _likelihood("all_yes", "all_no")
     )
-    best_first = Window.partitionBy("position", "left_out").orderBy(evidence.desc(), "feature")
-    return (
-        counted.where(evidence > _MIN_EVIDENCE)
-        .select("position", "left_out", "feature", F.row_number().over(best_first).alias("rank"))
-        .where(F.col("rank") <= limit)
-    )
+    tested = counted.select("position", "left_out", "feature", evidence.alias("evidence"))
+    return tested.where(F.col("evidence") > _MIN_EVIDENCE)
 
 
 def _likelihood(yes: str, no: str) -> Column:

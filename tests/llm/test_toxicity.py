@@ -1,5 +1,6 @@
 """The classifier chain. The insults and threats are nonsense words made up for these tests."""
 
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -69,6 +70,43 @@ def test_a_category_learned_by_heart_earns_no_trust(spark):
     assert len(first.features) > 20 and second.earlier[0] < 1
 
 
+def toxic_chain(spark, examples):
+    docs = documents(spark, enumerate(text for text, _ in examples))
+    labelled = labels(spark, [(n, 0, 0, toxic) for n, (_, toxic) in enumerate(examples)])
+    return train_chain(docs, labelled, ["toxic"])
+
+
+def n_toxic(chain, texts):
+    return sum(chain.predict(text.encode())["toxic"] > 0.5 for text in texts)
+
+
+def test_every_telling_word_is_learned_however_many_there_are(spark):
+    insults = list(map("".join, product("bcdfghjklmn", repeat=3)))[:1100]
+    examples = [(f"{word} {n}", 1) for word in insults for n in range(6)]
+    examples += [(f"{n} {n % 6}", 0) for n in range(13_000)]
+    assert n_toxic(toxic_chain(spark, examples), insults) == len(insults)
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_near_copies_of_a_long_text_count_once(spark, label):
+    insults = [f"{letter}rumpf" for letter in "bcdfghjlmp"]
+    examples = [(f"{prose(n, 15)} {insults[n % 10]}", 1) for n in range(100)]
+    examples += [(prose(n, 15), 0) for n in range(100, 600)]
+    copies = [(f"{prose(-1, 3000)} {n}", label) for n in range(300)]
+    crowded = toxic_chain(spark, examples + copies)
+    assert n_toxic(crowded, insults) == len(insults)
+    assert n_toxic(crowded, [prose(n, 15) for n in range(600, 700)]) == 0
+    alone = toxic_chain(spark, examples + copies[:1])
+    assert crowded.links[0].features == pytest.approx(alone.links[0].features)
+
+
+def test_near_copies_with_different_labels_teach_their_difference(spark):
+    pairs = product(range(40), [0, 1])
+    examples = [(prose(n, 100) + " blargh" * toxic, toxic) for n, toxic in pairs]
+    chain = toxic_chain(spark, examples)
+    assert n_toxic(chain, ["blargh"]) == 1 and n_toxic(chain, [prose(0, 100)]) == 0
+
+
 def test_without_labels_nothing_is_toxic(spark):
     chain = train_chain(documents(spark, []), labels(spark, []), CATEGORIES)
     assert max(chain.predict(b"blargh").values()) < 0.05
