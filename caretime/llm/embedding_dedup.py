@@ -4,8 +4,9 @@ Each pass sorts the distinct vectors by the concatenated signs of 64 random proj
 vectors at a small angle tend to stand close together, and takes the exact cosine of each vector
 with the next ``window`` ones. The verified pairs of all passes are united into components.
 
-A group of near copies may be larger than any window. Links are therefore counted afterwards,
-exactly, within each component.
+A group of near copies may be larger than any window. Where more vectors share their leading signs
+than a window spans, those outside that range's largest component are therefore compared with all
+its members. Links are counted afterwards, exactly, within each component.
 """
 
 import math
@@ -27,6 +28,7 @@ from caretime.operators.joins import join_on, union_all, with_group_totals
 from caretime.operators.running import with_running
 from caretime.session import materialize, tasks_for
 
+_KEYS = "pass int, key long, node long"
 _WINDOWS_PER_BLOCK = 3
 _ROWS_AT_ONCE = 256
 
@@ -47,18 +49,23 @@ def near_duplicate_vectors(
     link with nothing and are kept; rows that repeat an id all get that id's result.
 
     There are as many passes as it takes to miss a pair just at the threshold at about
-    ``miss_rate``. Each shuffles the vectors once, and ``passes_per_job`` of them share the disk.
+    ``miss_rate``, however dense its surroundings. Each shuffles the vectors once, and those of
+    crowded ranges again; ``passes_per_job`` of them share the disk.
     """
     vectors = usable_vectors(embeddings)
     nodes = materialize(
         vectors.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
-    passes = range(passes_needed(nodes.count(), min_cosine, window, miss_rate))
-    links = union_all(
-        _window_links(nodes, passes[first : first + passes_per_job], min_cosine, window, seed)
-        for first in passes[::passes_per_job]
-    )
+    n_nodes = nodes.count()
+    passes = range(passes_needed(n_nodes, min_cosine, window, miss_rate))
+    jobs = [passes[first : first + passes_per_job] for first in passes[::passes_per_job]]
+    links = union_all(_window_links(nodes, job, min_cosine, window, seed) for job in jobs)
     roots = connected_components(links)
+    if n_signs := _leading_signs(n_nodes, window):
+        for job in jobs:
+            missed = _crowded_links(nodes, roots, job, n_signs, min_cosine, window, seed)
+            if not missed.isEmpty():
+                roots = connected_components(missed.union(roots))
     members = roots.union(roots.select("root", "root").distinct()).toDF("node", "group")
     counted = _links_within_groups(members.join(nodes, "node"), min_cosine, window)
 
@@ -78,20 +85,25 @@ def near_duplicate_vectors(
 
 
 def passes_needed(n_vectors: int, min_cosine: float, window: int, miss_rate: float) -> int:
-    """A pair meets if it agrees in enough leading signs to leave half a window of other vectors."""
+    """A pair is united by any pass in which it agrees in all ``_leading_signs``."""
     if n_vectors <= window + 1:
         return 1
     agrees = 1 - math.acos(min_cosine) / math.pi
-    meets = min(agrees ** math.log2(2 * n_vectors / window), 0.9)
+    meets = min(agrees ** _leading_signs(n_vectors, window), 0.9)
     return math.ceil(math.log(miss_rate) / math.log1p(-meets))
 
 
+def _leading_signs(n_vectors: int, window: int) -> int:
+    """How many signs cut evenly spread vectors into ranges of half a window at most."""
+    return math.ceil(math.log2(2 * n_vectors / window)) if n_vectors > window + 1 else 0
+
+
 @stored
 def _window_links(
     nodes: DataFrame, passes: range, min_cosine: float, window: int, seed: int
 ) -> DataFrame:
     """Edges that span the verified pairs of some passes. Only keys are sorted, not vectors."""
-    keys = map_batches(nodes, _sort_keys, "pass int, key long, node long", passes, seed)
+    keys = map_batches(nodes, _sort_keys, _KEYS, passes, seed)
     ranked = with_running(keys, ["pass"], ["key", "node"], before={"rank": ("sum", F.lit(1))})
     places = ranked.groupBy("node").agg(F.collect_list(F.struct("pass", "rank")).alias("places"))
 
@@ -108,6 +120,40 @@ def _window_links(
     return map_batches(dealt, _verify_windows, "a long, b long", min_cosine, window).distinct()
 
 
+@stored
+def _crowded_links(
+    nodes: DataFrame,
+    roots: DataFrame,
+    passes: range,
+    n_signs: int,
+    min_cosine: float,
+    window: int,
+    seed: int,
+) -> DataFrame:
+    """Edges between roots, for the links in ranges of equal leading signs that outgrow a window."""
+    keys = map_batches(nodes, _sort_keys, _KEYS, passes, seed)
+    ranges = materialize(
+        keys.join(roots, "node", "left").select(
+            F.xxhash64("pass", F.shiftright("key", 64 - n_signs)).alias("group"),
+            "node",
+            F.coalesce("root", "node").alias("root"),
+        )
+    )
+    parts = ranges.groupBy("group", "root").agg(F.count("*").alias("n_nodes"))
+    groups = parts.groupBy("group").agg(
+        F.expr("max(struct(n_nodes, root)).root AS main_root"),
+        F.expr(f"count(*) > 1 AND sum(n_nodes) > {window + 1} AS is_crowded"),
+    )
+    crowded = materialize(groups.where("is_crowded"))
+    if crowded.isEmpty():
+        return roots.limit(0).toDF("a", "b")
+    members = join_on(ranges, crowded, ["group"]).selectExpr(
+        "group", "node", "root", "root = main_root AS settled", f"1 / {window} AS load"
+    )
+    tiles = pair_tiles(materialize(members)).join(nodes.select("node", "vector"), "node")
+    return map_batches(by_tile(tiles), _verify_tiles, "a long, b long", min_cosine).distinct()
+
+
 def _links_within_groups(members: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
     """Each node's ``n_links`` to the copies of the other nodes of its group.
 
@@ -153,11 +199,28 @@ def _verify_windows(batches: Batches, min_cosine: float, window: int) -> Iterato
         for start, stop in blocks:
             block = batch.slice(start, stop - start)
             linked = _linked_within(_directions(block["vector"]), min_cosine, window)
-            active = np.flatnonzero(linked.any(axis=1))
-            linked = linked[active][:, active]
-            roots = flood(len(active), lambda item, others, known=linked: known[item, others])
-            nodes = block["node"].to_numpy()[active]
-            yield nodes, nodes[roots]
+            yield _spanning_edges(block["node"].to_numpy(), linked)
+
+
+def _verify_tiles(batches: Batches, min_cosine: float) -> Iterator[tuple]:
+    for batch, tiles in whole_groups(batches, *TILE):
+        for start, stop in tiles:
+            tile = batch.slice(start, stop - start)
+            directions, roots = _directions(tile["vector"]), tile["root"].to_numpy()
+            low = tile["block"].to_numpy() == tile["low_block"].to_numpy()
+            high = tile["block"].to_numpy() == tile["high_block"].to_numpy()
+            similar = directions[low] @ directions[high].T >= min_cosine
+            similar &= roots[low, None] != roots[high]
+            if similar.any():
+                linked = np.zeros((len(roots), len(roots)), bool)
+                linked[np.ix_(low, high)] = similar
+                yield _spanning_edges(roots, linked | linked.T)
+
+
+def _spanning_edges(ids: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    active = np.flatnonzero(linked.any(axis=1))
+    ids, linked = ids[active], linked[active][:, active]
+    return ids, ids[flood(len(ids), lambda item, others: linked[item, others])]
 
 
 def _linked_within(directions: np.ndarray, min_cosine: float, window: int) -> np.ndarray:

@@ -41,6 +41,17 @@ def test_links_at_the_threshold_and_in_groups_wider_than_the_window(spark):
     assert_same_rows(result, brute_force.cosine_classes(vectors))
 
 
+def test_outliers_meet_their_few_partners_in_a_group_far_wider_than_the_window(spark):
+    random = np.random.default_rng(4)
+    centre = np.eye(64)[0]
+    group = [at_cosine(centre, 0.99, random) for _ in range(900)]
+    outliers = [at_cosine(member, 0.9001, random) for member in group[:60]]
+    rows = [*group, *outliers, *random.normal(size=(60, 64))]
+    vectors = dict(enumerate(row.tolist() for row in rows))
+    result = near_duplicate_vectors(embeddings(spark, vectors.items()), window=16)
+    assert_same_rows(result, brute_force.cosine_classes(vectors))
+
+
 def test_null_and_repeated_ids_and_a_vector_of_another_length(spark):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1e300, 1e299]), (None, [1.0, 0.0]), (3, [1.0])]
     assert_same_rows(
