@@ -28,7 +28,7 @@ from caretime.operators.joins import join_on, union_all, with_group_totals
 from caretime.operators.running import with_running
 from caretime.session import materialize, tasks_for
 
-_KEYS = "pass int, key long, node long"
+_KEYS = "pass int, length int, key long, node long"
 _WINDOWS_PER_BLOCK = 3
 _ROWS_AT_ONCE = 256
 
@@ -46,7 +46,8 @@ def near_duplicate_vectors(
 
     ``n_links`` counts the other vectors at ``min_cosine`` or more, ``component_id`` is the least id
     that links lead to, and that vector is the one ``kept``. Rows that are not ``usable_vectors``
-    link with nothing and are kept; rows that repeat an id all get that id's result.
+    link with nothing and are kept; rows that repeat an id all get that id's result. A vector is
+    compared with those of its own length.
 
     There are as many passes as it takes to miss a pair just at the threshold at about
     ``miss_rate``, however dense its surroundings. Each shuffles the vectors once, and those of
@@ -104,7 +105,9 @@ def _window_links(
 ) -> DataFrame:
     """Edges that span the verified pairs of some passes. Only keys are sorted, not vectors."""
     keys = map_batches(nodes, _sort_keys, _KEYS, passes, seed)
-    ranked = with_running(keys, ["pass"], ["key", "node"], before={"rank": ("sum", F.lit(1))})
+    ranked = with_running(
+        keys, ["pass", "length"], ["key", "node"], before={"rank": ("sum", F.lit(1))}
+    )
     places = ranked.groupBy("node").agg(F.collect_list(F.struct("pass", "rank")).alias("places"))
 
     # A block's first window is also given to the block before, so no pair falls between two.
@@ -112,10 +115,10 @@ def _window_links(
     blocks = F.expr(f"sequence((rank - {window}) div {length}, rank div {length})")
     dealt = (
         nodes.join(places, "node")
-        .select("node", "vector", F.inline("places"))
+        .select("node", "vector", F.size("vector").alias("length"), F.inline("places"))
         .withColumn("block", F.explode(blocks))
-        .repartition(tasks_for(nodes), "pass", "block")
-        .sortWithinPartitions("pass", "block", "rank")
+        .repartition(tasks_for(nodes), "pass", "length", "block")
+        .sortWithinPartitions("pass", "length", "block", "rank")
     )
     return map_batches(dealt, _verify_windows, "a long, b long", min_cosine, window).distinct()
 
@@ -134,7 +137,7 @@ def _crowded_links(
     keys = map_batches(nodes, _sort_keys, _KEYS, passes, seed)
     ranges = materialize(
         keys.join(roots, "node", "left").select(
-            F.xxhash64("pass", F.shiftright("key", 64 - n_signs)).alias("group"),
+            F.xxhash64("pass", "length", F.shiftright("key", 64 - n_signs)).alias("group"),
             "node",
             F.coalesce("root", "node").alias("root"),
         )
@@ -187,15 +190,20 @@ def _directions(vectors: pa.Array) -> np.ndarray:
 
 def _sort_keys(batches: Batches, passes: range, seed: int) -> Iterator[tuple]:
     for batch in batches:
-        directions = _directions(batch["vector"])
-        for number in passes:
-            planes = np.random.default_rng([seed, number]).normal(size=(directions.shape[1], 64))
-            signs = np.packbits(directions @ planes > 0, axis=1).view(">i8").ravel()
-            yield np.full(len(signs), number), signs.astype(np.int64), batch["node"]
+        lengths = batch["vector"].value_lengths().to_numpy()
+        for length in np.unique(lengths):
+            alike = lengths == length
+            rows = batch.filter(alike)
+            directions = _directions(rows["vector"])
+            for number in passes:
+                planes = np.random.default_rng([seed, number]).normal(size=(length, 64))
+                signs = np.packbits(directions @ planes > 0, axis=1).view(">i8").ravel()
+                keys = signs.astype(np.int64)
+                yield np.full(len(keys), number), lengths[alike], keys, rows["node"]
 
 
 def _verify_windows(batches: Batches, min_cosine: float, window: int) -> Iterator[tuple]:
-    for batch, blocks in whole_groups(batches, "pass", "block"):
+    for batch, blocks in whole_groups(batches, "pass", "length", "block"):
         for start, stop in blocks:
             block = batch.slice(start, stop - start)
             linked = _linked_within(_directions(block["vector"]), min_cosine, window)
@@ -236,7 +244,6 @@ def _linked_within(directions: np.ndarray, min_cosine: float, window: int) -> np
 
 def _count_links(batches: Batches, min_cosine: float) -> Iterator[tuple]:
     for batch, tiles in whole_groups(batches, *TILE):
-        directions = _directions(batch["vector"])
         copies, block, low, high, settled = (
             batch[name].to_numpy(zero_copy_only=False)
             for name in ("copies", "block", "low_block", "high_block", "settled")
@@ -244,7 +251,8 @@ def _count_links(batches: Batches, min_cosine: float) -> Iterator[tuple]:
         counts = np.zeros(batch.num_rows, np.int64)
         for start, stop in tiles:
             rows = slice(start, stop)
-            linked = directions[rows] @ directions[rows].T >= min_cosine
+            directions = _directions(batch["vector"][rows])
+            linked = directions @ directions.T >= min_cosine
             linked &= ~np.outer(settled[rows], settled[rows])
             linked &= (block[rows, None] != block[rows]) | (low[start] == high[start])
             np.fill_diagonal(linked, False)

@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by inner product, from one small-world graph per shard.
 
-The index is a table with a row per shard, so it can be stored and searched again like any other.
-Every block of queries visits every shard, and the shards' answers are merged per query.
+The index is a table with a row per shard and vector length, so it can be stored and searched again
+like any other. Every block of queries visits every shard, and the answers are merged per query.
 """
 
 import math
@@ -39,11 +39,11 @@ def build_index(
 
     Equal vectors of a shard are one node, and ``id_offsets`` divides ``vec_ids`` among the nodes.
     """
-    vectors = usable_vectors(embeddings)
+    vectors = usable_vectors(embeddings).withColumn("length", F.size("vector"))
     n_shards = max(math.ceil(vectors.count() / shard_rows), min_shards)
     sharded = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)))
     dealt = sharded.repartitionById(n_shards, F.col("shard").cast("int"))
-    ordered = dealt.sortWithinPartitions("shard", "vec_id")
+    ordered = dealt.sortWithinPartitions("shard", "length", "vec_id")
     return map_batches(ordered, _build, _INDEX, degree, beam, seed)
 
 
@@ -58,10 +58,12 @@ def search(
     """The ``k`` nearest found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Queries have the columns of embeddings, and only the ``usable_vectors`` among them get rows. A
-    query never finds its own id. The score is the exact inner product, and ties go to the smaller
-    id. A wider ``beam`` finds more of the true neighbours; ``None`` compares with every vector.
+    query finds vectors of its own length, and never its own id. The score is the exact inner
+    product, and ties go to the smaller id. A wider ``beam`` finds more of the true neighbours;
+    ``None`` compares with every vector.
     """
-    queries = usable_vectors(queries)
+    queries = usable_vectors(queries).withColumn("length", F.size("vector"))
+    index = index.withColumn("length", F.expr("int(size(vectors) div layer_sizes[0])"))
     n_blocks = max(math.ceil(queries.count() / block_rows), 1)
     n_shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
 
@@ -74,8 +76,8 @@ def search(
     visits = visits.withColumn("visit", F.col("block") * n_shards + F.col("shard"))
     n_tasks = min(n_blocks * n_shards, max(n_shards, task_count(index.sparkSession)))
     dealt = visits.repartitionById(n_tasks, (F.col("visit") % n_tasks).cast("int"))
-    # Having no vec_id, the shard's own row comes first in each visit.
-    ordered = dealt.sortWithinPartitions("visit", F.asc_nulls_first("vec_id"))
+    # Having no vec_id, the shard's own row comes first in each visit and length.
+    ordered = dealt.sortWithinPartitions("visit", "length", F.asc_nulls_first("vec_id"))
     answers = map_batches(ordered, _answer, "query_id long, vec_id long, score double", k, beam)
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -91,7 +93,7 @@ def recall(index: DataFrame, queries: DataFrame, k: int = 20, beam: int = 128) -
 
 
 def _build(batches: Batches, degree: int, beam: int, seed: int) -> Iterator[tuple]:
-    for batch, shards in whole_groups(batches, "shard"):
+    for batch, shards in whole_groups(batches, "shard", "length"):
         for start, stop in shards:
             shard = batch.slice(start, stop - start)
             rows = matrix(shard["vector"], np.float64)
@@ -110,7 +112,7 @@ def _build(batches: Batches, degree: int, beam: int, seed: int) -> Iterator[tupl
 
 
 def _answer(batches: Batches, k: int, beam: int | None) -> Iterator[tuple]:
-    for batch, visits in whole_groups(batches, "visit"):
+    for batch, visits in whole_groups(batches, "visit", "length"):
         for start, stop in visits:
             if batch["vec_ids"][start].is_valid:
                 yield from _visit(batch.slice(start, stop - start), k, beam)

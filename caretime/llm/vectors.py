@@ -10,9 +10,8 @@ from caretime.llm.frames import stored
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """One ``vector`` per ``vec_id``, for the rows that can be compared.
 
-    Left out are rows without an id, vectors that are null or zero or hold a null or non-finite
-    component, and those of another length than most. Of rows that repeat an id, the least vector
-    stands for all.
+    Left out are rows without an id, and vectors that are null or zero or hold a null or non-finite
+    component. Lengths may differ. Of rows that repeat an id, the least vector stands for all.
     """
     is_narrow = dict(embeddings.dtypes).get("embedding") == "array<float>"
     vector = F.col("embedding") if is_narrow else F.col("embedding").cast("array<double>")
@@ -21,6 +20,4 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
         & F.forall("vector", lambda value: F.abs(value) < float("inf"))
         & F.exists("vector", lambda value: value != 0)
     )
-    usual_length = sound.agg(F.mode(F.size("vector"), deterministic=True)).scalar()
-    comparable = sound.where(F.size("vector") == usual_length)
-    return comparable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    return sound.groupBy("vec_id").agg(F.min("vector").alias("vector"))

@@ -22,6 +22,16 @@ def at_cosine(vector, cosine, random):
     return cosine * unit + np.sqrt(1 - cosine**2) * other / np.linalg.norm(other)
 
 
+def of_several_lengths():
+    """For each length, vectors by id: spread ones, a group of near copies and an exact copy."""
+    random, parts = np.random.default_rng(5), []
+    for length, n_rows in [(8, 40), (12, 25), (3, 2)]:
+        rows = list(random.normal(size=(n_rows, length)))
+        rows += [rows[0], *(at_cosine(rows[1], 0.97, random) for _ in range(n_rows))]
+        parts.append(dict(enumerate((row.tolist() for row in rows), 1000 * length)))
+    return parts
+
+
 def share_found(result, expected):
     found = {(query, vec_id) for query, _, vec_id, _ in rows_of(result)}
     return np.mean([(query, pair[0]) in found for query, own in expected.items() for pair in own])
@@ -60,6 +70,31 @@ def test_null_and_repeated_ids_and_a_vector_of_another_length(spark):
     )
 
 
+def test_duplicates_are_found_within_every_length(spark):
+    parts = of_several_lengths()
+    table = embeddings(spark, [row for part in parts for row in part.items()])
+    assert_same_rows(
+        near_duplicate_vectors(table, window=32),
+        [row for part in parts for row in brute_force.cosine_classes(part)],
+    )
+
+
+def test_neighbours_are_found_within_every_length(spark):
+    parts = of_several_lengths()
+    rows = [row for part in parts for row in part.items()]
+    index = neighbours.build_index(embeddings(spark, rows))
+    result = neighbours.search(index, embeddings(spark, [*rows, (1, [1.0] * 5)]), k=3)
+    assert_same_rows(
+        result.drop("score"),
+        [
+            (query, rank, vec_id)
+            for part in parts
+            for query, own in brute_force.nearest(part, part, 3).items()
+            for rank, (vec_id, _) in enumerate(own, 1)
+        ],
+    )
+
+
 def test_more_vectors_get_more_passes():
     counts = [passes_needed(n, 0.9, 1024, 1e-4) for n in (0, 10**3, 10**5, 10**9)]
     assert counts[:2] == [1, 1] and 1 < counts[2] < counts[3]
