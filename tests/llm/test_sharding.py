@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from caretime.llm import queries
 from caretime.llm.sharding import assign_shards, write_shards
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, plan_of
 from tests.llm.helpers import ODD_TEXTS, column_by_id, documents, keeps_other_columns
 
 
@@ -54,6 +54,12 @@ def test_a_hot_key_a_huge_record_and_nulls_are_divided_exactly(spark, tmp_path):
         assert slots == list(range(n_rows))
 
 
+def test_the_plan_stays_small_however_many_splitters_there_are(spark):
+    assigned = assign_shards(spark.range(300), F.col("id"), F.lit(1), 2)
+    assert len(plan_of(assigned)) < 20_000
+    assert_same_rows(assigned, [(n, *divmod(n, 150)) for n in range(300)])
+
+
 def test_fewer_records_than_shards_and_none(spark):
     docs = documents(spark, [(1, "b"), (2, "a")])
     assigned = assign_shards(docs, F.col("text"), F.lit(1), 8)
