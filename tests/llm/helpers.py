@@ -9,7 +9,9 @@ import pyarrow.parquet as parquet
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from caretime.llm import tiles
 from caretime.llm.queries import TOKENIZER
+from caretime.session import materialize
 
 # Names that the operators use for working columns of their own.
 CLASHING = ("a", "anchor", "block", "chunk", "copy", "count", "digest", "fold", "group", "key")
@@ -43,6 +45,19 @@ def keeps_other_columns(result):
     return result.select(*CLASHING).distinct().collect() == [("theirs",) * len(CLASHING)]
 
 
+def listed_members(monkeypatch):
+    """A list that gets the row count of every table of group members stored from now on."""
+    counts = []
+
+    def counted(rows):
+        rows = materialize(rows)
+        counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(tiles, "materialize", counted)
+    return counts
+
+
 def column_by_id(folder, table, column):
     stored = parquet.read_table(f"{folder}/{table}.parquet")
     return dict(zip(stored[0].to_pylist(), stored[column].to_pylist()))

@@ -15,7 +15,14 @@ from caretime.llm.minhash_dedup import (
 from caretime.llm.tiles import TILE, pair_tiles
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm import brute_force
-from tests.llm.helpers import ODD_TEXTS, column_by_id, documents, keeps_other_columns, prose
+from tests.llm.helpers import (
+    ODD_TEXTS,
+    column_by_id,
+    documents,
+    keeps_other_columns,
+    listed_members,
+    prose,
+)
 
 
 def edited(text, seed, n_edits):
@@ -65,6 +72,28 @@ def test_the_join_finds_the_worst_pair_within_the_distance_and_none_beyond(
     assert_same_rows(signature_families(nodes, minhash), [(1, 0)])
 
 
+def test_near_copies_are_not_listed_in_every_bucket_that_they_share(spark, monkeypatch):
+    base, counts = prose(1, 300), listed_members(monkeypatch)
+    docs = documents(spark, [(n, edited(base, n, 1)) for n in range(400)])
+    result = near_duplicate_classes(docs, MinHash(block_rows=64))
+    assert_same_rows(result.select("doc_id", "component_id"), [(n, 0) for n in range(400)])
+    assert sum(counts) < 30 * 400
+
+
+def test_a_node_without_an_equal_chunk_finds_its_one_partner_in_a_large_bucket(spark):
+    minhash = MinHash(block_rows=8)
+    places = np.zeros((42, minhash.n_chunks, 8), np.uint8)
+    places[:40, 0, 5] = np.arange(40)
+    places[40, :, :2], places[41, :, :2] = 1, 2
+    places[40:, -1, 0] = 0
+    places[41, 1, 2] = 2
+    distances = (places[40] != places).sum(axis=(1, 2))
+    assert np.flatnonzero(distances <= minhash.max_distance).tolist() == [0, 40]
+    signatures = places.view("<i8").reshape(42, -1).tolist()
+    nodes = spark.createDataFrame(enumerate(signatures), "node long, signature array<long>")
+    assert_same_rows(signature_families(nodes, minhash), [(n, 0) for n in range(1, 41)])
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text, other = prose(1, 50), prose(2, 50)
     rows = [(3, text), (3, text), (4, text), (4, other), (None, text), (6, None), (7, None)]
