@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from caretime.llm import queries
+from caretime.llm import queries, toxicity
 from caretime.llm.toxicity import drop_toxic, train_chain, with_probabilities
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.helpers import (
@@ -107,6 +107,19 @@ def test_near_copies_with_different_labels_teach_their_difference(spark):
     assert n_toxic(chain, ["blargh"]) == 1 and n_toxic(chain, [prose(0, 100)]) == 0
 
 
+@pytest.mark.parametrize("n_examples, n_bytes", [(200, 2), (33_000, 4)])
+def test_the_fit_gets_every_holder_of_a_word_in_few_bytes(spark, monkeypatch, n_examples, n_bytes):
+    given, fit = [], toxicity._fit
+    monkeypatch.setattr(toxicity, "_fit", lambda *args: given.append(args) or fit(*args))
+    docs = documents(spark, [(n, f"{n:x}" + " zug" * (n % 2)) for n in range(n_examples)])
+    labelled = labels(spark, [(n, 0, 0, n % 2) for n in range(n_examples)])
+    chain = train_chain(docs, labelled, ["toxic"], max_examples=n_examples)
+    [(_, [holders], target, *_)] = given
+    assert holders.tolist() == np.flatnonzero(target).tolist()
+    assert holders.nbytes == n_bytes * n_examples // 2
+    assert n_toxic(chain, ["zug"]) == 1
+
+
 def test_without_labels_nothing_is_toxic(spark):
     chain = train_chain(documents(spark, []), labels(spark, []), CATEGORIES)
     assert max(chain.predict(b"blargh").values()) < 0.05
