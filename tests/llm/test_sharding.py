@@ -60,6 +60,12 @@ def test_the_plan_stays_small_however_many_splitters_there_are(spark):
     assert_same_rows(assigned, [(n, *divmod(n, 150)) for n in range(300)])
 
 
+def test_thousands_of_splitters_are_searched_once_per_row(spark):
+    assigned = assign_shards(spark.range(20_000), F.col("id"), F.lit(1), 40)
+    assert plan_of(assigned).count("aggregate([") == 1
+    assert_same_rows(assigned, [(n, *divmod(n, 500)) for n in range(20_000)])
+
+
 def test_fewer_records_than_shards_and_none(spark):
     docs = documents(spark, [(1, "b"), (2, "a")])
     assigned = assign_shards(docs, F.col("text"), F.lit(1), 8)
